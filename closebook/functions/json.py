@@ -1,0 +1,51 @@
+"""Reading JSON with a declared schema, so that no digit is lost and one bad value spoils no other."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from closebook.functions.casts import convert
+from closebook.schemas import STRING, struct
+
+MISMATCH = "_mismatch"
+STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": MISMATCH}
+
+# A quote after a word character always closes a string, and a string before a colon is always a key.
+_NUMBER_AFTER_KEY = r'(?<=\w")\s*+:\s*+(-?\d[-+.\deE]*+)'
+
+
+def read_json(text: Column, schema: T.StructType) -> Column:
+    """Read a JSON object into the shape of `schema`, with every leaf as the text it was written as.
+
+    `from_json` passes bare numbers through a double on their way to a string, so they are quoted first.
+    It also drops a whole list for one element of the wrong shape; only then is the text read again,
+    as a variant, which is slower but nulls just that element.
+    """
+    shape = _with_text_leaves(schema)
+    quoted = F.regexp_replace(text, _NUMBER_AFTER_KEY, ':"$1"')
+    quick = F.from_json(quoted, T.StructType([*shape, T.StructField(MISMATCH, STRING)]), STRICT)
+    careful = F.when(quick[MISMATCH].isNotNull(), F.try_parse_json(quoted).try_cast(shape))
+    return F.coalesce(careful, quick.dropFields(MISMATCH))
+
+
+def typed_fields(record: Column, schema: T.StructType, names: Mapping[str, str] | None = None) -> list[Column]:
+    """The fields of a record from `read_json` as columns of the declared types, renamed by `names`."""
+    names = names or {}
+    return [
+        convert(record[field.name], _with_text_leaves(field.dataType), field.dataType).alias(
+            names.get(field.name, field.name)
+        )
+        for field in schema
+    ]
+
+
+def _with_text_leaves(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.StructType):
+        return struct(**{field.name: _with_text_leaves(field.dataType) for field in kind})
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_text_leaves(kind.elementType))
+    if isinstance(kind, T.MapType):
+        return T.MapType(STRING, _with_text_leaves(kind.valueType))
+    return STRING
