@@ -10,6 +10,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default, INT96, carries no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load compiles more than the default hundred classes, and streams repeat them with every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every column expression doubles the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from closebook.storage.scratch import materialize
 from closebook.storage.table import Table
 from closebook.storage.warehouse import Warehouse
 
@@ -18,16 +19,8 @@ BatchHandler = Callable[[DataFrame, str], object]
 
 def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, mode: str = "append") -> None:
     """Pass all input that the named stream has not seen yet to `handle(batch, label)`, then stop."""
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, f"{name}#{batch_id}")
-        finally:
-            batch.unpersist()
-
     query = (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, f"{name}#{batch_id}"))
         .outputMode(mode)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(availableNow=True)
@@ -39,13 +32,8 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandl
 def drain_aggregate(aggregate: DataFrame, warehouse: Warehouse, name: str, key: list[str]) -> DataFrame:
     """Keep a streaming aggregate in the table `name` and return it. Suits aggregates with few keys."""
     table = warehouse.table(name, key, aggregate.schema)
-
-    def upsert(changed: DataFrame, label: str) -> None:
-        # Spark saves its state as the batch is consumed, which a replay that skips its write must do too.
-        if changed.count():
-            table.upsert(changed, label)
-
-    drain(aggregate, warehouse, name, upsert, mode="update")
+    # Spark saves its state as a batch is consumed, so even a replay that skips its write must consume it, once.
+    drain(aggregate, warehouse, name, lambda changed, label: table.upsert(materialize(changed), label), "update")
     return table.read()
 
 
