@@ -14,8 +14,9 @@ from closebook.functions.dates import (
     last_business_day,
     shift_date,
 )
+from closebook.functions.logic import names_where
 from closebook.functions.numbers import FIXED_POINT_FACTOR
-from closebook.operators.constraints import conform, fits, names_where
+from closebook.operators.constraints import conform, fits
 from closebook.operators.keys import keep_last, orphan_counts
 from closebook.operators.series import by_date, finished_bars, stack
 from closebook.plans.marks import price_spans

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.analytics.securities import active_tickers
 from closebook.functions.numbers import is_finite
+from closebook.operators.columns import without_nulls
 from closebook.operators.joins import join_latest_before, join_skewed
 from closebook.operators.series import finished_bars
 from closebook.sources.quotes import trades
@@ -34,7 +35,7 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
 
 def against_prior_close(quotes: DataFrame, securities: DataFrame, prices: DataFrame) -> DataFrame:
     """Each quote of an active security beside its last positive close before the trade day, however old."""
-    distinct = trades(quotes).select("quote_id", "symbol", "date", "last_price").distinct()
+    distinct = without_nulls(trades(quotes), "date").select("quote_id", "symbol", "date", "last_price").distinct()
     identified = join_skewed(distinct, active_tickers(securities), ["symbol"])
     closes = finished_bars(prices).where(F.col("close") > 0).select("secid", "date", "close")
     price = F.col("last_price")

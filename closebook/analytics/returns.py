@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.operators.series import by_date, finished_bars
-from closebook.storage.scratch import cached, materialize
+from closebook.storage.scratch import checkpoint, materialize
 from closebook.storage.warehouse import Warehouse
 
 MIN_RETURNS = 20
@@ -41,17 +41,17 @@ def fit_betas(warehouse: Warehouse, prices: DataFrame, min_returns: int = MIN_RE
     returns stay partitioned by security: the bars are shuffled once in all.
     """
     own = gross_returns(prices).select("secid", "date", (F.col("gross_return") - 1).alias("own")).dropna()
-    with cached(own) as returns:
-        market = materialize(returns.groupBy("date").agg(F.avg("own").alias("market")))
-        fitted = (
-            returns.join(market, "date")
-            .groupBy("secid")
-            .agg(
-                F.count("*").alias("n_returns"),
-                F.regr_slope("own", "market").alias("beta"),
-                F.regr_intercept("own", "market").alias("alpha"),
-                (F.min("market") < F.max("market")).alias("market_moved"),
-            )
-            .where((F.col("n_returns") >= min_returns) & F.col("market_moved"))
+    returns = checkpoint(own)
+    market = materialize(returns.groupBy("date").agg(F.avg("own").alias("market")))
+    fitted = (
+        returns.join(market, "date")
+        .groupBy("secid")
+        .agg(
+            F.count("*").alias("n_returns"),
+            F.regr_slope("own", "market").alias("beta"),
+            F.regr_intercept("own", "market").alias("alpha"),
+            (F.min("market") < F.max("market")).alias("market_moved"),
         )
-        return warehouse.table("models/market_beta", ["secid"]).replace(fitted.drop("market_moved"))
+        .where((F.col("n_returns") >= min_returns) & F.col("market_moved"))
+    )
+    return warehouse.table("models/market_beta", ["secid"]).replace(fitted.drop("market_moved"))

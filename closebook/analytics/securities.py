@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.logic import any_of
 from closebook.functions.text import strip
 from closebook.functions.zones import UTC, local_date
 from closebook.operators.components import connected_components
-from closebook.operators.constraints import any_of
 from closebook.operators.filters import where_set
 from closebook.operators.joins import join_skewed
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.analytics.securities import active_tickers
 from closebook.functions.zones import local_date
+from closebook.operators.columns import with_costly_column
 from closebook.operators.joins import join_skewed
 from closebook.operators.series import finished_bars
 
@@ -50,13 +51,14 @@ def sector_days(members: DataFrame, securities: DataFrame, prices: DataFrame) ->
     latest = members.groupBy("index_name").agg(F.max("request_id").alias("request_id"))
     current = join_skewed(members, latest, ["index_name", "request_id"], "left_semi")
     constituents = current.select("index_name", "sector", "symbol").dropna().distinct()
-    bars = finished_bars(prices).where((F.col("open") > 0) & (F.col("close") > 0))
+    ratio = F.col("close").cast("double") / F.col("open").cast("double")
+    bars = with_costly_column(finished_bars(prices).where("open > 0 AND close > 0"), "ratio", ratio)
     return (
         bars.join(join_skewed(constituents, active_tickers(securities), ["symbol"]), "secid")
         .groupBy("index_name", "sector", "date")
         .agg(
             F.count("*").alias("n_members"),
-            F.avg(F.col("close").cast("double") / F.col("open").cast("double")).alias("mean_ratio"),
+            F.avg("ratio").alias("mean_ratio"),
             F.sum("volume").alias("volume"),
         )
     )

@@ -34,7 +34,7 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
 def holds_number(value: Column, source: T.DataType) -> Column:
     """Whether a value is a number, however large, as opposed to missing, NaN or other text."""
     if source == STRING:
-        return is_number(value)
+        return is_number(value) | value.isin("Infinity", "-Infinity")
     if isinstance(source, (T.DoubleType, T.FloatType)):
         return value.isNotNull() & ~F.isnan(value)
     return value.isNotNull()

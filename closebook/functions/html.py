@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REST_OF_TAG = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+>"""
-_NOT_MARKUP = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
+_REST_OF_TAG = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+>"""
+_NOT_MARKUP = r"<(?is:!--.*?-->|(script|style)\b.*?</\1\s*>)"
 
 
 def first_table_rows(page: Column) -> Column:
@@ -33,7 +33,7 @@ def header_text(cell: Column) -> Column:
 
 def _element(tag: str, closed_by: str) -> str:
     """A pattern that captures an element's content. Closing tags are optional in HTML."""
-    return rf"(?is)<{tag}\b{_REST_OF_TAG}(.*?)(?=<{closed_by}\b|\z)"
+    return rf"<(?i:{tag})\b{_REST_OF_TAG}((?:[^<]++|<(?!(?i:{closed_by})\b))*+)"
 
 
 def _decode_entities(text: Column) -> Column:

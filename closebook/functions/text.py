@@ -28,7 +28,7 @@ def split_lines(text: Column) -> Column:
 
 def first_line(text: Column) -> Column:
     """The first element of `split_lines`, without splitting the rest."""
-    return F.get(F.split(text, r"\r?\n", 2), 0)
+    return F.regexp_replace(F.substring_index(text, "\n", 1), r"\r\z", "")
 
 
 def csv_fields(line: Column) -> Column:

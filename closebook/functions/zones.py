@@ -13,6 +13,8 @@ PACIFIC = "America/Los_Angeles"
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def add_seconds(instant: Column, seconds: Column | int) -> Column:
     """Move an instant by elapsed time. Adding an interval would follow the session zone's clock changes."""
@@ -25,7 +27,8 @@ def parse_instant(text: Column, zone: str = UTC, separator: str = "T") -> Column
     A time that a one-hour clock change repeats or skips is read as standard time.
     """
     well_formed = text.rlike(rf"\A(?!0000)\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d\z")
-    clock = F.when(well_formed, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    since_epoch = F.when(well_formed, text.try_cast("timestamp_ntz")) - F.expr(_EPOCH)
+    clock = F.timestamp_seconds(since_epoch.cast("long"))
     if zone == UTC:
         return clock
     # Spark reads a repeated time as daylight time; an hour later the offset is the standard one.
@@ -40,8 +43,7 @@ def parse_quote_time(text: Column, zone: str = EASTERN) -> Column:
 
 def local_time(instant: Column, zone: str = EASTERN) -> Column:
     """What clocks in `zone` show at the instant, as a timestamp without zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_clock(instant, zone)), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_clock(instant, zone)), F.expr(_EPOCH))
 
 
 def local_date(instant: Column, zone: str = EASTERN) -> Column:

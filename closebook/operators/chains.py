@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.columns import without_nulls
 from closebook.operators.joins import flag_matches, join_skewed
 from closebook.storage.scratch import materialize
 
@@ -47,7 +48,7 @@ def _walk_by_doubling(links: DataFrame) -> DataFrame:
     stride = 1
     while not nodes.where(F.col("step") == stride - 1).isEmpty():
         reached = (
-            nodes.dropna(subset=["jump", "step"])
+            without_nulls(nodes, "jump", "step")
             .groupBy(F.col("jump").alias("node"))
             .agg((F.min("step") + stride).alias("reached_at"))
         )

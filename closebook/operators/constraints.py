@@ -1,30 +1,19 @@
 """Cutting rows to a stored table's columns and types, and naming the constraints that they break."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from closebook.functions.casts import convert, holds_number
+from closebook.functions.logic import any_null, any_of, names_where
+from closebook.operators.columns import with_costly_column
 from closebook.operators.joins import flag_matches
 from closebook.schemas import STRING, STRINGS, TableSpec
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of the conditions is; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
-
-
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """An array of the names whose conditions are true, in the order given."""
-    joined = F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
-    # Unlike `array_compact`, these functions stay inside whole-stage code generation.
-    return F.array_remove(F.split(joined, ","), "")
-
-
 def fits() -> Column:
     """Whether a checked row has no `reasons` against it."""
     return F.size("reasons") == 0
@@ -37,35 +26,39 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataF
     and `overflow`; a number that overflows, or is infinite, also becomes null.
     """
     given = {column.name: column.dataType for column in rows.schema}
-    typed, numbers = [], {}
-    for column in spec.schema:
-        name, target = column.name, column.dataType
-        value = convert(F.col(name), given[name], target) if name in given else F.lit(None).cast(target)
-        typed.append(value.alias(name))
-        if isinstance(target, NumericType) and given.get(name, target) != target:
-            numbers[name] = f"_given_{name}"
-    converted = rows.select(*keep, *typed, *(F.col(name).alias(alias) for name, alias in numbers.items()))
-    reasons = names_where(
-        {
-            "missing_key": any_of(F.isnull(name) for name in spec.key),
-            "missing_value": any_of(F.isnull(name) for name in spec.required),
-            "too_long": any_of(_too_long(spec)),
-            "overflow": any_of(
-                F.isnull(name) & holds_number(F.col(alias), given[name]) for name, alias in numbers.items()
-            ),
-        }
-    )
-    return converted.select(*keep, *spec.schema.names, reasons.alias("reasons"))
+    converted, reasons = _conversion(spec, tuple(given.get(name) for name in spec.schema.names))
+    checked = with_costly_column(rows.select(*keep, *converted), "reasons", reasons)
+    return checked.select(*keep, *spec.schema.names, "reasons")
 
 
 def check_parent(rows: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the reason `unknown_parent` to conformed rows that refer to a key which `parents` lacks."""
     flagged = flag_matches(rows, parents.select(*key), "_known")
-    dangling = ~F.col("_known") & ~any_of(F.isnull(name) for name in key)
-    reasons = F.concat("reasons", names_where({"unknown_parent": dangling}))
+    dangling = ~F.col("_known") & ~any_null(key)
+    reasons = F.when(dangling, F.array_append("reasons", "unknown_parent")).otherwise(F.col("reasons"))
     return flagged.withColumn("reasons", reasons).drop("_known")
 
 
+@cache
+def _conversion(spec: TableSpec, sources: tuple[DataType | None, ...]) -> tuple[list[Column], Column]:
+    """The converted columns, beside the numbers as given, and the reasons computed from both."""
+    columns, overflows = [], []
+    for field, source in zip(spec.schema, sources, strict=True):
+        name, target = field.name, field.dataType
+        value = F.lit(None).cast(target) if source is None else convert(F.col(name), source, target)
+        columns.append(value.alias(name))
+        if isinstance(target, NumericType) and source not in (None, target):
+            columns.append(F.col(name).alias(f"_given_{name}"))
+            overflows.append(F.isnull(name) & holds_number(F.col(f"_given_{name}"), source))
+    broken = {
+        "missing_key": any_null(spec.key),
+        "missing_value": any_null(spec.required),
+        "too_long": any_of(_too_long(spec)),
+        "overflow": any_of(overflows),
+    }
+    return columns, names_where(broken)
+
+
 def _too_long(spec: TableSpec) -> Iterable[Column]:
     for column in spec.schema:
         limit = spec.max_lengths.get(column.name, spec.max_length)

@@ -12,9 +12,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.constraints import any_of
+from closebook.functions.logic import any_of
+from closebook.operators.columns import require_columns
 from closebook.operators.joins import flag_matches
-from closebook.operators.keys import require_columns
 
 Filter = Mapping[str, Any]
 

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most rows of a few short columns that are sent to every executor; some tens of megabytes.
-BROADCAST_ROW_LIMIT = 500_000
+from closebook.operators.columns import without_nulls
 
 
 def join_skewed(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,8 +16,8 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     dropped from `lookup` and still match nothing. `how` is an inner or a left join of any kind.
     """
     renamed = {name: f"_lookup_{name}" for name in on}
-    known = lookup.dropna(subset=list(on)).withColumnsRenamed(renamed)
-    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]
+    known = without_nulls(lookup, *on).withColumnsRenamed(renamed)
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in renamed.items()))
     return facts.join(known, same_key, how).drop(*renamed.values())
 
 

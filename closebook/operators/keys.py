@@ -3,21 +3,18 @@
 Choices are aggregations rather than windows, so copies of a hot key collapse before the shuffle.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import BROADCAST_ROW_LIMIT, flag_matches
+from closebook.operators.columns import require_columns, without_nulls
+from closebook.operators.joins import flag_matches
 
 Order = Sequence[Column | str]
 
-
-def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
-    """Refuse rows that lack any of the named columns."""
-    missing = [name for name in names if name not in rows.columns]
-    if missing:
-        raise ValueError(f"missing columns {missing}; there are {rows.columns}")
+# The most spans, of three 8-byte values each, that are sent to every executor.
+MAX_BROADCAST_SPANS = 1_000_000
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
@@ -32,7 +29,7 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
     """The full keys held by several rows, with their count `n_rows` and any further aggregates."""
-    counted = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("n_rows"), *details)
+    counted = without_nulls(rows, *key).groupBy(*key).agg(F.count("*").alias("n_rows"), *details)
     return counted.where(F.col("n_rows") > 1)
 
 
@@ -44,7 +41,7 @@ def keys_exist(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
 
 def orphan_counts(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that child rows refer to but no parent has, with the number of those rows in `n_rows`."""
-    counted = children.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("n_rows"))
+    counted = without_nulls(children, *key).groupBy(*key).agg(F.count("*").alias("n_rows"))
     return counted.join(parents, list(key), "left_anti")
 
 
@@ -53,15 +50,17 @@ def overlapping(stored: DataFrame, incoming: DataFrame, entity: str, time: str)
 
     The batch's overall time range is pushed into the scan. If a count shows the batch to have few enough
     entities, their own ranges are broadcast too, so that one deep backfill does not drag the whole history
-    of all other entities into the shuffle. `incoming` is read twice and should be cached or written.
+    of all other entities into the shuffle. `incoming` is read twice and should be a written table.
     """
+    if stored.isEmpty():
+        return stored
     spans = incoming.groupBy(F.xxhash64(entity).alias("_entity")).agg(
         F.min(time).alias("_from"), F.max(time).alias("_to")
     )
     n_entities, earliest, latest = spans.agg(F.count("*"), *_as_text(F.min("_from"), F.max("_to"))).first()
     kind = stored.schema[time].dataType
     in_range = stored.where(F.col(time).between(F.lit(earliest).cast(kind), F.lit(latest).cast(kind)))
-    if n_entities > BROADCAST_ROW_LIMIT:
+    if n_entities > MAX_BROADCAST_SPANS:
         return in_range
     in_span = (F.xxhash64(entity) == F.col("_entity")) & F.col(time).between(F.col("_from"), F.col("_to"))
     return in_range.join(F.broadcast(spans), in_span, "left_semi")

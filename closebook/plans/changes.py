@@ -9,19 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.constraints import any_of, check_parent, conform, fits
+from closebook.functions.logic import any_null, any_of
+from closebook.operators.columns import require_columns
+from closebook.operators.constraints import check_parent, conform, fits
 from closebook.operators.joins import join_skewed
-from closebook.operators.keys import (
-    keep_first,
-    keep_last,
-    keys_exist,
-    overlapping,
-    require_columns,
-)
+from closebook.operators.keys import keep_first, keep_last, keys_exist, overlapping
 from closebook.operators.patches import apply_patches, net_patches
 from closebook.operators.series import stack
 from closebook.schemas import STORED_TABLES, TableSpec
-from closebook.storage.scratch import cached, materialize
+from closebook.storage.scratch import materialize
 from closebook.storage.warehouse import Warehouse
 
 
@@ -46,7 +42,7 @@ def sort_out(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, keep: Seque
 
 
 def unstored_rows(checked: DataFrame, stored: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
-    """The first fitting row of each key that is not stored yet. `checked` should be cached or written."""
+    """The first fitting row of each key that is not stored yet. `checked` should be a written table."""
     fitting = checked.where(fits()).drop("reasons")
     return keep_first(fitting, spec.key, order).join(_rivals(stored, fitting, spec), list(spec.key), "left_anti")
 
@@ -59,18 +55,18 @@ def insert_new(
     Returns the inserted rows with their `order` columns.
     """
     table = warehouse.stored(spec)
-    with cached(check_rows(warehouse, spec, rows, order)) as checked:
-        inserted = table.append(unstored_rows(checked, table.read(), spec, order), label)
-        warehouse.set_aside(f"skipped_{spec.name}", _skipped_rows(checked, inserted, spec, order), label)
+    checked = materialize(check_rows(warehouse, spec, rows, order))
+    inserted = table.append(unstored_rows(checked, table.read(), spec, order), label)
+    warehouse.set_aside(f"skipped_{spec.name}", _skipped_rows(checked, inserted, spec, order), label)
     return inserted
 
 
 def insert_strict(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Insert all rows, or raise `ConstraintViolation` and insert none."""
     table = warehouse.stored(spec)
-    with cached(check_rows(warehouse, spec, rows)) as checked:
-        _refuse_violations(checked, table.read(), spec)
-        return table.append(checked.drop("reasons"))
+    checked = materialize(check_rows(warehouse, spec, rows))
+    _refuse_violations(checked, table.read(), spec)
+    return table.append(checked.drop("reasons"))
 
 
 def insert_batches(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, batch_by: str) -> DataFrame:
@@ -80,11 +76,11 @@ def insert_batches(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, batch
     how many do not fit, are stored already or repeat another, and whether it was `accepted`.
     """
     table = warehouse.stored(spec)
-    with cached(check_rows(warehouse, spec, rows)) as checked:
-        judged = _verdicts(checked, table.read(), spec, [batch_by])
-        verdicts = warehouse.table(f"batch_verdicts/{spec.name}").append(judged)
-        accepted = verdicts.where("accepted").select(batch_by)
-        table.append(join_skewed(checked, accepted, [batch_by], "left_semi").drop("reasons"))
+    checked = materialize(check_rows(warehouse, spec, rows))
+    judged = _verdicts(checked, table.read(), spec, [batch_by])
+    verdicts = warehouse.table(f"batch_verdicts/{spec.name}").append(judged)
+    accepted = verdicts.where("accepted").select(batch_by)
+    table.append(join_skewed(checked, accepted, [batch_by], "left_semi").drop("reasons"))
     return verdicts
 
 
@@ -94,23 +90,22 @@ def upsert_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, order: S
     Returns the table afterwards with `action`: `inserted`, `updated` or `kept`.
     """
     key = list(spec.key)
-    with cached(check_rows(warehouse, spec, rows, order)) as checked:
-        warehouse.set_aside(f"unfit_{spec.name}", checked.where(~fits()))
-        fitting = checked.where(fits())
-        latest = keep_last(fitting.drop("reasons"), key, order).select(*spec.schema.names)
+    checked = check_rows(warehouse, spec, rows, order)
+    warehouse.set_aside(f"unfit_{spec.name}", checked.where(~fits()))
+    latest = materialize(keep_last(checked.where(fits()), key, order).select(*spec.schema.names))
 
-        def merge(stored: DataFrame) -> DataFrame:
-            action = F.when(F.col("is_stored"), "updated").otherwise("inserted")
-            changed = keys_exist(latest, _rivals(stored, fitting, spec), key).withColumn("action", action)
-            return stack(stored.join(fitting, key, "left_anti"), changed.drop("is_stored"))
+    def merge(stored: DataFrame) -> DataFrame:
+        action = F.when(F.col("is_stored"), "updated").otherwise("inserted")
+        changed = keys_exist(latest, _rivals(stored, latest, spec), key).withColumn("action", action)
+        return stack(stored.join(latest, key, "left_anti"), changed.drop("is_stored"))
 
-        return warehouse.stored(spec).rewrite(fitting, merge).fillna("kept", subset="action")
+    return warehouse.stored(spec).rewrite(latest, merge).fillna("kept", subset="action")
 
 
 def patch_rows(warehouse: Warehouse, spec: TableSpec, patches: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Apply patches to some columns, set aside those without a full key, and return the table afterwards."""
     require_columns(patches, spec.key)
-    keyless = any_of(F.isnull(name) for name in spec.key)
+    keyless = any_null(spec.key)
     net = net_patches(patches.where(~keyless), spec.key, columns)
     warehouse.set_aside(f"keyless_patches_{spec.name}", patches.where(keyless))
     return warehouse.stored(spec).rewrite(net, lambda stored: apply_patches(stored, net, spec.key))
@@ -119,10 +114,10 @@ def patch_rows(warehouse: Warehouse, spec: TableSpec, patches: DataFrame, column
 def replace_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Replace all rows of a table, or raise `ConstraintViolation` and leave it as it is."""
     table = warehouse.stored(spec)
-    with cached(check_rows(warehouse, spec, rows)) as checked:
-        _refuse_violations(checked, table.read().limit(0), spec)
-        refuse_orphans(warehouse, spec, checked)
-        return table.replace(checked.drop("reasons"))
+    checked = materialize(check_rows(warehouse, spec, rows))
+    _refuse_violations(checked, table.read().limit(0), spec)
+    refuse_orphans(warehouse, spec, checked)
+    return table.replace(checked.drop("reasons"))
 
 
 def delete_unreferenced(warehouse: Warehouse, spec: TableSpec, condition: Column) -> DataFrame:

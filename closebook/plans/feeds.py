@@ -1,37 +1,36 @@
 """Loading landed responses into typed tables, and setting aside those that cannot be used."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.sources.feeds import Feed
 from closebook.sources.paging import unused_responses
 from closebook.sources.responses import inspect_responses
-from closebook.storage.scratch import cached
+from closebook.storage.scratch import checkpoint, materialize
 from closebook.storage.warehouse import Warehouse
 
 
-@contextmanager
-def screened_pages(
-    warehouse: Warehouse, payloads: DataFrame, feed: Feed, label: str | None = None
-) -> Iterator[DataFrame]:
+def screened_pages(warehouse: Warehouse, payloads: DataFrame, feed: Feed, label: str | None = None) -> DataFrame:
     """The pages of a feed's complete requests, once its failures and incomplete requests are set aside."""
-    with cached(feed.envelopes(feed.responses(payloads))) as envelopes, cached(feed.pages(envelopes)) as pages:
-        warehouse.set_aside(f"{feed.endpoint}_responses", unused_responses(envelopes, pages), label)
-        yield pages
+    envelopes = checkpoint(feed.envelopes(payloads))
+    pages = checkpoint(feed.pages(envelopes))
+    warehouse.set_aside(f"{feed.endpoint}_responses", unused_responses(envelopes, pages), label)
+    return pages
 
 
 def load_feed(warehouse: Warehouse, payloads: DataFrame, feed: Feed) -> DataFrame:
     """Rebuild the table `feeds/<endpoint>` from landed responses, and return it."""
-    with screened_pages(warehouse, payloads, feed) as pages:
-        rows = feed.rows(pages, feed.responses(payloads))
-        return warehouse.table(f"feeds/{feed.endpoint}", feed.order).replace(rows)
+    rows = feed.rows(screened_pages(warehouse, payloads, feed), payloads)
+    return warehouse.table(f"feeds/{feed.endpoint}", feed.order).replace(rows)
 
 
 def quarantine_failures(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Copy the responses that are not `ok` to a quarantine. Returns all, with `outcome` and `retryable`."""
-    labelled = inspect_responses(payloads).select(*payloads.columns, "outcome", "retryable")
-    warehouse.set_aside("quarantine", labelled.where(F.col("outcome") != "ok"))
-    return labelled
+    """Copy the responses that are not `ok` to a quarantine.
+
+    Returns all responses, without their bodies, with their `outcome` and whether they are `retryable`.
+    """
+    failed = F.col("outcome") != "ok"
+    inspected = inspect_responses(payloads).select(*payloads.columns, "outcome", "retryable")
+    labelled = materialize(inspected.withColumn("body", F.when(failed, F.col("body"))))
+    warehouse.set_aside("quarantine", labelled.where(failed))
+    return labelled.drop("body")

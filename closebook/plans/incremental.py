@@ -55,8 +55,8 @@ class LoadResult:
 def load_prices(warehouse: Warehouse, delivery: Delivery, run: Run, stop_after: Stage | None = None) -> LoadResult:
     """Insert the delivered bars that lie in their security's window, then move the marks and log the run."""
     prices, log = warehouse.stored(SECURITY_PRICES), warehouse.stored(PRICES_LOG)
-    windows = warehouse.table("load_windows").append(_windows(warehouse, run), run.label)
-    found = warehouse.table("found_bars").append(bars_in_windows(delivery, windows), run.label)
+    windows = warehouse.table("last_load/windows").replace(_windows(warehouse, run), run.label)
+    found = warehouse.table("last_load/found_bars").replace(bars_in_windows(delivery, windows), run.label)
     warehouse.set_aside("unfit_found_bars", found.where(~fits()), run.label)
     inserted = prices.append(_new_bars(found, prices.read()), run.label)
     if stop_after == "prices":

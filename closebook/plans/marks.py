@@ -58,11 +58,14 @@ def advance_marks(
     A security without one gets a mark if bars were found: over all its `stored` bars, which include the
     inserted ones, or failing that over the found ones. `update_dt` records the last insert. `check_dt`
     records the last time that bars were found or that the security was knowingly `passed_over`.
+
+    The stored bars are only read if some security is getting its first mark.
     """
     day, now = F.col("date"), F.lit(at)
+    needs_history = not found.select("secid").distinct().join(marks, "secid", "left_anti").isEmpty()
     evidence = [
         marks.withColumnsRenamed({"min_date": "old_min", "max_date": "old_max"}),
-        stored.select("secid", day.alias("stored")),
+        (stored if needs_history else stored.limit(0)).select("secid", day.alias("stored")),
         found.select("secid", day.alias("found"), now.alias("checked")),
         inserted.select("secid", day.alias("inserted"), now.alias("updated")),
     ]

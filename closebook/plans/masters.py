@@ -13,24 +13,24 @@ from closebook.plans.changes import delete_unreferenced, references, upsert_rows
 from closebook.plans.feeds import screened_pages
 from closebook.schemas import EXCHANGES, PRICES_LOG, SECURITIES, SECURITY_PRICES
 from closebook.sources.feeds import EXCHANGES_V2, SECURITIES_V2, SECURITY_DETAILS
-from closebook.sources.paging import ARRIVAL_ORDER
-from closebook.storage.scratch import cached
+from closebook.sources.paging import ARRIVAL_ORDER, requests_of
+from closebook.storage.scratch import materialize
 from closebook.storage.warehouse import Warehouse
 
 
 def reload_exchanges(warehouse: Warehouse, payloads: DataFrame, run_at: datetime) -> DataFrame:
     """Replace the exchanges by the vendor's latest complete list, if there is one, and return the table."""
     run, table = Run.of("reload-exchanges", run_at), warehouse.stored(EXCHANGES)
-    with screened_pages(warehouse, payloads, EXCHANGES_V2, run.label) as complete:
-        latest = complete.agg(F.max("request_id")).first()[0]
-        pages = complete.where(F.col("request_id") == F.lit(latest))
-        records = EXCHANGES_V2.rows(pages, EXCHANGES_V2.responses(payloads))
-        with cached(conform(records, EXCHANGES, keep=ARRIVAL_ORDER)) as checked:
-            warehouse.set_aside("unfit_listed_exchanges", checked.where(~fits()), run.label)
-            listed = keep_first(checked.where(fits()), EXCHANGES.key, ARRIVAL_ORDER)
-            if latest is not None:
-                listed = table.replace(listed.select(*EXCHANGES.schema.names), run.label)
-            record_run(warehouse, run, EXCHANGES.name, _counts(pages, checked, listed))
+    complete = screened_pages(warehouse, payloads, EXCHANGES_V2, run.label)
+    latest = complete.agg(F.max("request_id")).first()[0]
+    pages = complete.where(F.col("request_id") == F.lit(latest))
+    records = EXCHANGES_V2.rows(pages, payloads)
+    checked = materialize(conform(records, EXCHANGES, keep=ARRIVAL_ORDER))
+    warehouse.set_aside("unfit_listed_exchanges", checked.where(~fits()), run.label)
+    listed = keep_first(checked.where(fits()), EXCHANGES.key, ARRIVAL_ORDER)
+    if latest is not None:
+        listed = table.replace(listed.select(*EXCHANGES.schema.names), run.label)
+    record_run(warehouse, run, EXCHANGES.name, _counts(pages, checked, listed))
     return table.read()
 
 
@@ -41,27 +41,27 @@ def reload_securities(warehouse: Warehouse, payloads: DataFrame, run_at: datetim
     refers to it. Returns the table afterwards with `origin`, which is `listed` or `kept`.
     """
     run, table = Run.of("reload-securities", run_at), warehouse.stored(SECURITIES)
-    with screened_pages(warehouse, payloads, SECURITIES_V2, run.label) as pages:
-        records = SECURITIES_V2.rows(pages, SECURITIES_V2.responses(payloads))
-        with cached(conform(records, SECURITIES, keep=ARRIVAL_ORDER)) as checked:
-            warehouse.set_aside("unfit_listed_securities", checked.where(~fits()), run.label)
-            fitting = checked.where(fits())
-            first_of_latest_request = ["request_id", -F.col("page_no"), -F.col("pos")]
-            listed = keep_last(fitting, SECURITIES.key, first_of_latest_request).select(*SECURITIES.schema.names)
-            unlisted = table.read().join(fitting, "secid", "left_anti")
-            kept = unlisted.join(references(warehouse, SECURITIES), "secid", "left_semi")
-            rows = stack(listed.withColumn("origin", F.lit("listed")), kept.withColumn("origin", F.lit("kept")))
-            written = table.replace(rows, run.label)
-            counts = _counts(pages, checked, written.where(F.col("origin") == "listed"))
-            record_run(warehouse, run, SECURITIES.name, counts)
+    pages = screened_pages(warehouse, payloads, SECURITIES_V2, run.label)
+    records = SECURITIES_V2.rows(pages, payloads)
+    checked = materialize(conform(records, SECURITIES, keep=ARRIVAL_ORDER))
+    warehouse.set_aside("unfit_listed_securities", checked.where(~fits()), run.label)
+    fitting = checked.where(fits())
+    first_of_latest_request = ["request_id", -F.col("page_no"), -F.col("pos")]
+    listed = keep_last(fitting, SECURITIES.key, first_of_latest_request).select(*SECURITIES.schema.names)
+    unlisted = table.read().join(listed, "secid", "left_anti")
+    kept = unlisted.join(references(warehouse, SECURITIES), "secid", "left_semi")
+    rows = stack(listed.withColumn("origin", F.lit("listed")), kept.withColumn("origin", F.lit("kept")))
+    written = table.replace(rows, run.label)
+    counts = _counts(pages, checked, written.where(F.col("origin") == "listed"))
+    record_run(warehouse, run, SECURITIES.name, counts)
     return written
 
 
 def merge_security_details(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Upsert each security's latest look-up as its whole row, and return the table afterwards."""
-    with screened_pages(warehouse, payloads, SECURITY_DETAILS) as pages:
-        details = SECURITY_DETAILS.rows(pages, SECURITY_DETAILS.responses(payloads))
-        return upsert_rows(warehouse, SECURITIES, details, order=["request_id"]).drop("action")
+    pages = screened_pages(warehouse, payloads, SECURITY_DETAILS)
+    details = SECURITY_DETAILS.rows(pages, payloads)
+    return upsert_rows(warehouse, SECURITIES, details, order=["request_id"]).drop("action")
 
 
 def purge_delisted(warehouse: Warehouse) -> DataFrame:
@@ -72,7 +72,7 @@ def purge_delisted(warehouse: Warehouse) -> DataFrame:
 
 
 def _counts(pages: DataFrame, records: DataFrame, inserted: DataFrame) -> DataFrame:
-    requests = pages.where(F.col("page_no") == 1)
+    requests = requests_of(pages)
     return stack(
         tally(requests, "num_api_queries"),
         tally(requests, "num_api_requests"),

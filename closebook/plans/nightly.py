@@ -19,7 +19,6 @@ from closebook.sources.feeds.cursor import (
     bars_as_written,
 )
 from closebook.sources.tables import read_path
-from closebook.storage.scratch import cached
 from closebook.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -48,12 +47,13 @@ def run_nightly_load(
     warehouse = Warehouse(spark, warehouse_dir)
     responses = paging.responses_of(read_path(spark, landing_dir, "raw_payloads"), *BAR_ENDPOINTS)
     envelopes = paging.envelopes_of(responses)
-    pages = paging.complete_pages(envelopes)
     if dry_run:
-        return preview_load(warehouse, _delivery(pages, responses), run)
-    with cached(envelopes), cached(pages):
-        warehouse.set_aside("price_responses", paging.unused_responses(envelopes, pages), run.label)
-        return load_prices(warehouse, _delivery(pages, responses), run, stop_after)
+        return preview_load(warehouse, _delivery(paging.complete_pages(envelopes), responses), run)
+    # Writing the envelopes pins the run to the responses that had landed at its first attempt.
+    envelopes = warehouse.table("last_load/envelopes").replace(envelopes, run.label)
+    pages = warehouse.table("last_load/pages").replace(paging.complete_pages(envelopes), run.label)
+    warehouse.set_aside("price_responses", paging.unused_responses(envelopes, pages), run.label)
+    return load_prices(warehouse, _delivery(pages, responses), run, stop_after)
 
 
 def _delivery(pages: DataFrame, responses: DataFrame) -> Delivery:

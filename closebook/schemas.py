@@ -33,7 +33,7 @@ def all_of(kind: T.DataType, *names: str) -> dict[str, T.DataType]:
     return dict.fromkeys(names, kind)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """A stored table. Parquet enforces none of these rules, so the jobs check them before writing.
 

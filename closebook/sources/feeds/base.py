@@ -5,10 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from closebook.functions.json import read_json
-from closebook.schemas import struct
 from closebook.sources import paging
 from closebook.sources.responses import PAGED_ENDPOINTS, inspect_responses
 
@@ -30,16 +27,11 @@ class Feed:
 
     def read(self, payloads: DataFrame) -> DataFrame:
         """The typed rows in a table of landed responses. Nothing is written."""
-        responses = self.responses(payloads)
-        return self.rows(self.pages(self.envelopes(responses)), responses)
+        return self.rows(self.pages(self.envelopes(payloads)), payloads)
 
-    def responses(self, payloads: DataFrame) -> DataFrame:
-        """The landed responses of this feed."""
-        return paging.responses_of(payloads, self.endpoint)
-
-    def envelopes(self, responses: DataFrame) -> DataFrame:
-        """Inspected responses without their bodies. A defect becomes the outcome."""
-        inspected = inspect_responses(responses)
+    def envelopes(self, payloads: DataFrame) -> DataFrame:
+        """This feed's inspected responses, without their bodies. A defect becomes the outcome."""
+        inspected = inspect_responses(paging.responses_of(payloads, self.endpoint))
         if self.defect:
             defect = F.when(F.col("outcome") == "ok", self.defect())
             inspected = inspected.withColumn("outcome", F.coalesce(defect, "outcome"))
@@ -50,17 +42,6 @@ class Feed:
         paged = self.endpoint in PAGED_ENDPOINTS
         return paging.complete_pages(envelopes) if paged else paging.single_pages(envelopes)
 
-    def rows(self, pages: DataFrame, responses: DataFrame) -> DataFrame:
+    def rows(self, pages: DataFrame, payloads: DataFrame) -> DataFrame:
         """The typed rows of the given pages."""
-        return self.parse(paging.with_bodies(pages, responses))
-
-
-def with_content(pages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Pages with `content`, their body read with a declared schema, in place of the body."""
-    return pages.withColumn("content", read_json(F.col("body"), schema)).drop("body")
-
-
-def list_records(pages: DataFrame, list_name: str, record: T.StructType) -> DataFrame:
-    """One row per element of each page's list: the page's columns, `pos` from 0, and `record`."""
-    parsed = with_content(pages, struct(**{list_name: T.ArrayType(record)}))
-    return parsed.select("*", F.posexplode(F.col("content")[list_name]).alias("pos", "record")).drop("content")
+        return self.parse(paging.with_bodies(pages, paging.responses_of(payloads, self.endpoint)))

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closebook.functions.json import typed_fields
 from closebook.operators.keys import running_offset
 from closebook.schemas import DATE, DOUBLE, EXCHANGES, SECURITIES, SECURITY_PRICES, STRING, all_of, struct
-from closebook.sources.feeds.base import Feed, list_records, with_content
+from closebook.sources.feeds.base import Feed
 from closebook.sources.paging import ARRIVAL_ORDER
+from closebook.sources.records import list_records, typed_fields, with_content
 from closebook.sources.responses import CURSOR_LISTS
 
 # The vendor's name for all US exchanges together.
@@ -41,18 +41,18 @@ _TAG_VALUE = struct(date=DATE, value=DOUBLE)
 def parse_exchanges(pages: DataFrame) -> DataFrame:
     """Every exchange record, with its place in the arrival order."""
     records = list_records(pages, CURSOR_LISTS["exchanges_v2"], _EXCHANGE)
-    return records.select(*ARRIVAL_ORDER, *typed_fields(F.col("record"), _EXCHANGE, {"id": "excid"}))
+    return records.select(*ARRIVAL_ORDER, *typed_fields("record", _EXCHANGE, {"id": "excid"}))
 
 
 def parse_securities(pages: DataFrame) -> DataFrame:
     """Every record of the security list, with its place in the arrival order."""
     records = list_records(pages, CURSOR_LISTS["securities_v2"], _LISTED_SECURITY)
-    return records.select(*ARRIVAL_ORDER, *typed_fields(F.col("record"), _LISTED_SECURITY, {"id": "secid"}))
+    return records.select(*ARRIVAL_ORDER, *typed_fields("record", _LISTED_SECURITY, {"id": "secid"}))
 
 
 def parse_security_details(pages: DataFrame) -> DataFrame:
     """One full `securities` row per look-up."""
-    fields = typed_fields(F.col("content"), _SECURITY_DETAIL, {"id": "secid"})
+    fields = typed_fields("content", _SECURITY_DETAIL, {"id": "secid"})
     return with_content(pages, _SECURITY_DETAIL).select("request_id", *fields)
 
 
@@ -60,16 +60,16 @@ def parse_exchange_prices(pages: DataFrame) -> DataFrame:
     """Every bar of the exchange-wide snapshots, with its own nested security lifted into columns."""
     return _bar_records(pages).select(
         *ARRIVAL_ORDER,
-        *_security_fields(F.col("record.security")),
+        *_security_fields("record.security"),
         F.col("params.identifier").alias("exchange_mic"),
-        *typed_fields(F.col("record"), _BAR),
+        *typed_fields("record", _BAR),
     )
 
 
 def parse_prices(pages: DataFrame) -> DataFrame:
     """Every bar of the per-security histories, stamped with the security that page 1 names."""
-    fields = typed_fields(F.col("record"), _BAR)
-    return _bar_records(pages).select(*ARRIVAL_ORDER, *_security_fields(F.col("security")), *fields)
+    fields = typed_fields("record", _BAR)
+    return _bar_records(pages).select(*ARRIVAL_ORDER, *_security_fields("security"), *fields)
 
 
 def bars_as_written(pages: DataFrame) -> DataFrame:
@@ -90,22 +90,22 @@ def parse_tag_history(pages: DataFrame) -> DataFrame:
         (F.col("offset") + F.col("pos") + 1).alias("seq"),
         "params.identifier",
         "params.tag",
-        *typed_fields(F.col("record"), _TAG_VALUE),
+        *typed_fields("record", _TAG_VALUE),
     )
 
 
 class _SequencedFeed(Feed):
     """A feed whose pages know, as `offset`, how many records the earlier pages of their request hold."""
 
-    def rows(self, pages: DataFrame, responses: DataFrame) -> DataFrame:
-        return super().rows(running_offset(pages, ["request_id"], "page_no", "n_records"), responses)
+    def rows(self, pages: DataFrame, payloads: DataFrame) -> DataFrame:
+        return super().rows(running_offset(pages, ["request_id"], "page_no", "n_records"), payloads)
 
 
 def _bar_records(pages: DataFrame) -> DataFrame:
     return list_records(pages, CURSOR_LISTS["prices_v2"], _BAR_WITH_SECURITY)
 
 
-def _security_fields(security: Column) -> list[Column]:
+def _security_fields(security: str) -> list[Column]:
     return typed_fields(security, _BAR_SECURITY, {"id": "secid"})
 
 

@@ -30,12 +30,12 @@ def parse_directory(pages: DataFrame) -> DataFrame:
         "body",
     )
     lines = files.select("*", F.posexplode(split_lines(F.col("body"))).alias("line_no", "line"))
-    fields = csv_fields(F.col("line"))
-    return lines.where((F.col("line_no") > 0) & (F.col("line") != "")).select(
+    records = lines.where("line_no > 0 AND line != ''").withColumn("fields", csv_fields(F.col("line")))
+    return records.select(
         "request_id",
-        clean_symbol(unquote(F.get(fields, "symbol_at"))).alias("symbol"),
+        clean_symbol(unquote(F.get("fields", "symbol_at"))).alias("symbol"),
         "listing",
-        clean_name(unquote(F.get(fields, "name_at"))).alias("name"),
+        clean_name(unquote(F.get("fields", "name_at"))).alias("name"),
         "update_dt",
     )
 

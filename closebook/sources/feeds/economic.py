@@ -7,7 +7,8 @@ from pyspark.sql.types import ArrayType
 from closebook.functions.dates import period_start
 from closebook.functions.numbers import parse_double
 from closebook.schemas import STRING, all_of, struct
-from closebook.sources.feeds.base import Feed, with_content
+from closebook.sources.feeds.base import Feed
+from closebook.sources.records import with_content
 
 _OBSERVATION = struct(**all_of(STRING, "year", "period", "periodName", "value"))
 _RESPONSE = struct(Results=struct(series=ArrayType(struct(seriesID=STRING, data=ArrayType(_OBSERVATION)))))

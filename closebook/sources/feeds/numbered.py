@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closebook.functions.json import typed_fields
 from closebook.operators.keys import keep_first
 from closebook.schemas import ADJUSTED_MEASURES, BOOLEAN, DATE, DOUBLE, LONG, RAW_PRICES, STRING, all_of, struct
-from closebook.sources.feeds.base import Feed, list_records
+from closebook.sources.feeds.base import Feed
 from closebook.sources.paging import ARRIVAL_ORDER
+from closebook.sources.records import list_records, typed_fields
 from closebook.sources.responses import NUMBERED_LIST
 
 _SECURITY = struct(
@@ -44,19 +44,19 @@ def numbered_records(pages: DataFrame, record: T.StructType) -> DataFrame:
 
 def parse_securities(pages: DataFrame) -> DataFrame:
     """The first record of each symbol, FIGI and exchange, where null counts as a value."""
-    fields = typed_fields(F.col("record"), _SECURITY, _SECURITY_NAMES)
+    fields = typed_fields("record", _SECURITY, _SECURITY_NAMES)
     return _first_to_arrive(numbered_records(pages, _SECURITY).select(*ARRIVAL_ORDER, *fields), _SECURITY_KEY)
 
 
 def parse_exchanges(pages: DataFrame) -> DataFrame:
     """Every exchange record, repeats included."""
-    return numbered_records(pages, _EXCHANGE).select("request_id", *typed_fields(F.col("record"), _EXCHANGE))
+    return numbered_records(pages, _EXCHANGE).select("request_id", *typed_fields("record", _EXCHANGE))
 
 
 def parse_prices(pages: DataFrame) -> DataFrame:
     """The first bar of each symbol and date. The symbol is the one that was asked for."""
     bars = numbered_records(pages, _BAR).select(
-        *ARRIVAL_ORDER, F.col("params.identifier").alias("symbol"), *typed_fields(F.col("record"), _BAR)
+        *ARRIVAL_ORDER, F.col("params.identifier").alias("symbol"), *typed_fields("record", _BAR)
     )
     return _first_to_arrive(bars.dropna(subset=_PRICE_KEY), _PRICE_KEY)
 
@@ -67,7 +67,7 @@ def parse_exchange_prices(pages: DataFrame) -> DataFrame:
         *ARRIVAL_ORDER,
         F.col("record.ticker").alias("symbol"),
         F.col("params.identifier").alias("exchsym"),
-        *typed_fields(F.col("record"), _BAR),
+        *typed_fields("record", _BAR),
     )
     return _first_to_arrive(bars.dropna(subset=_EXCHANGE_PRICE_KEY), _EXCHANGE_PRICE_KEY)
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.json import typed_fields
 from closebook.functions.zones import parse_quote_time
 from closebook.schemas import DOUBLE, LONG, STRING, all_of, struct
-from closebook.sources.feeds.base import Feed, list_records
+from closebook.sources.feeds.base import Feed
+from closebook.sources.records import list_records, typed_fields
 
 _QUOTE = struct(
     **all_of(STRING, "symbol", "tradeTimestamp", "name", "exchange", "mode", "dayCode", "flag", "unitCode"),
@@ -28,7 +28,7 @@ _NAMES = {
 def parse_quotes(pages: DataFrame) -> DataFrame:
     """Every quote with its place in the response, and its trade and server times as instants."""
     records = list_records(pages, "results", _QUOTE)
-    quotes = records.select("request_id", "pos", *typed_fields(F.col("record"), _QUOTE, _NAMES))
+    quotes = records.select("request_id", "pos", *typed_fields("record", _QUOTE, _NAMES))
     return quotes.withColumns({name: parse_quote_time(F.col(name)) for name in ("trade_time", "server_time")})
 
 

@@ -11,7 +11,8 @@ from closebook.functions.numbers import parse_volume, to_fixed_point
 from closebook.operators.keys import keep_last
 from closebook.operators.series import between, latest_n, standard_ohlcv
 from closebook.schemas import STRING, all_of, struct
-from closebook.sources.feeds.base import Feed, with_content
+from closebook.sources.feeds.base import Feed
+from closebook.sources.records import with_content
 
 ADJUSTED_DAILY = "ts_stock_da"
 COMPACT_LENGTH = 100
@@ -59,10 +60,9 @@ def latest_series(
 
     The request is chosen on envelopes, so superseded responses are never parsed in full.
     """
-    responses = TIME_SERIES.responses(payloads)
-    pages = TIME_SERIES.pages(TIME_SERIES.envelopes(responses)).withColumn("symbol", F.col("params.identifier"))
+    pages = TIME_SERIES.pages(TIME_SERIES.envelopes(payloads)).withColumn("symbol", F.col("params.identifier"))
     wanted = pages.where((F.col("outcome") == "ok") & (F.col("params.series") == series) & F.isnotnull("symbol"))
-    bars = TIME_SERIES.rows(keep_last(wanted, ["symbol"], ["request_id"]), responses)
+    bars = TIME_SERIES.rows(keep_last(wanted, ["symbol"], ["request_id"]), payloads)
     compact = latest_n(bars, "symbol", COMPACT_LENGTH)
     return standard_ohlcv(between(compact, "date", since, through), ["symbol", "date"])
 

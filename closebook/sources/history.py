@@ -4,12 +4,15 @@ Spark's CSV reader binds columns by position across a whole folder, so these fil
 the header is resolved once per file and its positions travel with the lines.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.numbers import from_fixed_point, parse_integer
 from closebook.functions.text import first_line, position_of, split_lines
 from closebook.functions.zones import UTC, local_date, parse_instant
+from closebook.operators.columns import with_costly_column
 
 # The numeric columns of a history file. All but volume are in fixed point.
 NUMBERS = ("open", "high", "low", "close", "adjusted_close", "volume", "dividend_amount", "split_coefficient")
@@ -28,34 +31,31 @@ def stream_history_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _describe_files(spark.readStream.text(folder, **_WHOLE_FILES))
 
 
+def read_listings_file(spark: SparkSession, path: str) -> DataFrame:
+    """`symbol` and `exchange` from a tab-separated file that has them among its columns."""
+    listed = spark.read.csv(path, sep="\t", header=True, enforceSchema=False)
+    return listed.select(F.col("Symbol").alias("symbol"), F.col("Exchange").alias("exchange"))
+
+
 def history_lines(files: DataFrame) -> DataFrame:
     """Every non-empty line after a header: `path`, `line_no`, `line`, its typed values and its `problem`.
 
     `problem` is null for a valid line: one with as many fields as the header, a symbol and a real UTC time.
     """
-    header = F.col("header")
     headed = files.select("path", "content", F.split(first_line(F.col("content")), "\t").alias("header"))
-    positions = F.struct(*(position_of(header, name).alias(name) for name in ("Symbol", "Datetime", *NUMBERS)))
     lines = (
-        headed.select("path", "content", positions.alias("at"), F.size(header).alias("width"))
+        headed.select("path", "content", _positions().alias("at"), F.size("header").alias("width"))
         .select("path", "at", "width", F.posexplode(split_lines(F.col("content"))).alias("index", "line"))
-        .where((F.col("index") > 0) & (F.col("line") != ""))
-        .withColumn("fields", F.split("line", "\t"))
+        .where("index > 0 AND line != ''")
     )
-    symbol, moment = _field("Symbol"), parse_instant(_field("Datetime"), UTC, separator=" ")
+    typed = with_costly_column(lines, "fields", F.split("line", "\t")).withColumns(_values())
     problem = (
         F.when(F.size("fields") != F.col("width"), "wrong_field_count")
-        .when(symbol.isNull() | (symbol == ""), "no_symbol")
-        .when(moment.isNull(), "no_datetime")
+        .when(F.isnull("symbol"), "no_symbol")
+        .when(F.isnull("datetime"), "no_datetime")
     )
-    return lines.select(
-        "path",
-        (F.col("index") + 1).alias("line_no"),
-        "line",
-        problem.alias("problem"),
-        symbol.alias("symbol"),
-        moment.alias("datetime"),
-        *(parse_integer(_field(name)).alias(name) for name in NUMBERS),
+    return with_costly_column(typed, "problem", problem).select(
+        "path", (F.col("index") + 1).alias("line_no"), "line", "problem", *_values()
     )
 
 
@@ -80,8 +80,21 @@ def unscaled(bars: DataFrame) -> DataFrame:
     return bars.withColumns({name: from_fixed_point(F.col(name)) for name in SCALED})
 
 
-def _field(name: str) -> Column:
-    return F.get("fields", F.col("at")[name])
+@cache
+def _positions() -> Column:
+    return F.struct(*(position_of(F.col("header"), name).alias(name) for name in ("Symbol", "Datetime", *NUMBERS)))
+
+
+@cache
+def _values() -> dict[str, Column]:
+    def field(name: str) -> Column:
+        return F.get("fields", F.col(f"at.{name}"))
+
+    return {
+        "symbol": F.nullif(field("Symbol"), F.lit("")),
+        "datetime": parse_instant(field("Datetime"), UTC, separator=" "),
+        **{name: parse_integer(field(name)) for name in NUMBERS},
+    }
 
 
 def _describe_files(texts: DataFrame) -> DataFrame:

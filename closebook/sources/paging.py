@@ -11,6 +11,7 @@ aggregation, so a request may have any number of pages. Bodies are joined back a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.columns import without_nulls
 from closebook.operators.joins import flag_matches, join_skewed
 from closebook.operators.keys import keep_first
 from closebook.sources.responses import inspect_responses
@@ -39,40 +40,44 @@ def request_states(envelopes: DataFrame) -> DataFrame:
     `complete`, or else up to the first page without an answer. `is_bare` tells that one of them lacks the
     list of records. `source`, `params` and `security` are those of page 1's answer.
     """
-    page_no, answer = F.col("page_no"), F.col("answer")
     summary = (
         _page_slots(envelopes)
         .groupBy(*REQUEST)
         .agg(
-            F.min(F.when(page_no == 1, answer)).alias("first"),
-            F.min(F.when(answer.isNull() & (page_no >= 1), page_no)).alias("gap"),
-            F.min(F.when(answer["is_last"], page_no)).alias("end"),
-            F.min(F.when(answer.isNotNull() & answer["n_records"].isNull(), page_no)).alias("bare"),
+            F.expr("min(answer) FILTER (WHERE page_no = 1) AS first"),
+            F.expr("min(page_no) FILTER (WHERE answer IS NULL) AS first_gap"),
+            F.expr("min(page_no) FILTER (WHERE answer.is_last) AS first_end"),
+            F.expr("min(page_no) FILTER (WHERE answer.n_records IS NULL) AS first_without_list"),
         )
+        .withColumn("n_pages", F.expr("IF(first IS NULL, 0, least(first_gap - 1, first_end))"))
     )
-    n_pages = F.when(F.isnull("first"), 0).otherwise(F.least(F.col("gap") - 1, F.col("end")))
-    return summary.select(
+    return summary.selectExpr(
         *REQUEST,
-        n_pages.eqNullSafe(F.col("end")).alias("complete"),
-        n_pages.alias("n_pages"),
-        F.coalesce(F.col("bare") <= n_pages, F.lit(False)).alias("is_bare"),
+        "n_pages <=> first_end AS complete",
+        "n_pages",
+        "coalesce(first_without_list <= n_pages, false) AS is_bare",
         *(f"first.{name}" for name in _OF_FIRST_PAGE),
     )
 
 
 def complete_pages(envelopes: DataFrame) -> DataFrame:
     """The answers that make up complete requests, each with the columns of `request_states`."""
-    answers = _page_slots(envelopes).select(*REQUEST, "page_no", *(f"answer.{name}" for name in _ANSWER))
+    answers = _page_slots(envelopes).selectExpr(*REQUEST, "page_no", *(f"answer.{name}" for name in _ANSWER))
     requests = request_states(envelopes).where("complete").drop("complete")
-    return join_skewed(answers, requests, REQUEST).where(F.col("page_no").between(1, F.col("n_pages")))
+    return join_skewed(answers, requests, REQUEST).where("page_no <= n_pages")
 
 
 def single_pages(envelopes: DataFrame) -> DataFrame:
     """`complete_pages` for endpoints without paging, where page 1's answer is the whole request."""
-    candidates = envelopes.where(F.col("usable") & (F.col("page_no") == 1))
+    candidates = envelopes.where("usable AND page_no = 1")
     return keep_first(candidates.select(*REQUEST, "page_no", *_ANSWER, *_OF_FIRST_PAGE), REQUEST, ["payload_id"])
 
 
+def requests_of(pages: DataFrame) -> DataFrame:
+    """The keys of the requests that some complete pages make up, each once."""
+    return pages.where("page_no = 1").select(*REQUEST)
+
+
 def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Give pages their bodies back. The hint keeps bodies from being sorted, or broadcast on a low guess."""
     return responses.select("payload_id", "body").join(pages.hint("shuffle_hash"), "payload_id")
@@ -83,7 +88,7 @@ def unused_responses(envelopes: DataFrame, pages: DataFrame) -> DataFrame:
 
     Their bodies stay in the landing table, where `payload_id` finds them.
     """
-    flagged = flag_matches(envelopes, pages.where(F.col("page_no") == 1).select(*REQUEST), "complete")
+    flagged = flag_matches(envelopes, requests_of(pages), "complete")
     reason = F.when(F.col("outcome") != "ok", F.col("outcome")).when(~F.col("complete"), "incomplete_request")
     unused = flagged.withColumn("reason", reason).where(F.isnotnull("reason"))
     return unused.select("payload_id", *REQUEST, "page_no", "params", "status", "fetched_at", "reason", "retryable")
@@ -91,8 +96,9 @@ def unused_responses(envelopes: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _page_slots(envelopes: DataFrame) -> DataFrame:
     """One row, with its `answer` or null, per page that landed and per page that would follow one."""
-    answer = F.when(F.col("usable") & (F.col("page_no") >= 1), F.struct(*_ANSWER, *_OF_FIRST_PAGE))
-    landed = F.struct("page_no", answer.alias("answer"))
-    following = F.struct(F.try_add("page_no", F.lit(1)).alias("page_no"), F.lit(None).alias("answer"))
-    slots = envelopes.select(*REQUEST, F.inline(F.array(landed, following)))
-    return slots.groupBy(*REQUEST, "page_no").agg(F.min_by("answer", "answer.payload_id").alias("answer"))
+    answer = F.when(F.col("usable"), F.struct(*_ANSWER, *_OF_FIRST_PAGE))
+    slots = without_nulls(envelopes, *REQUEST).withColumn("answer", answer).selectExpr(
+        *REQUEST, "stack(2, page_no, answer, try_add(page_no, 1), NULL) AS (page_no, answer)"
+    )
+    first_usable = F.min_by("answer", "answer.payload_id").alias("answer")
+    return slots.where("page_no >= 1").groupBy(*REQUEST, "page_no").agg(first_usable)

@@ -1,10 +1,13 @@
 """The table of polled quotes, whose times are Eastern wall-clock text and whose gaps may be NaN."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.numbers import nan_to_null
 from closebook.functions.zones import local_date, parse_quote_time
+from closebook.operators.columns import with_costly_column, without_nulls
 from closebook.schemas import DOUBLE
 
 REAL_TIME, DELAYED, END_OF_DAY = "r", "i", "d"
@@ -21,10 +24,16 @@ def typed_quotes(quotes: DataFrame, mode: str | None = None) -> DataFrame:
             raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
         quotes = quotes.where(F.col("mode") == mode)
     prices = {field.name: nan_to_null(F.col(field.name)) for field in quotes.schema if field.dataType == DOUBLE}
-    times = {f"{kind}_time": parse_quote_time(F.col(f"{kind}_timestamp")) for kind in ("trade", "server")}
-    return quotes.withColumns({**prices, **times}).withColumn("date", local_date(F.col("trade_time")))
+    timed = with_costly_column(quotes, "trade_time", _time_in("trade_timestamp"))
+    derived = {"server_time": _time_in("server_timestamp"), "date": local_date(F.col("trade_time"))}
+    return timed.withColumns({**prices, **derived})
 
 
 def trades(quotes: DataFrame) -> DataFrame:
     """The typed quotes that say what was traded and when."""
-    return typed_quotes(quotes).where(F.isnotnull("symbol") & F.isnotnull("trade_time"))
+    return without_nulls(typed_quotes(quotes), "symbol", "trade_time")
+
+
+@cache
+def _time_in(column: str) -> Column:
+    return parse_quote_time(F.col(column))

@@ -1,12 +1,15 @@
 """What a landed response says about itself: whether it is usable, why not, and whether more pages follow."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closebook.functions.json import MISMATCH, STRICT
 from closebook.functions.numbers import parse_double
+from closebook.operators.columns import with_costly_column
 from closebook.schemas import BOOLEAN, LONG, STRING, all_of, struct
+from closebook.sources.records import with_json
 
 # Endpoints whose pages are numbered up to `total_pages`, and the list that holds their records.
 NUMBERED_ENDPOINTS = ("securities_v1", "exchanges_v1", "prices_v1", "exchange_prices_v1")
@@ -61,29 +64,11 @@ def inspect_responses(payloads: DataFrame) -> DataFrame:
     - `n_records`: the length of its list of records, null without one.
     - `credits` and `security`: what the page cost, and the security that it names.
     """
-    endpoint, status, page = F.col("endpoint"), F.col("status"), F.col("_page")
-    is_text, has_cursor = endpoint.isin(*TEXT_ENDPOINTS), endpoint.isin(*CURSOR_LISTS)
-    n_records = F.coalesce(*(F.when(endpoint == name, F.array_size(page[key])) for name, key in LISTS.items()))
-    readable = F.when(is_text, F.isnotnull("body")).when(has_cursor, F.isnotnull("n_records"))
-    is_last = F.when(has_cursor, page["next_page"].isNull()).when(
-        endpoint.isin(*NUMBERED_ENDPOINTS), parse_double(page["total_pages"]) <= F.col("page_no")
-    )
-    return (
-        _with_envelope(payloads, F.when((status == 200) & ~is_text, F.col("body")))
-        .withColumn("n_records", n_records)
-        .withColumn("usable", status.eqNullSafe(200) & readable.otherwise(page.isNotNull()))
-        .withColumns(
-            {
-                "outcome": _outcome(),
-                "retryable": is_retryable(status),
-                "is_last": F.coalesce(is_last, F.lit(True)),
-                "next_page": page["next_page"],
-                "credits": page["api_call_credits"],
-                "security": page["security"],
-            }
-        )
-        .drop("_page")
-    )
+    # Spark stops reading after the first JSON value. The wrapper exposes anything that trails it.
+    wrapped = F.concat(F.lit('{"page":'), _json_body(), F.lit(',"closed":true}'))
+    parsed = with_json(payloads, "_wrapper", wrapped, struct(page=_ENVELOPE, closed=BOOLEAN))
+    with_page = parsed.withColumn("_page", F.expr("IF(_wrapper.closed, _wrapper.page, NULL)"))
+    return with_costly_column(with_page, "_facts", _facts()).select(*payloads.columns, "_facts.*")
 
 
 def is_retryable(status: Column) -> Column:
@@ -91,30 +76,43 @@ def is_retryable(status: Column) -> Column:
     return F.coalesce(status.isin(*RETRYABLE_STATUSES), F.lit(False))
 
 
-def _with_envelope(payloads: DataFrame, body: Column) -> DataFrame:
-    """Add `_page`, the top-level fields of the body, which is null unless the body is one JSON object.
+@cache
+def _json_body() -> Column:
+    return F.when((F.col("status") == 200) & ~F.col("endpoint").isin(*TEXT_ENDPOINTS), F.col("body"))
 
-    Spark stops reading after the first value, so the body is wrapped to expose anything that trails it.
-    Spark also flags a field of the wrong type just like broken JSON; the variant parser tells them apart.
-    """
-    wrapper = struct(page=_ENVELOPE, closed=BOOLEAN, **{MISMATCH: STRING})
-    wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}'))
-    parsed = F.col("_page")
-    checked = F.when(parsed[MISMATCH].isNull(), parsed["page"]).otherwise(
-        F.try_parse_json(wrapped).try_cast(wrapper)["page"]
+
+@cache
+def _facts() -> Column:
+    endpoint, status, page = F.col("endpoint"), F.col("status"), F.col("_page")
+    has_cursor, is_numbered = endpoint.isin(*CURSOR_LISTS), endpoint.isin(*NUMBERED_ENDPOINTS)
+    n_records = F.array_size(F.coalesce(*(F.when(endpoint == name, page[key]) for name, key in LISTS.items())))
+    usable = status.eqNullSafe(200) & (
+        F.when(endpoint.isin(*TEXT_ENDPOINTS), F.isnotnull("body"))
+        .when(has_cursor, n_records.isNotNull())
+        .otherwise(page.isNotNull())
+    )
+    more_follow = F.when(has_cursor, page["next_page"].isNotNull()).when(
+        is_numbered, parse_double(page["total_pages"]) > F.col("page_no")
     )
-    whole = parsed["closed"] | parsed[MISMATCH].isNotNull()
-    return payloads.withColumn("_page", F.from_json(wrapped, wrapper, STRICT)).withColumn(
-        "_page", F.when(whole, checked)
+    return F.struct(
+        usable.alias("usable"),
+        F.when(usable, _verdict()).otherwise(_failure()).alias("outcome"),
+        is_retryable(status).alias("retryable"),
+        (~more_follow.eqNullSafe(True)).alias("is_last"),
+        page["next_page"].alias("next_page"),
+        n_records.alias("n_records"),
+        page["api_call_credits"].alias("credits"),
+        page["security"].alias("security"),
     )
 
 
-def _outcome() -> Column:
-    failures = [F.when(F.col("status") == status, outcome) for status, outcome in STATUS_OUTCOMES.items()]
-    refusals = [F.when(F.col("_page")[key].rlike(f"(?i){phrase}"), outcome) for key, phrase, outcome in REFUSALS]
-    refused = (F.col("endpoint") == "time_series") & (F.size(F.array_distinct(F.json_object_keys("body"))) < 2)
-    return (
-        F.when(~F.col("usable"), F.coalesce(*failures, F.lit("error")))
-        .when(refused, F.coalesce(*refusals, F.lit("error")))
-        .otherwise("ok")
-    )
+def _failure() -> Column:
+    known = [F.when(F.col("status") == status, outcome) for status, outcome in STATUS_OUTCOMES.items()]
+    return F.coalesce(*known, F.lit("error"))
+
+
+def _verdict() -> Column:
+    known = [F.when(F.col("_page")[key].rlike(f"(?i){phrase}"), outcome) for key, phrase, outcome in REFUSALS]
+    n_keys = F.array_size(F.array_distinct(F.json_object_keys("body")))
+    refused = (F.col("endpoint") == "time_series") & (n_keys < 2)
+    return F.when(refused, F.coalesce(*known, F.lit("error"))).otherwise("ok")

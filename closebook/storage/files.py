@@ -44,7 +44,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job")
+        raise FileExistsError(f"{path} exists already")
 
 
 def _locate(spark: SparkSession, path: str):

@@ -55,13 +55,16 @@ class Table:
         folders = [folder for label, folder in version.folder_by_label.items() if label.startswith(label_prefix)]
         return self._scan(folders, self._schema(version))
 
-    def create(self, *existing: str) -> None:
-        """Start the table empty, or from existing Parquet data, which is neither copied nor ever changed."""
+    def create(self) -> None:
+        """Create the table without rows, unless it exists."""
         version = self._latest()
-        if version.number:
-            raise FileExistsError(f"there is already a table at {self.path}")
-        paths = [files.qualified(self.spark, path) for path in existing]
-        self._publish(_Version(1, self._schema(version).jsonValue(), paths))
+        if not version.number:
+            self._publish(_Version(1, self._schema(version).jsonValue()))
+
+    def adopt(self, existing: str) -> None:
+        """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
+        schema = self._schema(self._latest())
+        self._publish(_Version(1, schema.jsonValue(), [files.qualified(self.spark, existing)]))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, and return them as written."""

@@ -25,7 +25,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def create(self, *specs: TableSpec) -> "Warehouse":
-        """Create stored tables without rows."""
+        """Create those of the stored tables that do not exist yet, without rows."""
         for spec in specs:
             self.stored(spec).create()
         return self
@@ -33,7 +33,7 @@ class Warehouse:
     def adopt(self, data_dir: str, *specs: TableSpec) -> "Warehouse":
         """Create stored tables that start with the rows of `data_dir`, whose files are never changed."""
         for spec in specs:
-            self.stored(spec).create(table_path(data_dir, spec.name))
+            self.stored(spec).adopt(table_path(data_dir, spec.name))
         return self
 
     def stored(self, spec: TableSpec) -> Table:

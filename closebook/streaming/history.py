@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebook.functions.zones import UTC, local_date
 from closebook.operators.series import stack
 from closebook.sources.history import history_lines, invalid_lines, valid_bars
-from closebook.storage.scratch import cached
+from closebook.storage.scratch import materialize
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming.runner import drain
 
@@ -20,10 +20,10 @@ def ingest_history_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     reports = warehouse.table("history_file_reports", schema=_report(files, history_lines(files)).schema)
 
     def handle(batch: DataFrame, label: str) -> None:
-        with cached(history_lines(batch)) as lines:
-            history.append(valid_bars(lines), label)
-            warehouse.set_aside("history_lines", invalid_lines(lines), label)
-            reports.append(_report(batch, lines), label)
+        lines = materialize(history_lines(batch))
+        history.append(valid_bars(lines), label)
+        warehouse.set_aside("history_lines", invalid_lines(lines), label)
+        reports.append(_report(batch, lines), label)
 
     drain(files, warehouse, "history_files", handle)
     return reports.read()

@@ -16,7 +16,7 @@ from closebook.schemas import BAR_KEY, PATCHABLE_MEASURES, PRICES_LOG, SECURITY_
 from closebook.sources import paging
 from closebook.sources.feeds.cursor import BAR_ENDPOINTS, PRICES_V2, bars_as_written
 from closebook.sources.paging import REQUEST
-from closebook.storage.scratch import cached
+from closebook.storage.scratch import checkpoint
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming.runner import drain, fold_into
 
@@ -54,16 +54,16 @@ def ingest_price_responses(warehouse: Warehouse, payloads: DataFrame) -> DataFra
         open_requests = batch.select(*REQUEST).distinct().join(finished.read(), list(REQUEST), "left_anti")
         waiting = join_skewed(held.read(), open_requests, REQUEST, "left_semi")
         known = stack(batch.withColumn("is_new", F.lit(True)), waiting)
-        with cached(paging.envelopes_of(known)) as envelopes:
-            undecided = join_skewed(envelopes, finished.read(), REQUEST, "left_anti")
-            with cached(paging.complete_pages(undecided)) as pages:
-                failed = envelopes.where(F.col("is_new") & ~F.col("usable"))
-                warehouse.set_aside("price_responses", paging.unused_responses(failed, pages), label)
-                _load_pages(warehouse, pages, known, run)
-                done = pages.where(F.col("page_no") == 1).select(*REQUEST)
-                to_hold = join_skewed(undecided.where(F.col("is_new") & F.col("usable")), done, REQUEST, "left_anti")
-                held.append(batch.join(to_hold, "payload_id", "left_semi"), label)
-                finished.append(done, label)
+        envelopes = checkpoint(paging.envelopes_of(known))
+        undecided = join_skewed(envelopes, finished.read(), REQUEST, "left_anti")
+        pages = checkpoint(paging.complete_pages(undecided))
+        failed = envelopes.where(F.col("is_new") & ~F.col("usable"))
+        warehouse.set_aside("price_responses", paging.unused_responses(failed, pages), label)
+        _load_pages(warehouse, pages, known, run)
+        done = paging.requests_of(pages)
+        to_hold = join_skewed(undecided.where(F.col("is_new") & F.col("usable")), done, REQUEST, "left_anti")
+        held.append(batch.join(to_hold, "payload_id", "left_semi"), label)
+        finished.append(done, label)
 
     drain(responses, warehouse, "price_responses", handle)
     return warehouse.stored(SECURITY_PRICES).appended_by("price_responses")
@@ -79,10 +79,10 @@ def ingest_patches(warehouse: Warehouse, patches: DataFrame) -> DataFrame:
     corrections = warehouse.table("bar_corrections", key, net_patches(patches, key, PATCHABLE_MEASURES).schema)
 
     def handle(batch: DataFrame, label: str) -> None:
-        with cached(net_patches(batch, key, PATCHABLE_MEASURES)) as arrived:
-            fold_into(corrections, arrived, lambda net: combine_net_patches(net, key), label)
-            in_force = corrections.read().join(arrived, key, "left_semi")
-            prices.rewrite(arrived, lambda stored: apply_patches(stored, in_force, key), label)
+        arrived = checkpoint(net_patches(batch, key, PATCHABLE_MEASURES))
+        fold_into(corrections, arrived, lambda net: combine_net_patches(net, key), label)
+        in_force = corrections.read().join(arrived, key, "left_semi")
+        prices.rewrite(arrived, lambda stored: apply_patches(stored, in_force, key), label)
 
     drain(patches.dropna(subset=key), warehouse, "patches", handle)
     return prices.read().join(corrections.read().select(*key, "last_patch_id"), key)
@@ -92,7 +92,7 @@ def _load_pages(warehouse: Warehouse, pages: DataFrame, responses: DataFrame, ru
     finishers = pages.groupBy(*REQUEST).agg(F.max("payload_id").alias("finished_by"))
     bars = bars_as_written(paging.with_bodies(join_skewed(pages, finishers, REQUEST), responses))
     inserted = _store_bars(warehouse, bars, ["finished_by", "page_no", "pos"], run)
-    requests = pages.where(F.col("page_no") == 1)
+    requests = paging.requests_of(pages)
     counts = stack(
         tally(requests, "num_api_queries"),
         tally(requests.where(F.col("endpoint") == PRICES_V2.endpoint), "num_api_requests"),

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.logic import any_null, names_where
 from closebook.functions.numbers import is_finite
 from closebook.functions.zones import utc_hour
-from closebook.operators.constraints import names_where
 from closebook.operators.keys import keep_first, keep_last, overlapping
 from closebook.sources.quotes import DELAYED, MODES, REAL_TIME, trades, typed_quotes
-from closebook.storage.scratch import cached
+from closebook.storage.scratch import checkpoint, materialize
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming.runner import drain, drain_aggregate, fold_into
 
@@ -37,9 +37,9 @@ def keep_first_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
 
     def handle(batch: DataFrame, label: str) -> None:
         reasons = names_where({f"no_{name}": F.isnull(name) for name in key})
-        keyless = batch.where(F.isnull("symbol") | F.isnull("trade_time"))
-        warehouse.set_aside("keyless_quotes", keyless.withColumn("reasons", reasons), label)
-        keyed = batch.dropna(subset=key).select(*columns)
+        batch = materialize(batch)
+        warehouse.set_aside("keyless_quotes", batch.where(any_null(key)).withColumn("reasons", reasons), label)
+        keyed = batch.where(~any_null(key)).select(*columns)
         seen = overlapping(table.read(), keyed, *key)
         table.append(keep_first(keyed, key, ["quote_id"]).join(seen, key, "left_anti"), label)
 
@@ -60,8 +60,8 @@ def keep_hourly_bars(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     table = warehouse.table("hourly_bars", _HOUR_KEY, one_quote_bars.schema)
 
     def handle(batch: DataFrame, label: str) -> None:
-        with cached(_combine_bars(batch)) as partial:
-            fold_into(table, partial, _combine_bars, label)
+        partial = checkpoint(_combine_bars(batch))
+        fold_into(table, partial, _combine_bars, label)
 
     drain(one_quote_bars, warehouse, "hourly_bars", handle)
     return table.read().select(

@@ -6,10 +6,12 @@ of a batch carries the batch's label, so a replay skips the writes that had alre
 No stream sets a watermark: a fifty-year backfill or a quote that is days late must not be dropped.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from closebook.storage import files
 from closebook.storage.scratch import materialize
 from closebook.storage.table import Table
 from closebook.storage.warehouse import Warehouse
@@ -19,14 +21,15 @@ BatchHandler = Callable[[DataFrame, str], object]
 
 def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, mode: str = "append") -> None:
     """Pass all input that the named stream has not seen yet to `handle(batch, label)`, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, f"{name}#{batch_id}"))
-        .outputMode(mode)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    location = f"{warehouse.root}/checkpoints/{name}"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Batch numbers start again with a new checkpoint; its id keeps them from passing for replays.
+        stream_id = json.loads(files.read_text(warehouse.spark, f"{location}/metadata"))["id"]
+        handle(batch, f"{name}@{stream_id}#{batch_id}")
+
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).option("checkpointLocation", location)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def drain_aggregate(aggregate: DataFrame, warehouse: Warehouse, name: str, key: list[str]) -> DataFrame:
