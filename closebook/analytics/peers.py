@@ -71,7 +71,7 @@ def _fit(points: DataFrame, k: int, seed: int, spread: float) -> KMeansModel:
 
     tried = []
     for start in range(_MAX_STARTS):
-        estimator = KMeans(featuresCol="point", predictionCol="cluster", k=k, seed=seed + start)
+        estimator = KMeans(featuresCol="point", predictionCol="cluster", k=k, seed=seed + start, solver="row")
         tried.append(estimator.setMaxIter(_MAX_ITERATIONS).setTol(1e-3).fit(points))
         if shortcomings(tried[-1]) <= (0, _ACCEPTED_UNEXPLAINED):
             break

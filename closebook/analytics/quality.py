@@ -22,6 +22,9 @@ from closebook.operators.series import by_date, finished_bars, stack
 from closebook.plans.marks import price_spans
 from closebook.schemas import BAR_KEY, RAW_PRICES, SECURITY_PRICES
 
+# The most bars that the vendor puts on a page.
+PAGE_SIZE = 1_000
+
 
 def orphans(securities: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows of each named table refer to each security that does not exist."""
@@ -58,14 +61,43 @@ def stale(securities: DataFrame, prices: DataFrame, at: datetime) -> DataFrame:
 
 def gaps(prices: DataFrame) -> DataFrame:
     """The runs of business days missing between a security's daily bars. Holidays count as gaps."""
-    day, previous = F.col("date"), F.col("previous")
-    bars = finished_bars(prices).where(is_business_day(day)).withColumn("previous", F.lag(day).over(by_date()))
-    return bars.select(
-        "secid",
-        shift_date(previous, 1, BUSINESS_DAY).alias("gap_start"),
-        shift_date(day, -1, BUSINESS_DAY).alias("gap_end"),
-        (business_days_between(previous, day) - 1).alias("n_weekdays"),
-    ).where(F.col("n_weekdays") > 0)
+    return _gaps_between(finished_bars(prices))
+
+
+def repair_fetches(marks: DataFrame, prices: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Range fetches for the business days that lie behind a security's mark but were never stored.
+
+    These are its gaps, and the days between its last daily bar and a mark that ran ahead. Holes that begin
+    in the same stretch of `page_size` days share a fetch, since a request is paid for by the page.
+    """
+    day_after_mark = shift_date(F.col("max_date"), 1, BUSINESS_DAY)
+    frontier = marks.select("secid", day_after_mark.alias("date"))
+    behind = finished_bars(prices).join(marks, "secid").where(F.col("date") <= F.col("max_date"))
+    stretch = F.floor(F.unix_date("gap_start") / page_size).alias("stretch")
+    return (
+        _gaps_between(behind.select("secid", "date").unionByName(frontier))
+        .groupBy("secid", stretch)
+        .agg(
+            F.min("gap_start").alias("start_date"),
+            F.max("gap_end").alias("end_date"),
+            F.count("*").alias("n_holes"),
+            F.sum("n_weekdays").alias("n_missing"),
+        )
+        .drop("stretch")
+    )
+
+
+def adjustment_changes(prices: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """The days on which the ratio of adjusted to raw close moves by more than `tolerance`, by the factor `step`.
+
+    Each marks a split or dividend, or a seam where bars loaded later were adjusted for an event that the
+    bars stored before it never were. `adjusted_return` tells them apart: across a seam it jumps.
+    """
+    bars = finished_bars(prices).where("close > 0 AND adj_close > 0")
+    closes = bars.select("secid", "date", *(F.col(name).cast("double") for name in ("close", "adj_close")))
+    raw, adjusted = (F.col(name) / F.lag(name).over(by_date()) for name in ("close", "adj_close"))
+    moves = closes.select("secid", "date", (adjusted / raw).alias("step"), adjusted.alias("adjusted_return"))
+    return moves.where(F.abs(F.col("step") - 1) > tolerance)
 
 
 def bar_problems() -> Column:
@@ -128,3 +160,14 @@ def reconcile_closes(history: DataFrame, securities: DataFrame, prices: DataFram
             F.count_if(F.isnull("stored")).alias("n_unstored"),
         )
     )
+
+
+def _gaps_between(days: DataFrame) -> DataFrame:
+    day, previous = F.col("date"), F.col("previous")
+    bars = days.where(is_business_day(day)).withColumn("previous", F.lag(day).over(by_date()))
+    return bars.select(
+        "secid",
+        shift_date(previous, 1, BUSINESS_DAY).alias("gap_start"),
+        shift_date(day, -1, BUSINESS_DAY).alias("gap_end"),
+        (business_days_between(previous, day) - 1).alias("n_weekdays"),
+    ).where(F.col("n_weekdays") > 0)

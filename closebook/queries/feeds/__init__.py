@@ -71,6 +71,21 @@ def load_exchange_prices_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, feeds.EXCHANGE_PRICES_V1)
 
 
+def load_exchanges_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every exchange list that the vendor has delivered."""
+    return _load(spark, data_dir, feeds.EXCHANGES_V2)
+
+
+def load_securities_v2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every security list that the vendor has delivered."""
+    return _load(spark, data_dir, feeds.SECURITIES_V2)
+
+
+def load_security_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every look-up of a security's full details."""
+    return _load(spark, data_dir, feeds.SECURITY_DETAILS)
+
+
 def load_exchange_prices_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of exchange-wide snapshots, each with its own security."""
     return _load(spark, data_dir, feeds.EXCHANGE_PRICES_V2)

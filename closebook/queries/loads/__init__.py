@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.zones import run_date
+from closebook.operators.constraints import fits
 from closebook.operators.series import finished_bars
 from closebook.plans.backfill import backfill, catch_up
 from closebook.plans.incremental import LoadResult, Stage
@@ -13,6 +14,7 @@ from closebook.plans.marks import fetch_windows, price_spans, rebuild_marks
 from closebook.plans.nightly import run_nightly_load
 from closebook.queries.common import AS_OF, read_tables, working_copy
 from closebook.schemas import BAR_KEY, PRICES_LOG, SECURITIES, SECURITY_PRICES, UPDATE_LOG
+from closebook.sources.paging import ARRIVAL_ORDER
 from closebook.sources.tables import read_table, table_path
 from closebook.storage.warehouse import Warehouse
 
@@ -31,6 +33,13 @@ def nightly_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.stored(SECURITY_PRICES).read()
 
 
+def nightly_found_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that the nightly load finds in its windows, by which route, and whether each fits."""
+    found = _run_nightly(working_copy(spark, data_dir, *_LOAD_TABLES), data_dir, stop_after="prices").found
+    arrival = [F.get("arrival", place).alias(name) for place, name in enumerate(ARRIVAL_ORDER)]
+    return found.select(*arrival, *BAR_KEY, "close", "route", fits().alias("fits"))
+
+
 def nightly_load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-water marks after the nightly load."""
     return _run_nightly(working_copy(spark, data_dir, *_LOAD_TABLES), data_dir).marks

@@ -31,6 +31,16 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gaps(read_table(spark, data_dir, "security_prices"))
 
 
+def plan_repair_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range fetches that would fill every hole behind the high-water marks."""
+    return quality.repair_fetches(*read_tables(spark, data_dir, "prices_log", "security_prices"))
+
+
+def adjustment_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a security's adjustment factor changes: splits, dividends and seams between loads."""
+    return quality.adjustment_changes(read_table(spark, data_dir, "security_prices"))
+
+
 def implausible_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars that satisfy the table's constraints but cannot be true prices."""
     return quality.implausible(read_table(spark, data_dir, "security_prices"))

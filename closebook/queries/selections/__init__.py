@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from closebook.analytics.inflation import current_values
 from closebook.operators.filters import lookup_by_keys
-from closebook.operators.series import OHLCV, finished_bars, latest_n, series_range, stack, standard_ohlcv
+from closebook.operators.series import OHLCV, finished_bars, latest_n, series_range, sort_series, stack, standard_ohlcv
+from closebook.plans.exports import listed_pairs
 from closebook.queries.common import read_tables
 from closebook.sources.history import dated_bars, unscaled
 from closebook.sources.quotes import END_OF_DAY, typed_quotes
@@ -70,6 +71,16 @@ def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_ohlcv(compact, ["secid", "date", "recency"])
 
 
+def sort_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All daily series in the standard layout, ordered by security and then from the newest bar back."""
+    return sort_series(series_range(read_table(spark, data_dir, "security_prices")), ["secid"], newest_first=True)
+
+
+def distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of a symbol and an exchange that lists it, once."""
+    return listed_pairs(read_table(spark, data_dir, "listings"))
+
+
 def union_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily bars, history files and end-of-day quotes, stacked in one standard layout."""
     prices, securities, files, quotes = read_tables(

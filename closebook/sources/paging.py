@@ -98,7 +98,7 @@ def _page_slots(envelopes: DataFrame) -> DataFrame:
     """One row, with its `answer` or null, per page that landed and per page that would follow one."""
     answer = F.when(F.col("usable"), F.struct(*_ANSWER, *_OF_FIRST_PAGE))
     slots = without_nulls(envelopes, *REQUEST).withColumn("answer", answer).selectExpr(
-        *REQUEST, "stack(2, page_no, answer, try_add(page_no, 1), NULL) AS (page_no, answer)"
+        *REQUEST, "stack(2, page_no, answer, greatest(try_add(page_no, 1), 1), NULL) AS (page_no, answer)"
     )
     first_usable = F.min_by("answer", "answer.payload_id").alias("answer")
     return slots.where("page_no >= 1").groupBy(*REQUEST, "page_no").agg(first_usable)

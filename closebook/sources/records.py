@@ -23,7 +23,7 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: T.StructType) ->
     Only such text is read again, as a variant, which is slower but nulls that one value.
     """
     quick = F.from_json(text, T.StructType([*schema, T.StructField(_MISMATCH, STRING)]), _OPTIONS)
-    parsed, careful = F.col(name), F.try_parse_json(text).try_cast(schema)
+    parsed, careful = F.col(name), F.try_parse_json(_quote_numbers(text)).try_cast(schema)
     checked = F.when(parsed[_MISMATCH].isNull(), parsed.dropFields(_MISMATCH)).otherwise(careful)
     return rows.withColumn(name, quick).withColumn(name, checked)
 
@@ -33,8 +33,7 @@ def with_content(pages: DataFrame, schema: T.StructType) -> DataFrame:
 
     `from_json` passes bare numbers through a double on their way to a string, so they are quoted first.
     """
-    quoted = F.regexp_replace("body", _NUMBER_AFTER_KEY, '":"$1"')
-    return with_json(pages, "content", quoted, _with_text_leaves(schema)).drop("body")
+    return with_json(pages, "content", _quote_numbers(F.col("body")), _with_text_leaves(schema)).drop("body")
 
 
 def list_records(pages: DataFrame, list_name: str, record: T.StructType) -> DataFrame:
@@ -52,6 +51,10 @@ def typed_fields(record: str, schema: T.StructType, names: Mapping[str, str] | N
     return columns
 
 
+def _quote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, _NUMBER_AFTER_KEY, '":"$1"')
+
+
 def _with_text_leaves(kind: T.DataType) -> T.DataType:
     if isinstance(kind, T.StructType):
         return struct(**{field.name: _with_text_leaves(field.dataType) for field in kind})

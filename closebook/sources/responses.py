@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closebook.functions.numbers import parse_double
+from closebook.functions.numbers import parse_double, parse_integer
 from closebook.operators.columns import with_costly_column
-from closebook.schemas import BOOLEAN, LONG, STRING, all_of, struct
+from closebook.schemas import BOOLEAN, STRING, all_of, struct
 from closebook.sources.records import with_json
 
 # Endpoints whose pages are numbered up to `total_pages`, and the list that holds their records.
@@ -48,8 +48,7 @@ REFUSALS = (
 # Records are declared without fields, so that the parser counts them and skips their content.
 _ENVELOPE = struct(
     **all_of(T.ArrayType(struct()), *LISTS.values()),
-    **all_of(STRING, "next_page", "total_pages", *(key for key, _, _ in REFUSALS)),
-    api_call_credits=LONG,
+    **all_of(STRING, "next_page", "total_pages", "api_call_credits", *(key for key, _, _ in REFUSALS)),
     security=struct(id=STRING, ticker=STRING, company_id=STRING),
 )
 
@@ -101,7 +100,7 @@ def _facts() -> Column:
         (~more_follow.eqNullSafe(True)).alias("is_last"),
         page["next_page"].alias("next_page"),
         n_records.alias("n_records"),
-        page["api_call_credits"].alias("credits"),
+        parse_integer(page["api_call_credits"]).alias("credits"),
         page["security"].alias("security"),
     )
 
