@@ -18,8 +18,7 @@ from closebook.functions.logic import names_where
 from closebook.functions.numbers import FIXED_POINT_FACTOR
 from closebook.operators.constraints import conform, fits
 from closebook.operators.keys import keep_last, orphan_counts
-from closebook.operators.series import by_date, finished_bars, stack
-from closebook.plans.marks import price_spans
+from closebook.operators.series import by_date, finished_bars, price_spans, stack
 from closebook.schemas import BAR_KEY, RAW_PRICES, SECURITY_PRICES
 
 # The most bars that the vendor puts on a page.

@@ -12,7 +12,7 @@ from closebook.operators.series import finished_bars
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # An estimated quantile is off by at most one place in this many.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 10_000
 
 
 def exchange_days(prices: DataFrame, securities: DataFrame, exchanges: DataFrame) -> DataFrame:

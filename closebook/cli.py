@@ -6,17 +6,19 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.operators.series import price_spans
 from closebook.plans import exports, masters
 from closebook.plans.backfill import backfill, catch_up
-from closebook.plans.changes import insert_new, patch_rows, upsert_rows
+from closebook.plans.bars import insert_bars
+from closebook.plans.changes import patch_rows, upsert_rows
 from closebook.plans.feeds import load_feed
-from closebook.plans.marks import price_spans, rebuild_marks
+from closebook.plans.marks import rebuild_marks
 from closebook.plans.nightly import run_nightly_load
 from closebook.queries.catalog import QUERIES
 from closebook.schemas import PATCHABLE_MEASURES, SECURITY_PRICES, STORED_TABLES
 from closebook.session import build_session
 from closebook.sources.feeds import FEEDS
-from closebook.sources.history import read_history_folder, read_listings_file, stream_history_folder
+from closebook.sources.history import read_history_lines, read_listings_file, stream_history_folder
 from closebook.sources.tables import read_path, stream_path
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming import health, history, prices, quotes
@@ -122,7 +124,7 @@ def _load_feed(spark: SparkSession, args: Arguments) -> DataFrame:
 def _insert_bars(spark: SparkSession, args: Arguments) -> DataFrame:
     """Insert the flattened bars that are new and fit."""
     bars = read_path(spark, args.input, "feed_bars")
-    return price_spans(insert_new(Warehouse(spark, args.warehouse), SECURITY_PRICES, bars, ["bar_id"]))
+    return price_spans(insert_bars(Warehouse(spark, args.warehouse), bars, ["bar_id"]))
 
 
 @_command("--warehouse", "--input")
@@ -167,16 +169,16 @@ def _stream_history(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("--input", "--output")
 def _combine_history(spark: SparkSession, args: Arguments) -> DataFrame:
     """Combine a folder tree of history files into one tab-separated data set."""
-    files = read_history_folder(spark, args.input)
-    return exports.combine_history(files, f"{args.output}/combined", f"{args.output}/invalid")
+    lines = read_history_lines(spark, args.input)
+    return exports.combine_history(lines, f"{args.output}/combined", f"{args.output}/invalid")
 
 
 @_command("--input", "--listings", "--output")
 def _convert_history(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn a folder tree of fixed-point history files into CSV of real prices, with a small sample."""
-    files, listings = read_history_folder(spark, args.input), read_listings_file(spark, args.listings)
-    exports.export_history(files, listings, f"{args.output}/all")
-    return exports.export_history_sample(files, listings, f"{args.output}/sample")
+    lines, listings = read_history_lines(spark, args.input), read_listings_file(spark, args.listings)
+    exports.export_history(lines, listings, f"{args.output}/all")
+    return exports.export_history_sample(lines, listings, f"{args.output}/sample")
 
 
 @_command("--warehouse", "--output")

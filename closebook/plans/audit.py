@@ -44,7 +44,8 @@ def audit_row(log: DataFrame, run: Run, table_name: str, counts: DataFrame) -> D
         **{name: F.coalesce(name, F.lit(0)) if name in counts.columns else F.lit(0) for name in RUN_COUNTERS},
     }
     totals = counts.agg(*(F.sum(name).alias(name) for name in counts.columns))
-    return totals.select(*(values[column.name].cast(column.dataType).alias(column.name) for column in UPDATE_LOG.schema))
+    typed = [values[column.name].cast(column.dataType).alias(column.name) for column in UPDATE_LOG.schema]
+    return totals.select(*typed)
 
 
 def record_run(warehouse: Warehouse, run: Run, table_name: str, counts: DataFrame) -> DataFrame:

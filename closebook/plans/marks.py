@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import BUSINESS_DAY, shift_date
-from closebook.operators.series import stack
+from closebook.operators.series import price_spans, stack
+from closebook.plans.audit import Run
 from closebook.schemas import INSTANT, PRICES_LOG, SECURITY_PRICES
 from closebook.storage.warehouse import Warehouse
 
@@ -16,13 +17,6 @@ BACKFILL_YEARS = 50
 SNAPSHOT, RANGE, SKIP = "snapshot", "range", "skip"
 
 
-def price_spans(bars: DataFrame) -> DataFrame:
-    """Each security's `min_date`, `max_date` and `n_bars`, over bars of any kind."""
-    return bars.groupBy("secid").agg(
-        F.min("date").alias("min_date"), F.max("date").alias("max_date"), F.count("*").alias("n_bars")
-    )
-
-
 def fetch_windows(securities: DataFrame, marks: DataFrame, today: date) -> DataFrame:
     """The dates that each security needs, and the `route` by which they are fetched.
 
@@ -88,6 +82,12 @@ def advance_marks(
     return advanced.where("marked").drop("marked")
 
 
+def widen_marks(warehouse: Warehouse, inserted: DataFrame, run: Run) -> DataFrame:
+    """Widen the marks at both ends to cover bars that were inserted regardless of windows, and return them."""
+    log, stored = warehouse.stored(PRICES_LOG), warehouse.stored(SECURITY_PRICES).read()
+    return log.replace(advance_marks(log.read(), stored, inserted, inserted, run.at, widen_back=True), run.label)
+
+
 def rebuild_marks(warehouse: Warehouse) -> DataFrame:
     """Replace all marks by the spans of the stored prices, and return them."""
     spans = price_spans(warehouse.stored(SECURITY_PRICES).read()).drop("n_bars")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.operators.keys import duplicate_keys, keys_exist
-from closebook.plans.changes import insert_batches, insert_new, patch_rows, sort_out, upsert_rows
-from closebook.plans.marks import price_spans
+from closebook.plans.bars import insert_bars
+from closebook.plans.changes import insert_batches, patch_rows, sort_out, upsert_rows
 from closebook.queries.common import read_tables, working_copy
 from closebook.schemas import BAR_KEY, PATCHABLE_MEASURES, SECURITIES, SECURITY_PRICES
 from closebook.sources.tables import read_table
@@ -29,8 +29,7 @@ def insert_bars_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming bars that could be inserted. Their count and date range per security are reported too."""
     warehouse = working_copy(spark, data_dir, SECURITIES, SECURITY_PRICES)
-    inserted = insert_new(warehouse, SECURITY_PRICES, read_table(spark, data_dir, "feed_bars"), ["bar_id"])
-    warehouse.table("insert_reports").append(price_spans(inserted))
+    inserted = insert_bars(warehouse, read_table(spark, data_dir, "feed_bars"), ["bar_id"])
     return inserted.select(*SECURITY_PRICES.schema.names, "bar_id")
 
 

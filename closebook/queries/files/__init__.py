@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.plans import exports
 from closebook.queries.common import read_tables
+from closebook.sources.history import history_lines
 from closebook.sources.jdbc import SqlDatabase
 from closebook.sources.tables import read_table
 from closebook.storage.scratch import scratch_folder
@@ -15,20 +16,20 @@ from closebook.storage.scratch import scratch_folder
 def combine_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of all history files as one tab-separated data set."""
     folder = scratch_folder(spark, "history")
-    files = read_table(spark, data_dir, "history_files")
-    return exports.combine_history(files, f"{folder}/combined", f"{folder}/invalid")
+    lines = history_lines(read_table(spark, data_dir, "history_files"))
+    return exports.combine_history(lines, f"{folder}/combined", f"{folder}/invalid")
 
 
 def convert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-point history as a CSV of real prices per symbol, exchange and date."""
-    tables = read_tables(spark, data_dir, "history_files", "listings")
-    return exports.export_history(*tables, scratch_folder(spark, "history"))
+    files, listings = read_tables(spark, data_dir, "history_files", "listings")
+    return exports.export_history(history_lines(files), listings, scratch_folder(spark, "history"))
 
 
 def convert_history_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 1,000 rows of the converted history, as one small file."""
-    tables = read_tables(spark, data_dir, "history_files", "listings")
-    return exports.export_history_sample(*tables, scratch_folder(spark, "sample"))
+    files, listings = read_tables(spark, data_dir, "history_files", "listings")
+    return exports.export_history_sample(history_lines(files), listings, scratch_folder(spark, "sample"))
 
 
 def export_prices_csv(spark: SparkSession, data_dir: str) -> DataFrame:

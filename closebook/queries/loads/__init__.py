@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from closebook.functions.zones import run_date
 from closebook.operators.constraints import fits
-from closebook.operators.series import finished_bars
+from closebook.operators.series import finished_bars, price_spans
 from closebook.plans.backfill import backfill, catch_up
 from closebook.plans.incremental import LoadResult, Stage
-from closebook.plans.marks import fetch_windows, price_spans, rebuild_marks
+from closebook.plans.marks import fetch_windows, rebuild_marks
 from closebook.plans.nightly import run_nightly_load
 from closebook.queries.common import AS_OF, read_tables, working_copy
 from closebook.schemas import BAR_KEY, PRICES_LOG, SECURITIES, SECURITY_PRICES, UPDATE_LOG

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.analytics import quality
 from closebook.analytics.summaries import runs_per_month
 from closebook.queries.common import AS_OF, read_tables
-from closebook.sources.history import dated_bars
+from closebook.sources.history import dated_bars, history_lines
 from closebook.sources.tables import read_table
 
 
@@ -53,7 +53,7 @@ def restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each symbol's closes in the history files agree with the stored ones."""
-    history = dated_bars(read_table(spark, data_dir, "history_files"))
+    history = dated_bars(history_lines(read_table(spark, data_dir, "history_files")))
     return quality.reconcile_closes(history, *read_tables(spark, data_dir, "securities", "security_prices"))
 
 

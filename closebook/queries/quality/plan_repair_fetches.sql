@@ -13,7 +13,9 @@ days AS (
     FROM expected LEFT JOIN daily USING (secid, date)
     WHERE isodow(date) <= 5
 ),
-holes AS (SELECT secid, hole, min(date) AS opens, max(date) AS closes, count(*) AS n FROM days WHERE missing GROUP BY ALL)
+holes AS (
+    SELECT secid, hole, min(date) AS opens, max(date) AS closes, count(*) AS n FROM days WHERE missing GROUP BY ALL
+)
 SELECT secid, min(opens) AS start_date, max(closes) AS end_date, count(*) AS n_holes, sum(n)::BIGINT AS n_missing
 FROM holes
 GROUP BY secid, floor((opens - DATE '1970-01-01') / 1000)

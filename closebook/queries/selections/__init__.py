@@ -10,7 +10,7 @@ from closebook.operators.filters import lookup_by_keys
 from closebook.operators.series import OHLCV, finished_bars, latest_n, series_range, sort_series, stack, standard_ohlcv
 from closebook.plans.exports import listed_pairs
 from closebook.queries.common import read_tables
-from closebook.sources.history import dated_bars, unscaled
+from closebook.sources.history import history_lines, priced_bars
 from closebook.sources.quotes import END_OF_DAY, typed_quotes
 from closebook.sources.tables import read_table, slice_table
 
@@ -90,7 +90,7 @@ def union_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = finished_bars(prices).join(tickers, "secid", "left")
     sources = {
         "stored": stored.withColumnRenamed("adj_close", "adjusted_close"),
-        "history": unscaled(dated_bars(files)),
+        "history": priced_bars(history_lines(files)),
         "quote": typed_quotes(quotes, mode=END_OF_DAY),
     }
     stacked = stack(*(rows.withColumn("source", F.lit(name)) for name, rows in sources.items()))

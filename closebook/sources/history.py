@@ -2,6 +2,10 @@
 
 Spark's CSV reader binds columns by position across a whole folder, so these files are read as text instead:
 the header is resolved once per file and its positions travel with the lines.
+
+Both readers give *history lines*: every non-empty line after a header, with its `path`, the `line` as written,
+its typed values, and its `problem`. That is null for a valid line, one with as many fields as the header, a
+symbol and a real UTC time.
 """
 
 from functools import cache
@@ -13,50 +17,43 @@ from closebook.functions.numbers import from_fixed_point, parse_integer
 from closebook.functions.text import first_line, position_of, split_lines
 from closebook.functions.zones import UTC, local_date, parse_instant
 from closebook.operators.columns import with_costly_column
+from closebook.operators.joins import join_skewed
 
 # The numeric columns of a history file. All but volume are in fixed point.
 NUMBERS = ("open", "high", "low", "close", "adjusted_close", "volume", "dividend_amount", "split_coefficient")
 SCALED = tuple(name for name in NUMBERS if name != "volume")
 
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
+def history_lines(files: DataFrame) -> DataFrame:
+    """The history lines of a table that holds one file per row, as `path` and `content`."""
+    headed = _with_layout(files.withColumn("header", first_line(F.col("content"))))
+    lines = headed.select("path", "layout", F.posexplode(split_lines(F.col("content"))).alias("index", "line"))
+    return _typed(lines.where("index > 0"))
 
-def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files at any depth below a folder, as rows of `path`, `modified_at` and `content`."""
-    return _describe_files(spark.read.text(folder, **_WHOLE_FILES))
+
+def read_history_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The history lines of the files at any depth below a folder. Large files are split among tasks.
+
+    A line that repeats its file's header is skipped like the header itself.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line"
+    )
+    leading = lines.where("split_start = 0").withColumn("place", F.monotonically_increasing_id())
+    headers = leading.groupBy("path").agg(F.min_by("line", "place").alias("header"))
+    return _typed(join_skewed(lines, _with_layout(headers), ["path"]).where("line != header"))
 
 
 def stream_history_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_history_folder` as a stream that takes each file once, when it appears."""
-    return _describe_files(spark.readStream.text(folder, **_WHOLE_FILES))
+    """The files below a folder as a stream with one row, of `path` and `content`, for each that appears."""
+    texts = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+    return texts.selectExpr("_metadata.file_path AS path", "value AS content")
 
 
 def read_listings_file(spark: SparkSession, path: str) -> DataFrame:
     """`symbol` and `exchange` from a tab-separated file that has them among its columns."""
     listed = spark.read.csv(path, sep="\t", header=True, enforceSchema=False)
-    return listed.select(F.col("Symbol").alias("symbol"), F.col("Exchange").alias("exchange"))
-
-
-def history_lines(files: DataFrame) -> DataFrame:
-    """Every non-empty line after a header: `path`, `line_no`, `line`, its typed values and its `problem`.
-
-    `problem` is null for a valid line: one with as many fields as the header, a symbol and a real UTC time.
-    """
-    headed = files.select("path", "content", F.split(first_line(F.col("content")), "\t").alias("header"))
-    lines = (
-        headed.select("path", "content", _positions().alias("at"), F.size("header").alias("width"))
-        .select("path", "at", "width", F.posexplode(split_lines(F.col("content"))).alias("index", "line"))
-        .where("index > 0 AND line != ''")
-    )
-    typed = with_costly_column(lines, "fields", F.split("line", "\t")).withColumns(_values())
-    problem = (
-        F.when(F.size("fields") != F.col("width"), "wrong_field_count")
-        .when(F.isnull("symbol"), "no_symbol")
-        .when(F.isnull("datetime"), "no_datetime")
-    )
-    return with_costly_column(typed, "problem", problem).select(
-        "path", (F.col("index") + 1).alias("line_no"), "line", "problem", *_values()
-    )
+    return listed.selectExpr("Symbol AS symbol", "Exchange AS exchange")
 
 
 def valid_bars(lines: DataFrame) -> DataFrame:
@@ -65,41 +62,48 @@ def valid_bars(lines: DataFrame) -> DataFrame:
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
-    """The other lines as they were written, with where they stand and what is wrong."""
-    return lines.where(F.isnotnull("problem")).select("path", "line_no", "line", "problem")
+    """The other lines as they were written, with their file and what is wrong."""
+    return lines.where(F.isnotnull("problem")).select("path", "line", "problem")
+
+
+def dated_bars(lines: DataFrame) -> DataFrame:
+    """`valid_bars` with a `date` in place of their time."""
+    return valid_bars(lines).withColumn("date", local_date(F.col("datetime"), UTC)).drop("datetime")
+
+
+def priced_bars(lines: DataFrame) -> DataFrame:
+    """`dated_bars` with real prices in place of fixed-point ones."""
+    return dated_bars(lines).withColumns({name: from_fixed_point(F.col(name)) for name in SCALED})
 
 
-def dated_bars(files: DataFrame) -> DataFrame:
-    """The valid lines of history files, still in fixed point, with a `date` in place of their time."""
-    bars = valid_bars(history_lines(files))
-    return bars.select("symbol", local_date(F.col("datetime"), UTC).alias("date"), *NUMBERS)
+def _with_layout(files: DataFrame) -> DataFrame:
+    return files.withColumn("names", F.split("header", "\t")).withColumn("layout", _layout())
 
 
-def unscaled(bars: DataFrame) -> DataFrame:
-    """History bars with real prices in place of fixed-point ones."""
-    return bars.withColumns({name: from_fixed_point(F.col(name)) for name in SCALED})
+def _typed(lines: DataFrame) -> DataFrame:
+    split = with_costly_column(lines.where("line != ''"), "fields", F.split("line", "\t"))
+    problem = (
+        F.when(F.size("fields") != F.col("layout.width"), "wrong_field_count")
+        .when(F.isnull("symbol"), "no_symbol")
+        .when(F.isnull("datetime"), "no_datetime")
+    )
+    checked = with_costly_column(split.withColumns(_values()), "problem", problem)
+    return checked.select("path", "line", "problem", *_values())
 
 
 @cache
-def _positions() -> Column:
-    return F.struct(*(position_of(F.col("header"), name).alias(name) for name in ("Symbol", "Datetime", *NUMBERS)))
+def _layout() -> Column:
+    positions = [position_of(F.col("names"), name).alias(name) for name in ("Symbol", "Datetime", *NUMBERS)]
+    return F.struct(F.size("names").alias("width"), *positions)
 
 
 @cache
 def _values() -> dict[str, Column]:
     def field(name: str) -> Column:
-        return F.get("fields", F.col(f"at.{name}"))
+        return F.get("fields", F.col(f"layout.{name}"))
 
     return {
         "symbol": F.nullif(field("Symbol"), F.lit("")),
         "datetime": parse_instant(field("Datetime"), UTC, separator=" "),
         **{name: parse_integer(field(name)) for name in NUMBERS},
     }
-
-
-def _describe_files(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
-    )

@@ -1,6 +1,5 @@
 """Streams that change the stored prices: new bars from responses or flat files, and corrections."""
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,9 +9,9 @@ from closebook.operators.joins import join_skewed
 from closebook.operators.patches import apply_patches, combine_net_patches, net_patches
 from closebook.operators.series import stack
 from closebook.plans.audit import Run, record_run, tally
-from closebook.plans.changes import insert_new
-from closebook.plans.marks import advance_marks, price_spans
-from closebook.schemas import BAR_KEY, PATCHABLE_MEASURES, PRICES_LOG, SECURITY_PRICES
+from closebook.plans.bars import insert_bars, insert_reports
+from closebook.plans.marks import widen_marks
+from closebook.schemas import BAR_KEY, PATCHABLE_MEASURES, SECURITY_PRICES
 from closebook.sources import paging
 from closebook.sources.feeds.cursor import BAR_ENDPOINTS, PRICES_V2, bars_as_written
 from closebook.sources.paging import REQUEST
@@ -26,14 +25,12 @@ def ingest_bars(warehouse: Warehouse, feed_bars: DataFrame) -> DataFrame:
 
     Returns the table `insert_reports`: the count and date range inserted per batch and security.
     """
-    reports = warehouse.table("insert_reports", schema=price_spans(feed_bars).schema)
 
     def handle(batch: DataFrame, label: str) -> None:
-        inserted = _store_bars(warehouse, batch, ["bar_id"], Run(label, datetime.now(UTC)))
-        reports.append(price_spans(inserted), label)
+        widen_marks(warehouse, insert_bars(warehouse, batch, ["bar_id"], label), Run(label, datetime.now(UTC)))
 
     drain(feed_bars.select("bar_id", *SECURITY_PRICES.schema.names), warehouse, "bars", handle)
-    return reports.read()
+    return insert_reports(warehouse).read()
 
 
 def ingest_price_responses(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
@@ -91,7 +88,8 @@ def ingest_patches(warehouse: Warehouse, patches: DataFrame) -> DataFrame:
 def _load_pages(warehouse: Warehouse, pages: DataFrame, responses: DataFrame, run: Run) -> None:
     finishers = pages.groupBy(*REQUEST).agg(F.max("payload_id").alias("finished_by"))
     bars = bars_as_written(paging.with_bodies(join_skewed(pages, finishers, REQUEST), responses))
-    inserted = _store_bars(warehouse, bars, ["finished_by", "page_no", "pos"], run)
+    inserted = insert_bars(warehouse, bars, ["finished_by", "page_no", "pos"], run.label)
+    widen_marks(warehouse, inserted, run)
     requests = paging.requests_of(pages)
     counts = stack(
         tally(requests, "num_api_queries"),
@@ -100,10 +98,3 @@ def _load_pages(warehouse: Warehouse, pages: DataFrame, responses: DataFrame, ru
         tally(inserted, "num_insert_records"),
     )
     record_run(warehouse, run, SECURITY_PRICES.name, counts)
-
-
-def _store_bars(warehouse: Warehouse, bars: DataFrame, order: Sequence[str], run: Run) -> DataFrame:
-    inserted = insert_new(warehouse, SECURITY_PRICES, bars, order, run.label)
-    log, stored = warehouse.stored(PRICES_LOG), warehouse.stored(SECURITY_PRICES).read()
-    log.replace(advance_marks(log.read(), stored, inserted, inserted, run.at, widen_back=True), run.label)
-    return inserted

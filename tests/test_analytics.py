@@ -36,8 +36,9 @@ def test_the_prior_close_is_positive_and_from_an_earlier_day(spark):
     securities = table(spark, "securities", [{"secid": secid, "ticker": "A", "active": True} for secid in "ab"])
     closes = {"2024-11-01": 2, "2024-11-03": 0, "2024-11-04": 8}
     prices = table(spark, "security_prices", [bar("a", on, close=close) for on, close in closes.items()])
-    polled = [quote("A", "01T10:00"), quote("A", "04T10:00", 3.0), quote("A", "05T10:00", math.inf), quote("a", "05T10:00")]
-    assert rows(quotes.against_prior_close(table(spark, "quotes", numbered("quote_id", polled)), securities, prices)) == [
+    polled = [quote("A", "01T10:00"), quote("A", "04T10:00", 3.0), quote("A", "05T10:00", math.inf)]
+    polled = table(spark, "quotes", numbered("quote_id", [*polled, quote("a", "05T10:00")]))
+    assert rows(quotes.against_prior_close(polled, securities, prices)) == [
         (1, "a", None, None, None),
         (2, "a", day("2024-11-01"), 2, 1.5),
         (3, "a", day("2024-11-04"), 8, None),
@@ -71,7 +72,8 @@ def test_symbol_counts_are_close_for_small_and_large_groups(spark, data_dir):
         count(*), count(DISTINCT symbol) FROM quotes WHERE symbol IS NOT NULL AND date IS NOT NULL GROUP BY ALL"""
     built = table(spark, "quotes", [quote("", "04T10:00"), *(quote(f"S{n}", "05T10:00") for n in range(60_000))])
     estimated = rows(approx_symbols_per_day(spark, data_dir)) + rows(quotes.symbols_per_day(built))
-    exact = [*rows(run_sql(data_dir, statement)), (None, day("2024-11-04"), 1, 1), (None, day("2024-11-05"), 60_000, 60_000)]
+    exact = rows(run_sql(data_dir, statement))
+    exact += [(None, day("2024-11-04"), 1, 1), (None, day("2024-11-05"), 60_000, 60_000)]
     for (*group, estimate), (*true_group, count) in zip(estimated, exact, strict=True):
         assert group == true_group and estimate >= 1 and abs(estimate - count) <= max(2, 0.05 * count)
 
@@ -113,7 +115,8 @@ def test_peer_groups_are_a_good_clustering_of_the_right_features(spark, warehous
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.95
     assert ((points - centres[clusters]) ** 2).sum() <= 0.6 * (points**2).sum()
-    assert np.allclose([centre for _, centre in rows(warehouse.read("models/peer_centres"), "cluster", "centre")], centres)
+    saved = rows(warehouse.read("models/peer_centres"), "cluster", "centre")
+    assert np.allclose([centre for _, centre in saved], centres)
 
 
 @pytest.mark.parametrize(("levels", "n_used"), [([1, 1, 1], 1), ([1, 2], 2), ([1] * 20 + [2, 3, 50], 4)])

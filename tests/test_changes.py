@@ -36,7 +36,8 @@ def test_conforming_rounds_cuts_and_gives_reasons_in_order(warehouse, incoming):
         bar("a", MONDAY, close="99999999999999.9999995"),
         bar("x" * 51, None, close=1, volume=float("inf")),
     )
-    assert rows(changes.sort_out(warehouse, SECURITY_PRICES, bars, ["bar_id"]), "bar_id", "close", "volume", "reasons") == [
+    conformed = changes.sort_out(warehouse, SECURITY_PRICES, bars, ["bar_id"])
+    assert rows(conformed, "bar_id", "close", "volume", "reasons") == [
         (1, Decimal("1.000001"), -12, []),
         (2, Decimal("99999999999999.999999"), None, []),
         (3, None, None, ["overflow"]),
@@ -94,9 +95,13 @@ def test_batches_fail_or_succeed_on_their_own(store, incoming):
 
 
 def test_an_upsert_takes_the_last_fitting_row_whole(store, incoming):
-    bars = incoming(bar("a", MONDAY, open=7), bar("a", MONDAY, close=8), bar("a", MONDAY, close=10**15), bar("b", MONDAY))
+    versions = [bar("a", MONDAY, open=7), bar("a", MONDAY, close=8), bar("a", MONDAY, close=10**15)]
+    bars = incoming(*versions, bar("b", MONDAY))
     merged = changes.upsert_rows(store, SECURITY_PRICES, bars, ["bar_id"])
-    assert rows(merged, "secid", "open", "close", "action") == [("a", None, 8, "updated"), ("b", None, None, "inserted")]
+    assert rows(merged, "secid", "open", "close", "action") == [
+        ("a", None, 8, "updated"),
+        ("b", None, None, "inserted"),
+    ]
     again = changes.upsert_rows(store, SECURITY_PRICES, incoming(bar("b", MONDAY)), ["bar_id"])
     assert rows(again, "secid", "close", "action") == [("a", 8, "kept"), ("b", None, "updated")]
 

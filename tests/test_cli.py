@@ -13,7 +13,10 @@ def run(spark):
 
 
 def test_a_warehouse_is_run_from_the_command_line(run, warehouse, tmp_path):
-    landed = [response("securities_v2", 1, {"securities": [{"id": "a"}]}), history_page(2, "a", [bar(None, "2024-11-01")])]
+    landed = [
+        response("securities_v2", 1, {"securities": [{"id": "a"}]}),
+        history_page(2, "a", [bar(None, "2024-11-01")]),
+    ]
     data = data_folder(
         tmp_path / "data",
         raw_payloads=numbered("payload_id", landed),

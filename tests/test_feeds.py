@@ -14,9 +14,10 @@ from tests.compare import rows
 
 
 def test_directory_columns_bind_by_header(spark, warehouse):
+    untidy = '"Name",Cap,"Symbol"\r\n"\tBob&#39;s ""A"", Inc",1,NA \r\n\r\nshort\r\n'
     landed = payloads(
         spark,
-        response("symbols", 1, '"Name",Cap,"Symbol"\r\n"\tBob&#39;s ""A"", Inc",1,NA \r\n\r\nshort\r\n', identifier="ETF"),
+        response("symbols", 1, untidy, identifier="ETF"),
         response("symbols", 2, "Symbol,Name\nX,Other", identifier="OTC"),
         response("symbols", 3, "symbol,Name\nX,Lower", identifier="NYSE"),
         response("symbols", 4, "Symbol,Name\nX,Denied", status=401, identifier="NYSE"),
@@ -28,10 +29,11 @@ def test_directory_columns_bind_by_header(spark, warehouse):
 
 
 def test_directory_changes_between_the_first_and_last_day(spark):
+    first = "Symbol,Name\nGONE,G\nSAME,S\nSAME,Z\nNAMED,\nBLANK,"
     landed = payloads(
         spark,
-        response("symbols", 1, "Symbol,Name\nGONE,G\nSAME,S\nSAME,Z\nNAMED,\nBLANK,", 1, 200, EARLIER, identifier="ETF"),
-        response("symbols", 2, "Symbol,Name\nBRIEF,B", 1, 200, EARLIER + timedelta(days=1), identifier="ETF"),
+        response("symbols", 1, first, fetched_at=EARLIER, identifier="ETF"),
+        response("symbols", 2, "Symbol,Name\nBRIEF,B", fetched_at=EARLIER + timedelta(days=1), identifier="ETF"),
         response("symbols", 3, "Symbol,Name\nSAME,S\nNAMED,N\nBLANK,", identifier="ETF"),
         response("symbols", 4, "Symbol,Name\nNEW,", identifier="ETF"),
         response("symbols", 5, "Symbol,Name\nONCE,O", identifier="NYSE"),

@@ -9,26 +9,30 @@ from pyspark.errors import AnalysisException
 
 from closebook.plans import exports
 from closebook.schemas import BAR_KEY, MEASURES
-from closebook.sources.history import read_history_folder
+from closebook.sources.history import history_lines, read_history_lines, valid_bars
 from closebook.sources.jdbc import SqlDatabase
 from tests.build import bar, day, instant, table
 from tests.compare import rows
 
 FILES = {
-    "a.tsv": 'Symbol\tDatetime\tclose\tvolume\nNA\t2024-01-02 05:00:00\t11300\t7\n\n "Q" \t2024-01-02 23:00:00\t1.5\t\n',
-    "deep/b.tsv": "close\tnote\tDatetime\tSymbol\r\n5\tx\t2024-01-03 05:00:00\tB\r\nclose\tnote\tDatetime\tSymbol\r\n5\tx\r\n",
+    "a.tsv": "Symbol\tDatetime\tclose\tvolume\n"
+    'NA\t2024-01-02 05:00:00\t11300\t7\n\n "Q" \t2024-01-02 23:00:00\t1.5\t\n',
+    "deep/b.tsv": "close\tnote\tDatetime\tSymbol\r\n5\tx\t2024-01-03 05:00:00\tB\r\n5\tx\t2024-01-03\tB\r\n5\tx\r\n",
     "deep/er/c.tsv": "symbol\tDatetime\nC\t2024-01-02 05:00:00",
     "empty.tsv": "",
 }
 
 
-@pytest.fixture
-def files(spark, tmp_path):
+@pytest.fixture(params=["table", "folder"])
+def lines(request, spark, tmp_path):
+    if request.param == "table":
+        files = [{"path": path, "content": content} for path, content in FILES.items()]
+        return history_lines(table(spark, "history_files", files))
     for name, content in FILES.items():
         path = tmp_path / "history" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content.encode())
-    return read_history_folder(spark, str(tmp_path / "history"))
+    return read_history_lines(spark, str(tmp_path / "history"))
 
 
 def lines_of_each_file(folder):
@@ -37,29 +41,38 @@ def lines_of_each_file(folder):
             yield list(csv.reader(file))
 
 
-def test_files_of_different_layouts_are_combined(spark, files, tmp_path):
-    combined = exports.combine_history(files, str(tmp_path / "out"), str(tmp_path / "invalid"))
+def test_files_of_different_layouts_are_combined(spark, lines, tmp_path):
+    combined = exports.combine_history(lines, str(tmp_path / "out"), str(tmp_path / "invalid"))
     assert rows(combined, "symbol", "datetime", "open", "close", "volume") == [
         (' "Q" ', instant("2024-01-02T23:00:00"), None, None, None),
         ("B", instant("2024-01-03T05:00:00"), None, 5, None),
         ("NA", instant("2024-01-02T05:00:00"), None, 11300, 7),
     ]
     assert any("NA\t2024-01-02T05:00:00\t" in path.read_text() for path in (tmp_path / "out").glob("*.csv"))
-    invalid = rows(spark.read.parquet(str(tmp_path / "invalid")), "path", "line_no", "problem")
+    invalid = rows(spark.read.parquet(str(tmp_path / "invalid")), "path", "problem")
     assert [(Path(path).name, *rest) for path, *rest in invalid] == [
-        ("b.tsv", 3, "no_datetime"),
-        ("b.tsv", 4, "wrong_field_count"),
-        ("c.tsv", 2, "no_symbol"),
+        ("b.tsv", "no_datetime"),
+        ("b.tsv", "wrong_field_count"),
+        ("c.tsv", "no_symbol"),
     ]
 
 
-def test_conversion_fans_out_dual_listings_and_drops_unlisted_symbols(spark, files, tmp_path):
+def test_one_large_file_is_split_among_tasks(spark, configure, tmp_path):
+    content = "".join(f"{n}\tA\t2024-01-02 05:00:00\n" for n in range(5_000))
+    (tmp_path / "large.tsv").write_text(f"close\tSymbol\tDatetime\n{content}")
+    # Both limits are lowered so that this file counts as large.
+    configure({"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.autoBroadcastJoinThreshold": "16k"})
+    bars = valid_bars(read_history_lines(spark, str(tmp_path)))
+    assert rows(bars, "close") == [(n,) for n in range(5_000)] and bars.rdd.getNumPartitions() > 4
+
+
+def test_conversion_fans_out_dual_listings_and_drops_unlisted_symbols(spark, lines, tmp_path):
     pairs = [("NA", "NYSE"), ("NA", "NYSE"), ("NA", None), ("b", "AMEX"), (None, "ETF")]
     listings = table(spark, "listings", [{"symbol": symbol, "exchange": exchange} for symbol, exchange in pairs])
-    converted = exports.export_history(files, listings, str(tmp_path / "all"))
+    converted = exports.export_history(lines, listings, str(tmp_path / "all"))
     expected = [("NA", exchange, day("2024-01-02"), 1.13, 7) for exchange in (None, "NYSE")]
     assert rows(converted, "symbol", "exchange", "date", "close", "volume") == expected
-    exports.export_history_sample(files, listings, str(tmp_path / "sample"))
+    exports.export_history_sample(lines, listings, str(tmp_path / "sample"))
     (sample,) = lines_of_each_file(tmp_path / "sample")
     assert [line[:2] for line in sample] == [["symbol", "exchange"], ["NA", ""], ["NA", "NYSE"]]
 
@@ -75,8 +88,8 @@ def test_exported_prices_read_back_exactly_and_are_sorted(spark, tmp_path):
     exported = exports.export_prices(prices, table(spark, "securities", securities), str(tmp_path / "out"))
     assert rows(exported, "secid", "name", "ticker") == sorted(tuple(one.values()) for one in securities)
     assert rows(exported, *BAR_KEY, *MEASURES) == rows(prices)
-    for header, *lines in lines_of_each_file(tmp_path / "out"):
-        assert tuple(header[:4]) == BAR_KEY and lines == sorted(lines)
+    for header, *written in lines_of_each_file(tmp_path / "out"):
+        assert tuple(header[:4]) == BAR_KEY and written == sorted(written)
 
 
 def test_an_export_never_overwrites(spark, tmp_path):

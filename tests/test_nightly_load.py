@@ -35,7 +35,12 @@ RESPONSES = [
     history_page(13, "new_failed", [bar(None, TODAY)], status=503),
 ]
 STORED = [("conflict", FRIDAY), ("new_with_history", START), ("new_with_history", FRIDAY), ("new_conflict", FRIDAY)]
-INSERTED = [("behind", FRIDAY, 2), ("new", day("1974-11-17"), 3), ("new_with_history", THURSDAY, 4), ("snapshot", TODAY, 1)]
+INSERTED = [
+    ("behind", FRIDAY, 2),
+    ("new", day("1974-11-17"), 3),
+    ("new_with_history", THURSDAY, 4),
+    ("snapshot", TODAY, 1),
+]
 MARKS_AFTER = [
     ("behind", START, FRIDAY, RUN_AT, RUN_AT),
     ("conflict", START, THURSDAY, EARLIER, RUN_AT),

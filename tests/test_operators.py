@@ -2,7 +2,6 @@
 
 import random
 from datetime import timedelta
-from itertools import accumulate
 
 import pytest
 
@@ -64,8 +63,8 @@ def test_a_look_up_must_name_a_key_column(prices):
 
 
 def test_a_table_of_partial_keys_finds_each_row_once(prices, frame):
-    wanted = frame([("a", None), ("a", MONDAY), ("a", MONDAY), (None, MONDAY), ("b", TUESDAY)], "secid string, date date")
-    assert rows(lookup_by_keys(prices, wanted), "volume") == [(1,), (2,)]
+    wanted = [("a", None), ("a", MONDAY), ("a", MONDAY), (None, MONDAY), ("b", TUESDAY)]
+    assert rows(lookup_by_keys(prices, frame(wanted, "secid string, date date")), "volume") == [(1,), (2,)]
 
 
 def test_an_existence_test_needs_the_full_key(prices):
@@ -83,7 +82,8 @@ def test_a_skew_proof_join_gives_what_a_plain_one_does(frame, how):
 @pytest.mark.parametrize("limit", [0, 10])
 def test_pruning_keeps_every_possible_rival_with_or_without_a_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(keys, "MAX_BROADCAST_SPANS", limit)
-    stored = table(spark, "security_prices", [bar(secid, f"{year}-01-01") for secid in "ab" for year in (2000, 2010, 2020)])
+    decades = [bar(secid, f"{year}-01-01") for secid in "ab" for year in (2000, 2010, 2020)]
+    stored = table(spark, "security_prices", decades)
     incoming = table(spark, "security_prices", [bar("a", "2010-01-01"), bar("b", "2020-01-01")])
     kept = rows(keys.overlapping(stored, incoming, "secid", "date"), "secid", "date")
     assert set(rows(incoming, "secid", "date")) <= set(kept) and len(kept) == (2 if limit else 4)
@@ -94,7 +94,8 @@ def test_the_latest_row_before_agrees_with_a_search(frame):
     chance = random.Random(1)
     known = {(chance.choice("ab"), chance.randrange(60)) for _ in range(25)}
     events = [(n, chance.choice("abc"), chance.randrange(70)) for n in range(300)]
-    joined = join_latest_before(frame(events, "n int, s string, d int"), frame(list(known), "s string, d int"), "s", "d")
+    history = frame(list(known), "s string, d int")
+    joined = join_latest_before(frame(events, "n int, s string, d int"), history, "s", "d")
     expected = [(n, max((d for s, d in known if s == owner and d < when), default=None)) for n, owner, when in events]
     assert rows(joined, "n", "prior.d") == expected
 
@@ -103,7 +104,7 @@ def test_running_offsets_carry_across_blocks(frame):
     sizes = [random.Random(n).randrange(5) for n in range(50)]
     pages = frame([(group, n, size) for group in "ab" for n, size in enumerate(sizes)], "g string, n int, size int")
     offsets = keys.running_offset(pages, ["g"], "n", "size", block_size=7)
-    assert rows(offsets, "g", "n", "offset") == [(g, *pair) for g in "ab" for pair in enumerate(accumulate([0, *sizes[:-1]]))]
+    assert rows(offsets, "g", "n", "offset") == [(group, n, sum(sizes[:n])) for group in "ab" for n in range(50)]
 
 
 def test_components_agree_with_merging_sets(frame):

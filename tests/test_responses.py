@@ -82,14 +82,18 @@ def test_random_requests_agree_with_turning_the_pages_one_by_one(spark):
         while n_pages + 1 in ends and not ends.get(n_pages):
             n_pages += 1
         expected.append((request, ends.get(n_pages, False), n_pages))
-    pages = [cursor_page(r, None, None if last else "on", page_no=page, status=status) for r, page, status, last in landed]
+    pages = [
+        cursor_page(request, None, None if last else "on", page_no=page, status=status)
+        for request, page, status, last in landed
+    ]
     assert rows(paged_request_report(payloads(spark, *pages)), "request_id", "complete", "n_pages") == expected
 
 
 def test_cursor_chains_end_complete_broken_or_in_a_loop(spark):
     landed = payloads(
         spark,
-        *(cursor_page(1, "b", None, 3), cursor_page(1, None, "b", 2), cursor_page(1, "b", "c"), cursor_page(1, "z", "b")),
+        *(cursor_page(1, "b", None, 3), cursor_page(1, None, "b", 2)),
+        *(cursor_page(1, "b", "c"), cursor_page(1, "z", "b")),
         *(cursor_page(2, None, "a"), cursor_page(2, "a", ""), cursor_page(2, "", "a")),
         *(cursor_page(3, None, "a", 0), cursor_page(3, "A", None), cursor_page(3, "a", None, status=500)),
         cursor_page(4, "a", None),

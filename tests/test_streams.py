@@ -113,4 +113,4 @@ def test_files_in_a_folder_tree_are_taken_once_as_they_appear(spark, warehouse,
         reports = ingest_history_files(warehouse, stream_history_folder(spark, str(tmp_path / "files")))
         assert rows(reports, "n_valid", "n_rejected") == [(1, 1)] * number
     assert rows(warehouse.read("history"), "close") == [(1,), (2,)]
-    assert rows(warehouse.read("set_aside/history_lines"), "line_no", "line") == [(3, "short")] * 2
+    assert rows(warehouse.read("set_aside/history_lines"), "line") == [("short",)] * 2
