@@ -29,7 +29,7 @@ def exchange_days(prices: DataFrame, securities: DataFrame, exchanges: DataFrame
         )
     )
     names = exchanges.groupBy("mic").agg(F.min_by("name", "excid").alias("exchange_name"))
-    return names.join(days, "mic", "right").select("mic", "date", "exchange_name", *days.columns[2:])
+    return days.join(names, "mic", "left").select("mic", "date", "exchange_name", *days.columns[2:])
 
 
 def volume_quantiles(prices: DataFrame, securities: DataFrame) -> DataFrame:

@@ -149,8 +149,8 @@ def _rebuild_marks(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @_command("table", "--warehouse")
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a stored table into files that each hold one range of keys."""
-    Warehouse(spark, args.warehouse).stored(STORED_TABLES[args.table]).compact()
+    """Rewrite a stored table into large files, clustered by year and key."""
+    Warehouse(spark, args.warehouse).compact(STORED_TABLES[args.table])
 
 
 @_command("stream", "--warehouse", "--input", "--files-per-batch")

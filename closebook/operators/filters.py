@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from closebook.functions.logic import any_of
 from closebook.operators.columns import require_columns
 from closebook.operators.joins import flag_matches
+from closebook.storage.scratch import materialize
 
 Filter = Mapping[str, Any]
 
@@ -60,9 +61,12 @@ def lookup_by_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     require_columns(rows, names)
     flagged, flags = rows, []
     for length in range(1, len(names) + 1):
-        of_length = wanted.where(F.isnull(names[length])) if length < len(names) else wanted
+        keys = wanted.distinct()
+        if length < len(names):
+            # Short keys are usually few. Writing them shows Spark so, which spares `rows` a shuffle.
+            keys = materialize(wanted.where(F.isnull(names[length])).select(*names[:length]).distinct())
         flags.append(f"_matches_{length}")
-        flagged = flag_matches(flagged, of_length.select(*names[:length]).distinct(), flags[-1])
+        flagged = flag_matches(flagged, keys, flags[-1])
     return flagged.where(any_of(map(F.col, flags))).drop(*flags)
 
 

@@ -10,7 +10,7 @@ SELECT
     request_id, series_id,
     point ->> 'year' AS year,
     point ->> 'periodName' AS month_name,
-    CASE WHEN year ~ '\d{4}' AND (point ->> 'period') ~ 'M(0[1-9]|1[0-2])'
+    CASE WHEN regexp_full_match(year, '\d{4}') AND regexp_full_match(point ->> 'period', 'M(0[1-9]|1[0-2])')
         THEN make_date(year::INT, (point ->> 'period')[2:]::INT, 1)
     END AS period,
     list_filter([try_cast(point ->> 'value' AS DOUBLE)], lambda number: isfinite(number))[1] AS value,

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -98,10 +98,10 @@ class Table:
         """Add rows with distinct keys in place of any stored rows with those keys."""
         return self.rewrite(rows, lambda old: old.join(rows, self.key, "left_anti").unionByName(rows), label)
 
-    def compact(self) -> None:
-        """Merge the small files that many loads leave into files that each hold one range of keys."""
-        rows = self.read()
-        self.replace(rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance"))
+    def compact(self, *leading: Column) -> None:
+        """Merge the small files that many loads leave into files that each hold one range of `leading` and key."""
+        rows, ranges = self.read(), [*leading, *self.key]
+        self.replace(rows.repartitionByRange(*ranges) if ranges else rows.hint("rebalance"))
 
     def _write(self, version: _Version, rows: DataFrame, kept: list[str], label: str | None) -> DataFrame:
         if label in version.folder_by_label:
@@ -133,8 +133,7 @@ class Table:
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if paths:
             return self.spark.read.schema(schema).parquet(*paths)
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
     def _schema(self, version: _Version) -> StructType:
         if version.schema is None:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.schemas import STORED_TABLES, TableSpec
@@ -48,6 +49,10 @@ class Warehouse:
         """The rows of any table. An unknown name is refused."""
         return (self.stored(STORED_TABLES[name]) if name in STORED_TABLES else self.table(name)).read()
 
+    def compact(self, spec: TableSpec) -> None:
+        """Compact a stored table. One that grows in time goes by year first, so that loads can skip old files."""
+        self.stored(spec).compact(*([F.year(spec.time)] if spec.time else []))
+
     def set_aside(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Keep rows that a job could not use in the table `set_aside/<name>`."""
         return self.table(f"set_aside/{name}").append(rows, label)

@@ -48,6 +48,8 @@ def fold_into(table: Table, partial: DataFrame, combine: Callable[[DataFrame], D
     """
 
     def fold(stored: DataFrame) -> DataFrame:
+        if stored.isEmpty():
+            return partial
         affected = stored.join(partial, table.key, "left_semi")
         return stored.join(partial, table.key, "left_anti").unionByName(combine(affected.unionByName(partial)))
 

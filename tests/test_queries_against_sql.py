@@ -1,13 +1,24 @@
-"""Every query that SQL can state gives the same rows as that SQL."""
+"""Every query that SQL can state gives the same rows as that SQL, on the sample data and on a damaged copy."""
 
 import pytest
 
 from closebook.queries.catalog import QUERIES, equivalent_sql
 from tests.compare import assert_matches_sql
+from tests.damage import damaged_copy
 
 STATED_IN_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
+@pytest.fixture(scope="module")
+def damaged_dir(data_dir, tmp_path_factory):
+    return damaged_copy(data_dir, tmp_path_factory.mktemp("damaged"), seed=1)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_on_the_sample_data(spark, data_dir, name):
     assert assert_matches_sql(spark, data_dir, QUERIES[name])
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_on_damaged_data(spark, damaged_dir, name):
+    assert_matches_sql(spark, damaged_dir, QUERIES[name])
