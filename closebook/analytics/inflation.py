@@ -1,16 +1,25 @@
 """Price indexes as currently published, and prices restated with them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import period_start
 from closebook.functions.numbers import parse_double
+from closebook.operators.filters import where_set
 from closebook.operators.series import between, finished_bars
 
 
-def current_values(points: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
-    """The latest release of every series and period within a range of years, and how many releases it had."""
-    dated = points.where(F.isnotnull("period") & F.col("year").rlike(r"\A\d{4}\z")).withColumns(
+def current_values(
+    points: DataFrame,
+    first_year: int | None = None,
+    last_year: int | None = None,
+    series_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """The latest release of each series and period within a range of years, and how many releases it had."""
+    chosen = where_set(points, series_id=series_ids)
+    dated = chosen.where(F.isnotnull("period") & F.col("year").rlike(r"\A\d{4}\z")).withColumns(
         {"month": period_start(F.col("year"), F.col("period")), "year": F.col("year").try_cast("int")}
     )
     return (

@@ -37,8 +37,8 @@ def trend_indicators(prices: DataFrame) -> DataFrame:
 def fit_betas(warehouse: Warehouse, prices: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Regress each security's returns on the market's mean return, and write `models/market_beta`.
 
-    The market series is written first. It has one row per calendar day, and once Spark knows its size the
-    returns stay partitioned by security: the bars are shuffled once in all.
+    The market series, one row per calendar day, is written first. Spark then knows how small it is and joins
+    it without shuffling the returns a second time.
     """
     own = gross_returns(prices).select("secid", "date", (F.col("gross_return") - 1).alias("own")).dropna()
     returns = checkpoint(own)

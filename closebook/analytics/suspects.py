@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from closebook.analytics.quality import bar_problems
 from closebook.operators.series import by_date
 from closebook.schemas import BAR_KEY
-from closebook.storage.scratch import materialize
+from closebook.storage.scratch import staged
 from closebook.storage.warehouse import Warehouse
 
 SERIES = ("secid", "frequency", "intraperiod")
@@ -39,18 +39,18 @@ def score_bars(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
     `close_z`, `range_z` and `volume_z` tell how many deviations each signal lies from the usual, and
     `problems` which common-sense rules the bar breaks.
     """
-    signals = materialize(_signals(prices))
-    learned = signals.groupBy(*SERIES).agg(F.count("*").alias("n_bars"), *map(_usual, MIN_DEVIATIONS))
-    profiles = warehouse.table("models/bar_profiles", SERIES).replace(learned)
-    distances = {
-        f"{name}_z": (F.col(name) - F.col(f"usual_{name}.median")) / F.col(f"usual_{name}.deviation")
-        for name in MIN_DEVIATIONS
-    }
-    odds = F.pow(F.greatest(*map(F.abs, distances), F.lit(0.0)) / EVEN_ODDS_AT, 2)
-    score = F.greatest(odds / (1 + odds), F.when(F.size("problems") > 0, BROKEN_RULE_SCORE))
-    scored = signals.join(profiles, list(SERIES)).withColumns(distances)
-    scores = scored.select(*BAR_KEY, score.alias("score"), *distances, "problems")
-    return warehouse.table("models/bar_scores").replace(scores)
+    with staged(_signals(prices)) as signals:
+        learned = signals.groupBy(*SERIES).agg(F.count("*").alias("n_bars"), *map(_usual, MIN_DEVIATIONS))
+        profiles = warehouse.table("models/bar_profiles", SERIES).replace(learned)
+        distances = {
+            f"{name}_z": (F.col(name) - F.col(f"usual_{name}.median")) / F.col(f"usual_{name}.deviation")
+            for name in MIN_DEVIATIONS
+        }
+        odds = F.pow(F.greatest(*map(F.abs, distances), F.lit(0.0)) / EVEN_ODDS_AT, 2)
+        score = F.greatest(odds / (1 + odds), F.when(F.size("problems") > 0, BROKEN_RULE_SCORE))
+        scored = signals.join(profiles, list(SERIES)).withColumns(distances)
+        scores = scored.select(*BAR_KEY, score.alias("score"), *distances, "problems")
+        return warehouse.table("models/bar_scores").replace(scores)
 
 
 def _signals(prices: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ _OPTIONS = {
     "--force": {"action": "store_true", "help": "run even outside the allowed hours"},
     "--dry-run": {"action": "store_true", "help": "report what would happen and write nothing"},
     "--files-per-batch": {"type": int, "help": "most files per batch; by default all that have landed"},
+    "--every": {"help": 'keep running and look for new files at this interval, such as "1 minute"'},
     "feed": {"choices": FEEDS},
     "stream": {"choices": _STREAMS},
     "table": {"choices": STORED_TABLES},
@@ -153,17 +154,19 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     Warehouse(spark, args.warehouse).compact(STORED_TABLES[args.table])
 
 
-@_command("stream", "--warehouse", "--input", "--files-per-batch")
+@_command("stream", "--warehouse", "--input", "--files-per-batch", "--every")
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Take in the Parquet files that have landed since the stream last ran."""
     job, table = _STREAMS[args.stream]
-    return job(Warehouse(spark, args.warehouse), stream_path(spark, args.input, table, args.files_per_batch))
+    source = stream_path(spark, args.input, table, args.files_per_batch)
+    return job(Warehouse(spark, args.warehouse), source, args.every)
 
 
-@_command("--warehouse", "--input")
+@_command("--warehouse", "--input", "--every")
 def _stream_history(spark: SparkSession, args: Arguments) -> DataFrame:
     """Take in the history files that have appeared in a folder tree since the last run."""
-    return history.ingest_history_files(Warehouse(spark, args.warehouse), stream_history_folder(spark, args.input))
+    files = stream_history_folder(spark, args.input)
+    return history.ingest_history_files(Warehouse(spark, args.warehouse), files, args.every)
 
 
 @_command("--input", "--output")

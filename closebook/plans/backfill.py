@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from closebook.functions.zones import run_date
 from closebook.operators.series import stack
 from closebook.plans.audit import Run
-from closebook.plans.incremental import Delivery, LoadResult, load_prices
+from closebook.plans.incremental import Delivery, LoadResult, Supplier, load_prices
 from closebook.plans.marks import RANGE, SNAPSHOT
 from closebook.schemas import PRICES_LOG, SECURITY_PRICES, UPDATE_LOG
 from closebook.sources.feeds.cursor import US_COMPOSITE
@@ -19,7 +19,7 @@ from closebook.storage.warehouse import Warehouse
 def backfill(warehouse: Warehouse, feed_bars: DataFrame, run_at: datetime) -> LoadResult:
     """Create the price, mark and audit tables, and fill them with fifty years of every security's history."""
     warehouse.create(SECURITY_PRICES, PRICES_LOG, UPDATE_LOG)
-    return load_prices(warehouse, _delivery(feed_bars), Run.of("backfill", run_at))
+    return load_prices(warehouse, _supplier(feed_bars), Run.of("backfill", run_at))
 
 
 def catch_up(warehouse: Warehouse, feed_bars: DataFrame, missed_runs: Iterable[datetime]) -> DataFrame:
@@ -30,12 +30,12 @@ def catch_up(warehouse: Warehouse, feed_bars: DataFrame, missed_runs: Iterable[d
     inserted = []
     for run_at in sorted(missed_runs):
         run = Run.of("catch-up", run_at)
-        result = load_prices(warehouse, _delivery(feed_bars.where(F.col("received_at") <= F.lit(run.at))), run)
+        result = load_prices(warehouse, _supplier(feed_bars.where(F.col("received_at") <= F.lit(run.at))), run)
         inserted.append(result.inserted.withColumn("run_date", F.lit(run_date(run.at))))
     return stack(*inserted).withColumn("bar_id", F.get("arrival", 0)).drop("arrival")
 
 
-def _delivery(feed_bars: DataFrame) -> Delivery:
+def _supplier(feed_bars: DataFrame) -> Supplier:
     mic = F.col("exchange_mic")
     route = F.when(mic.isNull(), RANGE).when(mic == US_COMPOSITE, SNAPSHOT)
-    return Delivery(feed_bars.withColumn("route", route), order=["bar_id"])
+    return lambda windows: Delivery(feed_bars.withColumn("route", route), order=["bar_id"])

@@ -17,7 +17,7 @@ from closebook.operators.keys import keep_first, keep_last, keys_exist, overlapp
 from closebook.operators.patches import apply_patches, net_patches
 from closebook.operators.series import stack
 from closebook.schemas import STORED_TABLES, TableSpec
-from closebook.storage.scratch import materialize
+from closebook.storage.scratch import materialize, staged
 from closebook.storage.warehouse import Warehouse
 
 
@@ -55,18 +55,18 @@ def insert_new(
     Returns the inserted rows with their `order` columns.
     """
     table = warehouse.stored(spec)
-    checked = materialize(check_rows(warehouse, spec, rows, order))
-    inserted = table.append(unstored_rows(checked, table.read(), spec, order), label)
-    warehouse.set_aside(f"skipped_{spec.name}", _skipped_rows(checked, inserted, spec, order), label)
+    with staged(check_rows(warehouse, spec, rows, order)) as checked:
+        inserted = table.append(unstored_rows(checked, table.read(), spec, order), label)
+        warehouse.set_aside(f"skipped_{spec.name}", _skipped_rows(checked, inserted, spec, order), label)
     return inserted
 
 
 def insert_strict(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Insert all rows, or raise `ConstraintViolation` and insert none."""
     table = warehouse.stored(spec)
-    checked = materialize(check_rows(warehouse, spec, rows))
-    _refuse_violations(checked, table.read(), spec)
-    return table.append(checked.drop("reasons"))
+    with staged(check_rows(warehouse, spec, rows)) as checked:
+        _refuse_violations(checked, table.read(), spec)
+        return table.append(checked.drop("reasons"))
 
 
 def insert_batches(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, batch_by: str) -> DataFrame:
@@ -76,11 +76,11 @@ def insert_batches(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, batch
     how many do not fit, are stored already or repeat another, and whether it was `accepted`.
     """
     table = warehouse.stored(spec)
-    checked = materialize(check_rows(warehouse, spec, rows))
-    judged = _verdicts(checked, table.read(), spec, [batch_by])
-    verdicts = warehouse.table(f"batch_verdicts/{spec.name}").append(judged)
-    accepted = verdicts.where("accepted").select(batch_by)
-    table.append(join_skewed(checked, accepted, [batch_by], "left_semi").drop("reasons"))
+    with staged(check_rows(warehouse, spec, rows)) as checked:
+        judged = _verdicts(checked, table.read(), spec, [batch_by])
+        verdicts = warehouse.table(f"batch_verdicts/{spec.name}").append(judged)
+        accepted = verdicts.where("accepted").select(batch_by)
+        table.append(join_skewed(checked, accepted, [batch_by], "left_semi").drop("reasons"))
     return verdicts
 
 
@@ -92,14 +92,14 @@ def upsert_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, order: S
     key = list(spec.key)
     checked = check_rows(warehouse, spec, rows, order)
     warehouse.set_aside(f"unfit_{spec.name}", checked.where(~fits()))
-    latest = materialize(keep_last(checked.where(fits()), key, order).select(*spec.schema.names))
+    with staged(keep_last(checked.where(fits()), key, order).select(*spec.schema.names)) as latest:
 
-    def merge(stored: DataFrame) -> DataFrame:
-        action = F.when(F.col("is_stored"), "updated").otherwise("inserted")
-        changed = keys_exist(latest, _rivals(stored, latest, spec), key).withColumn("action", action)
-        return stack(stored.join(latest, key, "left_anti"), changed.drop("is_stored"))
+        def merge(stored: DataFrame) -> DataFrame:
+            action = F.when(F.col("is_stored"), "updated").otherwise("inserted")
+            changed = keys_exist(latest, _rivals(stored, latest, spec), key).withColumn("action", action)
+            return stack(stored.join(latest, key, "left_anti"), changed.drop("is_stored"))
 
-    return warehouse.stored(spec).rewrite(latest, merge).fillna("kept", subset="action")
+        return warehouse.stored(spec).rewrite(latest, merge).fillna("kept", subset="action")
 
 
 def patch_rows(warehouse: Warehouse, spec: TableSpec, patches: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -114,10 +114,10 @@ def patch_rows(warehouse: Warehouse, spec: TableSpec, patches: DataFrame, column
 def replace_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Replace all rows of a table, or raise `ConstraintViolation` and leave it as it is."""
     table = warehouse.stored(spec)
-    checked = materialize(check_rows(warehouse, spec, rows))
-    _refuse_violations(checked, table.read().limit(0), spec)
-    refuse_orphans(warehouse, spec, checked)
-    return table.replace(checked.drop("reasons"))
+    with staged(check_rows(warehouse, spec, rows)) as checked:
+        _refuse_violations(checked, table.read().limit(0), spec)
+        refuse_orphans(warehouse, spec, checked)
+        return table.replace(checked.drop("reasons"))
 
 
 def delete_unreferenced(warehouse: Warehouse, spec: TableSpec, condition: Column) -> DataFrame:

@@ -6,7 +6,7 @@ wrote. So a load that stopped anywhere is finished by running it again, and no m
 are stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -21,6 +21,7 @@ from closebook.plans.audit import Run, audit_row, record_run, tally
 from closebook.plans.changes import unstored_rows
 from closebook.plans.marks import RANGE, SKIP, advance_marks, fetch_windows
 from closebook.schemas import PRICES_LOG, SECURITIES, SECURITY_PRICES, UPDATE_LOG
+from closebook.storage.scratch import cache_afresh
 from closebook.storage.warehouse import Warehouse
 
 Stage = Literal["prices", "marks"]
@@ -41,6 +42,10 @@ class Delivery:
     answered: DataFrame | None = None
 
 
+# Gives the delivery for a load's windows. It may use them to leave out bars early, but need not.
+Supplier = Callable[[DataFrame], Delivery]
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """What a load did or, in a dry run, would do. Steps that it stopped short of are `None`."""
@@ -52,10 +57,11 @@ class LoadResult:
     audit: DataFrame | None = None
 
 
-def load_prices(warehouse: Warehouse, delivery: Delivery, run: Run, stop_after: Stage | None = None) -> LoadResult:
+def load_prices(warehouse: Warehouse, supply: Supplier, run: Run, stop_after: Stage | None = None) -> LoadResult:
     """Insert the delivered bars that lie in their security's window, then move the marks and log the run."""
     prices, log = warehouse.stored(SECURITY_PRICES), warehouse.stored(PRICES_LOG)
     windows = warehouse.table("last_load/windows").replace(_windows(warehouse, run), run.label)
+    delivery = supply(windows)
     found = warehouse.table("last_load/found_bars").replace(bars_in_windows(delivery, windows), run.label)
     warehouse.set_aside("unfit_found_bars", found.where(~fits()), run.label)
     inserted = prices.append(_new_bars(found, prices.read()), run.label)
@@ -69,12 +75,13 @@ def load_prices(warehouse: Warehouse, delivery: Delivery, run: Run, stop_after:
     return LoadResult(windows, found, inserted, marks, audit)
 
 
-def preview_load(warehouse: Warehouse, delivery: Delivery, run: Run) -> LoadResult:
-    """What `load_prices` would do. Nothing is written."""
+def preview_load(warehouse: Warehouse, supply: Supplier, run: Run) -> LoadResult:
+    """What `load_prices` would do. Nothing is written, so the found and the new bars are left cached."""
     stored, log, runs = (warehouse.stored(spec).read() for spec in (SECURITY_PRICES, PRICES_LOG, UPDATE_LOG))
     windows = _windows(warehouse, run)
-    found = bars_in_windows(delivery, windows)
-    inserted = _new_bars(found, stored)
+    delivery = supply(windows)
+    found = cache_afresh(bars_in_windows(delivery, windows))
+    inserted = cache_afresh(_new_bars(found, stored))
     marks = advance_marks(log, stack(stored, inserted), found, inserted, run.at, _passed_over(windows, delivery))
     audit = audit_row(runs, run, SECURITY_PRICES.name, _counts(windows, found, inserted))
     return LoadResult(windows, found, inserted, marks, audit)

@@ -14,7 +14,7 @@ from closebook.plans.feeds import screened_pages
 from closebook.schemas import EXCHANGES, PRICES_LOG, SECURITIES, SECURITY_PRICES
 from closebook.sources.feeds import EXCHANGES_V2, SECURITIES_V2, SECURITY_DETAILS
 from closebook.sources.paging import ARRIVAL_ORDER, requests_of
-from closebook.storage.scratch import materialize
+from closebook.storage.scratch import staged
 from closebook.storage.warehouse import Warehouse
 
 
@@ -25,12 +25,12 @@ def reload_exchanges(warehouse: Warehouse, payloads: DataFrame, run_at: datetime
     latest = complete.agg(F.max("request_id")).first()[0]
     pages = complete.where(F.col("request_id") == F.lit(latest))
     records = EXCHANGES_V2.rows(pages, payloads)
-    checked = materialize(conform(records, EXCHANGES, keep=ARRIVAL_ORDER))
-    warehouse.set_aside("unfit_listed_exchanges", checked.where(~fits()), run.label)
-    listed = keep_first(checked.where(fits()), EXCHANGES.key, ARRIVAL_ORDER)
-    if latest is not None:
-        listed = table.replace(listed.select(*EXCHANGES.schema.names), run.label)
-    record_run(warehouse, run, EXCHANGES.name, _counts(pages, checked, listed))
+    with staged(conform(records, EXCHANGES, keep=ARRIVAL_ORDER)) as checked:
+        warehouse.set_aside("unfit_listed_exchanges", checked.where(~fits()), run.label)
+        listed = keep_first(checked.where(fits()), EXCHANGES.key, ARRIVAL_ORDER)
+        if latest is not None:
+            listed = table.replace(listed.select(*EXCHANGES.schema.names), run.label)
+        record_run(warehouse, run, EXCHANGES.name, _counts(pages, checked, listed))
     return table.read()
 
 
@@ -43,17 +43,17 @@ def reload_securities(warehouse: Warehouse, payloads: DataFrame, run_at: datetim
     run, table = Run.of("reload-securities", run_at), warehouse.stored(SECURITIES)
     pages = screened_pages(warehouse, payloads, SECURITIES_V2, run.label)
     records = SECURITIES_V2.rows(pages, payloads)
-    checked = materialize(conform(records, SECURITIES, keep=ARRIVAL_ORDER))
-    warehouse.set_aside("unfit_listed_securities", checked.where(~fits()), run.label)
-    fitting = checked.where(fits())
-    first_of_latest_request = ["request_id", -F.col("page_no"), -F.col("pos")]
-    listed = keep_last(fitting, SECURITIES.key, first_of_latest_request).select(*SECURITIES.schema.names)
-    unlisted = table.read().join(listed, "secid", "left_anti")
-    kept = unlisted.join(references(warehouse, SECURITIES), "secid", "left_semi")
-    rows = stack(listed.withColumn("origin", F.lit("listed")), kept.withColumn("origin", F.lit("kept")))
-    written = table.replace(rows, run.label)
-    counts = _counts(pages, checked, written.where(F.col("origin") == "listed"))
-    record_run(warehouse, run, SECURITIES.name, counts)
+    with staged(conform(records, SECURITIES, keep=ARRIVAL_ORDER)) as checked:
+        warehouse.set_aside("unfit_listed_securities", checked.where(~fits()), run.label)
+        fitting = checked.where(fits())
+        first_of_latest_request = ["request_id", -F.col("page_no"), -F.col("pos")]
+        listed = keep_last(fitting, SECURITIES.key, first_of_latest_request).select(*SECURITIES.schema.names)
+        unlisted = table.read().join(listed, "secid", "left_anti")
+        kept = unlisted.join(references(warehouse, SECURITIES), "secid", "left_semi")
+        rows = stack(listed.withColumn("origin", F.lit("listed")), kept.withColumn("origin", F.lit("kept")))
+        written = table.replace(rows, run.label)
+        counts = _counts(pages, checked, written.where(F.col("origin") == "listed"))
+        record_run(warehouse, run, SECURITIES.name, counts)
     return written
 
 

@@ -2,11 +2,14 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import is_after_hours
+from closebook.operators.joins import join_skewed
+from closebook.operators.series import stack
 from closebook.plans.audit import Run
 from closebook.plans.incremental import Delivery, LoadResult, Stage, load_prices, preview_load
 from closebook.plans.marks import RANGE, SNAPSHOT
@@ -48,21 +51,24 @@ def run_nightly_load(
     responses = paging.responses_of(read_path(spark, landing_dir, "raw_payloads"), *BAR_ENDPOINTS)
     envelopes = paging.envelopes_of(responses)
     if dry_run:
-        return preview_load(warehouse, _delivery(paging.complete_pages(envelopes), responses), run)
+        return preview_load(warehouse, partial(_delivery, paging.complete_pages(envelopes), responses), run)
     # Writing the envelopes pins the run to the responses that had landed at its first attempt.
     envelopes = warehouse.table("last_load/envelopes").replace(envelopes, run.label)
     pages = warehouse.table("last_load/pages").replace(paging.complete_pages(envelopes), run.label)
     warehouse.set_aside("price_responses", paging.unused_responses(envelopes, pages), run.label)
-    return load_prices(warehouse, _delivery(pages, responses), run, stop_after)
+    return load_prices(warehouse, partial(_delivery, pages, responses), run, stop_after)
 
 
-def _delivery(pages: DataFrame, responses: DataFrame) -> Delivery:
+def _delivery(pages: DataFrame, responses: DataFrame, windows: DataFrame) -> Delivery:
+    """Most securities are served by the snapshot, so most history pages are dropped before they are parsed."""
     endpoint, identifier = F.col("endpoint"), F.col("params.identifier")
-    is_snapshot = (endpoint == EXCHANGE_PRICES_V2.endpoint) & (identifier == US_COMPOSITE)
-    is_range = (endpoint == PRICES_V2.endpoint) & (F.col("params.frequency") == "daily")
-    routed = pages.where(is_snapshot | is_range).withColumn("route", F.when(is_range, RANGE).otherwise(SNAPSHOT))
+    snapshots = pages.where((endpoint == EXCHANGE_PRICES_V2.endpoint) & (identifier == US_COMPOSITE))
+    histories = pages.where((endpoint == PRICES_V2.endpoint) & (F.col("params.frequency") == "daily"))
+    behind = windows.where(F.col("route") == RANGE).select(F.col("secid").alias("owner"), "route")
+    needed = join_skewed(histories.withColumn("owner", F.col("security.id")), behind, ["owner"])
+    routed = stack(snapshots.withColumn("route", F.lit(SNAPSHOT)), needed)
     return Delivery(
         bars=bars_as_written(paging.with_bodies(routed, responses)),
         order=paging.ARRIVAL_ORDER,
-        answered=pages.where(is_range).select(identifier.alias("secid")).distinct(),
+        answered=histories.select(identifier.alias("secid")).distinct(),
     )

@@ -18,6 +18,7 @@ from closebook.functions.text import first_line, position_of, split_lines
 from closebook.functions.zones import UTC, local_date, parse_instant
 from closebook.operators.columns import with_costly_column
 from closebook.operators.joins import join_skewed
+from closebook.storage.scratch import materialize
 
 # The numeric columns of a history file. All but volume are in fixed point.
 NUMBERS = ("open", "high", "low", "close", "adjusted_close", "volume", "dividend_amount", "split_coefficient")
@@ -41,7 +42,9 @@ def read_history_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     leading = lines.where("split_start = 0").withColumn("place", F.monotonically_increasing_id())
     headers = leading.groupBy("path").agg(F.min_by("line", "place").alias("header"))
-    return _typed(join_skewed(lines, _with_layout(headers), ["path"]).where("line != header"))
+    # Spark would guess the headers to be as large as the files, and shuffle all lines to join them.
+    layouts = materialize(_with_layout(headers))
+    return _typed(join_skewed(lines, layouts, ["path"]).where("line != header"))
 
 
 def stream_history_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Holding intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
+"""Holding intermediate results in ways that survive the loss of an executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.storage import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,9 +32,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once as a Parquet table, so that each use reads only its columns and knows their size."""
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for rows that are no longer needed after the block. The folder made for them is removed."""
     folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    written = _write_and_read(rows, folder)
+    try:
+        yield written
+    finally:
+        system, location = files.locate(rows.sparkSession, folder)
+        system.delete(location, True)
+
+
+def cache_afresh(rows: DataFrame) -> DataFrame:
+    """Cache rows where nothing may be written, dropping any older copy. Lost blocks are recomputed."""
+    return rows.unpersist().persist()
+
+
+def _write_and_read(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ Nothing is ever overwritten or deleted. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote, urlsplit
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.operators.keys import overlapping
 from closebook.storage import files
 
 
@@ -26,23 +27,23 @@ class _Version:
     folder_by_label: dict[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
 class Table:
     """A table in a folder. Without a declared `schema` it takes that of its first write.
 
-    Rows ascend by `key` within each written file. Columns beyond the schema, such as the id of the response
-    that a row came from, are kept in the files: the change that wrote them returns them, `read` does not.
+    Rows ascend by `key` within each written file; `time` is the key column along which the table grows, if any.
+    Columns beyond the schema, such as the id of the response that a row came from, are kept in the files: the
+    change that wrote them returns them, `read` does not.
 
     A change that carries a `label` happens once. Repeating it computes nothing and returns what the first
     attempt wrote, so a job is restarted by simply running it again.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None
-    ):
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self._declared = schema
+    spark: SparkSession
+    path: str
+    key: list[str]
+    schema: StructType | None = None
+    time: str | None = None
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned rows."""
@@ -122,6 +123,8 @@ class Table:
         hits = listed
         if len(listed) > 1:
             located = stored.select(*self.key, F.col("_metadata.file_path").alias("_file"))
+            if self.time:
+                located = overlapping(located, keys, self.key[0], self.time)
             matching = located.join(keys.select(*self.key), self.key, "left_semi")
             hits = [row["_file"] for row in matching.select("_file").distinct().collect()]
         touched = {urlsplit(uri) for uri in hits}
@@ -143,7 +146,7 @@ class Table:
     def _latest(self) -> _Version:
         path = files.last_match(self.spark, f"{self.path}/versions/*.json")
         if path is None:
-            return _Version(schema=self._declared.jsonValue() if self._declared else None)
+            return _Version(schema=self.schema.jsonValue() if self.schema else None)
         return _Version(**json.loads(files.read_text(self.spark, path)))
 
     def _publish(self, version: _Version) -> None:

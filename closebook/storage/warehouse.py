@@ -39,11 +39,13 @@ class Warehouse:
 
     def stored(self, spec: TableSpec) -> Table:
         """One of the stored tables."""
-        return self.table(spec.name, spec.key, spec.schema)
+        return self.table(spec.name, spec.key, spec.schema, spec.time)
 
-    def table(self, name: str, key: Sequence[str] = (), schema: StructType | None = None) -> Table:
+    def table(
+        self, name: str, key: Sequence[str] = (), schema: StructType | None = None, time: str | None = None
+    ) -> Table:
         """A table that a job derives and keeps."""
-        return Table(self.spark, f"{self.root}/{name}", key, schema)
+        return Table(self.spark, f"{self.root}/{name}", list(key), schema, time)
 
     def read(self, name: str) -> DataFrame:
         """The rows of any table. An unknown name is refused."""

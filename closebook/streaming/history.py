@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from closebook.functions.zones import UTC, local_date
 from closebook.operators.series import stack
 from closebook.sources.history import history_lines, invalid_lines, valid_bars
-from closebook.storage.scratch import materialize
+from closebook.storage.scratch import staged
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming.runner import drain
 
 
-def ingest_history_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def ingest_history_files(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> DataFrame:
     """Append each file's valid lines to the table `history`, once, and set its other lines aside.
 
     Returns the table `history_file_reports`, which tells what every file held.
@@ -20,12 +20,12 @@ def ingest_history_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     reports = warehouse.table("history_file_reports", schema=_report(files, history_lines(files)).schema)
 
     def handle(batch: DataFrame, label: str) -> None:
-        lines = materialize(history_lines(batch))
-        history.append(valid_bars(lines), label)
-        warehouse.set_aside("history_lines", invalid_lines(lines), label)
-        reports.append(_report(batch, lines), label)
+        with staged(history_lines(batch)) as lines:
+            history.append(valid_bars(lines), label)
+            warehouse.set_aside("history_lines", invalid_lines(lines), label)
+            reports.append(_report(batch, lines), label)
 
-    drain(files, warehouse, "history_files", handle)
+    drain(files, warehouse, "history_files", handle, every)
     return reports.read()
 
 

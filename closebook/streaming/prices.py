@@ -15,12 +15,13 @@ from closebook.schemas import BAR_KEY, PATCHABLE_MEASURES, SECURITY_PRICES
 from closebook.sources import paging
 from closebook.sources.feeds.cursor import BAR_ENDPOINTS, PRICES_V2, bars_as_written
 from closebook.sources.paging import REQUEST
-from closebook.storage.scratch import checkpoint
+from closebook.storage.scratch import checkpoint, staged
+from closebook.storage.table import Table
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming.runner import drain, fold_into
 
 
-def ingest_bars(warehouse: Warehouse, feed_bars: DataFrame) -> DataFrame:
+def ingest_bars(warehouse: Warehouse, feed_bars: DataFrame, every: str | None = None) -> DataFrame:
     """Insert every new bar of a stream, however late, and widen the marks to cover it.
 
     Returns the table `insert_reports`: the count and date range inserted per batch and security.
@@ -29,11 +30,11 @@ def ingest_bars(warehouse: Warehouse, feed_bars: DataFrame) -> DataFrame:
     def handle(batch: DataFrame, label: str) -> None:
         widen_marks(warehouse, insert_bars(warehouse, batch, ["bar_id"], label), Run(label, datetime.now(UTC)))
 
-    drain(feed_bars.select("bar_id", *SECURITY_PRICES.schema.names), warehouse, "bars", handle)
+    drain(feed_bars.select("bar_id", *SECURITY_PRICES.schema.names), warehouse, "bars", handle, every)
     return insert_reports(warehouse).read()
 
 
-def ingest_price_responses(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
+def ingest_price_responses(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> DataFrame:
     """Insert the bars of each price request as soon as its last missing page lands.
 
     Pages of unfinished requests wait in the table `held_responses`. `finished_requests` remembers the
@@ -47,44 +48,52 @@ def ingest_price_responses(warehouse: Warehouse, payloads: DataFrame) -> DataFra
     finished = warehouse.table("finished_requests", REQUEST, responses.select(*REQUEST).schema)
 
     def handle(batch: DataFrame, label: str) -> None:
-        run = Run(label, datetime.now(UTC))
-        open_requests = batch.select(*REQUEST).distinct().join(finished.read(), list(REQUEST), "left_anti")
-        waiting = join_skewed(held.read(), open_requests, REQUEST, "left_semi")
-        known = stack(batch.withColumn("is_new", F.lit(True)), waiting)
-        envelopes = checkpoint(paging.envelopes_of(known))
-        undecided = join_skewed(envelopes, finished.read(), REQUEST, "left_anti")
-        pages = checkpoint(paging.complete_pages(undecided))
-        failed = envelopes.where(F.col("is_new") & ~F.col("usable"))
-        warehouse.set_aside("price_responses", paging.unused_responses(failed, pages), label)
-        _load_pages(warehouse, pages, known, run)
-        done = paging.requests_of(pages)
-        to_hold = join_skewed(undecided.where(F.col("is_new") & F.col("usable")), done, REQUEST, "left_anti")
-        held.append(batch.join(to_hold, "payload_id", "left_semi"), label)
-        finished.append(done, label)
-
-    drain(responses, warehouse, "price_responses", handle)
+        _assemble_and_load(warehouse, batch, held, finished, Run(label, datetime.now(UTC)))
+
+    drain(responses, warehouse, "price_responses", handle, every)
     return warehouse.stored(SECURITY_PRICES).appended_by("price_responses")
 
 
-def ingest_patches(warehouse: Warehouse, patches: DataFrame) -> DataFrame:
+def ingest_patches(warehouse: Warehouse, patches: DataFrame, every: str | None = None) -> DataFrame:
     """Apply a stream of patches to the stored prices, with the same outcome in any order of arrival.
 
     The table `bar_corrections` remembers which patch last set each column of each bar, so that a late patch
     cannot undo a later one. Returns the stored bars that a patch has matched, with `last_patch_id`.
     """
     key, prices = list(BAR_KEY), warehouse.stored(SECURITY_PRICES)
-    corrections = warehouse.table("bar_corrections", key, net_patches(patches, key, PATCHABLE_MEASURES).schema)
+    schema = net_patches(patches, key, PATCHABLE_MEASURES).schema
+    corrections = warehouse.table("bar_corrections", key, schema, SECURITY_PRICES.time)
 
     def handle(batch: DataFrame, label: str) -> None:
-        arrived = checkpoint(net_patches(batch, key, PATCHABLE_MEASURES))
-        fold_into(corrections, arrived, lambda net: combine_net_patches(net, key), label)
-        in_force = corrections.read().join(arrived, key, "left_semi")
-        prices.rewrite(arrived, lambda stored: apply_patches(stored, in_force, key), label)
+        with staged(net_patches(batch, key, PATCHABLE_MEASURES)) as arrived:
+            fold_into(corrections, arrived, lambda net: combine_net_patches(net, key), label)
+            in_force = corrections.read().join(arrived, key, "left_semi")
+            prices.rewrite(arrived, lambda stored: apply_patches(stored, in_force, key), label)
 
-    drain(patches.dropna(subset=key), warehouse, "patches", handle)
+    drain(patches.dropna(subset=key), warehouse, "patches", handle, every)
     return prices.read().join(corrections.read().select(*key, "last_patch_id"), key)
 
 
+def _assemble_and_load(warehouse: Warehouse, batch: DataFrame, held: Table, finished: Table, run: Run) -> None:
+    was_finished = finished.read()
+    touched = batch.select(*REQUEST).distinct().join(was_finished, list(REQUEST), "left_anti")
+    waiting = join_skewed(held.read(), touched, REQUEST, "left_semi")
+    responses = stack(batch.withColumn("is_new", F.lit(True)), waiting)
+    envelopes = checkpoint(paging.envelopes_of(responses))
+    undecided = join_skewed(envelopes, was_finished, REQUEST, "left_anti")
+    pages = checkpoint(paging.complete_pages(undecided))
+
+    failed = envelopes.where("is_new AND NOT usable")
+    warehouse.set_aside("price_responses", paging.unused_responses(failed, pages), run.label)
+    _load_pages(warehouse, pages, responses, run)
+
+    # Requests count as finished only after everything else is written, so a replay assembles the same pages.
+    now_finished = paging.requests_of(pages)
+    to_hold = join_skewed(undecided.where("is_new AND usable"), now_finished, REQUEST, "left_anti")
+    held.append(batch.join(to_hold, "payload_id", "left_semi"), run.label)
+    finished.append(now_finished, run.label)
+
+
 def _load_pages(warehouse: Warehouse, pages: DataFrame, responses: DataFrame, run: Run) -> None:
     finishers = pages.groupBy(*REQUEST).agg(F.max("payload_id").alias("finished_by"))
     bars = bars_as_written(paging.with_bodies(join_skewed(pages, finishers, REQUEST), responses))

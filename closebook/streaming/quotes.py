@@ -8,24 +8,24 @@ from closebook.functions.numbers import is_finite
 from closebook.functions.zones import utc_hour
 from closebook.operators.keys import keep_first, keep_last, overlapping
 from closebook.sources.quotes import DELAYED, MODES, REAL_TIME, trades, typed_quotes
-from closebook.storage.scratch import checkpoint, materialize
+from closebook.storage.scratch import staged
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming.runner import drain, drain_aggregate, fold_into
 
 _HOUR_KEY = ("symbol", "hour_start")
 
 
-def keep_quote_board(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
+def keep_quote_board(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> DataFrame:
     """The latest quote of every symbol in each mode. A late quote never displaces a newer trade."""
     key = ["symbol", "mode"]
     counted = trades(quotes.where(F.col("mode").isin(*MODES)))
     board = keep_last(
         counted.select(*key, "quote_id", "trade_time", "last_price", "volume"), key, ["trade_time", "quote_id"]
     )
-    return drain_aggregate(board, warehouse, "quote_board", key)
+    return drain_aggregate(board, warehouse, "quote_board", key, every)
 
 
-def keep_first_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
+def keep_first_quotes(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> DataFrame:
     """Each trade once: the first quote to arrive for a symbol and trade time.
 
     Repeats are recognised against the table itself, so one is dropped however long after it comes.
@@ -37,17 +37,18 @@ def keep_first_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
 
     def handle(batch: DataFrame, label: str) -> None:
         reasons = names_where({f"no_{name}": F.isnull(name) for name in key})
-        batch = materialize(batch)
-        warehouse.set_aside("keyless_quotes", batch.where(any_null(key)).withColumn("reasons", reasons), label)
-        keyed = batch.where(~any_null(key)).select(*columns)
-        seen = overlapping(table.read(), keyed, *key)
-        table.append(keep_first(keyed, key, ["quote_id"]).join(seen, key, "left_anti"), label)
-
-    drain(typed, warehouse, "first_quotes", handle)
+        with staged(batch) as arrived:
+            keyless = arrived.where(any_null(key))
+            warehouse.set_aside("keyless_quotes", keyless.withColumn("reasons", reasons), label)
+            keyed = arrived.where(~any_null(key)).select(*columns)
+            seen = overlapping(table.read(), keyed, *key)
+            table.append(keep_first(keyed, key, ["quote_id"]).join(seen, key, "left_anti"), label)
+
+    drain(typed, warehouse, "first_quotes", handle, every)
     return table.read()
 
 
-def keep_hourly_bars(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
+def keep_hourly_bars(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> DataFrame:
     """A bar of intraday last prices per symbol and UTC hour. Late quotes go into the hour they traded in."""
     price = F.col("last_price")
     intraday = trades(quotes.where(F.col("mode").isin(REAL_TIME, DELAYED) & is_finite(price)))
@@ -55,15 +56,18 @@ def keep_hourly_bars(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     one_quote_bars = intraday.select(
         "symbol",
         utc_hour(F.col("trade_time")).alias("hour_start"),
-        *(trade.alias("first"), price.alias("low"), price.alias("high"), trade.alias("last")),
+        trade.alias("first"),
+        price.alias("low"),
+        price.alias("high"),
+        trade.alias("last"),
     )
-    table = warehouse.table("hourly_bars", _HOUR_KEY, one_quote_bars.schema)
+    table = warehouse.table("hourly_bars", _HOUR_KEY, one_quote_bars.schema, time="hour_start")
 
     def handle(batch: DataFrame, label: str) -> None:
-        partial = checkpoint(_combine_bars(batch))
-        fold_into(table, partial, _combine_bars, label)
+        with staged(_combine_bars(batch)) as partial:
+            fold_into(table, partial, _combine_bars, label)
 
-    drain(one_quote_bars, warehouse, "hourly_bars", handle)
+    drain(one_quote_bars, warehouse, "hourly_bars", handle, every)
     return table.read().select(
         *_HOUR_KEY,
         F.col("first.last_price").alias("open"),

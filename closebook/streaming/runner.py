@@ -3,6 +3,9 @@
 Spark's checkpoint remembers which input each batch held and replays a batch that did not finish. Every write
 of a batch carries the batch's label, so a replay skips the writes that had already happened.
 
+By default a stream stops once it has caught up. Given an interval as `every`, such as "1 minute", it keeps
+looking for new input until it is stopped.
+
 No stream sets a watermark: a fifty-year backfill or a quote that is days late must not be dropped.
 """
 
@@ -12,15 +15,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from closebook.storage import files
-from closebook.storage.scratch import materialize
+from closebook.storage.scratch import staged
 from closebook.storage.table import Table
 from closebook.storage.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, str], object]
 
 
-def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, mode: str = "append") -> None:
-    """Pass all input that the named stream has not seen yet to `handle(batch, label)`, then stop."""
+def drain(
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, every: str | None, mode: str = "append"
+) -> None:
+    """Pass all input that the named stream has not seen yet to `handle(batch, label)`."""
     location = f"{warehouse.root}/checkpoints/{name}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -29,14 +34,20 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandl
         handle(batch, f"{name}@{stream_id}#{batch_id}")
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).option("checkpointLocation", location)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
 
 
-def drain_aggregate(aggregate: DataFrame, warehouse: Warehouse, name: str, key: list[str]) -> DataFrame:
+def drain_aggregate(totals: DataFrame, warehouse: Warehouse, name: str, key: list[str], every: str | None) -> DataFrame:
     """Keep a streaming aggregate in the table `name` and return it. Suits aggregates with few keys."""
-    table = warehouse.table(name, key, aggregate.schema)
-    # Spark saves its state as a batch is consumed, so even a replay that skips its write must consume it, once.
-    drain(aggregate, warehouse, name, lambda changed, label: table.upsert(materialize(changed), label), "update")
+    table = warehouse.table(name, key, totals.schema)
+
+    def handle(batch: DataFrame, label: str) -> None:
+        # Spark saves its state as a batch is consumed, so even a replay that skips its write must consume it, once.
+        with staged(batch) as changed:
+            table.upsert(changed, label)
+
+    drain(totals, warehouse, name, handle, every, mode="update")
     return table.read()
 
 

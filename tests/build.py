@@ -50,9 +50,10 @@ def land(folder, rows):
     """Add an Arrow table to a landing folder as a file that is newer than all the others."""
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"{number:04d}.parquet"
-    pq.write_table(rows, path)
-    os.utime(path, (RUN_AT.timestamp() + number,) * 2)
+    hidden = folder / ".landing"
+    pq.write_table(rows, hidden)
+    os.utime(hidden, (RUN_AT.timestamp() + number,) * 2)
+    hidden.rename(folder / f"{number:04d}.parquet")
 
 
 def bar(secid, on, **values):

@@ -12,6 +12,7 @@ def empty(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.mark.sweep
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_rows_in_gives_no_rows_out(spark, empty, name):
     expected = [("security_prices", 0, 0, 0, 0, 0)] if name == "nightly_load_audit" else []

@@ -60,8 +60,7 @@ def test_files_of_different_layouts_are_combined(spark, lines, tmp_path):
 def test_one_large_file_is_split_among_tasks(spark, configure, tmp_path):
     content = "".join(f"{n}\tA\t2024-01-02 05:00:00\n" for n in range(5_000))
     (tmp_path / "large.tsv").write_text(f"close\tSymbol\tDatetime\n{content}")
-    # Both limits are lowered so that this file counts as large.
-    configure({"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.autoBroadcastJoinThreshold": "16k"})
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
     bars = valid_bars(read_history_lines(spark, str(tmp_path)))
     assert rows(bars, "close") == [(n,) for n in range(5_000)] and bars.rdd.getNumPartitions() > 4
 

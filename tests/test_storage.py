@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from closebook.schemas import PRICES_LOG
-from closebook.storage.scratch import scratch_folder
+from closebook.schemas import PRICES_LOG, SECURITY_PRICES
+from closebook.storage.scratch import scratch_folder, staged
 from closebook.storage.warehouse import Warehouse
-from tests.build import data_folder, mark
+from tests import build
+from tests.build import bar, data_folder, mark
 from tests.compare import rows
 
 
@@ -91,6 +92,26 @@ def test_scratch_folders_lie_in_the_configured_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_staged_rows_are_removed_afterwards_and_nothing_else_is(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with staged(spark.range(2)) as written:
+        assert rows(written) == [(0,), (1,)] and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
+def test_a_patch_to_recent_prices_leaves_the_files_of_earlier_years_alone(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    prices = warehouse.stored(SECURITY_PRICES)
+    bars = [bar(secid, f"{year}-06-01", close=1) for secid in "abcd" for year in range(2017, 2025)]
+    prices.append(build.table(spark, "security_prices", bars))
+    warehouse.compact(SECURITY_PRICES)
+    before = set(prices.read().inputFiles())
+    prices.upsert(build.table(spark, "security_prices", [bar(secid, "2024-06-01", close=2) for secid in "ad"]))
+    assert len(before) == 8 and len(before & set(prices.read().inputFiles())) == 7
+    assert rows(prices.read().groupBy("close").count()) == [(1, 30), (2, 2)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -2,7 +2,9 @@
 
 import random
 import shutil
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -105,6 +107,23 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, warehouse, tmp_pat
         shutil.rmtree(tmp_path / "warehouse" / "checkpoints")
 
 
+def test_with_an_interval_a_stream_keeps_running(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    land(landing, arrow_table("raw_payloads", [response("quotes", 1, "{}")]))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(keep_feed_health, warehouse, stream_path(spark, str(landing), "raw_payloads"), "1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(landing, arrow_table("raw_payloads", [response("quotes", 2, None, status=429)]))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows(job.result(), "n_ok", "n_throttled") == [(1, 1)]
+
+
 def test_files_in_a_folder_tree_are_taken_once_as_they_appear(spark, warehouse, tmp_path):
     for number, name in enumerate(["a.tsv", "deep/er/b.tsv"], 1):
         path = tmp_path / "files" / name
