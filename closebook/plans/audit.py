@@ -27,6 +27,11 @@ class Run:
         instant = at.astimezone(UTC)
         return cls(f"{job}@{instant.isoformat()}", instant)
 
+    @classmethod
+    def resume(cls, label: str) -> "Run":
+        """Another attempt at the run that `of` gave this label."""
+        return cls(label, datetime.fromisoformat(label.rpartition("@")[2]))
+
     def elapsed(self) -> timedelta:
         """How long this attempt has been running."""
         return timedelta(seconds=round(time.monotonic() - self._started, 4))

@@ -13,6 +13,7 @@ from closebook.operators.series import stack
 from closebook.plans.audit import Run
 from closebook.plans.incremental import Delivery, LoadResult, Stage, load_prices, preview_load
 from closebook.plans.marks import RANGE, SNAPSHOT
+from closebook.schemas import UPDATE_LOG
 from closebook.sources import paging
 from closebook.sources.feeds.cursor import (
     BAR_ENDPOINTS,
@@ -26,6 +27,8 @@ from closebook.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_ENVELOPES = "last_load/envelopes"
+
 
 def run_nightly_load(
     spark: SparkSession,
@@ -40,8 +43,8 @@ def run_nightly_load(
     """Load the responses in `landing_dir` into the warehouse, as of the Eastern date of `run_at`.
 
     Outside the hours allowed for a load nothing happens and `None` is returned, unless `force` is set.
-    A dry run writes nothing. `stop_after` halts after the prices or the marks, to inspect them; such a load,
-    like one that crashed, is finished by running it again with the same `run_at`.
+    A dry run writes nothing. `stop_after` halts after the prices or the marks, to inspect them. Such a load,
+    like one that crashed, is finished by running it again, or by the next load before that starts its own work.
     """
     run = Run.of("nightly", run_at)
     if not force and not spark.range(1, numPartitions=1).select(is_after_hours(F.lit(run.at))).first()[0]:
@@ -49,11 +52,19 @@ def run_nightly_load(
         return None
     warehouse = Warehouse(spark, warehouse_dir)
     responses = paging.responses_of(read_path(spark, landing_dir, "raw_payloads"), *BAR_ENDPOINTS)
-    envelopes = paging.envelopes_of(responses)
     if dry_run:
-        return preview_load(warehouse, partial(_delivery, paging.complete_pages(envelopes), responses), run)
+        pages = paging.complete_pages(paging.envelopes_of(responses))
+        return preview_load(warehouse, partial(_delivery, pages, responses), run)
+    started, finished = warehouse.table(_ENVELOPES).labels(), warehouse.stored(UPDATE_LOG).labels()
+    for label in sorted(set(started) - {*finished, run.label}):
+        logger.warning("finishing the stopped load %s first", label)
+        _load(warehouse, responses, Run.resume(label))
+    return _load(warehouse, responses, run, stop_after)
+
+
+def _load(warehouse: Warehouse, responses: DataFrame, run: Run, stop_after: Stage | None = None) -> LoadResult:
     # Writing the envelopes pins the run to the responses that had landed at its first attempt.
-    envelopes = warehouse.table("last_load/envelopes").replace(envelopes, run.label)
+    envelopes = warehouse.table(_ENVELOPES).replace(paging.envelopes_of(responses), run.label)
     pages = warehouse.table("last_load/pages").replace(paging.complete_pages(envelopes), run.label)
     warehouse.set_aside("price_responses", paging.unused_responses(envelopes, pages), run.label)
     return load_prices(warehouse, partial(_delivery, pages, responses), run, stop_after)

@@ -11,6 +11,7 @@ from closebook.sources.paging import ARRIVAL_ORDER
 from closebook.sources.records import list_records, typed_fields
 from closebook.sources.responses import NUMBERED_LIST
 
+# The vendor's fields that are read from each kind of record, and our names for those that we rename.
 _SECURITY = struct(
     **all_of(STRING, "ticker", "figi", "stock_exchange", "security_name", "security_type"),
     primary_security=BOOLEAN,

@@ -8,6 +8,7 @@ from closebook.schemas import DOUBLE, LONG, STRING, all_of, struct
 from closebook.sources.feeds.base import Feed
 from closebook.sources.records import list_records, typed_fields
 
+# The service's fields, and our names for those that we rename.
 _QUOTE = struct(
     **all_of(STRING, "symbol", "tradeTimestamp", "name", "exchange", "mode", "dayCode", "flag", "unitCode"),
     **all_of(DOUBLE, "open", "low", "high", "lastPrice", "close", "percentChange", "netChange"),

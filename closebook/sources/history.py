@@ -18,6 +18,7 @@ from closebook.functions.text import first_line, position_of, split_lines
 from closebook.functions.zones import UTC, local_date, parse_instant
 from closebook.operators.columns import with_costly_column
 from closebook.operators.joins import join_skewed
+from closebook.sources.tables import ANY_FILE_AGE
 from closebook.storage.scratch import materialize
 
 # The numeric columns of a history file. All but volume are in fixed point.
@@ -49,7 +50,7 @@ def read_history_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_history_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a folder as a stream with one row, of `path` and `content`, for each that appears."""
-    texts = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+    texts = spark.readStream.options(**ANY_FILE_AGE).text(folder, wholetext=True, recursiveFileLookup=True)
     return texts.selectExpr("_metadata.file_path AS path", "value AS content")
 
 

@@ -8,6 +8,9 @@ from closebook.operators.filters import Filter, slice_rows
 from closebook.schemas import STORED_TABLES, schema_of
 from closebook.storage import files
 
+# By default a file stream ignores files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
@@ -43,7 +46,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_path(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files landing at `path` as a stream of the table called `name`, oldest file first."""
-    reader = spark.readStream.schema(schema_of(name))
+    reader = spark.readStream.schema(schema_of(name)).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):

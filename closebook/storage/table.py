@@ -50,6 +50,10 @@ class Table:
         version = self._latest()
         return self._scan(version.paths, self._schema(version))
 
+    def labels(self) -> list[str]:
+        """The labels of the changes so far, oldest first."""
+        return list(self._latest().folder_by_label)
+
     def appended_by(self, label_prefix: str) -> DataFrame:
         """The rows that were appended under the labels with a prefix, as they were written."""
         version = self._latest()

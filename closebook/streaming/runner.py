@@ -13,6 +13,7 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from closebook.storage import files
 from closebook.storage.scratch import staged
@@ -21,21 +22,12 @@ from closebook.storage.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def drain(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, every: str | None, mode: str = "append"
-) -> None:
-    """Pass all input that the named stream has not seen yet to `handle(batch, label)`."""
-    location = f"{warehouse.root}/checkpoints/{name}"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Batch numbers start again with a new checkpoint; its id keeps them from passing for replays.
-        stream_id = json.loads(files.read_text(warehouse.spark, f"{location}/metadata"))["id"]
-        handle(batch, f"{name}@{stream_id}#{batch_id}")
 
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).option("checkpointLocation", location)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, every: str | None) -> None:
+    """Pass all input that the named stream has not seen yet to `handle(batch, label)`."""
+    _writer(stream, warehouse, name, handle, every).start().awaitTermination()
 
 
 def drain_aggregate(totals: DataFrame, warehouse: Warehouse, name: str, key: list[str], every: str | None) -> DataFrame:
@@ -47,7 +39,15 @@ def drain_aggregate(totals: DataFrame, warehouse: Warehouse, name: str, key: lis
         with staged(batch) as changed:
             table.upsert(changed, label)
 
-    drain(totals, warehouse, name, handle, every, mode="update")
+    # A stream opens one state store per shuffle partition that the session has when it first starts.
+    spark = totals.sparkSession
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        query = _writer(totals, warehouse, name, handle, every).outputMode("update").start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    query.awaitTermination()
     return table.read()
 
 
@@ -65,3 +65,17 @@ def fold_into(table: Table, partial: DataFrame, combine: Callable[[DataFrame], D
         return stored.join(partial, table.key, "left_anti").unionByName(combine(affected.unionByName(partial)))
 
     table.rewrite(partial, fold, label)
+
+
+def _writer(
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, every: str | None
+) -> DataStreamWriter:
+    location = f"{warehouse.root}/checkpoints/{name}"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Batch numbers start again with a new checkpoint; its id keeps them from passing for replays.
+        stream_id = json.loads(files.read_text(warehouse.spark, f"{location}/metadata"))["id"]
+        handle(batch, f"{name}@{stream_id}#{batch_id}")
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", location).trigger(**trigger)

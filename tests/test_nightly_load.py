@@ -108,6 +108,13 @@ def test_no_mark_moves_before_the_prices_are_written(warehouse, nightly):
     assert rows(warehouse.read("prices_log"), "secid", "max_date") == sorted(MARKS.items())
 
 
+def test_the_next_load_first_finishes_one_that_stopped(warehouse, nightly):
+    nightly(stop_after="prices")
+    nightly(RUN_AT + timedelta(days=1), stop_after="prices")
+    assert rows(warehouse.read("prices_log")) == MARKS_AFTER
+    assert rows(warehouse.read("update_log"), "id", *RUN_COUNTERS)[1:] == [AUDIT]
+
+
 def test_a_dry_run_reports_the_same_and_writes_nothing(nightly, tmp_path_factory):
     before = set(tmp_path_factory.getbasetemp().rglob("*"))
     result = nightly(dry_run=True)

@@ -1,5 +1,6 @@
 """Streams give the result that their SQL states, however they are cut into batches and wherever they crash."""
 
+import os
 import random
 import shutil
 import time
@@ -107,6 +108,16 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, warehouse, tmp_pat
         shutil.rmtree(tmp_path / "warehouse" / "checkpoints")
 
 
+def test_no_file_is_too_old(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    for n_landed in (1, 2):
+        land(landing, arrow_table("raw_payloads", [response("quotes", n_landed, "{}")]))
+        if n_landed == 2:
+            os.utime(max(landing.iterdir()), (1, 1))
+        health = keep_feed_health(warehouse, stream_path(spark, str(landing), "raw_payloads"))
+        assert rows(health, "n_ok") == [(n_landed,)]
+
+
 def test_with_an_interval_a_stream_keeps_running(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     land(landing, arrow_table("raw_payloads", [response("quotes", 1, "{}")]))
