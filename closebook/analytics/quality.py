@@ -17,7 +17,7 @@ from closebook.functions.dates import (
 from closebook.functions.logic import names_where
 from closebook.functions.numbers import FIXED_POINT_FACTOR
 from closebook.operators.constraints import conform, fits
-from closebook.operators.keys import keep_last, orphan_counts
+from closebook.operators.keys import keep_last, orphan_counts, overlapping
 from closebook.operators.series import by_date, finished_bars, price_spans, stack
 from closebook.schemas import BAR_KEY, RAW_PRICES, SECURITY_PRICES
 
@@ -124,7 +124,8 @@ def restatements(incoming: DataFrame, securities: DataFrame, prices: DataFrame)
     compared = (*RAW_PRICES, "volume")
     fitting = conform(incoming, SECURITY_PRICES, keep=["bar_id"]).where(fits())
     latest = keep_last(fitting.select(*BAR_KEY, "bar_id", *compared), BAR_KEY, ["bar_id"])
-    both = latest.join(prices.select(*BAR_KEY, F.struct(*compared).alias("stored")), list(BAR_KEY))
+    stored = overlapping(prices, incoming, "secid", "date")
+    both = latest.join(stored.select(*BAR_KEY, F.struct(*compared).alias("stored")), list(BAR_KEY))
     changed = names_where({name: ~F.col(name).eqNullSafe(F.col("stored")[name]) for name in compared})
     return (
         both.where(F.size(changed) > 0)

@@ -11,8 +11,9 @@ from closebook.operators.series import finished_bars
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# An estimated quantile is off by at most one place in this many.
-_QUANTILE_ACCURACY = 10_000
+# A quantile sketch of this size is off by about three places in ten thousand at worst.
+_SKETCH_SIZE = 10_000
+_MERGE_GROUPS = 256
 
 
 def exchange_days(prices: DataFrame, securities: DataFrame, exchanges: DataFrame) -> DataFrame:
@@ -33,12 +34,19 @@ def exchange_days(prices: DataFrame, securities: DataFrame, exchanges: DataFrame
 
 
 def volume_quantiles(prices: DataFrame, securities: DataFrame) -> DataFrame:
-    """Per market code, estimates of the median and upper quantiles of daily volume."""
-    estimates = F.percentile_approx("volume", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    """Per market code, estimates of the median and upper quantiles of daily volume, each a volume that occurs.
+
+    Every task sketches its own bars. The sketches are merged in two steps, so that no single task receives
+    all those of a large exchange.
+    """
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), F.lit(list(_QUANTILES.values())))
     return (
         _listed_bars(prices.where(F.isnotnull("volume")), securities)
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("mic", "merge_group")
+        .agg(F.count("*").alias("n_bars"), F.kll_sketch_agg_bigint("volume", _SKETCH_SIZE).alias("sketch"))
         .groupBy("mic")
-        .agg(F.count("*").alias("n_bars"), estimates.alias("estimates"))
+        .agg(F.sum("n_bars").alias("n_bars"), quantiles.alias("estimates"))
         .select("mic", "n_bars", *(F.get("estimates", i).alias(name) for i, name in enumerate(_QUANTILES)))
     )
 

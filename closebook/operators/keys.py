@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators.columns import require_columns, without_nulls
 from closebook.operators.joins import flag_matches
+from closebook.schemas import TableSpec
 
 Order = Sequence[Column | str]
 
@@ -66,6 +67,13 @@ def overlapping(stored: DataFrame, incoming: DataFrame, entity: str, time: str)
     return in_range.join(F.broadcast(spans), in_span, "left_semi")
 
 
+def rival_keys(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keys of a stored table that incoming rows could collide with. Rows lacking a key column are refused."""
+    require_columns(incoming, spec.key)
+    near = overlapping(stored, incoming, spec.key[0], spec.time) if spec.time else stored
+    return near.select(*spec.key)
+
+
 def running_offset(
     rows: DataFrame, group: Sequence[str], position: str, size: str, block_size: int = 4096
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from closebook.functions.logic import any_null, any_of
 from closebook.operators.columns import require_columns
 from closebook.operators.constraints import check_parent, conform, fits
 from closebook.operators.joins import join_skewed
-from closebook.operators.keys import keep_first, keep_last, keys_exist, overlapping
+from closebook.operators.keys import keep_first, keep_last, keys_exist, rival_keys
 from closebook.operators.patches import apply_patches, net_patches
 from closebook.operators.series import stack
 from closebook.schemas import STORED_TABLES, TableSpec
@@ -44,7 +44,7 @@ def sort_out(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, keep: Seque
 def unstored_rows(checked: DataFrame, stored: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
     """The first fitting row of each key that is not stored yet. `checked` should be a written table."""
     fitting = checked.where(fits()).drop("reasons")
-    return keep_first(fitting, spec.key, order).join(_rivals(stored, fitting, spec), list(spec.key), "left_anti")
+    return keep_first(fitting, spec.key, order).join(rival_keys(stored, fitting, spec), list(spec.key), "left_anti")
 
 
 def insert_new(
@@ -96,7 +96,7 @@ def upsert_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, order: S
 
         def merge(stored: DataFrame) -> DataFrame:
             action = F.when(F.col("is_stored"), "updated").otherwise("inserted")
-            changed = keys_exist(latest, _rivals(stored, latest, spec), key).withColumn("action", action)
+            changed = keys_exist(latest, rival_keys(stored, latest, spec), key).withColumn("action", action)
             return stack(stored.join(latest, key, "left_anti"), changed.drop("is_stored"))
 
         return warehouse.stored(spec).rewrite(latest, merge).fillna("kept", subset="action")
@@ -156,12 +156,6 @@ def _children(spec: TableSpec) -> list[TableSpec]:
     return [child for child in STORED_TABLES.values() if child.parent is spec]
 
 
-def _rivals(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
-    """The stored keys that incoming rows could collide with."""
-    near = overlapping(stored, incoming, spec.key[0], spec.time) if spec.time else stored
-    return near.select(*spec.key)
-
-
 def _skipped_rows(checked: DataFrame, inserted: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
     """A fitting row whose key was not inserted at all must have met a stored row; no second scan is needed."""
     winners = inserted.select(*spec.key, F.struct(*order).alias("_winner"))
@@ -178,7 +172,7 @@ def _verdicts(checked: DataFrame, stored: DataFrame, spec: TableSpec, batch_by:
     n_rows, n_fitting = F.col("n_rows"), F.col("n_fitting")
     per_key = checked.groupBy(*spec.key).agg(F.count("*").alias("n_rows"), F.count_if(fits()).alias("n_fitting"))
     return (
-        keys_exist(per_key, _rivals(stored, checked, spec), spec.key)
+        keys_exist(per_key, rival_keys(stored, checked, spec), spec.key)
         .groupBy(*batch_by)
         .agg(
             F.sum(n_rows).alias("n_rows"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.keys import duplicate_keys, keys_exist
+from closebook.operators.keys import duplicate_keys, keys_exist, rival_keys
 from closebook.plans.bars import insert_bars
 from closebook.plans.changes import insert_batches, patch_rows, sort_out, upsert_rows
 from closebook.queries.common import read_tables, working_copy
@@ -47,7 +47,8 @@ def apply_price_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_keys_exist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each incoming bar's key is stored already."""
-    flagged = keys_exist(*read_tables(spark, data_dir, "feed_bars", "security_prices"), BAR_KEY)
+    bars, prices = read_tables(spark, data_dir, "feed_bars", "security_prices")
+    flagged = keys_exist(bars, rival_keys(prices, bars, SECURITY_PRICES), BAR_KEY)
     return flagged.select("bar_id", "is_stored", (~F.col("is_stored")).alias("is_missing"))
 
 

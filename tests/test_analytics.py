@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from closebook.analytics import inflation, quality, quotes
+from closebook.analytics import inflation, quality, quotes, summaries
 from closebook.analytics.peers import FEATURES, fit_peer_groups
 from closebook.analytics.returns import fit_betas
 from closebook.analytics.suspects import score_bars
@@ -82,8 +82,18 @@ def test_volume_quantiles_stand_close_to_their_true_places(spark, data_dir):
     statement = """SELECT listing_exchange_mic AS mic, list(volume ORDER BY volume)
         FROM security_prices JOIN securities USING (secid)
         WHERE frequency = 'daily' AND NOT intraperiod AND volume IS NOT NULL AND mic IS NOT NULL GROUP BY mic"""
-    pairs = zip(rows(approx_volume_quantiles(spark, data_dir)), rows(run_sql(data_dir, statement)), strict=True)
-    for (mic, n, *estimates), (true_mic, volumes) in pairs:
+    chance = random.Random(6)
+    built = {"huge": [-1, 0, 2**62 + 1, 2**62 + 3], "many": sorted(chance.randrange(10**9) for _ in range(120_000))}
+    bars = [
+        bar(secid, day("1700-01-01") + timedelta(days=n), volume=volume)
+        for secid, volumes in built.items()
+        for n, volume in enumerate([None, *volumes])
+    ]
+    securities = table(spark, "securities", [{"secid": secid, "listing_exchange_mic": secid} for secid in built])
+    estimated = rows(approx_volume_quantiles(spark, data_dir))
+    estimated += rows(summaries.volume_quantiles(table(spark, "security_prices", bars), securities))
+    exact = [*rows(run_sql(data_dir, statement)), *built.items()]
+    for (mic, n, *estimates), (true_mic, volumes) in zip(estimated, exact, strict=True):
         assert (mic, n) == (true_mic, len(volumes)) and estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             places = range(bisect_left(volumes, estimate) + 1, bisect_right(volumes, estimate) + 1)
@@ -147,6 +157,8 @@ def test_planted_errors_outscore_honest_bars_and_splits(spark, warehouse):
             rounded = {k: round(v * factors.get(k, 1), None if k == "volume" else 6) for k, v in values.items()}
             bars.append(bar(secid, on, **rounded))
     bars.append(bar("lonely", WEEKDAYS[0] - timedelta(days=7), close=1))
+    bars.append(bar("blank", WEEKDAYS[0], volume=-1))
+    planted.add(("blank", WEEKDAYS[0]))
     scores = records(score_bars(warehouse, table(spark, "security_prices", bars)))
     flagged = {(one["secid"], one["date"]) for one in scores if one["score"] > 0.5}
     assert len(scores) == len(bars) and all(0 <= one["score"] <= 1 for one in scores)
