@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from closebook.operators.columns import require_columns, without_nulls
 from closebook.operators.joins import flag_matches
 from closebook.schemas import TableSpec
+from closebook.storage.files import is_small
 
 Order = Sequence[Column | str]
 
@@ -53,7 +54,7 @@ def overlapping(stored: DataFrame, incoming: DataFrame, entity: str, time: str)
     entities, their own ranges are broadcast too, so that one deep backfill does not drag the whole history
     of all other entities into the shuffle. `incoming` is read twice and should be a written table.
     """
-    if stored.isEmpty():
+    if is_small(stored):
         return stored
     spans = incoming.groupBy(F.xxhash64(entity).alias("_entity")).agg(
         F.min(time).alias("_from"), F.max(time).alias("_to")

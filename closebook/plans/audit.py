@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.series import stack
 from closebook.schemas import RUN_COUNTERS, UPDATE_LOG
 from closebook.storage.warehouse import Warehouse
 
@@ -41,16 +42,16 @@ def audit_row(log: DataFrame, run: Run, table_name: str, counts: DataFrame) -> D
     """The next row for `log`. Each counter is the sum of the column of that name in `counts`, or 0."""
     elapsed = run.elapsed()
     values = {
-        "id": F.coalesce(log.agg(F.max("id")).scalar(), F.lit(0)) + 1,
+        "id": F.coalesce(F.max("id"), F.lit(0)) + 1,
         "table_name": F.lit(table_name),
         "start_datetime": F.lit(run.at),
         "end_datetime": F.lit(run.at + elapsed),
         "elapsed_seconds": F.lit(elapsed.total_seconds()),
-        **{name: F.coalesce(name, F.lit(0)) if name in counts.columns else F.lit(0) for name in RUN_COUNTERS},
+        **{name: F.lit(0) for name in RUN_COUNTERS},
+        **{name: F.coalesce(F.sum(name), F.lit(0)) for name in counts.columns},
     }
-    totals = counts.agg(*(F.sum(name).alias(name) for name in counts.columns))
     typed = [values[column.name].cast(column.dataType).alias(column.name) for column in UPDATE_LOG.schema]
-    return totals.select(*typed)
+    return stack(counts, log.select("id")).agg(*typed)
 
 
 def record_run(warehouse: Warehouse, run: Run, table_name: str, counts: DataFrame) -> DataFrame:

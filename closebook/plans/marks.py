@@ -9,6 +9,7 @@ from closebook.functions.dates import BUSINESS_DAY, shift_date
 from closebook.operators.series import price_spans, stack
 from closebook.plans.audit import Run
 from closebook.schemas import INSTANT, PRICES_LOG, SECURITY_PRICES
+from closebook.storage.files import is_small
 from closebook.storage.warehouse import Warehouse
 
 BACKFILL_YEARS = 50
@@ -53,13 +54,14 @@ def advance_marks(
     inserted ones, or failing that over the found ones. `update_dt` records the last insert. `check_dt`
     records the last time that bars were found or that the security was knowingly `passed_over`.
 
-    The stored bars are only read if some security is getting its first mark.
+    A large table of stored bars is only read if some security is getting its first mark.
     """
     day, now = F.col("date"), F.lit(at)
-    needs_history = not found.select("secid").distinct().join(marks, "secid", "left_anti").isEmpty()
+    newcomers = found.select("secid").distinct().join(marks, "secid", "left_anti")
+    history = stored if is_small(stored) or not newcomers.isEmpty() else stored.limit(0)
     evidence = [
         marks.withColumnsRenamed({"min_date": "old_min", "max_date": "old_max"}),
-        (stored if needs_history else stored.limit(0)).select("secid", day.alias("stored")),
+        history.select("secid", day.alias("stored")),
         found.select("secid", day.alias("found"), now.alias("checked")),
         inserted.select("secid", day.alias("inserted"), now.alias("updated")),
     ]

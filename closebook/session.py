@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a plan to its listeners after every adaptive step; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

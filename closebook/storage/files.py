@@ -1,9 +1,14 @@
-"""Small metadata files on whichever file system the cluster is configured for."""
+"""Looking at files, and writing small ones, on whichever file system the cluster is configured for."""
 
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A table this small is read whole in less time than it takes to find out which part of it is needed.
+SMALL_TABLE_BYTES = 64 * 2**20
+SMALL_TABLE_FILES = 32
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -18,6 +23,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the files behind a table are few and small. No job is run."""
+    uris = table.inputFiles()
+    located = (locate(table.sparkSession, unquote(uri)) for uri in uris)
+    sizes = (system.getFileStatus(location).getLen() for system, location in located)
+    return len(uris) <= SMALL_TABLE_FILES and sum(sizes) < SMALL_TABLE_BYTES
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     system, location = locate(spark, pattern)

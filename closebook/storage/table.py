@@ -89,7 +89,7 @@ class Table:
     ) -> DataFrame:
         """Pass the files that hold any of `keys` through `change`, and return the whole table afterwards.
 
-        Other files stay as they are, so a small correction to a large table is a small write.
+        The other files of a large table stay as they are, so a small correction is a small write.
         """
         version = self._latest()
         schema = self._schema(version)
@@ -125,7 +125,7 @@ class Table:
         """The files with and without any of the keys. Only names from the table's file list are collected."""
         listed = stored.inputFiles()
         hits = listed
-        if len(listed) > 1:
+        if len(listed) > 1 and not files.is_small(stored):
             located = stored.select(*self.key, F.col("_metadata.file_path").alias("_file"))
             if self.time:
                 located = overlapping(located, keys, self.key[0], self.time)

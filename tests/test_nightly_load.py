@@ -13,6 +13,8 @@ from tests.build import EARLIER, RUN_AT, bar, day, history_page, mark, numbered,
 from tests.compare import records, rows
 from tests.faults import Crash, crash_after_each_commit
 
+pytestmark = pytest.mark.usefixtures("large_tables")
+
 START, THURSDAY, FRIDAY, TODAY = map(day, ("2024-01-02", "2024-10-31", "2024-11-01", "2024-11-04"))
 
 MARKS = {"current": TODAY, "snapshot": FRIDAY, "quiet": FRIDAY}

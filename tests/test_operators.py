@@ -16,6 +16,8 @@ from closebook.storage.scratch import materialize
 from tests.build import bar, day, table
 from tests.compare import rows
 
+pytestmark = pytest.mark.usefixtures("large_tables")
+
 MONDAY, TUESDAY = day("2024-01-29"), day("2024-01-30")
 
 

@@ -20,6 +20,7 @@ def test_on_the_sample_data(spark, data_dir, name):
 
 
 @pytest.mark.sweep
+@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_on_damaged_data(spark, damaged_dir, name):
     assert_matches_sql(spark, damaged_dir, QUERIES[name])

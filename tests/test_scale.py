@@ -11,6 +11,8 @@ from closebook.queries.catalog import QUERIES
 from closebook.sources.tables import read_table
 from tests.build import RUN_AT
 
+pytestmark = pytest.mark.usefixtures("large_tables")
+
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Sort .*\n.*Exchange SinglePartition"
 
 

@@ -14,6 +14,8 @@ from tests import build
 from tests.build import bar, data_folder, mark
 from tests.compare import rows
 
+pytestmark = pytest.mark.usefixtures("large_tables")
+
 
 def versions(spark, start, end, value, n_files=1):
     return spark.range(start, end, numPartitions=n_files).withColumn("value", F.lit(value))

@@ -23,6 +23,8 @@ from tests.build import arrow_table, bar, day, history_page, land, mark, numbere
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.faults import crash_after_each_commit
 
+pytestmark = pytest.mark.usefixtures("large_tables")
+
 
 @pytest.fixture
 def small(data_root):
