@@ -18,7 +18,7 @@ _PERIOD_OF = {"weekly": "week", "monthly": "month", "quarterly": "quarter", "yea
 
 
 def by_date(*series_key: str) -> WindowSpec:
-    """A window over one series in date order; by default over the bars of one security."""
+    """A window over one series, by default a security's, in date order. The calendar bounds its size."""
     return Window.partitionBy(*(series_key or ["secid"])).orderBy("date")
 
 

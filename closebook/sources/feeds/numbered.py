@@ -8,7 +8,7 @@ from closebook.operators.keys import keep_first
 from closebook.schemas import ADJUSTED_MEASURES, BOOLEAN, DATE, DOUBLE, LONG, RAW_PRICES, STRING, all_of, struct
 from closebook.sources.feeds.base import Feed
 from closebook.sources.paging import ARRIVAL_ORDER
-from closebook.sources.records import list_records, typed_fields
+from closebook.sources.records import as_field, list_records, typed_fields
 from closebook.sources.responses import NUMBERED_LIST
 
 # The vendor's fields that are read from each kind of record, and our names for those that we rename.
@@ -38,7 +38,7 @@ _EXCHANGE_PRICE_KEY = ("symbol", "exchsym", "date")
 
 def numbered_records(pages: DataFrame, record: T.StructType) -> DataFrame:
     """The records of numbered pages. A look-up is answered without a list: then each page is one record."""
-    as_list = F.concat(F.lit(f'{{"{NUMBERED_LIST}":['), "body", F.lit("]}"))
+    as_list = as_field(NUMBERED_LIST, F.concat(F.lit("["), "body", F.lit("]")))
     listed = pages.withColumn("body", F.when(F.col("is_bare"), as_list).otherwise(F.col("body")))
     return list_records(listed, NUMBERED_LIST, record)
 

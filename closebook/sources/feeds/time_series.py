@@ -12,7 +12,7 @@ from closebook.operators.keys import keep_last
 from closebook.operators.series import between, latest_n, standard_ohlcv
 from closebook.schemas import STRING, all_of, struct
 from closebook.sources.feeds.base import Feed
-from closebook.sources.records import with_content
+from closebook.sources.records import as_field, with_content, with_json
 
 ADJUSTED_DAILY = "ts_stock_da"
 COMPACT_LENGTH = 100
@@ -28,18 +28,17 @@ ADJUSTMENT_FIELDS = {
 }
 
 _ENTRY = struct(**all_of(STRING, *PRICE_FIELDS.values(), *VOLUME_FIELDS, *ADJUSTMENT_FIELDS.values()))
+_SECTIONS = struct(sections=T.MapType(STRING, STRING))
+_SERIES = struct(series=T.MapType(STRING, _ENTRY))
 
 
 def parse_time_series(pages: DataFrame) -> DataFrame:
     """One row of exact fixed-point prices per request and date."""
-    isolated = pages.withColumn("sections", F.from_json("body", T.MapType(STRING, STRING))).select(
-        "request_id",
-        "params",
-        F.concat(F.lit('{"series":'), _series_text(F.col("sections")), F.lit("}")).alias("body"),
-    )
-    entries = with_content(isolated, struct(series=T.MapType(STRING, _ENTRY))).select(
-        "request_id", "params", F.inline(_last_entry_per_key(F.col("content.series")))
-    )
+    wrapped = pages.select("request_id", "params", as_field("sections", F.col("body")).alias("body"))
+    sections = F.col("content.sections")
+    series = as_field("series", F.try_element_at(sections, _series_name(F.map_keys(sections))))
+    parsed = with_json(with_content(wrapped, _SECTIONS), "parsed", series, _SERIES)
+    entries = _last_entry_per_key(parsed.select("request_id", "params", "parsed.series"), "series")
     entry = F.col("value")
     bars = entries.select(
         "request_id",
@@ -72,15 +71,14 @@ def _series_name(keys: Column) -> Column:
     return F.when(F.array_contains(keys, META_DATA), F.get(F.array_remove(keys, META_DATA), 0))
 
 
-def _series_text(sections: Column) -> Column:
-    return F.try_element_at(sections, _series_name(F.map_keys(sections)))
-
-
-def _last_entry_per_key(series: Column) -> Column:
-    """`from_json` keeps repeated keys. They are rare, so only a map that has some is searched for them."""
-    keys, entries = F.map_keys(series), F.map_entries(series)
-    last_ones = F.filter(entries, lambda entry, i: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - i)
-    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_ones).otherwise(entries)
+def _last_entry_per_key(rows: DataFrame, mapping: str) -> DataFrame:
+    """Explode a map into `key` and `value`. `from_json` keeps repeated keys, which sorting brings together."""
+    placed = F.transform(
+        F.map_entries(mapping),
+        lambda entry, place: F.struct(entry["key"].alias("key"), place.alias("place"), entry["value"].alias("value")),
+    )
+    last_ones = F.filter("_sorted", lambda entry, i: ~entry["key"].eqNullSafe(F.get("_sorted", i + 1)["key"]))
+    return rows.withColumn("_sorted", F.sort_array(placed)).select(*rows.drop(mapping).columns, F.inline(last_ones))
 
 
 def _lacks_series() -> Column:

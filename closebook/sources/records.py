@@ -16,6 +16,11 @@ _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _MISMATCH
 _NUMBER_AFTER_KEY = r'"(?<=\w")\s*+:\s*+(-?(?:\d[-+.\deE]*+|Infinity)|NaN)'
 
 
+def as_field(name: str, value: Column) -> Column:
+    """The text of a JSON object with one field, for reading JSON that is not itself a record."""
+    return F.concat(F.lit(f'{{"{name}":'), value, F.lit("}"))
+
+
 def with_json(rows: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
     """Add the JSON object in `text` as a struct column, which is null if the text is not a JSON object.
 

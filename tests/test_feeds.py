@@ -90,7 +90,7 @@ def test_economic_series_keep_periods_that_are_not_months(spark):
 
 def test_time_series_take_the_first_other_key_and_the_last_entry_of_a_date(spark):
     body = """{"It's a [series]": {
-        "2024-01-02": {"1. open": "9"}, "2024-01-03": {"1. open": 1.99999, "6. volume": "7.9", "9. remark": "x"},
+        "2024-01-02": {"1. open": "9"}, "2024-01-03": {"1. open": 1.99999999999999999, "6. volume": "7.9", "9": "x"},
         "2024-01-02": {"1. open": "1.13", "5. volume": "5", "6. volume": "6"},
         "2024-01-04 16:00:00": {"1. open": "1"}, "2024-01-05": {"1. open": "None"}, "2024-01-06": null
     }, "Meta Data": {}, "Another": {"2020-01-01": {}}}"""

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -102,3 +103,10 @@ def test_sql_appends_add_up_and_keep_their_values(spark):
     late = table(spark, "security_prices", [bar("a", "2024-11-03", intraperiod=True)])
     scanned = exports.export_prices_to_sql([early, late], SqlDatabase.embedded(spark), "bars")
     assert rows(scanned) == rows(early.union(late), *scanned.columns)
+
+
+def test_a_staged_sql_append_absorbs_a_task_that_ran_twice(spark):
+    prices = table(spark, "security_prices", [bar("a", "2024-11-01", close=1), bar("b", "2024-11-01")])
+    database = replace(SqlDatabase.embedded(spark), stage_appends=True, options={"user": "app"})
+    scanned = exports.export_prices_to_sql([prices.union(prices.where("secid = 'b'"))], database, "bars")
+    assert rows(scanned) == rows(prices, *scanned.columns)
