@@ -51,7 +51,11 @@ _OPTIONS = {
     "feed": {"choices": FEEDS},
     "stream": {"choices": _STREAMS},
     "table": {"choices": STORED_TABLES},
-    "query": {"choices": QUERIES, "metavar": "QUERY", "help": ", ".join(QUERIES)},
+    "query": {
+        "choices": QUERIES,
+        "metavar": "QUERY",
+        "help": "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()),
+    },
 }
 _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], DataFrame | None], tuple[str, ...]]] = []
 
@@ -62,7 +66,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job, options in _COMMANDS:
         name = job.__name__.lstrip("_").replace("_", "-")
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(
+            name, help=job.__doc__, description=job.__doc__, formatter_class=argparse.RawTextHelpFormatter
+        )
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(job=job, run_at=datetime.now(UTC))

@@ -61,8 +61,9 @@ def lookup_by_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     require_columns(rows, names)
     flagged, flags = rows, []
     for length in range(1, len(names) + 1):
-        keys = wanted.distinct()
-        if length < len(names):
+        if length == len(names):
+            keys = wanted.distinct()
+        else:
             # Short keys are usually few. Writing them shows Spark so, which spares `rows` a shuffle.
             keys = materialize(wanted.where(F.isnull(names[length])).select(*names[:length]).distinct())
         flags.append(f"_matches_{length}")

@@ -87,7 +87,7 @@ def insert_batches(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, batch
 def upsert_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Merge the last fitting row of each key into a table, whole, and set aside the rows that do not fit.
 
-    Returns the table afterwards with `action`: `inserted`, `updated` or `kept`.
+    Returns the table afterwards with `action`: `inserted`, `updated` or `kept`. `rows` is read twice.
     """
     key = list(spec.key)
     checked = check_rows(warehouse, spec, rows, order)

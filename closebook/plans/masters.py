@@ -60,8 +60,8 @@ def reload_securities(warehouse: Warehouse, payloads: DataFrame, run_at: datetim
 def merge_security_details(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Upsert each security's latest look-up as its whole row, and return the table afterwards."""
     pages = screened_pages(warehouse, payloads, SECURITY_DETAILS)
-    details = SECURITY_DETAILS.rows(pages, payloads)
-    return upsert_rows(warehouse, SECURITIES, details, order=["request_id"]).drop("action")
+    with staged(SECURITY_DETAILS.rows(pages, payloads)) as details:
+        return upsert_rows(warehouse, SECURITIES, details, order=["request_id"]).drop("action")
 
 
 def purge_delisted(warehouse: Warehouse) -> DataFrame:
