@@ -4,5 +4,5 @@ Each query takes `(spark, data_dir)` and returns a DataFrame. The folder holds o
 table and is only ever read: a job runs against a fresh warehouse in the shared scratch folder.
 
 Where plain SQL can state a query's result, a `.sql` file of the same name stands beside it. It is written
-for DuckDB, shares no logic with the Spark code, and is what the tests compare the query with.
+for DuckDB, shares no code with the library, and is what the tests compare the query with.
 """
