@@ -57,3 +57,9 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Add to every row the `score` of its `text`, from 0 to 1, replacing a column of that name. Null is empty."""
     described = with_costly_column(docs, "score", text_statistics(F.col("text")))
     return described.withColumn("score", model.probability(F.col("score")))
+
+
+def keep_good(docs: DataFrame, model: RuleEnsemble, min_score: float) -> DataFrame:
+    """The rows that score at least `min_score`, with their columns as they are."""
+    scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), model)
+    return scored.where(F.col("score") >= min_score).select("row.*")

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.llm.decontamination import flag_contaminated
+from closebook.llm.embedding_dedup import embedding_groups
 from closebook.llm.jaccard import near_duplicate_groups
+from closebook.llm.language_id import fit_language_tagger, identify_languages
+from closebook.llm.language_model import score_texts, train_language_model
 from closebook.llm.packing import cut_pieces, pack_pieces
 from closebook.llm.quality import fit_quality_model, score_quality
 from closebook.llm.repeats import remove_repeats
+from closebook.llm.rule_ensemble import RuleEnsemble
 from closebook.llm.token_counts import length_histogram
 from closebook.llm.tokens import TextEncoder
 from closebook.llm.url_filter import UrlRule, judge_urls
@@ -37,10 +41,9 @@ def held_out(folds: int = 5, fold: int = 0) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
 
 
-def with_quality_scores(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their `score` under a model fitted to the folder's labels outside the held-out fold."""
-    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
-    return score_quality(docs, fit_quality_model(docs, labels))
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> RuleEnsemble:
+    """A classifier fitted to those of the documents that the folder labels, outside the held-out fold."""
+    return fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out()))
 
 
 def packing_plan(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -62,7 +65,8 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality and predict its label."""
-    scored = with_quality_scores(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_quality(docs, quality_model(spark, docs, data_dir))
     return scored.select("doc_id", held_out(), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
 
 
@@ -89,11 +93,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a tagger learned from the documents outside the held-out fold."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    languages = identify_languages(docs, fit_language_tagger(docs.where(~held_out())))
+    return languages.select("doc_id", held_out(), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model trained on six sevenths of them."""
+    docs, unseen = read_corpus_table(spark, data_dir, "documents"), held_out(folds=7, fold=2)
+    model = train_language_model(docs.where(~unseen))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select("doc_id", unseen, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def token_histogram(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count documents by encoded length, with the quantile and the truncated total at each length."""
     return length_histogram(read_corpus_table(spark, data_dir, "documents"), _encoder(spark, tokenizer_dir))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is 0.9 or more, and keep one of each group."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def _encoder(spark: SparkSession, tokenizer_dir: str | None) -> TextEncoder:
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     return TextEncoder(spark, path, word_by_word=True)

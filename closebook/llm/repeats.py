@@ -12,7 +12,7 @@ Texts are UTF-8 bytes and null is empty. Matches never cross documents but may o
 without a `doc_id` are left out, and rows that share one count once with their greatest text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -25,9 +25,12 @@ from closebook.llm.difference_cover import repeated_windows
 from closebook.llm.segments import SEGMENTS, cut_segments
 from closebook.llm.staging import one_row_per_id, shard_count, staging
 from closebook.llm.words import id_and_text, text_chunks
+from closebook.operators.columns import with_costly_column
 from closebook.operators.joins import join_skewed
 from closebook.storage.scratch import materialize
 
+Span = tuple[int, int]
+
 BYTES_PER_SHARD = 1 << 18
 CROWDED_BUCKET_SEGMENTS = 1500
 
@@ -58,22 +61,29 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """Cut the `repeated_spans` out of every document, the first occurrence included.
-
-    Adds the `spans` and the `kept` bytes, replacing columns of those names. `text` becomes the kept bytes without
-    any character that a cut went through; an untouched text, null included, stays as it is.
-    """
+    """Add each row's `repeated_spans` as `spans` and its other bytes as `kept`, replacing columns of those names."""
     spans = repeated_spans(docs, min_bytes)
     marked = docs.drop("spans").where(F.col("doc_id").isNotNull()).join(spans, "doc_id", "left")
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    to_cut = (F.when(F.col("spans").isNotNull(), data), F.col("spans.start"), F.col("spans.stop"))
-    return marked.withColumns(
-        {
-            "kept": F.coalesce(F.arrow_udf(_kept_bytes, "binary")(*to_cut), data),
-            "text": F.coalesce(F.arrow_udf(_kept_text, "string")(*to_cut), "text"),
-            "spans": F.coalesce("spans", F.array()),
-        }
-    )
+    kept = _cut(data, F.col("spans"), lambda text, cuts: b"".join(_parts_between(text, cuts)))
+    return marked.withColumns({"kept": kept, "spans": F.coalesce("spans", F.array())})
+
+
+def without_repeats(docs: DataFrame, min_bytes: int = 400, spare: Callable[[bytes], bool] | None = None) -> DataFrame:
+    """The documents, with the same columns, after their `repeated_spans` are cut out of `text`, in every occurrence.
+
+    A span stays if `spare` holds for its bytes. A character that a cut goes through is removed whole. Documents of
+    which the cuts leave only white space are dropped; an untouched text, null included, stays as it is.
+    """
+
+    def shorten(text: bytes, spans: list[Span]) -> bytes:
+        cuts = [(start, stop) for start, stop in spans if not (spare and spare(text[start:stop]))]
+        return "".join(part.decode(errors="ignore") for part in _parts_between(text, cuts)).encode()
+
+    spans = repeated_spans(docs, min_bytes)
+    marked = docs.where(F.col("doc_id").isNotNull()).join(spans, "doc_id", "left")
+    cut = with_costly_column(marked, "text", _cut(F.col("text").cast("binary"), spans["spans"], shorten).cast("string"))
+    return cut.where(spans["spans"].isNull() | F.col("text").rlike(r"\S")).drop(spans["spans"]).select(docs.columns)
 
 
 def _classify(segments: DataFrame) -> DataFrame:
@@ -135,15 +145,17 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return runs.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
-def _kept_parts(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> Iterator[list[bytes] | None]:
-    for data, cut_from, cut_to in zip(texts.to_pylist(), starts.to_pylist(), stops.to_pylist()):
-        yield None if data is None else [data[start:stop] for start, stop in zip([0, *cut_to], [*cut_from, None])]
+def _cut(data: Column, spans: Column, shorten: Callable[[bytes, list[Span]], bytes]) -> Column:
+    """Apply `shorten` to the texts that have spans. The others never leave the JVM."""
 
+    @F.arrow_udf("binary")
+    def apply(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), starts.to_pylist(), stops.to_pylist())
+        return pa.array([text and shorten(text, list(zip(*edges))) for text, *edges in rows], pa.binary())
 
-def _kept_bytes(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
-    return pa.array([parts and b"".join(parts) for parts in _kept_parts(texts, starts, stops)], pa.binary())
+    return F.coalesce(apply(F.when(spans.isNotNull(), data), spans["start"], spans["stop"]), data)
 
 
-def _kept_text(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
-    kept = _kept_parts(texts, starts, stops)
-    return pa.array([parts and "".join(part.decode(errors="ignore") for part in parts) for parts in kept], pa.string())
+def _parts_between(text: bytes, cuts: list[Span]) -> list[bytes]:
+    edges = [0, *(edge for cut in cuts for edge in cut), len(text)]
+    return [text[start:stop] for start, stop in zip(edges[::2], edges[1::2])]

@@ -1,6 +1,7 @@
 """Reading documents in bounded chunks and splitting them into words."""
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -71,3 +72,17 @@ def ngram_hashes(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.nda
     for offset in range(1, n):
         grams = scramble(grams[:-1]) ^ hashes[offset:]
     return grams[starts], starts
+
+
+def summed_counts(chunks: Iterable[Words], limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes and their counts, added up over as many chunks at a time as hold about `limit` entries."""
+    hashes, counts = [], []
+    for words in chain(chunks, [None]):
+        if words is not None:
+            hashes.append(hash_strings(words.vocabulary))
+            counts.append(np.bincount(words.codes, minlength=len(words.vocabulary)))
+        if hashes and (words is None or sum(map(len, hashes)) >= limit):
+            distinct, places = np.unique(np.concatenate(hashes), return_inverse=True)
+            totals = np.bincount(places, np.concatenate(counts)).astype(np.int64)
+            yield distinct[totals > 0], totals[totals > 0]
+            hashes, counts = [], []
