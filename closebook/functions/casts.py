@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closebook.functions.dates import parse_date
-from closebook.functions.numbers import is_number, parse_double, parse_volume, whole_volume
+from closebook.functions.numbers import is_number, parse_decimal, parse_double, parse_volume, whole_volume
 from closebook.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING
 
 
@@ -27,6 +27,8 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """Decimals round half up and integers are cut toward zero; unreadable or too large values are null."""
     if source == target:
         return value
+    if source == STRING and isinstance(target, T.DecimalType):
+        return parse_decimal(value, target)
     parse = _STRICTER_THAN_SPARK.get((source, target))
     return parse(value) if parse else value.try_cast(target)
 

@@ -1,5 +1,8 @@
 """Reading tables out of HTML that need not be well-formed. Tables must not nest."""
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,10 +40,20 @@ def _element(tag: str, closed_by: str) -> str:
 
 
 def _decode_entities(text: Column) -> Column:
-    """Uses the decoder that ships with Spark, which knows every HTML 4 entity; `&apos;` came later."""
-    decoded = F.reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.replace(text, F.lit("&apos;"), F.lit("&#39;")),
-    )
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    """Decode numeric references and all HTML5 names. A number that is no character gives U+FFFD; unknown names stay."""
+    pieces = F.regexp_extract_all(text, F.lit(r"&#?\w+;|[^&]+|&"), 0)
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, _decode_piece), "")).otherwise(text)
+
+
+def _decode_piece(piece: Column) -> Column:
+    decimal, hexadecimal = (F.regexp_extract(piece, rf"\A&#{digits};", 1) for digits in (r"(\d+)", r"[xX]0*(\w{1,6})"))
+    code = F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"))
+    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    character = F.decode(F.unhex(F.lpad(F.hex(F.when(is_character, code).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    named = F.when(piece.rlike(r"\A&\w+;"), F.try_element_at(_named_entities(), piece))
+    return F.when(piece.rlike(r"\A&#(?:\d+|[xX]\p{XDigit}+);"), character).otherwise(F.coalesce(named, piece))
+
+
+def _named_entities() -> Column:
+    table = {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
+    return F.from_json(F.lit(json.dumps(table, ensure_ascii=False, separators=(",", ":"))), "map<string,string>")

@@ -1,16 +1,19 @@
 """Combining conditions."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of the conditions is; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    """True if one of the conditions is; false if there are none.
+
+    Halving keeps the expression shallow; a chain of a thousand ORs overflows the planner's stack.
+    """
+    conditions = list(conditions) or [F.lit(False)]
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:]) if middle else conditions[0]
 
 
 def any_null(names: Iterable[str]) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # A fixed-point price is the price times this factor, held as a 64-bit integer.
 FIXED_POINT_FACTOR = 10_000
@@ -36,6 +37,16 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A[-+]?\d+\z"), text.try_cast("long"))
 
 
+def parse_decimal(text: Column, kind: DecimalType) -> Column:
+    """Read numeric text as a decimal, rounded half up.
+
+    Spark's cast fails the job on exponents like that of `1e2147483647`, so those are settled as doubles first.
+    """
+    size = F.abs(parse_double(text))
+    tamed = F.when(~text.contains("e") & ~text.contains("E"), text).when(size < 1e-60, "0").when(size < 1e60, text)
+    return tamed.try_cast(kind)
+
+
 def parse_volume(text: Column) -> Column:
     """Read numeric text as a 64-bit integer, cut toward zero."""
     return _exact(text, whole_digits=19).try_cast("long")
@@ -59,4 +70,4 @@ def from_fixed_point(scaled: Column) -> Column:
 def _exact(text: Column, whole_digits: int) -> Column:
     """A decimal with 19 places. Further places are cut off first, since the cast would round them up."""
     cut = F.when(F.octet_length(text) > 20, F.regexp_replace(text, r"(\.\d{19})\d+\s*\z", "$1"))
-    return F.coalesce(cut, text).try_cast(f"decimal({whole_digits + 19},19)")
+    return parse_decimal(F.coalesce(cut, text), DecimalType(whole_digits + 19, 19))

@@ -8,7 +8,7 @@ All of this is decided on *envelopes*, which are inspected responses without the
 aggregation, so a request may have any number of pages. Bodies are joined back at the end, on their unique id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.columns import without_nulls
@@ -19,7 +19,7 @@ from closebook.sources.responses import inspect_responses
 REQUEST = ("endpoint", "request_id")
 ARRIVAL_ORDER = ("request_id", "page_no", "pos")
 
-_ANSWER = ("payload_id", "fetched_at", "outcome", "n_records", "credits", "is_last")
+_ANSWER = ("payload_id", "fetched_at", "outcome", "n_records", "last_date", "credits", "is_last")
 _OF_FIRST_PAGE = ("source", "params", "security")
 
 
@@ -78,6 +78,11 @@ def requests_of(pages: DataFrame) -> DataFrame:
     return pages.where("page_no = 1").select(*REQUEST)
 
 
+def id_range(rows: DataFrame, id_column: str) -> Column:
+    """Whether an id lies among those of `rows`. Ids grow with time, so as a filter this skips the older files."""
+    return F.col(id_column).between(*rows.agg(F.min(id_column), F.max(id_column)).first())
+
+
 def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Give pages their bodies back. The hint keeps bodies from being sorted, or broadcast on a low guess."""
     return responses.select("payload_id", "body").join(pages.hint("shuffle_hash"), "payload_id")

@@ -1,5 +1,6 @@
 """Reading JSON bodies with a declared schema, so that no digit is lost and one bad value spoils no other."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closebook.functions.casts import convert
-from closebook.schemas import STRING, struct
+from closebook.schemas import STRING, all_of, struct
 
 _MISMATCH = "_mismatch"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _MISMATCH}
@@ -24,13 +25,12 @@ def as_field(name: str, value: Column) -> Column:
 def with_json(rows: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
     """Add the JSON object in `text` as a struct column, which is null if the text is not a JSON object.
 
-    `from_json` reports a value of the wrong shape just like broken JSON, and drops the whole list around it.
-    Only such text is read again, as a variant, which is slower but nulls that one value.
+    All leaves of `schema` are text. `from_json` reports a value of the wrong shape just like broken JSON, and drops
+    the whole list around it. Only such text is read again, one level at a time, which nulls just that one value.
     """
-    quick = F.from_json(text, T.StructType([*schema, T.StructField(_MISMATCH, STRING)]), _OPTIONS)
-    parsed, careful = F.col(name), F.try_parse_json(_quote_numbers(text)).try_cast(schema)
-    checked = F.when(parsed[_MISMATCH].isNull(), parsed.dropFields(_MISMATCH)).otherwise(careful)
-    return rows.withColumn(name, quick).withColumn(name, checked)
+    parsed = F.col(name)
+    checked = F.when(parsed[_MISMATCH].isNull(), parsed.dropFields(_MISMATCH)).otherwise(_by_level(text, schema))
+    return rows.withColumn(name, _from_json(text, schema)).withColumn(name, checked)
 
 
 def with_content(pages: DataFrame, schema: T.StructType) -> DataFrame:
@@ -56,6 +56,31 @@ def typed_fields(record: str, schema: T.StructType, names: Mapping[str, str] | N
     return columns
 
 
+def _from_json(text: Column, schema: T.StructType) -> Column:
+    return F.from_json(text, T.StructType([*schema, T.StructField(_MISMATCH, STRING)]), _OPTIONS)
+
+
+def _by_level(text: Column, kind: T.DataType) -> Column:
+    """Take one level of JSON apart into the text of its members, which fits any shape, and read each on its own."""
+    if isinstance(kind, T.ArrayType):
+        elements = F.from_json(text, T.ArrayType(STRING), _OPTIONS)
+        return F.transform(elements, lambda element: _by_level(element, kind.elementType))
+    if isinstance(kind, T.MapType):
+        entries = F.from_json(text, T.MapType(STRING, STRING), _OPTIONS)
+        return F.transform_values(entries, lambda _, value: _by_level(value, kind.valueType))
+    if not isinstance(kind, T.StructType):
+        return text
+
+    def read(members: Column) -> Column:
+        fields = [_by_level(members[field.name], field.dataType).alias(field.name) for field in kind]
+        return F.when(members.isNotNull() & members[_MISMATCH].isNull(), F.struct(*fields))
+
+    # As text, a string that holds JSON would pass for that JSON, so a string where a container belongs is spoiled.
+    containers = "|".join(re.escape(field.name) for field in kind if field.dataType != STRING)
+    guarded = F.regexp_replace(text, rf'((?<!\\)"(?:{containers})"\s*:\s*")', "$1!") if containers else text
+    return F.get(F.transform(F.array(_from_json(guarded, struct(**all_of(STRING, *kind.names)))), read), 0)
+
+
 def _quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _NUMBER_AFTER_KEY, '":"$1"')
 

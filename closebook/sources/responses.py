@@ -1,5 +1,6 @@
 """What a landed response says about itself: whether it is usable, why not, and whether more pages follow."""
 
+import uuid
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import types as T
 
 from closebook.functions.numbers import parse_double, parse_integer
 from closebook.operators.columns import with_costly_column
-from closebook.schemas import BOOLEAN, STRING, all_of, struct
+from closebook.schemas import STRING, all_of, struct
 from closebook.sources.records import with_json
 
 # Endpoints whose pages are numbered up to `total_pages`, and the list that holds their records.
@@ -45,12 +46,14 @@ REFUSALS = (
     ("Information", "higher api call", "rate_limited"),
 )
 
-# Records are declared without fields, so that the parser counts them and skips their content.
+# Records are declared with their date alone, so that the parser counts them and skips the rest.
 _ENVELOPE = struct(
-    **all_of(T.ArrayType(struct()), *LISTS.values()),
+    **all_of(T.ArrayType(struct(date=STRING)), *LISTS.values()),
     **all_of(STRING, "next_page", "total_pages", "api_call_credits", *(key for key, _, _ in REFUSALS)),
     security=struct(id=STRING, ticker=STRING, company_id=STRING),
 )
+# A key that no body can hold, so that none can imitate the wrapper put around it.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def inspect_responses(payloads: DataFrame) -> DataFrame:
@@ -61,12 +64,15 @@ def inspect_responses(payloads: DataFrame) -> DataFrame:
     - `outcome` and `retryable`: `ok` or the kind of failure, and whether to fetch it again.
     - `is_last` and `next_page`: whether it ends its request, and the cursor that it gives.
     - `n_records`: the length of its list of records, null without one.
+    - `last_date`: text that sorts at or after every real `date` in that list.
     - `credits` and `security`: what the page cost, and the security that it names.
     """
-    # Spark stops reading after the first JSON value. The wrapper exposes anything that trails it.
-    wrapped = F.concat(F.lit('{"page":'), _json_body(), F.lit(',"closed":true}'))
-    parsed = with_json(payloads, "_wrapper", wrapped, struct(page=_ENVELOPE, closed=BOOLEAN))
-    with_page = parsed.withColumn("_page", F.expr("IF(_wrapper.closed, _wrapper.page, NULL)"))
+    # Spark stops reading after the first JSON value. A body is just one value if the seal comes next in a list.
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), _json_body(), F.lit(f',{{"{_SEAL}":""}}]}}'))
+    listed = T.ArrayType(T.StructType([*_ENVELOPE, T.StructField(_SEAL, STRING)]))
+    parsed = with_json(payloads, "_wrapper", wrapped, struct(**{_SEAL: listed}))
+    body, seal = (F.get(f"_wrapper.{_SEAL}", place) for place in (0, 1))
+    with_page = parsed.withColumn("_page", F.when(seal[_SEAL].isNotNull() & F.col("body").rlike(r"\A\s*\{"), body))
     return with_costly_column(with_page, "_facts", _facts()).select(*payloads.columns, "_facts.*")
 
 
@@ -84,7 +90,8 @@ def _json_body() -> Column:
 def _facts() -> Column:
     endpoint, status, page = F.col("endpoint"), F.col("status"), F.col("_page")
     has_cursor, is_numbered = endpoint.isin(*CURSOR_LISTS), endpoint.isin(*NUMBERED_ENDPOINTS)
-    n_records = F.array_size(F.coalesce(*(F.when(endpoint == name, page[key]) for name, key in LISTS.items())))
+    records = F.coalesce(*(F.when(endpoint == name, page[key]) for name, key in LISTS.items()))
+    n_records = F.array_size(records)
     usable = status.eqNullSafe(200) & (
         F.when(endpoint.isin(*TEXT_ENDPOINTS), F.isnotnull("body"))
         .when(has_cursor, n_records.isNotNull())
@@ -100,6 +107,7 @@ def _facts() -> Column:
         (~more_follow.eqNullSafe(True)).alias("is_last"),
         page["next_page"].alias("next_page"),
         n_records.alias("n_records"),
+        F.array_max(records["date"]).alias("last_date"),
         parse_integer(page["api_call_credits"]).alias("credits"),
         page["security"].alias("security"),
     )
