@@ -14,15 +14,20 @@ from closebook.functions.dates import (
     last_business_day,
     shift_date,
 )
-from closebook.functions.logic import names_where
+from closebook.functions.logic import any_of, names_where
 from closebook.functions.numbers import FIXED_POINT_FACTOR
 from closebook.operators.constraints import conform, fits
-from closebook.operators.keys import keep_last, orphan_counts, overlapping
+from closebook.operators.keys import keep_last, orphan_counts
 from closebook.operators.series import by_date, finished_bars, price_spans, stack
+from closebook.operators.spans import overlapping
 from closebook.schemas import BAR_KEY, RAW_PRICES, SECURITY_PRICES
 
 # The most bars that the vendor puts on a page.
 PAGE_SIZE = 1_000
+# No dividend moves the adjustment factor by as much as the smallest usual split, six for five.
+SPLIT_STEP = 1.19
+# A step that is undone within this many bars was a run of bad prints.
+BAD_PRINT_BARS = 3
 
 
 def orphans(securities: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,40 +68,71 @@ def gaps(prices: DataFrame) -> DataFrame:
     return _gaps_between(finished_bars(prices))
 
 
+def holes(marks: DataFrame, prices: DataFrame) -> DataFrame:
+    """The runs of business days within each security's marked span that have no stored daily bar, as in `gaps`."""
+    ends = (shift_date(F.col("min_date"), -1, BUSINESS_DAY), shift_date(F.col("max_date"), 1, BUSINESS_DAY))
+    spans = marks.where("min_date <= max_date")
+    inside = finished_bars(prices).join(spans, "secid").where("date BETWEEN min_date AND max_date")
+    return _gaps_between(inside.select("secid", "date").union(spans.select("secid", F.explode(F.array(*ends)))))
+
+
 def repair_fetches(marks: DataFrame, prices: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Range fetches for the business days that lie behind a security's mark but were never stored.
+    """Range fetches that cover all `holes`, also those before a security's first bar or in a span without any.
 
-    These are its gaps, and the days between its last daily bar and a mark that ran ahead. Holes that begin
-    in the same stretch of `page_size` days share a fetch, since a request is paid for by the page.
+    A request is paid for by the page of `page_size` bars. Going forward in time, a hole joins the fetch before it
+    whenever the two together take fewer pages than apart.
     """
-    day_after_mark = shift_date(F.col("max_date"), 1, BUSINESS_DAY)
-    frontier = marks.select("secid", day_after_mark.alias("date"))
-    behind = finished_bars(prices).join(marks, "secid").where(F.col("date") <= F.col("max_date"))
-    stretch = F.floor(F.unix_date("gap_start") / page_size).alias("stretch")
-    return (
-        _gaps_between(behind.select("secid", "date").unionByName(frontier))
-        .groupBy("secid", stretch)
-        .agg(
-            F.min("gap_start").alias("start_date"),
-            F.max("gap_end").alias("end_date"),
-            F.count("*").alias("n_holes"),
-            F.sum("n_weekdays").alias("n_missing"),
-        )
-        .drop("stretch")
-    )
+
+    def pages(first: Column, last: Column) -> Column:
+        return F.ceil((business_days_between(first.start_date, last.end_date) + 1) / page_size)
+
+    def add(fetches: Column, hole: Column) -> Column:
+        last = F.try_element_at(fetches, F.lit(-1))
+        totals = ((last[name] + hole[name]).alias(name) for name in ("n_holes", "n_missing"))
+        widened = F.struct(last.start_date.alias("start_date"), hole.end_date.alias("end_date"), *totals)
+        saves_a_page = pages(last, hole) < pages(last, last) + pages(hole, hole)
+        merged = F.array_append(F.slice(fetches, 1, F.size(fetches) - 1), widened)
+        return F.when(saves_a_page, merged).otherwise(F.array_append(fetches, hole))
+
+    fetch = "struct<start_date: date, end_date: date, n_holes: long, n_missing: long>"
+    alone = F.struct("gap_start", "gap_end", F.lit(1), "n_weekdays").cast(fetch)
+    per_security = holes(marks, prices).groupBy("secid").agg(F.sort_array(F.collect_list(alone)).alias("holes"))
+    return per_security.select("secid", F.inline(F.aggregate("holes", F.array().cast(f"array<{fetch}>"), add)))
 
 
 def adjustment_changes(prices: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """The days on which the ratio of adjusted to raw close moves by more than `tolerance`, by the factor `step`.
 
-    Each marks a split or dividend, or a seam where bars loaded later were adjusted for an event that the
-    bars stored before it never were. `adjusted_return` tells them apart: across a seam it jumps.
+    The `kind` of a step is the first that applies of:
+
+    - `bad_print`: a step within a few bars undoes it, or it undoes one. A hundredfold step at either end of a
+      series counts too, since the other half of the pair cannot show there.
+    - `split`: it is large, and the raw close jumps while the adjusted one, by `adjusted_return`, runs on.
+    - `dividend`: the ratio rises a little.
+    - `seam`: bars loaded later were adjusted for an event that the bars stored before them never were.
     """
     bars = finished_bars(prices).where("close > 0 AND adj_close > 0")
     closes = bars.select("secid", "date", *(F.col(name).cast("double") for name in ("close", "adj_close")))
     raw, adjusted = (F.col(name) / F.lag(name).over(by_date()) for name in ("close", "adj_close"))
-    moves = closes.select("secid", "date", (adjusted / raw).alias("step"), adjusted.alias("adjusted_return"))
-    return moves.where(F.abs(F.col("step") - 1) > tolerance)
+    place = F.row_number().over(by_date())
+    at_an_end = (place == 2) | F.lead("date").over(by_date()).isNull()
+    moves = closes.withColumns({"step": adjusted / raw, "adjusted_return": adjusted, "place": place, "end": at_an_end})
+
+    step, jump = F.col("step"), F.abs(F.log("adjusted_return"))
+    undone = any_of(
+        (F.abs(step * beside("step").over(by_date()) - 1) <= tolerance)
+        & (F.abs(F.col("place") - beside("place").over(by_date())) <= BAD_PRINT_BARS)
+        for beside in (F.lag, F.lead)
+    )
+    size, raw_jump = F.greatest(step, 1 / step), F.abs(F.log(F.col("adjusted_return") / step))
+    kind = (
+        F.when(undone | (F.col("end") & size.between(99, 101)), "bad_print")
+        .when((size >= SPLIT_STEP) & (jump < raw_jump), "split")
+        .when(step.between(1, SPLIT_STEP), "dividend")
+        .otherwise("seam")
+    )
+    breaks = moves.where(F.abs(step - 1) > tolerance)
+    return breaks.select("secid", "date", "step", "adjusted_return", kind.alias("kind"))
 
 
 def bar_problems() -> Column:

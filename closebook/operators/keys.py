@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 
 from closebook.operators.columns import require_columns, without_nulls
 from closebook.operators.joins import flag_matches
-from closebook.schemas import TableSpec
-from closebook.storage.files import is_small
 
 Order = Sequence[Column | str]
 
-# The most spans, of three 8-byte values each, that are sent to every executor.
-MAX_BROADCAST_SPANS = 1_000_000
-
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """The whole first row of each key in the given order. Null counts as a key value."""
@@ -47,34 +42,6 @@ def orphan_counts(children: DataFrame, parents: DataFrame, key: Sequence[str]) -
     return counted.join(parents, list(key), "left_anti")
 
 
-def overlapping(stored: DataFrame, incoming: DataFrame, entity: str, time: str) -> DataFrame:
-    """A part of a large table that has every row which could share its key with an incoming one.
-
-    The batch's overall time range is pushed into the scan. If a count shows the batch to have few enough
-    entities, their own ranges are broadcast too, so that one deep backfill does not drag the whole history
-    of all other entities into the shuffle. `incoming` is read twice and should be a written table.
-    """
-    if is_small(stored):
-        return stored
-    spans = incoming.groupBy(F.xxhash64(entity).alias("_entity")).agg(
-        F.min(time).alias("_from"), F.max(time).alias("_to")
-    )
-    n_entities, earliest, latest = spans.agg(F.count("*"), *_as_text(F.min("_from"), F.max("_to"))).first()
-    kind = stored.schema[time].dataType
-    in_range = stored.where(F.col(time).between(F.lit(earliest).cast(kind), F.lit(latest).cast(kind)))
-    if n_entities > MAX_BROADCAST_SPANS:
-        return in_range
-    in_span = (F.xxhash64(entity) == F.col("_entity")) & F.col(time).between(F.col("_from"), F.col("_to"))
-    return in_range.join(F.broadcast(spans), in_span, "left_semi")
-
-
-def rival_keys(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
-    """The keys of a stored table that incoming rows could collide with. Rows lacking a key column are refused."""
-    require_columns(incoming, spec.key)
-    near = overlapping(stored, incoming, spec.key[0], spec.time) if spec.time else stored
-    return near.select(*spec.key)
-
-
 def running_offset(
     rows: DataFrame, group: Sequence[str], position: str, size: str, block_size: int = 4096
 ) -> DataFrame:

@@ -28,8 +28,9 @@ def catch_up(warehouse: Warehouse, feed_bars: DataFrame, missed_runs: Iterable[d
     Returns the inserted bars with their `bar_id` and the `run_date` of the load that inserted them.
     """
     inserted = []
-    for run_at in sorted(missed_runs):
-        run = Run.of("catch-up", run_at)
+    for night, run_at in enumerate(sorted(missed_runs)):
+        # Each night is a job of its own, so that a restart skips all the nights that were finished.
+        run = Run.of(f"catch-up-{night}", run_at)
         result = load_prices(warehouse, _supplier(feed_bars.where(F.col("received_at") <= F.lit(run.at))), run)
         inserted.append(result.inserted.withColumn("run_date", F.lit(run_date(run.at))))
     return stack(*inserted).withColumn("bar_id", F.get("arrival", 0)).drop("arrival")

@@ -13,11 +13,12 @@ from closebook.functions.logic import any_null, any_of
 from closebook.operators.columns import require_columns
 from closebook.operators.constraints import check_parent, conform, fits
 from closebook.operators.joins import join_skewed
-from closebook.operators.keys import keep_first, keep_last, keys_exist, rival_keys
+from closebook.operators.keys import keep_first, keep_last, keys_exist
 from closebook.operators.patches import apply_patches, net_patches
 from closebook.operators.series import stack
 from closebook.schemas import STORED_TABLES, TableSpec
 from closebook.storage.scratch import materialize, staged
+from closebook.storage.table import Table
 from closebook.storage.warehouse import Warehouse
 
 
@@ -41,10 +42,10 @@ def sort_out(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, keep: Seque
     return warehouse.table(f"conformed/{spec.name}").append(conformed.where(fits())).unionByName(flagged)
 
 
-def unstored_rows(checked: DataFrame, stored: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
+def unstored_rows(checked: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
     """The first fitting row of each key that is not stored yet. `checked` should be a written table."""
     fitting = checked.where(fits()).drop("reasons")
-    return keep_first(fitting, spec.key, order).join(rival_keys(stored, fitting, spec), list(spec.key), "left_anti")
+    return keep_first(fitting, table.key, order).join(table.near(fitting), table.key, "left_anti")
 
 
 def insert_new(
@@ -56,7 +57,7 @@ def insert_new(
     """
     table = warehouse.stored(spec)
     with staged(check_rows(warehouse, spec, rows, order)) as checked:
-        inserted = table.append(unstored_rows(checked, table.read(), spec, order), label)
+        inserted = table.append(unstored_rows(checked, table, order), label)
         warehouse.set_aside(f"skipped_{spec.name}", _skipped_rows(checked, inserted, spec, order), label)
     return inserted
 
@@ -65,7 +66,7 @@ def insert_strict(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> Dat
     """Insert all rows, or raise `ConstraintViolation` and insert none."""
     table = warehouse.stored(spec)
     with staged(check_rows(warehouse, spec, rows)) as checked:
-        _refuse_violations(checked, table.read(), spec)
+        _refuse_violations(checked, table.near(checked), spec)
         return table.append(checked.drop("reasons"))
 
 
@@ -77,7 +78,7 @@ def insert_batches(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, batch
     """
     table = warehouse.stored(spec)
     with staged(check_rows(warehouse, spec, rows)) as checked:
-        judged = _verdicts(checked, table.read(), spec, [batch_by])
+        judged = _verdicts(checked, table.near(checked), spec, [batch_by])
         verdicts = warehouse.table(f"batch_verdicts/{spec.name}").append(judged)
         accepted = verdicts.where("accepted").select(batch_by)
         table.append(join_skewed(checked, accepted, [batch_by], "left_semi").drop("reasons"))
@@ -96,7 +97,7 @@ def upsert_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, order: S
 
         def merge(stored: DataFrame) -> DataFrame:
             action = F.when(F.col("is_stored"), "updated").otherwise("inserted")
-            changed = keys_exist(latest, rival_keys(stored, latest, spec), key).withColumn("action", action)
+            changed = keys_exist(latest, stored, key).withColumn("action", action)
             return stack(stored.join(latest, key, "left_anti"), changed.drop("is_stored"))
 
         return warehouse.stored(spec).rewrite(latest, merge).fillna("kept", subset="action")
@@ -172,7 +173,7 @@ def _verdicts(checked: DataFrame, stored: DataFrame, spec: TableSpec, batch_by:
     n_rows, n_fitting = F.col("n_rows"), F.col("n_fitting")
     per_key = checked.groupBy(*spec.key).agg(F.count("*").alias("n_rows"), F.count_if(fits()).alias("n_fitting"))
     return (
-        keys_exist(per_key, rival_keys(stored, checked, spec), spec.key)
+        keys_exist(per_key, stored, spec.key)
         .groupBy(*batch_by)
         .agg(
             F.sum(n_rows).alias("n_rows"),

@@ -13,18 +13,18 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.zones import run_date
 from closebook.operators.constraints import conform, fits
 from closebook.operators.joins import join_skewed
 from closebook.operators.series import stack
 from closebook.plans.audit import Run, audit_row, record_run, tally
 from closebook.plans.changes import unstored_rows
-from closebook.plans.marks import RANGE, SKIP, advance_marks, fetch_windows
-from closebook.schemas import PRICES_LOG, SECURITIES, SECURITY_PRICES, UPDATE_LOG
+from closebook.plans.marks import RANGE, SKIP, advance_marks, plan_fetches
+from closebook.schemas import PRICES_LOG, SECURITY_PRICES, UPDATE_LOG
 from closebook.storage.scratch import cache_afresh
+from closebook.storage.table import Table
 from closebook.storage.warehouse import Warehouse
 
-Stage = Literal["prices", "marks"]
+Stage = Literal["found", "prices", "marks"]
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class LoadResult:
 
     windows: DataFrame
     found: DataFrame
-    inserted: DataFrame
+    inserted: DataFrame | None = None
     marks: DataFrame | None = None
     audit: DataFrame | None = None
 
@@ -60,11 +60,13 @@ class LoadResult:
 def load_prices(warehouse: Warehouse, supply: Supplier, run: Run, stop_after: Stage | None = None) -> LoadResult:
     """Insert the delivered bars that lie in their security's window, then move the marks and log the run."""
     prices, log = warehouse.stored(SECURITY_PRICES), warehouse.stored(PRICES_LOG)
-    windows = warehouse.table("last_load/windows").replace(_windows(warehouse, run), run.label)
+    windows = warehouse.table("last_load/windows").replace(plan_fetches(warehouse, run.at), run.label)
     delivery = supply(windows)
     found = warehouse.table("last_load/found_bars").replace(bars_in_windows(delivery, windows), run.label)
+    if stop_after == "found":
+        return LoadResult(windows, found)
     warehouse.set_aside("unfit_found_bars", found.where(~fits()), run.label)
-    inserted = prices.append(_new_bars(found, prices.read()), run.label)
+    inserted = prices.append(_new_bars(found, prices), run.label)
     if stop_after == "prices":
         return LoadResult(windows, found, inserted)
     moved = advance_marks(log.read(), prices.read(), found, inserted, run.at, _passed_over(windows, delivery))
@@ -78,10 +80,10 @@ def load_prices(warehouse: Warehouse, supply: Supplier, run: Run, stop_after: St
 def preview_load(warehouse: Warehouse, supply: Supplier, run: Run) -> LoadResult:
     """What `load_prices` would do. Nothing is written, so the found and the new bars are left cached."""
     stored, log, runs = (warehouse.stored(spec).read() for spec in (SECURITY_PRICES, PRICES_LOG, UPDATE_LOG))
-    windows = _windows(warehouse, run)
+    windows = plan_fetches(warehouse, run.at)
     delivery = supply(windows)
     found = cache_afresh(bars_in_windows(delivery, windows))
-    inserted = cache_afresh(_new_bars(found, stored))
+    inserted = cache_afresh(_new_bars(found, warehouse.stored(SECURITY_PRICES)))
     marks = advance_marks(log, stack(stored, inserted), found, inserted, run.at, _passed_over(windows, delivery))
     audit = audit_row(runs, run, SECURITY_PRICES.name, _counts(windows, found, inserted))
     return LoadResult(windows, found, inserted, marks, audit)
@@ -98,13 +100,8 @@ def bars_in_windows(delivery: Delivery, windows: DataFrame) -> DataFrame:
     return served.where(F.col("date").between(F.col("start_date"), F.col("end_date"))).select(*bars.columns)
 
 
-def _windows(warehouse: Warehouse, run: Run) -> DataFrame:
-    securities, marks = warehouse.stored(SECURITIES).read(), warehouse.stored(PRICES_LOG).read()
-    return fetch_windows(securities, marks, run_date(run.at))
-
-
-def _new_bars(found: DataFrame, stored: DataFrame) -> DataFrame:
-    return unstored_rows(found.drop("route"), stored, SECURITY_PRICES, ["arrival"])
+def _new_bars(found: DataFrame, prices: Table) -> DataFrame:
+    return unstored_rows(found.drop("route"), prices, ["arrival"])
 
 
 def _passed_over(windows: DataFrame, delivery: Delivery) -> DataFrame:

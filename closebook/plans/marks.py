@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import BUSINESS_DAY, shift_date
+from closebook.functions.zones import run_date
 from closebook.operators.series import price_spans, stack
 from closebook.plans.audit import Run
-from closebook.schemas import INSTANT, PRICES_LOG, SECURITY_PRICES
-from closebook.storage.files import is_small
+from closebook.schemas import INSTANT, PRICES_LOG, SECURITIES, SECURITY_PRICES
 from closebook.storage.warehouse import Warehouse
 
 BACKFILL_YEARS = 50
@@ -38,6 +38,11 @@ def fetch_windows(securities: DataFrame, marks: DataFrame, today: date) -> DataF
     )
 
 
+def plan_fetches(warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    """The `fetch_windows` of a load at an instant, from the warehouse as it stands. No table changes."""
+    return fetch_windows(warehouse.stored(SECURITIES).read(), warehouse.stored(PRICES_LOG).read(), run_date(run_at))
+
+
 def advance_marks(
     marks: DataFrame,
     stored: DataFrame,
@@ -54,11 +59,12 @@ def advance_marks(
     inserted ones, or failing that over the found ones. `update_dt` records the last insert. `check_dt`
     records the last time that bars were found or that the security was knowingly `passed_over`.
 
-    A large table of stored bars is only read if some security is getting its first mark.
+    Stored bars are read only for the securities that are getting their first mark.
     """
     day, now = F.col("date"), F.lit(at)
     newcomers = found.select("secid").distinct().join(marks, "secid", "left_anti")
-    history = stored if is_small(stored) or not newcomers.isEmpty() else stored.limit(0)
+    among_newcomers = F.col("secid").between(*newcomers.agg(F.min("secid"), F.max("secid")).first())
+    history = stored.where(among_newcomers).join(newcomers, "secid", "left_semi")
     evidence = [
         marks.withColumnsRenamed({"min_date": "old_min", "max_date": "old_max"}),
         history.select("secid", day.alias("stored")),

@@ -1,7 +1,12 @@
-"""The nightly job: bring every security's end-of-day prices up to today from landed vendor responses."""
+"""The nightly job: bring every security's end-of-day prices up to today from landed vendor responses.
+
+A night costs as much as its own responses. Each body is inspected once, when it is new. Its envelope is kept in
+`landed/price_envelopes` and, once its request is complete, in `landed/price_pages`. Only the pages whose dates can
+meet a window are ever parsed in full.
+"""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +17,8 @@ from closebook.operators.joins import join_skewed
 from closebook.operators.series import stack
 from closebook.plans.audit import Run
 from closebook.plans.incremental import Delivery, LoadResult, Stage, load_prices, preview_load
-from closebook.plans.marks import RANGE, SNAPSHOT
+from closebook.plans.marks import RANGE, SNAPSHOT, plan_fetches
+from closebook.plans.masters import reload_exchanges, reload_securities
 from closebook.schemas import UPDATE_LOG
 from closebook.sources import paging
 from closebook.sources.feeds.cursor import (
@@ -27,7 +33,7 @@ from closebook.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_ENVELOPES = "last_load/envelopes"
+_ENVELOPES, _PAGES = "landed/price_envelopes", "landed/price_pages"
 
 
 def run_nightly_load(
@@ -43,7 +49,7 @@ def run_nightly_load(
     """Load the responses in `landing_dir` into the warehouse, as of the Eastern date of `run_at`.
 
     Outside the hours allowed for a load nothing happens and `None` is returned, unless `force` is set.
-    A dry run writes nothing. `stop_after` halts after the prices or the marks, to inspect them. Such a load,
+    A dry run writes nothing. `stop_after` halts after one of the steps, to inspect it. Such a load,
     like one that crashed, is finished by running it again, or by the next load before that starts its own work.
     """
     run = Run.of("nightly", run_at)
@@ -62,24 +68,52 @@ def run_nightly_load(
     return _load(warehouse, responses, run, stop_after)
 
 
+def run_nightly_cycle(spark: SparkSession, run_at: datetime, warehouse_dir: str, landing_dir: str) -> DataFrame:
+    """The whole night: reload exchanges and securities, load prices, and return the next night's fetch windows.
+
+    Each step works on what the one before wrote, so newly listed securities get prices and deleted ones do not.
+    """
+    warehouse, payloads = Warehouse(spark, warehouse_dir), read_path(spark, landing_dir, "raw_payloads")
+    reload_exchanges(warehouse, payloads, run_at)
+    reload_securities(warehouse, payloads, run_at)
+    run_nightly_load(spark, run_at, warehouse_dir, landing_dir)
+    return plan_fetches(warehouse, run_at + timedelta(days=1))
+
+
 def _load(warehouse: Warehouse, responses: DataFrame, run: Run, stop_after: Stage | None = None) -> LoadResult:
-    # Writing the envelopes pins the run to the responses that had landed at its first attempt.
-    envelopes = warehouse.table(_ENVELOPES).replace(paging.envelopes_of(responses), run.label)
-    pages = warehouse.table("last_load/pages").replace(paging.complete_pages(envelopes), run.label)
-    warehouse.set_aside("price_responses", paging.unused_responses(envelopes, pages), run.label)
+    pages = _take_in_new_responses(warehouse, responses, run.label)
     return load_prices(warehouse, partial(_delivery, pages, responses), run, stop_after)
 
 
+def _take_in_new_responses(warehouse: Warehouse, responses: DataFrame, label: str) -> DataFrame:
+    """Inspect what has landed since the last load, and return the pages of all requests that are complete by now."""
+    inspected = paging.envelopes_of(responses)
+    envelopes = warehouse.table(_ENVELOPES, schema=inspected.schema)
+    last_seen = envelopes.read().agg(F.max("payload_id")).first()[0]
+    # Writing the envelopes pins the run to the responses that had landed at its first attempt.
+    new = envelopes.append(inspected if last_seen is None else inspected.where(F.col("payload_id") > last_seen), label)
+
+    is_recent = paging.id_range(new, "request_id")
+    complete = paging.complete_pages(envelopes.read().where(is_recent))
+    pages = warehouse.table(_PAGES, schema=complete.schema)
+    pages.append(complete.join(pages.read().where(is_recent), "payload_id", "left_anti"), label)
+    all_pages = pages.read()
+    warehouse.set_aside("price_responses", paging.unused_responses(new, all_pages.where(is_recent)), label)
+    return all_pages
+
+
 def _delivery(pages: DataFrame, responses: DataFrame, windows: DataFrame) -> Delivery:
-    """Most securities are served by the snapshot, so most history pages are dropped before they are parsed."""
+    """Only the pages that have a date in reach of a window that they serve get their bodies back."""
     endpoint, identifier = F.col("endpoint"), F.col("params.identifier")
-    snapshots = pages.where((endpoint == EXCHANGE_PRICES_V2.endpoint) & (identifier == US_COMPOSITE))
+    today = windows.agg(F.max("end_date")).first()[0]
     histories = pages.where((endpoint == PRICES_V2.endpoint) & (F.col("params.frequency") == "daily"))
-    behind = windows.where(F.col("route") == RANGE).select(F.col("secid").alias("owner"), "route")
+    snapshots = pages.where((endpoint == EXCHANGE_PRICES_V2.endpoint) & (identifier == US_COMPOSITE))
+    current = snapshots.where(F.col("last_date") >= F.lit(today).cast("string")).withColumn("route", F.lit(SNAPSHOT))
+    behind = windows.where(F.col("route") == RANGE).selectExpr("secid AS owner", "route", "string(start_date) AS since")
     needed = join_skewed(histories.withColumn("owner", F.col("security.id")), behind, ["owner"])
-    routed = stack(snapshots.withColumn("route", F.lit(SNAPSHOT)), needed)
+    routed = stack(current, needed.where("last_date >= since"))
     return Delivery(
-        bars=bars_as_written(paging.with_bodies(routed, responses)),
+        bars=bars_as_written(paging.with_bodies(routed, responses.where(paging.id_range(routed, "payload_id")))),
         order=paging.ARRIVAL_ORDER,
         answered=histories.select(identifier.alias("secid")).distinct(),
     )

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.keys import duplicate_keys, keys_exist, rival_keys
+from closebook.operators.keys import duplicate_keys, keys_exist
+from closebook.operators.series import stack
+from closebook.operators.spans import overlapping
+from closebook.plans.adjustments import readjust
 from closebook.plans.bars import insert_bars
 from closebook.plans.changes import insert_batches, patch_rows, sort_out, upsert_rows
+from closebook.plans.marks import rebuild_marks
 from closebook.queries.common import read_tables, working_copy
-from closebook.schemas import BAR_KEY, PATCHABLE_MEASURES, SECURITIES, SECURITY_PRICES
+from closebook.schemas import BAR_KEY, PATCHABLE_MEASURES, PRICES_LOG, SECURITIES, SECURITY_PRICES
 from closebook.sources.tables import read_table
 from closebook.storage.warehouse import Warehouse
 
@@ -45,10 +49,35 @@ def apply_price_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     return patch_rows(warehouse, SECURITY_PRICES, read_table(spark, data_dir, "price_patches"), PATCHABLE_MEASURES)
 
 
+def readjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily bar with adjusted measures recomputed from its raw ones and the later splits and dividends."""
+    return readjust(working_copy(spark, data_dir, SECURITY_PRICES), read_table(spark, data_dir, "corporate_actions"))
+
+
+def slice_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes and marks, sliced from one store before and after an upsert, patches and a rebuild of the marks."""
+    warehouse = working_copy(spark, data_dir, SECURITIES, SECURITY_PRICES, PRICES_LOG)
+
+    def slices(stage: str) -> DataFrame:
+        daily = {"frequency": "daily", "intraperiod": False}
+        tables = {
+            "security_prices": warehouse.slice("security_prices", ["secid", "date", "close"], daily),
+            "prices_log": warehouse.slice("prices_log", ["secid", "max_date"], {}).toDF("secid", "date"),
+        }
+        named = stack(*(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()))
+        return named.select(F.lit(stage).alias("stage"), "*")
+
+    before = slices("before")
+    upsert_rows(warehouse, SECURITY_PRICES, read_table(spark, data_dir, "feed_bars"), ["bar_id"])
+    patch_rows(warehouse, SECURITY_PRICES, read_table(spark, data_dir, "price_patches"), PATCHABLE_MEASURES)
+    rebuild_marks(warehouse)
+    return stack(before, slices("after"))
+
+
 def bar_keys_exist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each incoming bar's key is stored already."""
     bars, prices = read_tables(spark, data_dir, "feed_bars", "security_prices")
-    flagged = keys_exist(bars, rival_keys(prices, bars, SECURITY_PRICES), BAR_KEY)
+    flagged = keys_exist(bars, overlapping(prices, bars, "secid", "date"), BAR_KEY)
     return flagged.select("bar_id", "is_stored", (~F.col("is_stored")).alias("is_missing"))
 
 

@@ -37,7 +37,7 @@ def plan_repair_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjustment_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a security's adjustment factor changes: splits, dividends and seams between loads."""
+    """The days on which a security's adjustment factor changes: splits, dividends, seams between loads, bad prints."""
     return quality.adjustment_changes(read_table(spark, data_dir, "security_prices"))
 
 

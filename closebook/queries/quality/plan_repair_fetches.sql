@@ -1,21 +1,24 @@
--- uses: daily
-WITH
-expected AS (
-    SELECT secid, unnest(generate_series(min(date), max_date, INTERVAL 1 DAY))::DATE AS date
-    FROM daily JOIN prices_log USING (secid)
-    WHERE isodow(date) <= 5
-    GROUP BY secid, max_date
-),
-days AS (
+-- uses: marked_days
+WITH RECURSIVE
+holes AS (
     SELECT
-        secid, date, daily.secid IS NULL AS missing,
-        count(daily.secid) OVER (PARTITION BY secid ORDER BY date) AS hole
-    FROM expected LEFT JOIN daily USING (secid, date)
-    WHERE isodow(date) <= 5
+        secid, row_number() OVER (PARTITION BY secid ORDER BY bars_so_far) AS hole,
+        min(date) AS opens, max(date) AS closes, min(number) AS first, max(number) AS last
+    FROM marked_days
+    WHERE missing
+    GROUP BY secid, bars_so_far
 ),
-holes AS (
-    SELECT secid, hole, min(date) AS opens, max(date) AS closes, count(*) AS n FROM days WHERE missing GROUP BY ALL
+planned AS (
+    SELECT *, first AS fetch_start FROM holes WHERE hole = 1
+    UNION ALL
+    SELECT h.*, if(
+        (h.last - p.fetch_start) // 1000 <= (p.last - p.fetch_start) // 1000 + (h.last - h.first) // 1000,
+        p.fetch_start, h.first
+    )
+    FROM planned p JOIN holes h ON h.secid = p.secid AND h.hole = p.hole + 1
 )
-SELECT secid, min(opens) AS start_date, max(closes) AS end_date, count(*) AS n_holes, sum(n)::BIGINT AS n_missing
-FROM holes
-GROUP BY secid, floor((opens - DATE '1970-01-01') / 1000)
+SELECT
+    secid, min(opens) AS start_date, max(closes) AS end_date,
+    count(*) AS n_holes, sum(last - first + 1)::BIGINT AS n_missing
+FROM planned
+GROUP BY secid, fetch_start

@@ -1,6 +1,7 @@
 -- Every non-empty line after the header of a history file, its values, and whether it is valid.
 SELECT
     path,
+    line_no,
     fields[list_position(header, 'Symbol')] AS symbol,
     try_strptime(fields[list_position(header, 'Datetime')], '%Y-%m-%d %H:%M:%S') AS utc_time,
     utc_time::DATE AS date,
@@ -17,7 +18,9 @@ SELECT
         AS split_coefficient,
     coalesce(len(fields) = len(header) AND symbol <> '' AND utc_time IS NOT NULL, false) AS valid
 FROM (
-    SELECT path, string_split(lines[1], chr(9)) AS header, string_split(unnest(lines[2:]), chr(9)) AS fields
+    SELECT
+        path, string_split(lines[1], chr(9)) AS header,
+        string_split(unnest(lines[2:]), chr(9)) AS fields, unnest(range(1, len(lines))) AS line_no
     FROM (SELECT path, regexp_split_to_array(content, '\r?\n') AS lines FROM history_files)
 )
 WHERE fields <> ['']

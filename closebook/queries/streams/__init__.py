@@ -12,6 +12,9 @@ from closebook.streaming.history import ingest_history_files
 from closebook.streaming.prices import ingest_bars, ingest_patches, ingest_price_responses
 from closebook.streaming.quotes import keep_first_quotes, keep_hourly_bars, keep_quote_board
 
+# The board has three rows per symbol and the health table one per source and hour, however long the streams run.
+STATE_PARTITIONS = 8
+
 
 def stream_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars added by loading price responses as they land."""
@@ -42,7 +45,8 @@ def stream_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of every symbol's latest real-time, delayed and end-of-day quote."""
-    return keep_quote_board(Warehouse.scratch(spark), stream_table(spark, data_dir, "quotes"))
+    quotes = stream_table(spark, data_dir, "quotes")
+    return keep_quote_board(Warehouse.scratch(spark), quotes, state_partitions=STATE_PARTITIONS)
 
 
 def stream_first_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +61,5 @@ def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's successes, throttling and failures, hour by hour."""
-    return keep_feed_health(Warehouse.scratch(spark), stream_table(spark, data_dir, "raw_payloads"))
+    payloads = stream_table(spark, data_dir, "raw_payloads")
+    return keep_feed_health(Warehouse.scratch(spark), payloads, state_partitions=STATE_PARTITIONS)

@@ -182,6 +182,9 @@ INPUT_SCHEMAS = {
     ),
     "history_files": struct(path=STRING, modified_at=INSTANT, content=STRING),
     "listings": struct(symbol=STRING, exchange=STRING, name=STRING, update_dt=INSTANT),
+    "corporate_actions": struct(
+        action_id=LONG, announced_at=INSTANT, secid=STRING, date=DATE, split_ratio=PRICE, ex_dividend=PRICE
+    ),
 }
 
 

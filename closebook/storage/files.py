@@ -1,14 +1,10 @@
 """Looking at files, and writing small ones, on whichever file system the cluster is configured for."""
 
 import uuid
-from urllib.parse import unquote
+from collections.abc import Callable, Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
-
-# A table this small is read whole in less time than it takes to find out which part of it is needed.
-SMALL_TABLE_BYTES = 64 * 2**20
-SMALL_TABLE_FILES = 32
+from pyspark.sql import SparkSession
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -23,19 +19,29 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the files behind a table are few and small. No job is run."""
-    uris = table.inputFiles()
-    located = (locate(table.sparkSession, unquote(uri)) for uri in uris)
-    sizes = (system.getFileStatus(location).getLen() for system, location in located)
-    return len(uris) <= SMALL_TABLE_FILES and sum(sizes) < SMALL_TABLE_BYTES
+def last_numbered(spark: SparkSession, path_of: Callable[[int], str], known: int = 0) -> int:
+    """The last of the paths that are numbered without a gap from `known` on, found by bisection and not by listing."""
+    system, _ = locate(spark, path_of(known))
+    new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    step = 1
+    while system.exists(new_path(path_of(known + step))):
+        known, step = known + step, 2 * step
+    while step := step // 2:
+        known += step * system.exists(new_path(path_of(known + step)))
+    return known
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
-    system, location = locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def hidden_entries(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
+    """The folders, and the files with content, at any depth that Spark's readers skip for a leading `_` or `.`."""
+    folders, hidden_files, level = [], [], folder.rstrip("/")
+    while _matches(spark, f"{level}/*"):
+        for entry in _matches(spark, f"{level}/[_.]*"):
+            name = entry.getPath().getName()
+            is_partition = name.startswith("_") and "=" in name
+            if not is_partition and (entry.isDirectory() or entry.getLen()):
+                (folders if entry.isDirectory() else hidden_files).append(entry.getPath().toString())
+        level += "/*"
+    return folders, hidden_files
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -65,3 +71,8 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's `FileSystem` and `Path` for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    system, location = locate(spark, pattern)
+    return system.globStatus(location) or []

@@ -1,42 +1,52 @@
-"""A Parquet table whose changes take effect all at once, and only once.
+"""A partitioned Parquet table with the two things that a restartable load needs: an atomic switch and a replay guard.
 
-Plain Parquet has neither property, and a restartable load needs both. So every change is an ordinary Spark
-write to a new folder, followed by one small file that lists the paths making up the table from then on.
-Nothing is ever overwritten or deleted. A table has one writer at a time.
+Every change is an ordinary Spark write to a new folder `_write=<n>`, partitioned by period, followed by one small
+state file. For each period the state points to the first write that still counts, and Spark's partition pruning does
+the rest. Nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 import json
-import uuid
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
-from urllib.parse import unquote, urlsplit
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebook.operators.keys import overlapping
+from closebook.functions.logic import any_of
+from closebook.operators.spans import Reach, period_of
+from closebook.schemas import INT, struct
 from closebook.storage import files
 
+_WRITE, _PERIOD = "_write", "_period"
+
 
 @dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    paths: list[str] = field(default_factory=list)
-    folder_by_label: dict[str, str] = field(default_factory=dict)
+class _State:
+    """Writes `first` to `last` count, except the `failed` ones and, in a period, those before its entry in `since`."""
+
+    schema: dict | None
+    key: list[str]
+    time: str | None
+    version: int = 0
+    adopted: str | None = None
+    first: int = 1
+    last: int = 0
+    failed: list[int] = field(default_factory=list)
+    since: dict[str, int] = field(default_factory=dict)
+    write_by_label: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Table:
     """A table in a folder. Without a declared `schema` it takes that of its first write.
 
-    Rows ascend by `key` within each written file; `time` is the key column along which the table grows, if any.
-    Columns beyond the schema, such as the id of the response that a row came from, are kept in the files: the
-    change that wrote them returns them, `read` does not.
+    Rows ascend by `key` within each file. If the table grows along a key column `time`, it is partitioned by that
+    column's year or, for instants, day. Columns beyond the schema, such as the id of the response that a row came
+    from, are kept in the files: the change that wrote them returns them, `read` does not.
 
-    A change that carries a `label` happens once. Repeating it computes nothing and returns what the first
-    attempt wrote, so a job is restarted by simply running it again.
+    A change may carry a label `<job>@<run>`. The table remembers each job's latest label. Repeating that change
+    computes nothing and returns what the first attempt wrote, so a job is restarted by simply running it again.
     """
 
     spark: SparkSession
@@ -45,114 +55,121 @@ class Table:
     schema: StructType | None = None
     time: str | None = None
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned rows."""
-        version = self._latest()
-        return self._scan(version.paths, self._schema(version))
+    def read(self, periods: Sequence[int] | None = None) -> DataFrame:
+        """The table, or some periods of it, as it is now. Later changes do not affect the returned rows."""
+        rows = self._current(self._state())
+        return (rows if periods is None else rows.where(F.col(_PERIOD).isin(*periods))).drop(_WRITE, _PERIOD)
 
-    def labels(self) -> list[str]:
-        """The labels of the changes so far, oldest first."""
-        return list(self._latest().folder_by_label)
+    def near(self, batch: DataFrame) -> DataFrame:
+        """A part of the table with every row that could share its key with a row of `batch`, a written table."""
+        if not self.time:
+            return self.read()
+        reach = Reach.of(batch, self.key[0], self.time)
+        return reach.narrow(self.read(reach.periods))
 
-    def appended_by(self, label_prefix: str) -> DataFrame:
-        """The rows that were appended under the labels with a prefix, as they were written."""
-        version = self._latest()
-        folders = [folder for label, folder in version.folder_by_label.items() if label.startswith(label_prefix)]
-        return self._scan(folders, self._schema(version))
+    def labels(self) -> list[str]:
+        """The latest label of each job that changed the table."""
+        return list(self._state().write_by_label)
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
-        version = self._latest()
-        if not version.number:
-            self._publish(_Version(1, self._schema(version).jsonValue()))
+        if not (state := self._state()).version:
+            self._publish(state)
 
     def adopt(self, existing: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
-        schema = self._schema(self._latest())
-        self._publish(_Version(1, schema.jsonValue(), [files.qualified(self.spark, existing)]))
+        self._publish(replace(self._state(), version=0, adopted=files.qualified(self.spark, existing)))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, and return them as written."""
-        version = self._latest()
-        return self._write(version, rows, version.paths, label)
+        return self._write(rows, [], label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace all rows, keeping the schema, and return them as written."""
-        return self._write(self._latest(), rows, [], label)
+        return self._write(rows, None, label)
 
     def clear(self) -> None:
         """Remove all rows, keeping the schema."""
         self.replace(self.read().limit(0))
 
-    def rewrite(
-        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None
-    ) -> DataFrame:
-        """Pass the files that hold any of `keys` through `change`, and return the whole table afterwards.
-
-        The other files of a large table stay as they are, so a small correction is a small write.
-        """
-        version = self._latest()
-        schema = self._schema(version)
-        if label in version.folder_by_label:
-            return self._scan(version.paths, schema)
-        touched, untouched = self._split_files(self._scan(version.paths, schema), keys)
-        written = self._write(version, change(self._scan(touched, schema)), untouched, label)
-        return written.unionByName(self._scan(untouched, schema), allowMissingColumns=True)
+    def compact(self) -> None:
+        """Rewrite the table as one write of well-sized files. Adopted data is partitioned on the way."""
+        rows = self.read()
+        self.replace(rows if self._state().time else rows.hint("rebalance"))
+
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
+        """Pass the periods that `keys` fall in through `change`, and return the whole table afterwards."""
+        if not self.time:
+            return self.replace(change(self.read()), label)
+        periods = [period for (period,) in keys.select(period_of(keys, self.time)).distinct().dropna().collect()]
+        written = self._write(change(self.read(periods)), periods, label)
+        others = self._current(self._state()).where(~F.col(_PERIOD).isin(*periods)).drop(_WRITE, _PERIOD)
+        return written.unionByName(others, allowMissingColumns=True)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows with distinct keys in place of any stored rows with those keys."""
-        return self.rewrite(rows, lambda old: old.join(rows, self.key, "left_anti").unionByName(rows), label)
-
-    def compact(self, *leading: Column) -> None:
-        """Merge the small files that many loads leave into files that each hold one range of `leading` and key."""
-        rows, ranges = self.read(), [*leading, *self.key]
-        self.replace(rows.repartitionByRange(*ranges) if ranges else rows.hint("rebalance"))
-
-    def _write(self, version: _Version, rows: DataFrame, kept: list[str], label: str | None) -> DataFrame:
-        if label in version.folder_by_label:
-            return self._scan([version.folder_by_label[label]], rows.schema)
-        schema = self._schema(version) if version.schema else rows.schema
-        lacking = {(column.name, column.dataType.simpleString()) for column in schema} - set(rows.dtypes)
-        if lacking:
-            raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
-        folder = f"{self.path}/data/{version.number + 1:08d}-{uuid.uuid4().hex}"
-        (rows.sortWithinPartitions(*self.key) if self.key else rows).write.parquet(folder)
-        labels = {**version.folder_by_label, label: folder} if label else version.folder_by_label
-        self._publish(_Version(version.number + 1, schema.jsonValue(), [*kept, folder], labels))
-        return self._scan([folder], rows.schema)
-
-    def _split_files(self, stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The files with and without any of the keys. Only names from the table's file list are collected."""
-        listed = stored.inputFiles()
-        hits = listed
-        if len(listed) > 1 and not files.is_small(stored):
-            located = stored.select(*self.key, F.col("_metadata.file_path").alias("_file"))
-            if self.time:
-                located = overlapping(located, keys, self.key[0], self.time)
-            matching = located.join(keys.select(*self.key), self.key, "left_semi")
-            hits = [row["_file"] for row in matching.select("_file").distinct().collect()]
-        touched = {urlsplit(uri) for uri in hits}
-        return (
-            [unquote(uri) for uri in listed if urlsplit(uri) in touched],
-            [unquote(uri) for uri in listed if urlsplit(uri) not in touched],
-        )
-
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
+        return self.rewrite(rows, lambda old: rows.unionByName(old.join(rows, self.key, "left_anti")), label)
+
+    def _write(self, rows: DataFrame, replaced_periods: list[int] | None, label: str | None) -> DataFrame:
+        state = self._state()
+        number = state.write_by_label.get(label)
+        if number is None:
+            state = replace(state, schema=state.schema or rows.schema.jsonValue())
+            if lacking := set(self._scan([], self._schema(state)).drop(_WRITE, _PERIOD).dtypes) - set(rows.dtypes):
+                raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
+            number = files.last_numbered(self.spark, self._folder, state.last) + 1
+            self._save(rows, state, self._folder(number))
+            if replaced_periods is None:
+                state = replace(state, adopted=None, first=number, failed=[], since={})
+            else:
+                since = state.since | dict.fromkeys(map(str, replaced_periods), number)
+                state = replace(state, failed=[*state.failed, *range(state.last + 1, number)], since=since)
+            labels = {old: write for old, write in state.write_by_label.items() if _job(old) != _job(label)}
+            self._publish(replace(state, last=number, write_by_label=labels | ({label: number} if label else {})))
+        return self._scan([number], rows.schema).drop(_WRITE, _PERIOD)
+
+    def _save(self, rows: DataFrame, state: _State, folder: str) -> None:
+        parts = [_PERIOD] if state.time else []
+        if parts:
+            rows = rows.withColumn(_PERIOD, period_of(rows, state.time)).hint("rebalance", _PERIOD)
+        (rows.sortWithinPartitions(*parts, *state.key) if state.key else rows).write.parquet(folder, partitionBy=parts)
+
+    def _current(self, state: _State) -> DataFrame:
+        schema, period = self._schema(state), F.col(_PERIOD)
+        rows = self._scan([n for n in range(state.first, state.last + 1) if n not in state.failed], schema)
+        if state.adopted:
+            adopted = self.spark.read.schema(schema).parquet(state.adopted)
+            periods = period_of(adopted, state.time) if state.time else F.lit(None)
+            rows = rows.unionByName(adopted.withColumns({_WRITE: F.lit(0), _PERIOD: periods}))
+        return rows.where(~any_of(period.eqNullSafe(int(one)) & (F.col(_WRITE) < n) for one, n in state.since.items()))
+
+    def _scan(self, writes: list[int], schema: StructType) -> DataFrame:
+        schema = StructType([*schema, *struct(**{_WRITE: INT, _PERIOD: INT})])
+        if writes:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+            return reader.parquet(*map(self._folder, writes))
         return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
-    def _schema(self, version: _Version) -> StructType:
-        if version.schema is None:
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/data/{_WRITE}={number}"
+
+    def _state_file(self, version: int) -> str:
+        return f"{self.path}/states/{version}.json"
+
+    def _schema(self, state: _State) -> StructType:
+        if state.schema is None:
             raise ValueError(f"there is no table at {self.path}")
-        return StructType.fromJson(version.schema)
+        return StructType.fromJson(state.schema)
+
+    def _state(self) -> _State:
+        if version := files.last_numbered(self.spark, self._state_file):
+            return _State(**json.loads(files.read_text(self.spark, self._state_file(version))))
+        return _State(self.schema.jsonValue() if self.schema else None, self.key, self.time)
+
+    def _publish(self, state: _State) -> None:
+        state = replace(state, version=state.version + 1)
+        files.publish_text(self.spark, self._state_file(state.version), json.dumps(asdict(state)))
 
-    def _latest(self) -> _Version:
-        path = files.last_match(self.spark, f"{self.path}/versions/*.json")
-        if path is None:
-            return _Version(schema=self.schema.jsonValue() if self.schema else None)
-        return _Version(**json.loads(files.read_text(self.spark, path)))
 
-    def _publish(self, version: _Version) -> None:
-        path = f"{self.path}/versions/{version.number:08d}.json"
-        files.publish_text(self.spark, path, json.dumps(asdict(version)))
+def _job(label: str | None) -> str | None:
+    return label and label.partition("@")[0]

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.operators.filters import Filter, slice_rows
 from closebook.schemas import STORED_TABLES, TableSpec
 from closebook.sources.tables import table_path
 from closebook.storage import files
@@ -47,14 +47,26 @@ class Warehouse:
         """A table that a job derives and keeps."""
         return Table(self.spark, f"{self.root}/{name}", list(key), schema, time)
 
+    def named(self, name: str) -> Table:
+        """Any table by its name alone, stored or derived."""
+        return self.stored(STORED_TABLES[name]) if name in STORED_TABLES else self.table(name)
+
     def read(self, name: str) -> DataFrame:
         """The rows of any table. An unknown name is refused."""
-        return (self.stored(STORED_TABLES[name]) if name in STORED_TABLES else self.table(name)).read()
+        return self.named(name).read()
 
-    def compact(self, spec: TableSpec) -> None:
-        """Compact a stored table. One that grows in time goes by year first, so that loads can skip old files."""
-        self.stored(spec).compact(*([F.year(spec.time)] if spec.time else []))
+    def slice(
+        self, name: str, columns: str | Sequence[str] | None = None, filters: Filter | Sequence[Filter] | None = None
+    ) -> DataFrame:
+        """Some of a table's current rows and columns, as `slice_rows` selects them. Later changes do not show."""
+        table = self.named(name)
+        return slice_rows(table.read(), columns, filters, table.key)
 
     def set_aside(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Keep rows that a job could not use in the table `set_aside/<name>`."""
         return self.table(f"set_aside/{name}").append(rows, label)
+
+    def set_aside_once(self, name: str, rows: DataFrame, id_column: str, label: str | None = None) -> DataFrame:
+        """`set_aside` for jobs that meet the same rows in every run: ids that are there already are skipped."""
+        table = self.table(f"set_aside/{name}", schema=rows.schema)
+        return table.append(rows.join(table.read(), id_column, "left_anti"), label)

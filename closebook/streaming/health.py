@@ -10,7 +10,9 @@ from closebook.streaming.runner import drain_aggregate
 _STATUS_GROUPS = {"n_ok": (200,), "n_throttled": (429,), "n_server_errors": (500, 503)}
 
 
-def keep_feed_health(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> DataFrame:
+def keep_feed_health(
+    warehouse: Warehouse, payloads: DataFrame, every: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Count each source's successes, throttling and failures per UTC hour, and return the table of counts."""
     key, status = ["source", "hour_start"], F.col("status")
     grouped = [code for codes in _STATUS_GROUPS.values() for code in codes]
@@ -23,4 +25,4 @@ def keep_feed_health(warehouse: Warehouse, payloads: DataFrame, every: str | Non
             F.count_if(status.isNull() | ~status.isin(grouped)).alias("n_other"),
         )
     )
-    return drain_aggregate(counts, warehouse, "feed_health", key, every)
+    return drain_aggregate(counts, warehouse, "feed_health", key, every, state_partitions)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.joins import join_skewed
-from closebook.operators.patches import apply_patches, combine_net_patches, net_patches
+from closebook.operators.patches import apply_patches, combine_net_patches, net_patches, still_in_force
 from closebook.operators.series import stack
 from closebook.plans.audit import Run, record_run, tally
 from closebook.plans.bars import insert_bars, insert_reports
@@ -41,7 +41,7 @@ def ingest_price_responses(warehouse: Warehouse, payloads: DataFrame, every: str
     others, so that a response landing after its request was loaded changes nothing. Where requests compete
     for a bar the one that finished first wins, so the result does not depend on how batches are cut.
 
-    Returns all the bars that the stream has added so far.
+    Returns all the bars that the stream has added so far; `streamed_bar_keys` lists them.
     """
     responses = paging.responses_of(payloads, *BAR_ENDPOINTS)
     held = warehouse.table("held_responses", REQUEST, responses.schema)
@@ -51,14 +51,15 @@ def ingest_price_responses(warehouse: Warehouse, payloads: DataFrame, every: str
         _assemble_and_load(warehouse, batch, held, finished, Run(label, datetime.now(UTC)))
 
     drain(responses, warehouse, "price_responses", handle, every)
-    return warehouse.stored(SECURITY_PRICES).appended_by("price_responses")
+    return warehouse.stored(SECURITY_PRICES).read().join(_streamed_keys(warehouse).read(), list(BAR_KEY), "left_semi")
 
 
 def ingest_patches(warehouse: Warehouse, patches: DataFrame, every: str | None = None) -> DataFrame:
     """Apply a stream of patches to the stored prices, with the same outcome in any order of arrival.
 
     The table `bar_corrections` remembers which patch last set each column of each bar, so that a late patch
-    cannot undo a later one. Returns the stored bars that a patch has matched, with `last_patch_id`.
+    cannot undo a later one. A batch writes only the values that it brought itself, so those that another job has
+    restated since an earlier patch stay. Returns the stored bars that a patch has matched, with `last_patch_id`.
     """
     key, prices = list(BAR_KEY), warehouse.stored(SECURITY_PRICES)
     schema = net_patches(patches, key, PATCHABLE_MEASURES).schema
@@ -67,7 +68,7 @@ def ingest_patches(warehouse: Warehouse, patches: DataFrame, every: str | None =
     def handle(batch: DataFrame, label: str) -> None:
         with staged(net_patches(batch, key, PATCHABLE_MEASURES)) as arrived:
             fold_into(corrections, arrived, lambda net: combine_net_patches(net, key), label)
-            in_force = corrections.read().join(arrived, key, "left_semi")
+            in_force = still_in_force(arrived, corrections.near(arrived), key, PATCHABLE_MEASURES)
             prices.rewrite(arrived, lambda stored: apply_patches(stored, in_force, key), label)
 
     drain(patches.dropna(subset=key), warehouse, "patches", handle, every)
@@ -75,7 +76,7 @@ def ingest_patches(warehouse: Warehouse, patches: DataFrame, every: str | None =
 
 
 def _assemble_and_load(warehouse: Warehouse, batch: DataFrame, held: Table, finished: Table, run: Run) -> None:
-    was_finished = finished.read()
+    was_finished = finished.read().where(paging.id_range(batch, "request_id"))
     touched = batch.select(*REQUEST).distinct().join(was_finished, list(REQUEST), "left_anti")
     waiting = join_skewed(held.read(), touched, REQUEST, "left_semi")
     responses = stack(batch.withColumn("is_new", F.lit(True)), waiting)
@@ -87,17 +88,21 @@ def _assemble_and_load(warehouse: Warehouse, batch: DataFrame, held: Table, fini
     warehouse.set_aside("price_responses", paging.unused_responses(failed, pages), run.label)
     _load_pages(warehouse, pages, responses, run)
 
-    # Requests count as finished only after everything else is written, so a replay assembles the same pages.
-    now_finished = paging.requests_of(pages)
-    to_hold = join_skewed(undecided.where("is_new AND usable"), now_finished, REQUEST, "left_anti")
-    held.append(batch.join(to_hold, "payload_id", "left_semi"), run.label)
-    finished.append(now_finished, run.label)
+    # Requests count as finished only after their bars are written, and only then are their held pages let go.
+    now_finished = finished.append(paging.requests_of(pages), run.label)
+    usable = batch.join(undecided.where("is_new AND usable"), "payload_id", "left_semi")
+    held.replace(join_skewed(held.read().unionByName(usable), now_finished, REQUEST, "left_anti"), run.label)
+
+
+def _streamed_keys(warehouse: Warehouse) -> Table:
+    return warehouse.table("streamed_bar_keys", BAR_KEY, SECURITY_PRICES.schema[: len(BAR_KEY)])
 
 
 def _load_pages(warehouse: Warehouse, pages: DataFrame, responses: DataFrame, run: Run) -> None:
     finishers = pages.groupBy(*REQUEST).agg(F.max("payload_id").alias("finished_by"))
     bars = bars_as_written(paging.with_bodies(join_skewed(pages, finishers, REQUEST), responses))
     inserted = insert_bars(warehouse, bars, ["finished_by", "page_no", "pos"], run.label)
+    _streamed_keys(warehouse).append(inserted.select(*BAR_KEY), run.label)
     widen_marks(warehouse, inserted, run)
     requests = paging.requests_of(pages)
     counts = stack(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebook.functions.logic import any_null, names_where
 from closebook.functions.numbers import is_finite
 from closebook.functions.zones import utc_hour
-from closebook.operators.keys import keep_first, keep_last, overlapping
+from closebook.operators.keys import keep_first, keep_last
 from closebook.sources.quotes import DELAYED, MODES, REAL_TIME, trades, typed_quotes
 from closebook.storage.scratch import staged
 from closebook.storage.warehouse import Warehouse
@@ -15,14 +15,16 @@ from closebook.streaming.runner import drain, drain_aggregate, fold_into
 _HOUR_KEY = ("symbol", "hour_start")
 
 
-def keep_quote_board(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> DataFrame:
+def keep_quote_board(
+    warehouse: Warehouse, quotes: DataFrame, every: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """The latest quote of every symbol in each mode. A late quote never displaces a newer trade."""
     key = ["symbol", "mode"]
     counted = trades(quotes.where(F.col("mode").isin(*MODES)))
     board = keep_last(
         counted.select(*key, "quote_id", "trade_time", "last_price", "volume"), key, ["trade_time", "quote_id"]
     )
-    return drain_aggregate(board, warehouse, "quote_board", key, every)
+    return drain_aggregate(board, warehouse, "quote_board", key, every, state_partitions)
 
 
 def keep_first_quotes(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> DataFrame:
@@ -33,7 +35,7 @@ def keep_first_quotes(warehouse: Warehouse, quotes: DataFrame, every: str | None
     key = ["symbol", "trade_time"]
     columns = [*key, "quote_id", "mode", "last_price", "volume"]
     typed = typed_quotes(quotes).select(*columns, "trade_timestamp")
-    table = warehouse.table("first_quotes", key, typed.select(*columns).schema)
+    table = warehouse.table("first_quotes", key, typed.select(*columns).schema, time="trade_time")
 
     def handle(batch: DataFrame, label: str) -> None:
         reasons = names_where({f"no_{name}": F.isnull(name) for name in key})
@@ -41,8 +43,7 @@ def keep_first_quotes(warehouse: Warehouse, quotes: DataFrame, every: str | None
             keyless = arrived.where(any_null(key))
             warehouse.set_aside("keyless_quotes", keyless.withColumn("reasons", reasons), label)
             keyed = arrived.where(~any_null(key)).select(*columns)
-            seen = overlapping(table.read(), keyed, *key)
-            table.append(keep_first(keyed, key, ["quote_id"]).join(seen, key, "left_anti"), label)
+            table.append(keep_first(keyed, key, ["quote_id"]).join(table.near(keyed), key, "left_anti"), label)
 
     drain(typed, warehouse, "first_quotes", handle, every)
     return table.read()

@@ -30,8 +30,14 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandl
     _writer(stream, warehouse, name, handle, every).start().awaitTermination()
 
 
-def drain_aggregate(totals: DataFrame, warehouse: Warehouse, name: str, key: list[str], every: str | None) -> DataFrame:
-    """Keep a streaming aggregate in the table `name` and return it. Suits aggregates with few keys."""
+def drain_aggregate(
+    totals: DataFrame, warehouse: Warehouse, name: str, key: list[str], every: str | None, state_partitions: int | None
+) -> DataFrame:
+    """Keep a streaming aggregate in the table `name` and return it. Suits aggregates with few keys.
+
+    The number of `state_partitions` is fixed at the stream's first start; by default it is the session's number of
+    shuffle partitions. Spark reads it from the session only, so another number is set there while the stream starts.
+    """
     table = warehouse.table(name, key, totals.schema)
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -39,10 +45,9 @@ def drain_aggregate(totals: DataFrame, warehouse: Warehouse, name: str, key: lis
         with staged(batch) as changed:
             table.upsert(changed, label)
 
-    # A stream opens one state store per shuffle partition that the session has when it first starts.
     spark = totals.sparkSession
     usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
     try:
         query = _writer(totals, warehouse, name, handle, every).outputMode("update").start()
     finally:
@@ -55,12 +60,10 @@ def fold_into(table: Table, partial: DataFrame, combine: Callable[[DataFrame], D
     """Combine a batch's partial aggregates with the stored ones of the same keys.
 
     This suits aggregates whose keys grow without end. Without a watermark Spark's state store would have to
-    hold all of them for ever; here the table is the state, and only files with affected keys are rewritten.
+    hold all of them for ever; here the table is the state, and only the periods with affected keys are rewritten.
     """
 
     def fold(stored: DataFrame) -> DataFrame:
-        if stored.isEmpty():
-            return partial
         affected = stored.join(partial, table.key, "left_semi")
         return stored.join(partial, table.key, "left_anti").unionByName(combine(affected.unionByName(partial)))
 

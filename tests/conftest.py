@@ -3,7 +3,6 @@ import os
 import pytest
 
 from closebook.session import build_session
-from closebook.storage import files
 from closebook.storage.warehouse import Warehouse
 
 
@@ -40,12 +39,6 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def large_tables(monkeypatch):
-    """Treat every table as large, so that jobs prune it as they would at scale."""
-    monkeypatch.setattr(files, "SMALL_TABLE_BYTES", 0)
-
-
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

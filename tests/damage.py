@@ -19,8 +19,9 @@ INTACT = {
     "cpi_points": ("point_id", "series_id"),
     "history_files": ("path", "modified_at", "content"),
     "listings": (),
+    "corporate_actions": ("action_id", "announced_at"),
 }
-MAY_REPEAT_ROWS = ("price_patches", "quotes", "listings")
+MAY_REPEAT_ROWS = ("price_patches", "quotes", "listings", "corporate_actions")
 ODD_NUMBERS = [None, "n/a", "", "NaN", "12.5", -0.0000005, 0, 1e15, 1e19, 1e-25, 123456789.12345678]
 ODD_TEXTS = [None, "", " ", "2024-02-30", "x" * 101, "Жел’", 'a":1']
 

@@ -11,8 +11,6 @@ from closebook.schemas import PATCHABLE_MEASURES, PRICES_LOG, SECURITIES, SECURI
 from tests.build import bar, day, mark, numbered, stock, table
 from tests.compare import rows
 
-pytestmark = pytest.mark.usefixtures("large_tables")
-
 MONDAY, TUESDAY = day("2024-01-01"), day("2024-01-02")
 
 

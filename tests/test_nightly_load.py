@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -13,8 +14,6 @@ from tests.build import EARLIER, RUN_AT, bar, day, history_page, mark, numbered,
 from tests.compare import records, rows
 from tests.faults import Crash, crash_after_each_commit
 
-pytestmark = pytest.mark.usefixtures("large_tables")
-
 START, THURSDAY, FRIDAY, TODAY = map(day, ("2024-01-02", "2024-10-31", "2024-11-01", "2024-11-04"))
 
 MARKS = {"current": TODAY, "snapshot": FRIDAY, "quiet": FRIDAY}
@@ -104,6 +103,22 @@ def test_a_load_that_crashes_after_every_write_ends_like_an_undisturbed_one(ware
     assert_loaded(warehouse)
 
 
+def test_a_second_night_inspects_only_new_bodies_and_sets_no_failure_aside_twice(warehouse, nightly, tmp_path):
+    nightly()
+    # The old bodies are blanked for this test; inspecting them again would turn every one into a failure.
+    blanked = numbered("payload_id", [{**one, "body": None} if one["request_id"] != 5 else one for one in RESPONSES])
+    pq.write_table(build.arrow_table("raw_payloads", blanked), tmp_path / "landing" / "0000.parquet")
+    extremes = [bar(None, FRIDAY, open="1e-999999999", close=7), bar(None, "2024-11-05", volume="1e2147483647")]
+    last_page = {"payload_id": 99, **history_page(5, "failed", extremes, page_no=2)}
+    build.land(tmp_path / "landing", build.arrow_table("raw_payloads", [last_page]))
+    inserted = nightly(RUN_AT + timedelta(days=1)).inserted
+    assert rows(inserted, "secid", "date", "open", "close") == [("failed", FRIDAY, 0, 7), ("failed", TODAY, None, None)]
+    assert ("failed", ["overflow"]) in rows(warehouse.read("set_aside/unfit_found_bars"), "secid", "reasons")
+    assert rows(nightly(RUN_AT + timedelta(days=2)).inserted) == []
+    assert rows(warehouse.read("set_aside/price_responses"), "request_id") == [(5,), (13,)]
+    assert warehouse.read("landed/price_envelopes").count() == len(RESPONSES) + 1
+
+
 def test_no_mark_moves_before_the_prices_are_written(warehouse, nightly):
     result = nightly(stop_after="prices")
     assert rows(result.inserted, "secid", "date", "close") == INSERTED

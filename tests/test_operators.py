@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from closebook.operators import keys, series
+from closebook.operators import keys, series, spans
 from closebook.operators.chains import walk_chains
 from closebook.operators.components import connected_components
 from closebook.operators.filters import lookup_by_key, lookup_by_keys, slice_rows
@@ -16,8 +16,6 @@ from closebook.storage.scratch import materialize
 from tests.build import bar, day, table
 from tests.compare import rows
 
-pytestmark = pytest.mark.usefixtures("large_tables")
-
 MONDAY, TUESDAY = day("2024-01-29"), day("2024-01-30")
 
 
@@ -83,13 +81,13 @@ def test_a_skew_proof_join_gives_what_a_plain_one_does(frame, how):
 
 @pytest.mark.parametrize("limit", [0, 10])
 def test_pruning_keeps_every_possible_rival_with_or_without_a_broadcast(spark, monkeypatch, limit):
-    monkeypatch.setattr(keys, "MAX_BROADCAST_SPANS", limit)
-    decades = [bar(secid, f"{year}-01-01") for secid in "ab" for year in (2000, 2010, 2020)]
+    monkeypatch.setattr(spans, "MAX_BROADCAST_SPANS", limit)
+    decades = [bar(secid, f"{year}-01-01") for secid in "abc" for year in (2000, 2010, 2020)]
     stored = table(spark, "security_prices", decades)
-    incoming = table(spark, "security_prices", [bar("a", "2010-01-01"), bar("b", "2020-01-01")])
-    kept = rows(keys.overlapping(stored, incoming, "secid", "date"), "secid", "date")
-    assert set(rows(incoming, "secid", "date")) <= set(kept) and len(kept) == (2 if limit else 4)
-    assert rows(keys.overlapping(stored, incoming.limit(0), "secid", "date")) == []
+    incoming = table(spark, "security_prices", [bar("a", "2000-01-01"), *(bar(one, "2020-01-01") for one in "ac")])
+    kept = rows(spans.overlapping(stored, incoming, "secid", "date"), "secid", "date")
+    assert set(rows(incoming, "secid", "date")) <= set(kept) and len(kept) == (3 if limit else 4)
+    assert rows(spans.overlapping(stored, incoming.limit(0), "secid", "date")) == []
 
 
 def test_the_latest_row_before_agrees_with_a_search(frame):

@@ -7,20 +7,24 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from closebook.plans.changes import insert_new
 from closebook.schemas import PRICES_LOG, SECURITY_PRICES
+from closebook.storage import files
 from closebook.storage.scratch import scratch_folder, staged
 from closebook.storage.warehouse import Warehouse
 from tests import build
 from tests.build import bar, data_folder, mark
 from tests.compare import rows
 
-pytestmark = pytest.mark.usefixtures("large_tables")
-
 
 def versions(spark, start, end, value, n_files=1):
     return spark.range(start, end, numPartitions=n_files).withColumn("value", F.lit(value))
 
 
+def periods_in(write):
+    return sorted(int(folder.name.partition("=")[2]) for folder in write.glob("_period=*"))
+
+
 def test_append_replace_and_clear(spark, warehouse):
     table = warehouse.table("things", ["id"])
     table.append(versions(spark, 0, 1, "a"))
@@ -54,14 +58,38 @@ def test_a_failed_write_leaves_the_old_table(spark, warehouse):
 
 
 @pytest.mark.parametrize("folder", ["plain", "with space, 100% & more+"])
-def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, tmp_path, folder):
-    table = Warehouse(spark, str(tmp_path / folder)).table("things", ["id"])
-    before = set(table.append(versions(spark, 0, 40, "old", n_files=4)).inputFiles())
-    merged = table.upsert(versions(spark, 38, 42, "new"))
-    assert rows(merged) == rows(table.read()) == [(n, "old" if n < 38 else "new") for n in range(42)]
-    assert len(before & set(table.read().inputFiles())) == 3
-    table.compact()
-    assert rows(table.read()) == rows(merged) and len(table.read().inputFiles()) == 1
+def test_an_upsert_rewrites_only_the_days_with_its_keys(spark, tmp_path, folder):
+    def hourly(start, end, value):
+        return versions(spark, start, end, value).withColumn("at", F.timestamp_seconds(F.col("id") * 3600))
+
+    warehouse = Warehouse(spark, str(tmp_path / folder))
+    table = warehouse.table("things", ["id", "at"], time="at")
+    table.append(hourly(0, 12, "old"))
+    table.append(hourly(12, 72, "old"))
+    merged = table.upsert(hourly(70, 74, "new"))
+    assert rows(merged) == rows(table.read())
+    assert rows(merged, "id", "value") == [(n, "old" if n < 70 else "new") for n in range(74)]
+    assert periods_in(tmp_path / folder / "things/data/_write=3") == [2, 3]
+    warehouse.named("things").compact()
+    assert rows(table.read()) == rows(merged) and len(table.read().inputFiles()) == 4
+
+
+def test_the_state_does_not_grow_with_the_number_of_batches(spark, warehouse, tmp_path):
+    table = warehouse.table("things")
+    for batch in range(100):
+        table.append(versions(spark, batch, batch + 1, "a"), f"stream@{batch}")
+    sizes = [path.stat().st_size for path in (tmp_path / "warehouse/things/states").glob("*.json")]
+    assert max(sizes) - min(sizes) < 10 and table.labels() == ["stream@99"] and table.read().count() == 100
+
+
+def test_a_write_that_was_never_published_does_not_count(spark, warehouse, monkeypatch):
+    table = warehouse.table("things", ["id"])
+    table.append(versions(spark, 0, 1, "a"))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(files, "publish_text", lambda *_: 1 / 0)
+        table.append(versions(spark, 1, 2, "lost"))
+    table.append(versions(spark, 1, 2, "b"))
+    assert rows(table.read()) == [(0, "a"), (1, "b")]
 
 
 def test_extra_columns_are_returned_but_do_not_join_the_table(spark, warehouse):
@@ -102,18 +130,29 @@ def test_staged_rows_are_removed_afterwards_and_nothing_else_is(spark):
     assert set(shared.iterdir()) == before
 
 
-def test_a_patch_to_recent_prices_leaves_the_files_of_earlier_years_alone(spark, warehouse, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    prices = warehouse.stored(SECURITY_PRICES)
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_change_to_recent_prices_leaves_earlier_years_alone(spark, warehouse, tmp_path, compacted):
     bars = [bar(secid, f"{year}-06-01", close=1) for secid in "abcd" for year in range(2017, 2025)]
-    prices.append(build.table(spark, "security_prices", bars))
-    warehouse.compact(SECURITY_PRICES)
-    before = set(prices.read().inputFiles())
+    prices = build.stock(warehouse, tmp_path, security_prices=bars).stored(SECURITY_PRICES)
+    if compacted:
+        prices.compact()
     prices.upsert(build.table(spark, "security_prices", [bar(secid, "2024-06-01", close=2) for secid in "ad"]))
-    assert len(before) == 8 and len(before & set(prices.read().inputFiles())) == 7
+    assert periods_in(tmp_path / f"warehouse/security_prices/data/_write={1 + compacted}") == [2024]
     assert rows(prices.read().groupBy("close").count()) == [(1, 30), (2, 2)]
 
 
+def test_an_insert_with_one_ancient_bar_reads_none_of_the_years_between(spark, warehouse, tmp_path):
+    stored = [bar("a", f"{year}-11-18") for year in (1974, 1990, 2010, 2024)]
+    build.stock(warehouse, tmp_path, securities=[{"secid": "a"}], security_prices=stored)
+    warehouse.stored(SECURITY_PRICES).compact()
+    for year in (1990, 2010):
+        (path,) = tmp_path.glob(f"warehouse/security_prices/data/*/_period={year}/*.parquet")
+        path.write_bytes(b"corrupted for this test, so that opening the file fails")
+    days = ["1974-11-18", "1974-11-19", "2024-11-18", "2024-11-19"]
+    batch = build.table(spark, "feed_bars", build.numbered("bar_id", [bar("a", on) for on in days]))
+    assert rows(insert_new(warehouse, SECURITY_PRICES, batch, ["bar_id"]), "bar_id") == [(2,), (4,)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 
+from closebook.plans.changes import upsert_rows
 from closebook.queries import streams
 from closebook.queries.catalog import equivalent_sql
 from closebook.schemas import STORED_TABLES
@@ -19,12 +20,10 @@ from closebook.streaming.health import keep_feed_health
 from closebook.streaming.history import ingest_history_files
 from closebook.streaming.prices import ingest_bars, ingest_patches, ingest_price_responses
 from closebook.streaming.quotes import keep_first_quotes, keep_hourly_bars, keep_quote_board
-from tests.build import arrow_table, bar, day, history_page, land, mark, numbered, response, stock
+from tests.build import arrow_table, bar, day, history_page, land, mark, numbered, response, stock, table
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.faults import crash_after_each_commit
 
-pytestmark = pytest.mark.usefixtures("large_tables")
-
 
 @pytest.fixture
 def small(data_root):
@@ -99,6 +98,22 @@ def test_pages_wait_for_their_request_and_a_finished_request_stays_finished(spar
     assert rows(warehouse.read("prices_log"), "min_date", "max_date") == [(day("1990-01-02"), day("2030-01-01"))]
     assert rows(warehouse.read("update_log"), "id", "num_new_records", "num_insert_records") == [(1, 1, 1), (2, 2, 1)]
     assert rows(warehouse.read("set_aside/price_responses"), "payload_id", "reason") == [(5, "unavailable")]
+    assert rows(warehouse.read("held_responses"), "request_id") == [(3,)]
+
+
+def test_a_later_patch_does_not_bring_back_a_value_that_was_restated(spark, warehouse, tmp_path):
+    stock(warehouse, tmp_path, securities=[{"secid": "a"}], security_prices=[bar("a", "2024-01-02", open=1, close=1)])
+    landing = tmp_path / "landing"
+
+    def patch(patch_id, **values):
+        land(landing, arrow_table("price_patches", [bar("a", "2024-01-02", patch_id=patch_id, **values)]))
+        return rows(ingest_patches(warehouse, stream_path(spark, str(landing), "price_patches")), "open", "close")
+
+    assert patch(1, set_columns=["close"], close=11) == [(1, 11)]
+    restated = table(spark, "feed_bars", [bar("a", "2024-01-02", bar_id=1, close=22)])
+    upsert_rows(warehouse, STORED_TABLES["security_prices"], restated, ["bar_id"])
+    assert patch(2, set_columns=["open"], open=5) == [(5, 22)]
+    assert patch(0, set_columns=["open", "close"], open=9, close=9) == [(5, 22)]
 
 
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, warehouse, tmp_path):
