@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from closebook.functions.logic import any_of
 from closebook.operators.columns import require_columns
-from closebook.operators.joins import flag_matches
-from closebook.storage.scratch import materialize
 
 Filter = Mapping[str, Any]
 
@@ -35,7 +33,7 @@ def slice_rows(
     chosen = [columns] if isinstance(columns, str) else list(columns or rows.columns)
     require_columns(rows, {*chosen, *(name for one in alternatives for name in one)})
     if alternatives:
-        rows = rows.where(_matches_any(alternatives))
+        rows = rows.where(any_of(map(_matches_all, alternatives)))
     return rows.select(*(name for name in key if name in chosen), *(name for name in chosen if name not in key))
 
 
@@ -55,28 +53,22 @@ def lookup_by_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that a table of look-ups asks for, each once, for lists too long to write as a filter.
 
     The columns of `wanted` are leading key columns. A look-up names them up to its first null; one that
-    names none is refused and finds nothing. Each length of partial key is one equi-join.
+    names none is refused and finds nothing. `rows` is first reduced by a plain semi-join on the leading column,
+    which Spark can turn into a runtime filter. Each length of partial key is then one join on what is left.
     """
     names = wanted.columns
     require_columns(rows, names)
-    flagged, flags = rows, []
+    flagged, flags = rows.join(wanted.select(names[0]).distinct(), names[0], "left_semi"), []
     for length in range(1, len(names) + 1):
-        if length == len(names):
-            keys = wanted.distinct()
-        else:
-            # Short keys are usually few. Writing them shows Spark so, which spares `rows` a shuffle.
-            keys = materialize(wanted.where(F.isnull(names[length])).select(*names[:length]).distinct())
+        partial = wanted.where(F.isnull(names[length])) if length < len(names) else wanted
         flags.append(f"_matches_{length}")
-        flagged = flag_matches(flagged, keys, flags[-1])
-    return flagged.where(any_of(map(F.col, flags))).drop(*flags)
+        keys = partial.select(*names[:length]).distinct().withColumn(flags[-1], F.lit(True))
+        flagged = flagged.join(keys, names[:length], "left")
+    return flagged.where(any_of(map(F.col, flags))).select(*rows.columns)
 
 
-def _matches_any(filters: Sequence[Filter]) -> Column:
-    """Halving keeps the expression shallow; a chain of a thousand ORs overflows the planner's stack."""
-    if len(filters) == 1:
-        return reduce(and_, (_matches(F.col(name), value) for name, value in filters[0].items()))
-    middle = len(filters) // 2
-    return _matches_any(filters[:middle]) | _matches_any(filters[middle:])
+def _matches_all(one: Filter) -> Column:
+    return reduce(and_, (_matches(F.col(name), value) for name, value in one.items()))
 
 
 def _matches(column: Column, value: Any) -> Column:

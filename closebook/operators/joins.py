@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.operators.columns import without_nulls
+from closebook.storage.scratch import materialize
 
 
 def join_skewed(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,11 +31,16 @@ def flag_matches(facts: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 def join_latest_before(events: DataFrame, series: DataFrame, by: str, day: str) -> DataFrame:
     """Give each event, as the struct `prior`, the latest row of its series from a strictly earlier day.
 
-    `series` has at most one row per `by` and `day`. Only the distinct days of the events pass through the
-    window, so a group holds at most two rows per calendar day however many events share it.
+    `series` has at most one row per `by` and `day`. Series without events are dropped, and all rows before a
+    series' first event shrink to the latest of them. Only the rest and the distinct days of the events pass
+    through the window, so a group holds at most two rows per day in the events' span however many events share it.
     """
-    asked = events.select(by, day).distinct()
-    known = series.select(by, day, F.struct(*series.drop(by).columns).alias("_row"))
+    asked = materialize(events.select(by, day).distinct())
+    spans = asked.groupBy(by).agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
+    relevant = series.join(spans, by).where(F.col(day) < F.col("_last"))
+    slot = F.when(F.col(day) >= F.col("_first"), F.col(day)).alias("_slot")
+    row = F.max_by(F.struct(*series.drop(by).columns), day)
+    known = relevant.groupBy(by, slot).agg(F.max(day).alias(day), row.alias("_row")).drop("_slot")
     events_first = Window.partitionBy(by).orderBy(day, F.col("_row").isNotNull())
     so_far = events_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     answers = (

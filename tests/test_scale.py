@@ -11,8 +11,6 @@ from closebook.queries.catalog import QUERIES
 from closebook.sources.tables import read_table
 from tests.build import RUN_AT
 
-pytestmark = pytest.mark.usefixtures("large_tables")
-
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Sort .*\n.*Exchange SinglePartition"
 
 
@@ -84,9 +82,6 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir, plan_of, nam
 @pytest.mark.parametrize(
     ("name", "costly"),
     [
-        ("feed_usage", "from_json("),
-        ("check_paged_requests", "from_json("),
-        ("retry_queue", "from_json("),
         ("reconcile_history", "split(line"),
         ("quotes_vs_prior_close", "quotes.parquet"),
         ("daily_returns", "Exchange "),
@@ -98,6 +93,24 @@ def test_the_costly_step_happens_once(spark, data_dir, plan_of, name, costly):
     assert plan_of(QUERIES[name](spark, data_dir)).count(costly) == 1
 
 
+@pytest.mark.parametrize("name", ["feed_usage", "check_paged_requests", "retry_queue"])
+def test_bodies_are_inspected_once(spark, data_dir, plan_of, name):
+    """The other calls of `from_json` lie in the branch for bodies of the wrong shape, and read only text."""
+    assert len(re.findall(r"from_json\(StructField\(seal_\w+,ArrayType", plan_of(QUERIES[name](spark, data_dir)))) == 1
+
+
+def test_a_look_up_reduces_the_prices_before_it_tests_dates(spark, data_dir, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    above_the_scan = plan_of(QUERIES["lookup_prices_by_key"](spark, data_dir)).split("security_prices.parquet")[0]
+    assert re.findall(r"Left\w+", above_the_scan)[-1] == "LeftSemi"
+
+
+def test_only_closes_near_the_quotes_pass_through_the_window(spark, data_dir, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(QUERIES["quotes_vs_prior_close"](spark, data_dir))
+    assert re.search(r"Window .*partial_max_by.*Inner, \(date#\d+ < _last.*security_prices", plan, re.DOTALL)
+
+
 def test_moving_existing_marks_does_not_read_the_stored_prices(spark, data_dir, plan_of):
     marks, stored = (read_table(spark, data_dir, name) for name in ("prices_log", "security_prices"))
     bars = marks.select("secid", F.col("max_date").alias("date"))
