@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.plans import exports
-from closebook.queries.common import read_tables
+from closebook.queries.common import AS_OF, read_tables, working_copy
+from closebook.schemas import SECURITIES
 from closebook.sources.history import history_lines
 from closebook.sources.jdbc import SqlDatabase
 from closebook.sources.tables import read_table
@@ -47,3 +48,20 @@ def append_sql_table(spark: SparkSession, data_dir: str, url: str | None = None)
     prices = read_table(spark, data_dir, "security_prices")
     is_early = F.col("date") < F.lit(date(2024, 10, 1))
     return exports.export_prices_to_sql([prices.where(is_early), prices.where(~is_early)], database, "bars")
+
+
+def sync_sql_prices(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """A SQL copy of the prices after three updates: with tonight's bars, all bars, and all again.
+
+    The copy, `eod_prices`, has its own column order and a `remark` that the job does not fill. `url` is as above.
+    """
+    database, table = SqlDatabase(url) if url else SqlDatabase.embedded(spark), "eod_prices"
+    columns = {**exports.SQL_TYPES, "remark": "VARCHAR(255)"}
+    prices, bars = read_tables(spark, data_dir, "security_prices", "feed_bars")
+    layout = prices.withColumn("remark", F.lit(None).cast("string")).select(*reversed(columns))
+    database.create(table, layout, columns)
+    database.append(table, layout.withColumn("remark", F.lit("old")))
+    warehouse = working_copy(spark, data_dir, SECURITIES)
+    for delivery in (bars.where(F.col("received_at") <= F.lit(AS_OF)), bars, bars):
+        synced = exports.sync_prices_to_sql(warehouse, delivery, database, table)
+    return synced.select(*columns)

@@ -8,6 +8,7 @@ its typed values, and its `problem`. That is null for a valid line, one with as
 symbol and a real UTC time.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,9 @@ from closebook.functions.text import first_line, position_of, split_lines
 from closebook.functions.zones import UTC, local_date, parse_instant
 from closebook.operators.columns import with_costly_column
 from closebook.operators.joins import join_skewed
+from closebook.operators.series import stack
 from closebook.sources.tables import ANY_FILE_AGE
+from closebook.storage import files
 from closebook.storage.scratch import materialize
 
 # The numeric columns of a history file. All but volume are in fixed point.
@@ -26,30 +29,42 @@ NUMBERS = ("open", "high", "low", "close", "adjusted_close", "volume", "dividend
 SCALED = tuple(name for name in NUMBERS if name != "volume")
 
 
-def history_lines(files: DataFrame) -> DataFrame:
-    """The history lines of a table that holds one file per row, as `path` and `content`."""
-    headed = _with_layout(files.withColumn("header", first_line(F.col("content"))))
-    lines = headed.select("path", "layout", F.posexplode(split_lines(F.col("content"))).alias("index", "line"))
-    return _typed(lines.where("index > 0"))
+def history_lines(contents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The history lines of a table that holds one file per row, as `path` and `content`.
+
+    `keep` names further columns to carry along: those of the table, and `line_no`, which is 0 for the header.
+    """
+    headed = _with_layout(contents.withColumn("header", first_line(F.col("content"))))
+    lines = headed.select("*", F.posexplode(split_lines(F.col("content"))).alias("line_no", "line"))
+    return _typed(lines.where("line_no > 0"), keep)
 
 
 def read_history_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The history lines of the files at any depth below a folder. Large files are split among tasks.
 
-    A line that repeats its file's header is skipped like the header itself.
+    Folders whose names begin with `_` or `.` are read too. Spark cannot open files with such names, so each is
+    reported as one line with the problem `hidden_file`.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+    hidden_folders, hidden_files = files.hidden_entries(spark, folder)
+    lines = spark.read.text([folder, *hidden_folders], recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line"
     )
     leading = lines.where("split_start = 0").withColumn("place", F.monotonically_increasing_id())
     headers = leading.groupBy("path").agg(F.min_by("line", "place").alias("header"))
     # Spark would guess the headers to be as large as the files, and shuffle all lines to join them.
-    layouts = materialize(_with_layout(headers))
-    return _typed(join_skewed(lines, layouts, ["path"]).where("line != header"))
+    headed = join_skewed(lines, materialize(_with_layout(headers)), ["path"]).select("path", "layout", "line", "header")
+    copies = headed.where("line = header").groupBy(*headed.columns).agg((F.count("*") - 1).cast("int").alias("later"))
+    later_headers = copies.withColumn("line", F.explode(F.array_repeat("line", "later")))
+    unread = spark.range(1).select(F.explode(F.lit(hidden_files).cast("array<string>")).alias("path"))
+    typed = _typed(stack(headed.where("line != header"), later_headers))
+    return stack(typed, unread.withColumn("problem", F.lit("hidden_file")))
 
 
 def stream_history_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder as a stream with one row, of `path` and `content`, for each that appears."""
+    """The files below a folder as a stream with one row, of `path` and `content`, for each that appears.
+
+    A name that begins with `_` or `.` marks a file or folder that is still being written, and is not read.
+    """
     texts = spark.readStream.options(**ANY_FILE_AGE).text(folder, wholetext=True, recursiveFileLookup=True)
     return texts.selectExpr("_metadata.file_path AS path", "value AS content")
 
@@ -84,7 +99,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
     return files.withColumn("names", F.split("header", "\t")).withColumn("layout", _layout())
 
 
-def _typed(lines: DataFrame) -> DataFrame:
+def _typed(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     split = with_costly_column(lines.where("line != ''"), "fields", F.split("line", "\t"))
     problem = (
         F.when(F.size("fields") != F.col("layout.width"), "wrong_field_count")
@@ -92,7 +107,7 @@ def _typed(lines: DataFrame) -> DataFrame:
         .when(F.isnull("datetime"), "no_datetime")
     )
     checked = with_costly_column(split.withColumns(_values()), "problem", problem)
-    return checked.select("path", "line", "problem", *_values())
+    return checked.select("path", "line", "problem", *_values(), *keep)
 
 
 @cache

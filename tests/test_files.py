@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from closebook.operators.series import stack
 from closebook.plans import exports
 from closebook.schemas import BAR_KEY, MEASURES
 from closebook.sources.history import history_lines, read_history_lines, valid_bars
 from closebook.sources.jdbc import SqlDatabase
-from tests.build import bar, day, instant, table
+from tests.build import bar, day, instant, numbered, stock, table
 from tests.compare import rows
 
 FILES = {
@@ -21,6 +22,7 @@ FILES = {
     "deep/b.tsv": "close\tnote\tDatetime\tSymbol\r\n5\tx\t2024-01-03 05:00:00\tB\r\n5\tx\t2024-01-03\tB\r\n5\tx\r\n",
     "deep/er/c.tsv": "symbol\tDatetime\nC\t2024-01-02 05:00:00",
     "empty.tsv": "",
+    "_old/.older/d.tsv": "Symbol\tDatetime\nSymbol\tDatetime\nD\t2024-01-02 05:00:00\nSymbol\tDatetime\n",
 }
 
 
@@ -47,14 +49,17 @@ def test_files_of_different_layouts_are_combined(spark, lines, tmp_path):
     assert rows(combined, "symbol", "datetime", "open", "close", "volume") == [
         (' "Q" ', instant("2024-01-02T23:00:00"), None, None, None),
         ("B", instant("2024-01-03T05:00:00"), None, 5, None),
+        ("D", instant("2024-01-02T05:00:00"), None, None, None),
         ("NA", instant("2024-01-02T05:00:00"), None, 11300, 7),
     ]
     assert any("NA\t2024-01-02T05:00:00\t" in path.read_text() for path in (tmp_path / "out").glob("*.csv"))
     invalid = rows(spark.read.parquet(str(tmp_path / "invalid")), "path", "problem")
-    assert [(Path(path).name, *rest) for path, *rest in invalid] == [
+    assert sorted((Path(path).name, *rest) for path, *rest in invalid) == [
         ("b.tsv", "no_datetime"),
         ("b.tsv", "wrong_field_count"),
         ("c.tsv", "no_symbol"),
+        ("d.tsv", "no_datetime"),
+        ("d.tsv", "no_datetime"),
     ]
 
 
@@ -105,8 +110,33 @@ def test_sql_appends_add_up_and_keep_their_values(spark):
     assert rows(scanned) == rows(early.union(late), *scanned.columns)
 
 
-def test_a_staged_sql_append_absorbs_a_task_that_ran_twice(spark):
-    prices = table(spark, "security_prices", [bar("a", "2024-11-01", close=1), bar("b", "2024-11-01")])
-    database = replace(SqlDatabase.embedded(spark), stage_appends=True, options={"user": "app"})
-    scanned = exports.export_prices_to_sql([prices.union(prices.where("secid = 'b'"))], database, "bars")
+@pytest.mark.parametrize("attempts", [1, 2])
+def test_an_append_keeps_equal_rows_and_absorbs_tasks_that_ran_twice(spark, monkeypatch, attempts):
+    writer = SqlDatabase._writer
+    monkeypatch.setattr(SqlDatabase, "_writer", lambda self, rows, name: writer(self, stack(*[rows] * attempts), name))
+    prices = table(spark, "security_prices", [bar("a", "2024-11-01", close=1), *[bar("b", "2024-11-01")] * 2])
+    database = replace(SqlDatabase.embedded(spark), options={"user": "app"})
+    scanned = exports.export_prices_to_sql([prices], database, "bars")
     assert rows(scanned) == rows(prices, *scanned.columns)
+
+
+def test_an_existing_sql_table_gets_only_the_bars_it_lacks(spark, warehouse, tmp_path):
+    stock(warehouse, tmp_path, securities=[{"secid": "a"}, {"secid": "a "}])
+    database = SqlDatabase.embedded(spark)
+    declared = ", ".join(f'"{name.upper()}" {kind}' for name, kind in reversed(exports.SQL_TYPES.items()))
+    database.execute(spark, f"CREATE TABLE eod (remark VARCHAR(9) DEFAULT 'none', {declared})")
+    exports.export_prices_to_sql([table(spark, "security_prices", [bar("a", "2024-11-01", close=0)])], database, "eod")
+    offered = [("a", 1), ("a ", 1e15), ("a ", 3), ("a ", 4), ("unknown", 5)]
+    incoming = numbered("bar_id", [bar(secid, "2024-11-01", close=close) for secid, close in offered])
+    bars = table(spark, "feed_bars", incoming)
+    for _ in range(2):
+        synced = exports.sync_prices_to_sql(warehouse, bars, database, "eod")
+        assert rows(synced, "secid", "close", "remark") == [("a", 0, "none"), ("a ", 3, "none")]
+        assert rows(warehouse.read("set_aside/unfit_sql_bars"), "bar_id") == [(2,), (5,)]
+
+
+def test_a_file_that_spark_cannot_open_is_reported(spark, tmp_path):
+    (tmp_path / "_draft.tsv").write_text(FILES["a.tsv"])
+    (tmp_path / "_SUCCESS").touch()
+    ((path, problem),) = rows(read_history_lines(spark, str(tmp_path)), "path", "problem")
+    assert (Path(path).name, problem) == ("_draft.tsv", "hidden_file")
