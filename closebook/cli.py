@@ -1,24 +1,30 @@
 """Run a market-data job from the command line. A preview of its result is printed."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.analytics import quality
+from closebook.analytics.summaries import runs_per_month
 from closebook.operators.series import price_spans
 from closebook.plans import exports, masters
+from closebook.plans.adjustments import readjust
 from closebook.plans.backfill import backfill, catch_up
 from closebook.plans.bars import insert_bars
 from closebook.plans.changes import patch_rows, upsert_rows
 from closebook.plans.feeds import load_feed
-from closebook.plans.marks import rebuild_marks
-from closebook.plans.nightly import run_nightly_load
+from closebook.plans.marks import plan_fetches, rebuild_marks
+from closebook.plans.nightly import run_nightly_cycle, run_nightly_load
+from closebook.plans.repairs import repair_holes
 from closebook.queries.catalog import QUERIES
 from closebook.schemas import PATCHABLE_MEASURES, SECURITY_PRICES, STORED_TABLES
 from closebook.session import build_session
 from closebook.sources.feeds import FEEDS
 from closebook.sources.history import read_history_lines, read_listings_file, stream_history_folder
+from closebook.sources.jdbc import SqlDatabase
 from closebook.sources.tables import read_path, stream_path
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming import health, history, prices, quotes
@@ -36,6 +42,18 @@ _STREAMS = {
     "feed-health": (health.keep_feed_health, "raw_payloads"),
 }
 
+# Reports on a warehouse. Each is given a function that reads its tables by name, and the instant.
+_REPORTS = {
+    "coverage": lambda read, at: price_spans(read("security_prices")),
+    "mark-drift": lambda read, at: quality.drifted_marks(read("prices_log"), read("security_prices")),
+    "stale": lambda read, at: quality.stale(read("securities"), read("security_prices"), at),
+    "gaps": lambda read, at: quality.gaps(read("security_prices")),
+    "repair-fetches": lambda read, at: quality.repair_fetches(read("prices_log"), read("security_prices")),
+    "adjustment-breaks": lambda read, at: quality.adjustment_changes(read("security_prices")),
+    "implausible-bars": lambda read, at: quality.implausible(read("security_prices")),
+    "load-runs": lambda read, at: runs_per_month(read("update_log")),
+}
+
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--input": {"required": True, "help": "file or folder to read"},
@@ -48,9 +66,16 @@ _OPTIONS = {
     "--dry-run": {"action": "store_true", "help": "report what would happen and write nothing"},
     "--files-per-batch": {"type": int, "help": "most files per batch; by default all that have landed"},
     "--every": {"help": 'keep running and look for new files at this interval, such as "1 minute"'},
+    "--history": {"required": True, "help": "Parquet table of history files"},
+    "--columns": {"nargs": "+", "help": "columns to return; by default all"},
+    "--where": {"type": json.loads, "help": 'a filter as JSON, such as {"secid": ["a", "b"]}, or a list of them'},
+    "--url": {"required": True, "help": "JDBC address of the database"},
+    "--sql-table": {"required": True, "help": "name of the table in the database"},
+    "--save-to": {"help": "also write the whole result as Parquet to this new folder"},
+    "report": {"choices": _REPORTS},
     "feed": {"choices": FEEDS},
     "stream": {"choices": _STREAMS},
-    "table": {"choices": STORED_TABLES},
+    "table": {"help": f"{', '.join(STORED_TABLES)}, or a table that a job has derived"},
     "query": {
         "choices": QUERIES,
         "metavar": "QUERY",
@@ -71,9 +96,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         )
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-        command.set_defaults(job=job, run_at=datetime.now(UTC))
+        command.set_defaults(job=job, run_at=datetime.now(UTC), save_to=None)
     args = parser.parse_args(argv)
     result = args.job(spark or build_session(), args)
+    if args.save_to:
+        result.write.parquet(args.save_to)
     if result is not None:
         result.show(truncate=False)
 
@@ -88,8 +115,32 @@ def _command(*options: str) -> Callable:
 
 @_command("--warehouse", "--data")
 def _adopt(spark: SparkSession, args: Arguments) -> None:
-    """Start a warehouse from the five stored tables of a data folder, without copying them."""
-    Warehouse(spark, args.warehouse).adopt(args.data, *STORED_TABLES.values())
+    """Start a warehouse from the five stored tables of a data folder. Only the prices are copied, into year folders."""
+    Warehouse(spark, args.warehouse).adopt(args.data, *STORED_TABLES.values()).stored(SECURITY_PRICES).compact()
+
+
+@_command("--warehouse", "--run-at", "--save-to")
+def _plan_fetches(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Tell which dates each security needs, and how to fetch them."""
+    return plan_fetches(Warehouse(spark, args.warehouse), args.run_at)
+
+
+@_command("table", "--warehouse", "--columns", "--where", "--save-to")
+def _slice(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Select some of a table's current rows and columns."""
+    return Warehouse(spark, args.warehouse).slice(args.table, args.columns, args.where)
+
+
+@_command("report", "--warehouse", "--run-at", "--save-to")
+def _report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Check the stored tables as they are now."""
+    return _REPORTS[args.report](Warehouse(spark, args.warehouse).read, args.run_at)
+
+
+@_command("--warehouse", "--input", "--run-at", "--save-to")
+def _cycle(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run the whole night: reload exchanges and securities, load prices, and plan the next night's fetches."""
+    return run_nightly_cycle(spark, args.run_at, args.warehouse, args.input)
 
 
 @_command("--warehouse", "--input", "--run-at", "--force", "--dry-run")
@@ -156,8 +207,21 @@ def _rebuild_marks(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @_command("table", "--warehouse")
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a stored table into large files, clustered by year and key."""
-    Warehouse(spark, args.warehouse).compact(STORED_TABLES[args.table])
+    """Rewrite a table, stored or derived, into well-sized files."""
+    Warehouse(spark, args.warehouse).named(args.table).compact()
+
+
+@_command("--warehouse", "--input", "--history", "--run-at", "--save-to")
+def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fill the missing days behind the marks from landed responses and history files."""
+    payloads, files = read_path(spark, args.input, "raw_payloads"), read_path(spark, args.history, "history_files")
+    return repair_holes(Warehouse(spark, args.warehouse), payloads, files, args.run_at)
+
+
+@_command("--warehouse", "--input")
+def _readjust(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Recompute the adjusted history from notices of splits and dividends."""
+    return readjust(Warehouse(spark, args.warehouse), read_path(spark, args.input, "corporate_actions"))
 
 
 @_command("stream", "--warehouse", "--input", "--files-per-batch", "--every")
@@ -197,7 +261,21 @@ def _export_prices(spark: SparkSession, args: Arguments) -> DataFrame:
     return exports.export_prices(warehouse.read("security_prices"), warehouse.read("securities"), args.output)
 
 
-@_command("query", "--data")
+@_command("--warehouse", "--url", "--sql-table", "--where")
+def _export_sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append stored prices to a SQL table, which is created if it does not exist."""
+    bars = Warehouse(spark, args.warehouse).slice("security_prices", filters=args.where)
+    return exports.export_prices_to_sql([bars], SqlDatabase(args.url), args.sql_table)
+
+
+@_command("--warehouse", "--input", "--url", "--sql-table")
+def _sync_sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append to an existing SQL table the flattened bars that it lacks."""
+    bars = read_path(spark, args.input, "feed_bars")
+    return exports.sync_prices_to_sql(Warehouse(spark, args.warehouse), bars, SqlDatabase(args.url), args.sql_table)
+
+
+@_command("query", "--data", "--save-to")
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made queries over a data folder."""
     return QUERIES[args.query](spark, args.data)

@@ -11,9 +11,10 @@ from closebook.operators.series import finished_bars, price_spans
 from closebook.plans.backfill import backfill, catch_up
 from closebook.plans.incremental import LoadResult, Stage
 from closebook.plans.marks import fetch_windows, rebuild_marks
-from closebook.plans.nightly import run_nightly_load
+from closebook.plans.nightly import run_nightly_cycle, run_nightly_load
+from closebook.plans.repairs import repair_holes
 from closebook.queries.common import AS_OF, read_tables, working_copy
-from closebook.schemas import BAR_KEY, PRICES_LOG, SECURITIES, SECURITY_PRICES, UPDATE_LOG
+from closebook.schemas import BAR_KEY, EXCHANGES, PRICES_LOG, RAW_PRICES, SECURITIES, SECURITY_PRICES, UPDATE_LOG
 from closebook.sources.paging import ARRIVAL_ORDER
 from closebook.sources.tables import read_table, table_path
 from closebook.storage.warehouse import Warehouse
@@ -35,7 +36,7 @@ def nightly_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_found_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that the nightly load finds in its windows, by which route, and whether each fits."""
-    found = _run_nightly(working_copy(spark, data_dir, *_LOAD_TABLES), data_dir, stop_after="prices").found
+    found = _run_nightly(working_copy(spark, data_dir, *_LOAD_TABLES), data_dir, stop_after="found").found
     arrival = [F.get("arrival", place).alias(name) for place, name in enumerate(ARRIVAL_ORDER)]
     return found.select(*arrival, *BAR_KEY, "close", "route", fits().alias("fits"))
 
@@ -68,6 +69,26 @@ def nightly_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nightly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each security's bars, mark and next fetch window after masters and prices are loaded into one store."""
+    warehouse = working_copy(spark, data_dir, EXCHANGES, *_LOAD_TABLES)
+    windows = run_nightly_cycle(spark, AS_OF, warehouse.root, table_path(data_dir, "raw_payloads"))
+    return (
+        warehouse.slice("securities", ["secid", "ticker"])
+        .join(price_spans(warehouse.read("security_prices")).select("secid", "n_bars"), "secid", "left")
+        .join(warehouse.slice("prices_log", ["secid", "max_date"]), "secid", "left")
+        .join(windows, "secid")
+        .fillna(0, subset="n_bars")
+    )
+
+
+def repair_price_holes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every missing day behind a mark, with the bar that landed responses or history files could fill it with."""
+    warehouse = working_copy(spark, data_dir, *_LOAD_TABLES)
+    repaired = repair_holes(warehouse, *read_tables(spark, data_dir, "raw_payloads", "history_files"), AS_OF)
+    return repaired.select("secid", "date", "source", *RAW_PRICES, "volume", "adj_close")
+
+
 def initial_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security's first mark, number of bars and last close after an empty store is filled."""
     result = backfill(working_copy(spark, data_dir, SECURITIES), read_table(spark, data_dir, "feed_bars"), AS_OF)

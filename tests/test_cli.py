@@ -1,9 +1,11 @@
 """The command line, from an adopted warehouse to an export."""
 
+import itertools
+
 import pytest
 
 from closebook.cli import main
-from tests.build import RUN_AT, bar, data_folder, history_page, numbered, response
+from tests.build import RUN_AT, bar, data_folder, day, history_page, numbered, response
 from tests.compare import rows
 
 
@@ -38,6 +40,32 @@ def test_a_warehouse_is_run_from_the_command_line(run, warehouse, tmp_path):
     assert [line.split(",")[9] for line in exported.read_text().splitlines()] == ["close", "1.000000", "2.000000"]
 
 
+def test_windows_slices_and_reports_follow_the_live_warehouse(spark, run, warehouse, tmp_path):
+    landed = [
+        response("securities_v2", 1, {"securities": [{"id": "listed"}]}),
+        *(history_page(2 + n, secid, [bar(None, "2024-11-04", close=3)]) for n, secid in enumerate(["listed", "gone"])),
+    ]
+    data = data_folder(tmp_path / "data", securities=[{"secid": "gone"}], raw_payloads=numbered("payload_id", landed))
+    folders = (str(tmp_path / f"result-{number}") for number in itertools.count())
+
+    def result(*words):
+        run(*words, "--warehouse", warehouse.root, "--save-to", folder := next(folders))
+        return spark.read.parquet(folder)
+
+    run("adopt", "--warehouse", warehouse.root, "--data", data)
+    tonight = ("--run-at", RUN_AT.isoformat())
+    assert rows(result("plan-fetches", *tonight), "secid", "route") == [("gone", "range")]
+    next_night = result("cycle", "--input", f"{data}/raw_payloads.parquet", *tonight)
+    assert rows(next_night) == [("listed", day("2024-11-05"), day("2024-11-05"), False, "snapshot")]
+    assert rows(result("plan-fetches", *tonight), "secid", "route") == [("listed", "skip")]
+    sliced = result("slice", "security_prices", "--columns", "close", "secid", "--where", '{"date": "2024-11-04"}')
+    assert rows(sliced) == [("listed", 3)]
+    assert rows(result("report", "coverage"), "secid", "n_bars") == [("listed", 1)]
+    for unknown in (["nothing"], ["securities", "--columns", "nothing"]):
+        with pytest.raises(ValueError, match="nothing"):
+            result("slice", *unknown)
+
+
 def test_history_is_converted_from_plain_files(run, tmp_path, capsys):
     (tmp_path / "history").mkdir()
     (tmp_path / "history" / "na.tsv").write_text("Symbol\tDatetime\tclose\nNA\t2024-01-02 05:00:00\t11300\n")
