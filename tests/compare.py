@@ -2,6 +2,7 @@
 
 import math
 from datetime import UTC, datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -49,10 +50,18 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+@cache
+def declared_columns():
+    """The names and types of the columns that each query promises its users."""
+    lines = (line.split(": ") for line in Path(__file__).with_name("query_columns.txt").read_text().splitlines())
+    return {name: [tuple(column.split()) for column in columns.split(", ")] for name, columns in lines}
+
+
 def assert_matches_sql(spark, data_dir, query):
-    """A query returns the columns and rows that its SQL states. Returns those rows."""
+    """A query returns its declared columns, and the rows that its SQL states. Returns those rows."""
     expected, result = run_sql(data_dir, equivalent_sql(query)), query(spark, str(data_dir))
     assert result.columns == expected.column_names
+    assert result.dtypes == declared_columns()[query.__name__]
     actual = rows(result)
     assert_same_rows(actual, rows(expected))
     return actual

@@ -1,10 +1,10 @@
-"""Every query copes with tables that have no rows."""
+"""Every query copes with tables that have no rows. Those that no SQL checks are part of the default run."""
 
 import pytest
 
-from closebook.queries.catalog import QUERIES
+from closebook.queries.catalog import QUERIES, equivalent_sql
 from tests.build import data_folder
-from tests.compare import rows
+from tests.compare import declared_columns, rows
 
 
 @pytest.fixture(scope="module")
@@ -12,8 +12,10 @@ def empty(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.sweep
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=[pytest.mark.sweep] * bool(equivalent_sql(one))) for name, one in QUERIES.items()]
+)
 def test_no_rows_in_gives_no_rows_out(spark, empty, name):
     expected = [("security_prices", 0, 0, 0, 0, 0)] if name == "nightly_load_audit" else []
-    assert rows(QUERIES[name](spark, empty)) == expected
+    result = QUERIES[name](spark, empty)
+    assert rows(result) == expected and result.dtypes == declared_columns()[name]

@@ -7,6 +7,8 @@ from tests.compare import assert_matches_sql
 from tests.damage import damaged_copy
 
 STATED_IN_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
+# One query for each parser and kind of table change. The others meet the damaged data in the sweep.
+MOST_EXPOSED = {"nightly_load_marks", "load_prices_v1", "load_time_series", "convert_history", "upsert_bars"}
 
 
 @pytest.fixture(scope="module")
@@ -19,8 +21,8 @@ def test_on_the_sample_data(spark, data_dir, name):
     assert assert_matches_sql(spark, data_dir, QUERIES[name])
 
 
-@pytest.mark.sweep
-@pytest.mark.usefixtures("large_tables")
-@pytest.mark.parametrize("name", STATED_IN_SQL)
+@pytest.mark.parametrize(
+    "name", [name if name in MOST_EXPOSED else pytest.param(name, marks=pytest.mark.sweep) for name in STATED_IN_SQL]
+)
 def test_on_damaged_data(spark, damaged_dir, name):
     assert_matches_sql(spark, damaged_dir, QUERIES[name])
