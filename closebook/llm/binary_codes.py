@@ -35,15 +35,15 @@ class Codebook:
         vectors = (2 * bits.astype(np.float32) - 1) @ self._rotations[side].astype(np.float32)
         return vectors / (factors[:, None] * self.bits**0.5), np.maximum(factors**-2 - 1, 0) / (self.bits - 1)
 
-    def may_reach(self, left: tuple, right: tuple, threshold: float, deviations: float) -> tuple[np.ndarray, np.ndarray]:
+    def may_reach(self, left: tuple, right: tuple, threshold: float, deviations: float) -> tuple[np.ndarray, ...]:
         """The pairs of rows, of two `(codes, factors)`, whose upper confidence bound reaches the threshold."""
         (these, our_noise), (those, their_noise) = self.decode(*left, 0), self.decode(*right, 1)
 
         def margin(ours, theirs):
             return deviations * np.sqrt((1 - threshold**2) * (ours + theirs) + self.dimension * ours * theirs) + 1e-4
 
-        estimates = these @ those.T
-        rows, columns = np.nonzero(estimates >= threshold - margin(our_noise.max(initial=0), their_noise.max(initial=0)))
+        estimates, widest = these @ those.T, margin(our_noise.max(initial=0), their_noise.max(initial=0))
+        rows, columns = np.nonzero(estimates >= threshold - widest)
         reached = estimates[rows, columns] + margin(our_noise[rows], their_noise[columns]) >= threshold
         return rows[reached], columns[reached]
 

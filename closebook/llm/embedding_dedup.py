@@ -52,21 +52,25 @@ def embedding_groups(
         layout = "vec_id long, digest binary, dimension int, code array<long>, factors array<float>"
         encoded = stage(named.mapInArrow(_encode, layout))
         first = F.min(F.struct("vec_id", "dimension", "code", "factors")).alias("first")
-        distinct = stage(encoded.groupBy("digest").agg(first, F.count("*").alias("copies")).select("digest", "copies", "first.*"))
+        collapsed = encoded.groupBy("digest").agg(first, F.count("*").alias("copies"))
+        distinct = stage(collapsed.select("digest", "copies", "first.*"))
         key_bits = max(_MIN_KEY_BITS, ceil(log2(2 * max(distinct.count(), 1) / block_rows)))
         search = _TileSearch(threshold, deviations, tables_needed(threshold, key_bits, recall), key_bits)
 
         tiles = _tiles(distinct.drop("digest"), search, block_rows)
         suspects = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.suspects(tile), tiles.schema)
         compared = join_skewed(suspects, named, ["vec_id"]).groupBy(*_TILE)
-        found = stage(compared.applyInArrow(lambda tile: search.links(tile), "original long, links long, linked_to long"))
+        layout = "original long, links long, linked_to long"
+        found = stage(compared.applyInArrow(lambda tile: search.links(tile), layout))
 
         labels = smallest_reachable(found.select("original", "linked_to"), stage)
         originals = distinct.selectExpr("digest", "copies", "vec_id AS original")
         originals = originals.join(found.groupBy("original").agg(F.sum("links").alias("links")), "original", "left")
         members = join_skewed(encoded, with_label(originals, "original", labels, "label"), ["digest"])
         result = named.select("vec_id").join(members, "vec_id", "left").selectExpr(
-            "vec_id", "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links", "coalesce(label, vec_id) AS component_id"
+            "vec_id",
+            "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
+            "coalesce(label, vec_id) AS component_id",
         )
         return materialize(result.withColumn("kept", F.expr("vec_id = component_id")))
 

@@ -40,8 +40,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75, or
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, orders: int = 3) -> DataFrame:
     """The rows, with all their columns, whose id is the smallest of its group."""
-    groups = near_duplicate_groups(docs, width, percent, orders)
-    return docs.join(groups.where("doc_id = component_id"), docs["doc_id"] == groups["doc_id"], "left_semi")
+    kept = near_duplicate_groups(docs, width, percent, orders).where("doc_id = component_id")
+    # The ids grow with the corpus and must not be broadcast, and whole texts need not be sorted to meet them.
+    return docs.join(kept.hint("shuffle_hash"), docs["doc_id"] == kept["doc_id"], "left_semi")
 
 
 def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75, orders: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -107,7 +108,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int, orders: int) -> Dat
         prefixes = (f"slice({side}.prefixes[{order}], 1, greatest({side}.n_tokens - {needed} + 1, 0))" for side in "xy")
         filtered = filtered.where(F.arrays_overlap(*map(F.expr, prefixes)))
     compared = _with_both_sets(filtered.select("a", "b"), sets, F.struct("size", "tokens"))
-    counted = compared.selectExpr("a", "b", "size(array_intersect(x.tokens, y.tokens)) AS common", "x.size + y.size AS n")
+    common = F.size(F.array_intersect("x.tokens", "y.tokens")).alias("common")
+    counted = compared.select("a", "b", common, F.expr("x.size + y.size AS n"))
     links = counted.where(f"common * {100 + percent}L >= n * {percent}")
     return links.selectExpr("a", "b", "common / (n - common) AS similarity")
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import bounds_of, find, ranges, row_numbers, run_bounds, scramble
@@ -49,14 +49,15 @@ def fit_language_tagger(
     labelled = id_and_text(docs.where(F.col("lang").isNotNull()), "lang")
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))).cast("int") + 1
     excerpts = labelled.withColumn("text", F.substring("text", place, _EXCERPT_CHARACTERS))
-    excerpts = _first_per_language(excerpts.where(F.col("text").rlike(r"\p{L}")), examples_per_language, "hash(doc_id), text")
-    sample = excerpts.toArrow().sort_by([(name, "ascending") for name in excerpts.columns])
+    with_letters = excerpts.where(F.col("text").rlike(r"\p{L}"))
+    chosen = _first_per_language(with_letters, examples_per_language, F.hash("doc_id"), F.col("text"))
+    sample = chosen.toArrow().sort_by([(name, "ascending") for name in excerpts.columns])
     languages, doc_labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     if not len(languages):
         return LanguageTagger([], *(np.empty(0) for _ in range(4)))
 
     counts = labelled.mapInArrow(_word_counts, "lang string, word long, n long").groupBy("lang", "word").sum("n")
-    entries = _first_per_language(counts.toDF("lang", "word", "n"), lexicon_size, "-n, word").toArrow()
+    entries = _first_per_language(counts.toDF("lang", "word", "n"), lexicon_size, F.desc("n"), F.col("word")).toArrow()
     lexicon, rows = np.unique(entries["word"].to_numpy(), return_inverse=True)
     membership = np.zeros((len(lexicon), len(languages)), bool)
     np.logical_or.at(membership, rows, entries["lang"].to_numpy()[:, None] == languages)
@@ -125,8 +126,8 @@ def _posteriors(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield chunk["doc_id"], words, chances, names
 
 
-def _first_per_language(rows: DataFrame, limit: int, order: str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(*map(F.expr, order.split(", "))))
+def _first_per_language(rows: DataFrame, limit: int, *order: Column) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= limit).drop("place")
 
 
@@ -172,4 +173,6 @@ def _features(vocabulary: pa.Array, lexicon: np.ndarray, membership: np.ndarray)
     entries = find(lexicon, hash_strings(vocabulary))
     known = np.flatnonzero(entries >= 0)
     listed, languages = np.nonzero(membership[entries[known]])
-    return Features(np.concatenate([*owners, known[listed]]), np.concatenate([*ids, HASHED_FEATURES + languages]), len(sizes))
+    owners.append(known[listed])
+    ids.append(HASHED_FEATURES + languages)
+    return Features(np.concatenate(owners), np.concatenate(ids), len(sizes))

@@ -9,7 +9,7 @@ A null text is empty, and an empty text is just the end token. Rows without a `d
 one count once with their greatest text, and other columns are ignored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -90,8 +90,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with staging(docs.sparkSession) as stage:
         scored = stage(one_row_per_id(id_and_text(docs)).mapInArrow(partial(_score_chunks, shared), layout))
         rare = join_skewed(scored.where("word IS NOT NULL"), model.tail, ["word"])
-        rare = rare.selectExpr("doc_id", "0 AS n_tokens", "1 AS n_known", "log10(n + 1) AS log_counts", "0 AS log_outputs")
-        totals = scored.where("word IS NULL").drop("word").unionByName(rare).groupBy("doc_id")
+        rare = rare.selectExpr("doc_id", "1 AS n_known", "log10(n + 1) AS log_counts")
+        totals = scored.where("word IS NULL").unionByName(rare, allowMissingColumns=True).groupBy("doc_id")
         log_mass = float(np.log10(model.n_tokens + model.n_distinct + 1))
         return materialize(
             totals.agg(
@@ -151,9 +151,10 @@ def _local_update(current: Broadcast, rate: float, batches: Iterator[pa.RecordBa
         yield _update_rows(range(_WEIGHT_BLOCKS), [seen] * _WEIGHT_BLOCKS, update)
 
 
-def _update_rows(blocks, tokens, updates) -> pa.RecordBatch:
+def _update_rows(blocks: Sequence[int], tokens: Sequence[int], updates: Iterable[np.ndarray]) -> pa.RecordBatch:
     packed = pa.array([update.astype(np.float16).tobytes() for update in updates], pa.binary())
-    return pa.record_batch({"block": pa.array(blocks, pa.int32()), "tokens": pa.array(tokens, pa.int64()), "update": packed})
+    columns = [pa.array(blocks, pa.int32()), pa.array(tokens, pa.int64()), packed]
+    return pa.record_batch(columns, ["block", "tokens", "update"])
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,11 +29,13 @@ def test_alignments_equal_the_textbook_recurrence():
 
 def test_verbatim_edited_and_partial_copies_are_found(spark):
     words = ITEM.split()
-    copies = [ITEM, ITEM.upper().replace(" ", ", "), edited(ITEM, 0, 8), " ".join(words[10:25]), edited(SHORT_ITEM, 1, 2)]
-    copies += [" ".join(word for place, word in enumerate(words) if place % 5), " ".join([*words[:9], "so", *words[9:20]])]
+    thinned = " ".join(word for place, word in enumerate(words) if place % 5)
+    copies = [ITEM, ITEM.upper().replace(" ", ", "), edited(ITEM, 0, 8), " ".join(words[10:25])]
+    copies += [edited(SHORT_ITEM, 1, 2), thinned, " ".join([*words[:9], "so", *words[9:20]])]
     leaky = [f"{prose(seed + 10, 300)} {copy} {prose(seed + 50, 20)}" for seed, copy in enumerate(copies)]
     leaky += [f"{prose(3, 80_000)} {ITEM}", *[ITEM] * 200]
-    clean = [*ODD_TEXTS, " ".join(words[:6]), " ".join(reversed(words)), *(prose(seed, 500) for seed in range(100, 140))]
+    clean = [*ODD_TEXTS, " ".join(words[:6]), " ".join(reversed(words))]
+    clean += [prose(seed, 500) for seed in range(100, 140)]
     items = benchmark(spark, ITEM, SHORT_ITEM, None, "", "x")
     leaks = {row.doc_id: row for row in find_leaks(documents(spark, leaky + clean), items).collect()}
     assert set(leaks) == set(range(len(leaky)))
@@ -52,6 +54,7 @@ def test_every_verbatim_item_in_the_sample_corpus_is_found(spark, data_dir):
 def test_ties_repeated_rows_clashing_columns_and_empty_tables(spark):
     docs = documents(spark, [ITEM, ITEM, None, "clean"], [1, 1, 2, None], item_id=["mine"] * 4)
     items = benchmark(spark, ITEM, ITEM)
-    assert sorted(map(tuple, flag_contaminated(docs, items).collect())) == [(1, True, 2, 0, 1), (2, False, 0, None, None)]
+    flagged = sorted(map(tuple, flag_contaminated(docs, items).collect()))
+    assert flagged == [(1, True, 2, 0, 1), (2, False, 0, None, None)]
     assert [tuple(row) for row in drop_contaminated(docs, items).collect()] == [(2, None, "mine")]
     assert find_leaks(docs, benchmark(spark)).collect() == find_leaks(documents(spark, []), items).collect() == []

@@ -20,7 +20,7 @@ def pairs_at(cosine, count, seed, dimension=64):
 
 
 def groups_of(spark, rows, **settings):
-    table = spark.createDataFrame([(*row, "clash") for row in rows], "vec_id long, embedding array<double>, code string")
+    table = spark.createDataFrame([(*row, 0) for row in rows], "vec_id long, embedding array<double>, code int")
     return [tuple(row) for row in embedding_groups(table, **settings).orderBy("vec_id").collect()]
 
 

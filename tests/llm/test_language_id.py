@@ -26,7 +26,8 @@ def test_forward_backward_equals_summing_over_all_paths(monkeypatch, block):
     bounds, chances, moves = np.array([0, 7, 7, 8, 13]), np.zeros((13, 3)), np.zeros((3, 3))
     for start, stop in ((0, 7), (7, 8), (8, 13)):
         paths = np.array(list(itertools.product(range(3), repeat=stop - start)))
-        odds = np.exp(scores[words[start:stop], paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        emitted = scores[words[start:stop], paths].sum(axis=1)
+        odds = np.exp(emitted + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
         for path, chance in zip(paths, odds / odds.sum()):
             chances[np.arange(start, stop), path] += chance
             np.add.at(moves, (path[:-1], path[1:]), chance)

@@ -13,8 +13,9 @@ def folder(tmp_path):
     passage, phrase, item = prose(100, 52), prose(101, 46), prose(102, 30)
     texts = [prose(seed, 200) for seed in range(40)] + [prose(seed, 200).replace(" ", "$$$ ") for seed in range(40, 60)]
     texts += [texts[0], edited(texts[1], 0, 2), f"{prose(62, 150)} {item}", None, "", prose(65, 30_000)]
-    texts += [f"{prose(seed, 150)} {shared} {prose(-seed - 99, 9)}" for seed, shared in enumerate([passage, phrase] * 2, 66)]
-    rows = [{"doc_id": n, "text": text, "n_chars": text and len(text) or 0, "score": "mine"} for n, text in enumerate(texts)]
+    for seed, shared in enumerate([passage, phrase] * 2, 66):
+        texts.append(f"{prose(seed, 150)} {shared} {prose(seed + 99, 9)}")
+    rows = [{"doc_id": n, "text": text, "n_chars": len(text or ""), "score": "mine"} for n, text in enumerate(texts)]
     tables = {
         "documents": rows,
         "labels": [{"doc_id": n, "quality": int(not 40 <= n < 60)} for n in range(len(texts))],

@@ -52,7 +52,7 @@ def test_the_sample_corpus(spark, data_root):
 
 
 def test_split_characters_repeated_rows_and_clashing_columns(spark):
-    texts = ["A0123456789é!", "B0123456789è?", "only here once", "only here once", None, "0123456789 ", "only here once"]
+    texts = ["A0123456789é!", "B0123456789è?", *["only here once"] * 2, None, "0123456789 ", "only here once"]
     docs = documents(spark, texts, [1, 2, 3, 3, 4, 5, None], spans=[0] * 7)
     rows = remove_repeats(docs, 10).orderBy("doc_id").collect()
     assert [row.kept for row in rows] == [b"A\xa9!", b"B\xa8?", b"only here once", b"only here once", b"", b" "]
