@@ -48,16 +48,25 @@ def log10_chances(weights: np.ndarray, biases: np.ndarray, tokens: np.ndarray, f
 
 def descend(weights: np.ndarray, biases: np.ndarray, tokens: np.ndarray, features: np.ndarray, rate: float) -> None:
     """Update the weights by one pass of mini-batch gradient descent over the tokens, in shuffled order."""
-    order, columns = np.random.default_rng(0).permutation(len(tokens)), np.arange(WIDTH)
+    order = np.random.default_rng(0).permutation(len(tokens))
+    tokens, features = tokens[order], features.take(order, axis=1)
     for first in range(0, len(tokens), _BATCH_TOKENS):
-        batch = order[first : first + _BATCH_TOKENS]
+        batch = slice(first, first + _BATCH_TOKENS)
         for rows, gradient, targets in _softmaxes(weights, biases, tokens[batch], features[:, batch]):
             gradient[np.arange(len(targets)), targets] -= 1
             _, places, uses = np.unique(rows, return_inverse=True, return_counts=True)
             # A row that many tokens of the batch share moves by their mean gradient; their sum would overshoot.
             steps = (-rate / (1 + rate * uses)).astype(np.float32)[places]
             for row, step in zip(rows, steps):
-                np.add.at(weights.ravel(), (row[:, None] * WIDTH + columns).ravel(), (gradient * step[:, None]).ravel())
+                _add_rows(weights, row, gradient * step[:, None])
+
+
+def _add_rows(weights: np.ndarray, rows: np.ndarray, updates: np.ndarray) -> None:
+    """`weights[rows] += updates` where rows repeat. `add.at` is fast only on flat arrays, and faster on pairs."""
+    pairs = WIDTH // 2
+    cells = np.repeat((rows - np.arange(len(rows))) * pairs, pairs)
+    cells += np.arange(len(cells))
+    np.add.at(weights.view(np.complex64).ravel(), cells, updates.view(np.complex64).ravel())
 
 
 def _softmaxes(weights: np.ndarray, biases: np.ndarray, tokens: np.ndarray, features: np.ndarray) -> Iterator[tuple]:
