@@ -47,24 +47,27 @@ class Reach:
         """The periods in which the batch has rows."""
         return sorted(row.period for row in self.bounds)
 
+    def in_time(self, stored: DataFrame) -> DataFrame:
+        """The rows within the batch's time ranges. This is safe to push to a database that orders text differently."""
+        return stored.where(any_of(self._between(stored, start, end) for *_, start, end in self.bounds))
+
     def narrow(self, stored: DataFrame) -> DataFrame:
         """A part of `stored` with every row that could share its entity and time with a row of the batch.
 
         The bounds are pushed into the scan. If their counts show few enough spans, those are broadcast too.
         """
-        moment = F.date_from_unix_date if stored.schema[self.time].dataType == DATE else F.timestamp_micros
-        time, entity = F.col(self.time), F.col(self.entity)
-        within = stored.where(
-            any_of(
-                time.between(moment(F.lit(start)), moment(F.lit(end))) & entity.between(low, high)
-                for _, _, low, high, start, end in self.bounds
-            )
-        )
+        entity = F.col(self.entity)
+        boxes = (self._between(stored, *times) & entity.between(low, high) for _, _, low, high, *times in self.bounds)
+        within = stored.where(any_of(boxes))
         if sum(n_spans for _, n_spans, *_ in self.bounds) > MAX_BROADCAST_SPANS:
             return within
         in_span = _tick(stored, self.time).between(F.col("_from"), F.col("_to"))
         return within.join(F.broadcast(self.spans), (F.xxhash64(entity) == F.col("_entity")) & in_span, "left_semi")
 
+    def _between(self, stored: DataFrame, start: int, end: int) -> Column:
+        moment = F.date_from_unix_date if stored.schema[self.time].dataType == DATE else F.timestamp_micros
+        return F.col(self.time).between(moment(F.lit(start)), moment(F.lit(end)))
+
 
 def overlapping(stored: DataFrame, batch: DataFrame, entity: str, time: str) -> DataFrame:
     """`Reach.narrow` in one step, for rows that are not in a warehouse table."""
