@@ -93,11 +93,17 @@ def _contested(postings: DataFrame) -> DataFrame:
 
 
 def _unconnected_candidates(contested: DataFrame) -> DataFrame:
-    """Pairs with different labels. Holders of a token's majority label never meet each other."""
-    others = contested.select("token", F.struct("doc_id", "size", "reach", "label").alias("other"))
-    pairs = join_skewed(contested.where("label != majority"), others, ["token"])
-    pairs = pairs.where("other.label = majority OR other.label < label").where(_within_reach())
-    return pairs.selectExpr("least(doc_id, other.doc_id) AS a", "greatest(doc_id, other.doc_id) AS b").distinct()
+    """Pairs with different labels. Holders of a token's majority label never meet each other.
+
+    The others first meet the token's distinct sizes and reaches, so a set that is too odd to link with a crowd finds
+    that out without meeting each of its members.
+    """
+    members = contested.selectExpr("token", "struct(size, reach) AS other", "struct(doc_id, label) AS partner")
+    profiles = members.select("token", "other").distinct()
+    reachable = join_skewed(contested.where("label != majority"), profiles, ["token"]).where(_within_reach())
+    pairs = join_skewed(reachable, members, ["token", "other"])
+    pairs = pairs.where("partner.label = majority OR partner.label < label")
+    return pairs.selectExpr("least(doc_id, partner.doc_id) AS a", "greatest(doc_id, partner.doc_id) AS b").distinct()
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int, orders: int) -> DataFrame:
