@@ -39,10 +39,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75, or
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, orders: int = 3) -> DataFrame:
-    """The rows, with all their columns, whose id is the smallest of its group."""
+    """One row of each group, with all its columns: that of the smallest id."""
+    rows = one_row_per_id(docs.select("doc_id", "text", F.struct("*").alias("row")))
     kept = near_duplicate_groups(docs, width, percent, orders).where("doc_id = component_id")
     # The ids grow with the corpus and must not be broadcast, and whole texts need not be sorted to meet them.
-    return docs.join(kept.hint("shuffle_hash"), docs["doc_id"] == kept["doc_id"], "left_semi")
+    return rows.select("row.*").join(kept.hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
 
 
 def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75, orders: int = 3) -> tuple[DataFrame, DataFrame]:

@@ -4,8 +4,8 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from closebook.operators.keys import keep_last
 from closebook.storage.scratch import staged
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -33,8 +33,6 @@ def shard_count(spark: SparkSession, total: int | None, per_shard: int) -> int:
 
 
 def one_row_per_id(rows: DataFrame) -> DataFrame:
-    """Of rows `(id, value)`, keep each id's greatest value. Values are shuffled only if some id repeats."""
-    key, value = rows.columns
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
-        return rows
-    return rows.groupBy(key).agg(F.max(value).alias(value))
+    """Of rows `(id, value, ...)`, keep each id's row with the greatest value. Only ids move unless one repeats."""
+    key, value, *_ = rows.columns
+    return rows if rows.groupBy(key).count().where("count > 1").isEmpty() else keep_last(rows, [key], [value])

@@ -63,7 +63,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     texts = [prose(0, 30)] * 4 + [None]
     docs = documents(spark, texts, [2, 2, 3, None, 4], component_id=[9] * 5, size=["s"] * 5)
     kept = sorted(map(tuple, drop_near_duplicates(docs).collect()))
-    assert kept == [(2, texts[0], 9, "s"), (2, texts[0], 9, "s"), (4, None, 9, "s")]
+    assert kept == [(2, texts[0], 9, "s"), (4, None, 9, "s")]
 
 
 def test_an_empty_table(spark):

@@ -17,7 +17,7 @@ def folder(tmp_path):
         texts.append(f"{prose(seed, 150)} {shared} {prose(seed + 99, 9)}")
     rows = [{"doc_id": n, "text": text, "n_chars": len(text or ""), "score": "mine"} for n, text in enumerate(texts)]
     tables = {
-        "documents": rows,
+        "documents": [*rows, rows[5], rows[6] | {"doc_id": None}],
         "labels": [{"doc_id": n, "quality": int(not 40 <= n < 60)} for n in range(len(texts))],
         "benchmark": [{"item_id": 0, "text": item}],
     }
@@ -32,9 +32,10 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, str(folder)))
         assert docs.dtypes == columns or name == "packing"
+        assert name == "quality" or docs.where("doc_id = 5").count() == 1
         history.append({row.doc_id: row for row in docs.collect()})
     dropped = [set(before) - set(after) for before, after in zip(history, history[1:])]
-    assert dropped == [set(range(40, 60)), {60, 61}, set(), {62}, set()]
+    assert dropped == [set(range(40, 60)), {60, 61, None}, set(), {62}, set()]
     changed = {doc_id: row for doc_id, row in history[4].items() if row.text != history[0][doc_id].text}
     assert set(changed) == {66, 68} and all(row.n_chars == len(row.text) < 950 for row in changed.values())
 
