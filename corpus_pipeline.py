@@ -1,7 +1,8 @@
 """From raw documents to a packing plan for training: filter, de-duplicate, decontaminate and pack.
 
 Every stage takes all the documents that the one before kept. All but the last return the columns they were given.
-Rows without a `doc_id` go in the first stage that needs one; the operators state what other odd rows give.
+A null text counts as empty: the classifier judges it, no later stage drops it, and it packs as just the end token.
+Repeated rows and rows without a `doc_id` go with the near duplicates. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
