@@ -51,6 +51,6 @@ def adjusted_history(prices: DataFrame, notices: DataFrame) -> DataFrame:
 
 def readjust(warehouse: Warehouse, notices: DataFrame) -> DataFrame:
     """Rebuild the table `adjusted_prices` and return it. Notices without a security or date are set aside."""
-    warehouse.set_aside_once("keyless_corporate_actions", notices.where(any_null(_KEY)), "action_id")
+    warehouse.set_aside_once("keyless_corporate_actions", notices.where(any_null(_KEY)), ["action_id"])
     history = adjusted_history(warehouse.stored(SECURITY_PRICES).read(), notices)
     return warehouse.table("adjusted_prices", _KEY).replace(history)

@@ -14,7 +14,7 @@ def screened_pages(warehouse: Warehouse, payloads: DataFrame, feed: Feed, label:
     """The pages of a feed's complete requests, once its failures and incomplete requests are set aside."""
     envelopes = checkpoint(feed.envelopes(payloads))
     pages = checkpoint(feed.pages(envelopes))
-    warehouse.set_aside_once(f"{feed.endpoint}_responses", unused_responses(envelopes, pages), "payload_id", label)
+    warehouse.set_aside_once(f"{feed.endpoint}_responses", unused_responses(envelopes, pages), ["payload_id"], label)
     return pages
 
 
@@ -32,5 +32,5 @@ def quarantine_failures(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     failed = F.col("outcome") != "ok"
     inspected = inspect_responses(payloads).select(*payloads.columns, "outcome", "retryable")
     labelled = materialize(inspected.withColumn("body", F.when(failed, F.col("body"))))
-    warehouse.set_aside_once("quarantine", labelled.where(failed), "payload_id")
+    warehouse.set_aside_once("quarantine", labelled.where(failed), ["payload_id"])
     return labelled.drop("body")

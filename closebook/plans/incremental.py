@@ -65,7 +65,7 @@ def load_prices(warehouse: Warehouse, supply: Supplier, run: Run, stop_after: St
     found = warehouse.table("last_load/found_bars").replace(bars_in_windows(delivery, windows), run.label)
     if stop_after == "found":
         return LoadResult(windows, found)
-    warehouse.set_aside("unfit_found_bars", found.where(~fits()), run.label)
+    warehouse.set_aside_once("unfit_found_bars", found.where(~fits()), ["secid", "route", "arrival"], run.label)
     inserted = prices.append(_new_bars(found, prices), run.label)
     if stop_after == "prices":
         return LoadResult(windows, found, inserted)

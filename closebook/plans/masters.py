@@ -26,7 +26,7 @@ def reload_exchanges(warehouse: Warehouse, payloads: DataFrame, run_at: datetime
     pages = complete.where(F.col("request_id") == F.lit(latest))
     records = EXCHANGES_V2.rows(pages, payloads)
     with staged(conform(records, EXCHANGES, keep=ARRIVAL_ORDER)) as checked:
-        warehouse.set_aside("unfit_listed_exchanges", checked.where(~fits()), run.label)
+        warehouse.set_aside_once("unfit_listed_exchanges", checked.where(~fits()), ARRIVAL_ORDER, run.label)
         listed = keep_first(checked.where(fits()), EXCHANGES.key, ARRIVAL_ORDER)
         if latest is not None:
             listed = table.replace(listed.select(*EXCHANGES.schema.names), run.label)
@@ -44,7 +44,7 @@ def reload_securities(warehouse: Warehouse, payloads: DataFrame, run_at: datetim
     pages = screened_pages(warehouse, payloads, SECURITIES_V2, run.label)
     records = SECURITIES_V2.rows(pages, payloads)
     with staged(conform(records, SECURITIES, keep=ARRIVAL_ORDER)) as checked:
-        warehouse.set_aside("unfit_listed_securities", checked.where(~fits()), run.label)
+        warehouse.set_aside_once("unfit_listed_securities", checked.where(~fits()), ARRIVAL_ORDER, run.label)
         fitting = checked.where(fits())
         first_of_latest_request = ["request_id", -F.col("page_no"), -F.col("pos")]
         listed = keep_last(fitting, SECURITIES.key, first_of_latest_request).select(*SECURITIES.schema.names)

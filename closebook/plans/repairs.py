@@ -43,7 +43,7 @@ def repair_holes(warehouse: Warehouse, payloads: DataFrame, history_files: DataF
     offers = (_vendor_bars(warehouse, payloads, missing, run), _file_bars(warehouse, history_files))
     wanted = (join_skewed(bars, missing, _DAY, "left_semi") for bars in offers)
     found = warehouse.table("last_repair/found_bars").replace(stack(*wanted), run.label)
-    warehouse.set_aside("unfit_repair_bars", found.where(~fits()), run.label)
+    warehouse.set_aside_once("unfit_repair_bars", found.where(~fits()), _PRECEDENCE, run.label)
     inserted = prices.append(keep_first(found.where(fits()).drop("reasons"), _DAY, _PRECEDENCE), run.label)
     counts = stack(tally(found, "num_new_records"), tally(inserted, "num_insert_records"))
     record_run(warehouse, run, SECURITY_PRICES.name, counts)

@@ -66,7 +66,7 @@ class Warehouse:
         """Keep rows that a job could not use in the table `set_aside/<name>`."""
         return self.table(f"set_aside/{name}").append(rows, label)
 
-    def set_aside_once(self, name: str, rows: DataFrame, id_column: str, label: str | None = None) -> DataFrame:
-        """`set_aside` for jobs that meet the same rows in every run: ids that are there already are skipped."""
+    def set_aside_once(self, name: str, rows: DataFrame, ids: Sequence[str], label: str | None = None) -> DataFrame:
+        """`set_aside` for jobs that meet the same rows in every run: rows whose `ids` are there are skipped."""
         table = self.table(f"set_aside/{name}", schema=rows.schema)
-        return table.append(rows.join(table.read(), id_column, "left_anti"), label)
+        return table.append(rows.join(table.read(), list(ids), "left_anti"), label)
