@@ -3,10 +3,11 @@
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
 from closebook.llm.arrays import run_bounds
 
-BLOCKS = "shard long, block binary"
+BLOCKS = "shard int, block binary"
 
 
 def to_blocks(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -18,7 +19,13 @@ def to_blocks(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     compress = zstandard.ZstdCompressor(level=1).compress
     # Bytes of equal significance lie together, so the constant ones compress to nothing.
     blocks = [compress(records[start:stop].T.tobytes()) for start, stop in zip(bounds, bounds[1:])]
-    return pa.record_batch({"shard": shards[bounds[:-1]], "block": pa.array(blocks, pa.binary())})
+    return pa.record_batch({"shard": shards[bounds[:-1]].astype(np.int32), "block": pa.array(blocks, pa.binary())})
+
+
+def by_shard(rows: DataFrame) -> GroupedData:
+    """Group rows by their integer `shard`. Shards are dealt to tasks in turn; hashing would give some twice as many."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, "shard").groupBy("shard")
 
 
 def from_blocks(rows: pa.Table, fields: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import bounds_of, find, row_numbers, run_bounds, scramble
-from closebook.llm.blocks import BLOCKS, from_blocks, to_blocks
+from closebook.llm.blocks import BLOCKS, by_shard, from_blocks, to_blocks
 from closebook.llm.staging import Stage, shard_count, staging
 from closebook.llm.words import ngram_hashes, split_words, text_chunks
 
@@ -62,7 +62,7 @@ def ordered_sets(texts: DataFrame, width: int, percent: int, orders: int, stage:
     postings = texts.mapInArrow(partial(_postings, width, shards, hot), BLOCKS)
     homes = sizes.select(F.pmod("home", F.lit(shards)).alias("shard"), "doc_id", "size")
     with staging(spark) as stage_briefly:
-        shared = stage_briefly(postings.groupBy("shard").applyInArrow(lambda rows: _tokens(rows, shards, hot), BLOCKS))
+        shared = stage_briefly(by_shard(postings).applyInArrow(lambda rows: _tokens(rows, shards, hot), BLOCKS))
         sets = shared.groupBy("shard").cogroup(homes.groupBy("shard")).applyInArrow(
             lambda blocks, docs: _sets(blocks, docs, percent, orders),
             "doc_id long, size long, tokens array<long>, prefixes array<array<int>>, digest binary",
