@@ -57,7 +57,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
             if True not in open_bytes:
                 break
             texts = texts.where(crowded).select("doc_id", "origin", "text")
-        return materialize(_merge_spans(reduce(DataFrame.union, found)))
+        # Spans grow with the corpus, so no join should broadcast them, and none should sort whole texts to meet them.
+        return materialize(_merge_spans(reduce(DataFrame.union, found))).hint("shuffle_hash")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -101,7 +102,7 @@ def _classify(segments: DataFrame) -> DataFrame:
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct("start", "size", "bucket", "rivals")).alias("wanted")
-    requests = texts.join(segments.groupBy("doc_id", "origin").agg(wanted), ["doc_id", "origin"])
+    requests = texts.join(segments.groupBy("doc_id", "origin").agg(wanted).hint("shuffle_hash"), ["doc_id", "origin"])
     return requests.mapInArrow(_slice_segments, "doc_id long, origin int, text binary, bucket long, rivals long")
 
 
