@@ -36,7 +36,7 @@ CROWDED_BUCKET_SEGMENTS = 1500
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """`doc_id` and the ascending, maximal byte `spans` (`start`, exclusive `stop`) of each document that has repeats."""
+    """`doc_id` and the ascending, maximal byte `spans` (`start`, exclusive `stop`) of each document with repeats."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     spark = docs.sparkSession
