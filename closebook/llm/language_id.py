@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.arrays import bounds_of, find, ranges, row_numbers, run_bounds, scramble
 from closebook.llm.crf import Features, emission_scores, fit_crf, forward_backward
+from closebook.llm.staging import staging
 from closebook.llm.words import Words, hash_strings, id_and_text, split_words, summed_counts, text_chunks
 
 UNDETERMINED = "und"
@@ -38,26 +39,22 @@ class LanguageTagger(NamedTuple):
 
 
 def fit_language_tagger(
-    docs: DataFrame, examples_per_language: int = 400, lexicon_size: int = 1000, passes: int = 25
+    docs: DataFrame, examples_per_language: int = 400, lexicon_size: int = 10_000, passes: int = 25
 ) -> LanguageTagger:
     """Learn from the documents that have a `lang`.
 
-    A language's lexicon is its `lexicon_size` most frequent words in all of them. The weights are fitted to one
-    excerpt from each of at most `examples_per_language` documents. Labels name whole documents, so switches are
-    learned from sequences that are spliced together from short runs of those excerpts.
+    A language's lexicon holds the words that make up at least one in `lexicon_size` of all its words, so it has no
+    more entries than that. The weights are fitted to one excerpt from each of at most `examples_per_language`
+    documents. Labels name whole documents, so switches are learned from sequences that are spliced together from
+    short runs of those excerpts.
     """
     labelled = id_and_text(docs.where(F.col("lang").isNotNull()), "lang")
-    place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))).cast("int") + 1
-    excerpts = labelled.withColumn("text", F.substring("text", place, _EXCERPT_CHARACTERS))
-    with_letters = excerpts.where(F.col("text").rlike(r"\p{L}"))
-    chosen = _first_per_language(with_letters, examples_per_language, F.hash("doc_id"), F.col("text"))
-    sample = chosen.toArrow().sort_by([(name, "ascending") for name in excerpts.columns])
+    sample = _excerpts(labelled, examples_per_language)
     languages, doc_labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     if not len(languages):
         return LanguageTagger([], *(np.empty(0) for _ in range(4)))
 
-    counts = labelled.mapInArrow(_word_counts, "lang string, word long, n long").groupBy("lang", "word").sum("n")
-    entries = _first_per_language(counts.toDF("lang", "word", "n"), lexicon_size, F.desc("n"), F.col("word")).toArrow()
+    entries = _common_words(labelled, lexicon_size)
     lexicon, rows = np.unique(entries["word"].to_numpy(), return_inverse=True)
     membership = np.zeros((len(lexicon), len(languages)), bool)
     np.logical_or.at(membership, rows, entries["lang"].to_numpy()[:, None] == languages)
@@ -126,9 +123,27 @@ def _posteriors(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield chunk["doc_id"], words, chances, names
 
 
-def _first_per_language(rows: DataFrame, limit: int, *order: Column) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= limit).drop("place")
+def _excerpts(labelled: DataFrame, limit: int) -> pa.Table:
+    """A hash first thins each language to about twice the limit, so that no task sees a whole language."""
+    place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))).cast("int") + 1
+    with_letters, draw = labelled.where(F.col("text").rlike(r"\p{L}")), F.xxhash64("doc_id", "lang")
+    thinned = with_letters.where(F.pmod(draw, _per_language(with_letters, F.count("*"))) < 2 * limit)
+    excerpts = thinned.withColumn("text", F.substring("text", place, _EXCERPT_CHARACTERS))
+    numbered = excerpts.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")))
+    return numbered.where(F.col("number") <= limit).toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])
+
+
+def _common_words(labelled: DataFrame, one_in: int) -> pa.Table:
+    with staging(labelled.sparkSession) as stage:
+        partial = labelled.mapInArrow(_word_counts, "lang string, word long, n long")
+        counts = stage(partial.groupBy("lang", "word").agg(F.sum("n").alias("n")))
+        return counts.where(F.col("n") >= _per_language(counts, F.sum("n")) / one_in).toArrow()
+
+
+def _per_language(rows: DataFrame, total: Column) -> Column:
+    """The total of each row's own language."""
+    entries = [F.lit(value) for entry in rows.groupBy("lang").agg(total).collect() for value in entry]
+    return F.try_element_at(F.create_map(*entries).cast("map<string,long>"), "lang")
 
 
 def _letter_words(texts: pa.Array) -> Words:
