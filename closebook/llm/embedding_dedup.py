@@ -1,19 +1,22 @@
 """Finding near-duplicate embeddings from binary codes, with exact cosines only where the codes leave a link possible.
 
 1. Every vector is encoded (see `binary_codes`), and identical vectors collapse into one that carries their number.
-2. Codes are hashed into buckets by some of their bits, in as many tables as the wanted recall needs. A crowded
-   bucket is cut into blocks, and each pair of blocks is a *tile*, the bounded unit of work.
-3. In each tile, confidence bounds pick the pairs that may be links. Only their vectors are then fetched and compared
-   in double precision. A pair is judged in the first table that brings it together, so it counts once.
+2. Codes are hashed into buckets by some of their bits, in as many tables as the wanted recall needs.
+3. In a crowded bucket, the vectors within half the threshold's angle of one leader form a *ball*. They all link with
+   each other, so a huge group of near copies is counted rather than compared.
+4. Buckets are cut into blocks, and each pair of blocks that are not of one ball is a *tile*, the bounded unit of work.
+   There, confidence bounds pick the pairs that may be links. Only their vectors are then fetched and compared in
+   double precision. A pair is judged in the first table that brings it together, so it counts once.
 
 Tiles report link counts and a spanning forest, never the pairs themselves.
 """
 
 from collections.abc import Iterator
-from math import ceil, log2
+from math import acos, ceil, cos, log2
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +24,12 @@ from pyspark.sql import functions as F
 from closebook.llm.arrays import to_lists
 from closebook.llm.binary_codes import Codebook, tables_needed
 from closebook.llm.clusters import smallest_reachable, spanning_stars, with_label
-from closebook.llm.staging import one_row_per_id, staging
+from closebook.llm.staging import Stage, one_row_per_id, staging
 from closebook.operators.joins import join_skewed
 from closebook.storage.scratch import materialize
 
-_TILE = ("dimension", "table", "key", "low", "high")
+_BUCKET = ["dimension", "table", "key"]
+_TILE = [*_BUCKET, "low", "high"]
 _MIN_KEY_BITS = 4
 _VALUES_PER_STEP = 1 << 18
 
@@ -57,21 +61,17 @@ def embedding_groups(
         key_bits = max(_MIN_KEY_BITS, ceil(log2(2 * max(distinct.count(), 1) / block_rows)))
         search = _TileSearch(threshold, deviations, tables_needed(threshold, key_bits, recall), key_bits)
 
-        tiles = _tiles(distinct.drop("digest"), search, block_rows)
+        balls = _balls(search.in_every_table(distinct), named, threshold, block_rows)
+        distinct = stage(distinct.join(balls, "vec_id", "left"))
+        tiles = _tiles(search.in_every_table(distinct.drop("digest")), block_rows)
         suspects = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.suspects(tile), tiles.schema)
         compared = join_skewed(suspects, named, ["vec_id"]).groupBy(*_TILE)
         layout = "original long, links long, linked_to long"
         found = stage(compared.applyInArrow(lambda tile: search.links(tile), layout))
 
-        labels = smallest_reachable(found.select("original", "linked_to"), stage)
-        originals = distinct.selectExpr("digest", "copies", "vec_id AS original")
-        originals = originals.join(found.groupBy("original").agg(F.sum("links").alias("links")), "original", "left")
-        members = join_skewed(encoded, with_label(originals, "original", labels, "label"), ["digest"])
-        result = named.select("vec_id").join(members, "vec_id", "left").selectExpr(
-            "vec_id",
-            "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
-            "coalesce(label, vec_id) AS component_id",
-        )
+        members = join_skewed(encoded, _groups_by_digest(distinct, found, stage), ["digest"])
+        result = named.select("vec_id").join(members, "vec_id", "left")
+        result = result.selectExpr("vec_id", "coalesce(links, 0) AS n_links", "coalesce(label, vec_id) AS component_id")
         return materialize(result.withColumn("kept", F.expr("vec_id = component_id")))
 
 
@@ -82,8 +82,12 @@ class _TileSearch:
         self.threshold, self.deviations, self.tables, self.key_bits = threshold, deviations, tables, key_bits
         self._by_dimension: dict[int, tuple[Codebook, np.ndarray]] = {}
 
-    def keys(self, dimensions: pa.Array, codes: pa.Array) -> pa.Array:
-        """Each code's bucket in every table."""
+    def in_every_table(self, codes: DataFrame) -> DataFrame:
+        """Each code once per `table`, with the `key` of its bucket there."""
+        keys = F.arrow_udf(lambda dimensions, some: self._keys(dimensions, some), "array<long>")("dimension", "code")
+        return codes.select("*", F.posexplode(keys).alias("table", "key"))
+
+    def _keys(self, dimensions: pa.Array, codes: pa.Array) -> pa.Array:
         keys = np.zeros((len(codes), self.tables), np.int64)
         for dimension, rows in _rows_by_value(dimensions.to_numpy()):
             bits = np.unpackbits(_matrix(codes.take(rows)).view(np.uint8), axis=1)
@@ -120,10 +124,9 @@ class _TileSearch:
         sides = [np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high)]
         places = codebook.may_reach(*((codes[rows], factors[rows]) for rows in sides), self.threshold, self.deviations)
         left, right = (rows[place] for rows, place in zip(sides, places))
-        if low == high:
-            ids = tile["vec_id"].to_numpy()
-            ascending = ids[left] < ids[right]
-            left, right = left[ascending], right[ascending]
+        ids, balls = tile["vec_id"].to_numpy(), pc.coalesce(tile["ball"], tile["vec_id"]).to_numpy()
+        wanted = (balls[left] != balls[right]) & ((ids[left] < ids[right]) | (low < high))
+        left, right = left[wanted], right[wanted]
         for mask in masks[:table]:
             new = ((codes[left] ^ codes[right]) & mask).any(axis=1)
             left, right = left[new], right[new]
@@ -155,17 +158,46 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _tiles(codes: DataFrame, search: _TileSearch, block_rows: int) -> DataFrame:
-    """Each code once for every tile that it lies in, with its own `block`."""
-    keys = F.arrow_udf(lambda dimensions, codes: search.keys(dimensions, codes), "array<long>")("dimension", "code")
-    hashed, bucket = codes.select("*", F.posexplode(keys).alias("table", "key")), list(_TILE[:3])
-    crowded = hashed.groupBy(bucket).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
-    placed = join_skewed(hashed, crowded, bucket, "left").selectExpr(
-        *(f"`{name}`" for name in hashed.columns),
-        "pmod(xxhash64(vec_id), coalesce(blocks, 1)) AS block",
-        "explode(sequence(0, coalesce(blocks, 1) - 1)) AS other",
-    )
-    return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+def _balls(hashed: DataFrame, vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """`vec_id` and `ball` for the vectors that lie close to the leader of one of their crowded buckets."""
+    leader = F.min_by("vec_id", F.xxhash64("vec_id")).alias("ball")
+    crowded = hashed.groupBy(_BUCKET).agg(F.count("*").alias("n"), leader).where(F.col("n") > block_rows)
+    offers = join_skewed(hashed, crowded, _BUCKET).select("vec_id", "ball").distinct().join(vectors, "vec_id")
+    offers = join_skewed(offers, vectors.toDF("ball", "centre"), ["ball"])
+    inside = offers.where(F.arrow_udf(_cosines, "double")("embedding", "centre") >= cos(acos(threshold) / 2) + 1e-9)
+    return inside.groupBy("vec_id").agg(F.min_by("ball", F.xxhash64("ball")).alias("ball"))
+
+
+def _cosines(these: pa.Array, those: pa.Array) -> pa.Array:
+    cosines = np.zeros(len(these))
+    for _, rows in _rows_by_value(these.value_lengths().to_numpy()):
+        left, right = (_scaled(_matrix(side.take(rows))) for side in (these, those))
+        cosines[rows] = np.vecdot(left, right) / np.sqrt(np.vecdot(left, left) * np.vecdot(right, right))
+    return pa.array(cosines)
+
+
+def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
+    """Each code once for every tile that it lies in. A bucket's loose blocks precede those of its largest ball."""
+    shares = hashed.groupBy(*_BUCKET, "ball").agg(F.count("*").alias("n"))
+    largest = F.expr("max(struct(n, ball)) FILTER (WHERE ball IS NOT NULL) AS largest")
+    crowded = shares.groupBy(_BUCKET).agg(F.sum("n").alias("n"), largest).where(F.col("n") > block_rows)
+    in_ball, n_in_ball = F.col("ball") == F.col("largest.ball"), F.coalesce("largest.n", F.lit(0))
+    loose, tight = F.ceil((F.coalesce("n", F.lit(1)) - n_in_ball) / block_rows), F.ceil(n_in_ball / block_rows)
+    block = F.when(in_ball, loose + F.pmod(F.hash("vec_id"), tight)).otherwise(F.pmod(F.hash("vec_id"), loose))
+    partners = F.when(in_ball, loose).otherwise(loose + tight)
+    placed = join_skewed(hashed, crowded, _BUCKET, "left").where(partners > 0)
+    placed = placed.select(*hashed.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)))
+    return placed.withColumns({"low": F.least("block", "col"), "high": F.greatest("block", "col")}).drop("col")
+
+
+def _groups_by_digest(distinct: DataFrame, found: DataFrame, stage: Stage) -> DataFrame:
+    """Each distinct vector's `label` and its `links`: those `found` in tiles, and the rest of its ball or copies."""
+    originals = distinct.selectExpr("digest", "copies", "vec_id AS original", "coalesce(ball, vec_id) AS ball")
+    labels = smallest_reachable(found.drop("links").union(originals.select("original", "ball")), stage)
+    sized = join_skewed(originals, originals.groupBy("ball").agg(F.sum("copies").alias("size")), ["ball"])
+    counted = sized.join(found.groupBy("original").agg(F.sum("links").alias("links")), "original", "left")
+    labelled = with_label(counted, "original", labels, "label")
+    return labelled.selectExpr("digest", "label", "coalesce(links, 0) + size - 1 AS links")
 
 
 def _rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

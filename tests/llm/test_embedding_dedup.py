@@ -39,9 +39,10 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert n_links[:800].mean() >= 0.97 and n_links.max() == 1 and not n_links[800:].any()
 
 
-def test_a_crowd_cut_into_tiles_equals_brute_force(spark):
+@pytest.mark.parametrize("spread", [0.05, 0.17], ids=["one ball", "several balls"])
+def test_a_crowd_cut_into_tiles_equals_brute_force(spark, spread):
     random = np.random.default_rng(3)
-    crowd = random.normal(size=64) + 0.1 * random.normal(size=(150, 64))
+    crowd = random.normal(size=64) + spread * random.normal(size=(150, 64))
     vectors = random.permutation(np.vstack([crowd, crowd[:20], [crowd[0] * 3] * 90, *pairs_at(0.98, 60, 4)]))
     linked = (units(vectors) @ units(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     labels = components(range(len(vectors)), np.argwhere(linked).tolist())
