@@ -1,5 +1,7 @@
 """Encoding whole texts with a vocabulary file of the `tokenizers` library."""
 
+import re
+import struct
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -13,7 +15,10 @@ from closebook.llm.words import split_words, text_chunks
 
 TOKEN_ID = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 256
+# The letters of Latin-1, and the marks that commonly follow a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_STOPS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_STOPS}]*)")
 
 
 class TextEncoder:
@@ -24,40 +29,77 @@ class TextEncoder:
     """
 
     def __init__(self, spark: SparkSession, path: str, word_by_word: bool = False):
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+        definition = Path(path).read_text(encoding="utf-8")
+        self._definition = spark.sparkContext.broadcast(definition)
         self._word_by_word = word_by_word
+        self._spelling = _letter_spelling(Tokenizer.from_str(definition)) if word_by_word else None
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Chunks of the rows, each with the token ids of its `text` column and every row's bounds among them."""
         tokenizer = Tokenizer.from_str(self._definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        remembered: dict[str, bytes] = {}
+        word_ids = _WordIds(tokenizer, self._spelling)
         for chunk in text_chunks(batches):
             if self._word_by_word:
-                yield chunk, *_encode_words(tokenizer, chunk["text"], remembered)
+                yield chunk, *_encode_words(word_ids, chunk["text"])
             else:
                 yield chunk, *_encode_texts(tokenizer, chunk["text"])
 
 
+class _WordIds(dict):
+    """The packed ids of words, worked out on first use."""
+
+    def __init__(self, tokenizer: Tokenizer, spelling: dict[int, str] | None):
+        self._encode, self._merge, self._spelling = tokenizer.encode, tokenizer.model.tokenize, spelling
+
+    def __missing__(self, word: str) -> bytes:
+        plain = self._spelling and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = _packed(self._encode(word, add_special_tokens=False).ids)
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        else:
+            ids = _packed([token.id for token in self._merge(word.translate(self._spelling))])
+        self[word] = ids
+        return ids
+
+
+def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each letter is spelled by the time it reaches the tokenizer's model, if that never depends on its neighbour.
+
+    Normalising and pre-tokenising take two thirds of a word's time, and with this table plain words skip both. It is
+    given only if every pair of letters stays one piece, every stop starts another, and no added token interferes.
+    """
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if normalizer is None or splitter is None or any(set(token) <= {*_LETTERS, *_STOPS} for token in added):
+        return None
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    every_pair = (letter.join(_LETTERS) for letter in _LETTERS)
+    whole = all(pieces(word) == [word.translate(spelling)] for word in every_pair)
+    parted = all(pieces(letter + stop) == pieces(letter) + pieces(stop) for letter in _LETTERS for stop in _STOPS)
+    return spelling if whole and parted else None
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID) for text in texts.to_pylist()]
     return np.concatenate(ids), bounds_of([len(row) for row in ids])
 
 
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array, remembered: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    if len(remembered) > MAX_REMEMBERED_WORDS:
-        remembered.clear()
+def _encode_words(word_ids: _WordIds, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    if len(word_ids) > MAX_REMEMBERED_WORDS:
+        word_ids.clear()
     words = split_words(texts)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-    new = [word for word in vocabulary if word not in remembered]
-    for first in range(0, len(new), _WORDS_PER_CALL):
-        some = new[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, TOKEN_ID).tobytes()
-        cuts = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * TOKEN_ID.itemsize).tolist()
-        remembered.update((word, packed[start:stop]) for word, start, stop in zip(some, cuts, cuts[1:]))
-    encoded = [remembered[word] for word in vocabulary]
+    encoded = [word_ids[word] for word in words.vocabulary.to_numpy(zero_copy_only=False)]
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
     ids = np.frombuffer(b"".join(encoded), TOKEN_ID)[ranges(bounds_of(sizes)[words.codes], sizes[words.codes])]
     return ids, bounds_of(sizes[words.codes])[words.bounds]
