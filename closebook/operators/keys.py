@@ -66,8 +66,3 @@ def _keep_one(rows: DataFrame, key: Sequence[str], order: Order, pick: Callable[
     values = [name for name in rows.columns if name not in key]
     chosen = rows.groupBy(*key).agg(pick(F.struct(*values), F.struct(*order)).alias("_row"))
     return chosen.select(*key, "_row.*").select(*rows.columns)
-
-
-def _as_text(earliest: Column, latest: Column) -> tuple[Column, Column]:
-    """Bounds widened to whole days and written out, since Python cannot hold every date that Spark can."""
-    return earliest.cast("date").cast("string"), F.date_add(latest.cast("date"), 1).cast("string")

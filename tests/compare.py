@@ -8,7 +8,6 @@ from pathlib import Path
 import duckdb
 
 from closebook.queries.catalog import equivalent_sql
-from closebook.schemas import INPUT_SCHEMAS, STORED_TABLES
 
 
 def records(frame):
@@ -43,10 +42,8 @@ def assert_same_rows(actual, expected):
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in (*STORED_TABLES, *INPUT_SCHEMAS):
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
