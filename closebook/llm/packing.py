@@ -50,8 +50,10 @@ def pack_pieces(
     Pieces are dealt into shards by a hash of `doc_id` and `piece`, so that each shard has the corpus's mix of
     lengths, and every shard is packed by bin completion. Its search takes at most `steps_per_piece` steps per piece;
     the result is never worse than best fit. Ties in length go by `doc_id` and `piece`, and all columns are kept.
+    If repeats of one piece would overfill a shard, pieces are dealt by their place in the table instead.
     """
-    pieces = materialize(pieces.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(0).cast("long"))))
+    unplaced = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
+    pieces = materialize(pieces.withColumns(unplaced))
     shards = max(1, -(-pieces.count() // pieces_per_shard))
 
     def pack(shard: pa.Table) -> pa.Table:
@@ -68,7 +70,9 @@ def pack_pieces(
         }
         return pa.table(dict(zip(shard.column_names, shard.columns)) | placed)
 
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+    by_piece, by_place = (F.pmod(F.xxhash64(*key), F.lit(shards)) for key in (["doc_id", "piece"], ["sequence_id"]))
+    overfull = pieces.groupBy(by_piece).count().where(F.col("count") > 2 * pieces_per_shard)
+    dealt = pieces.withColumn("sequence_id", by_piece if overfull.isEmpty() else by_place)
     return dealt.groupBy("sequence_id").applyInArrow(pack, dealt.schema)
 
 

@@ -104,3 +104,17 @@ def test_the_histogram_answers_like_the_documents(spark, name, word_by_word):
     assert sorted(map(tuple, truncated_totals(histogram, limits).collect())) == expected
     quantiles = dict(zip(shares, np.quantile(lengths, shares, method="inverted_cdf")))
     assert dict(length_quantiles(histogram, shares).collect()) == quantiles
+
+
+def test_repeats_of_one_piece_are_spread_over_the_shards(spark, monkeypatch):
+    def within_bounds(lengths, *limits):
+        if len(lengths) > 200:
+            raise ValueError(f"a shard holds {len(lengths)} pieces")
+        return complete_bins(lengths, *limits)
+
+    monkeypatch.setattr("closebook.llm.packing.complete_bins", within_bounds)
+    pieces = spark.range(1500).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "0 AS piece", "25L AS length")
+    packed = pack_pieces(pieces, capacity=100, pieces_per_shard=100).collect()
+    assert sorted(row.doc_id for row in packed) == sorted(row.doc_id for row in pieces.collect())
+    assert len({(row.sequence_id, row.offset) for row in packed}) == 1500
+    assert {row.offset for row in packed} == {0, 25, 50, 75} and len({row.sequence_id for row in packed}) < 375 + 15
