@@ -82,9 +82,9 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400, spare: Callable[[byte
         return "".join(part.decode(errors="ignore") for part in _parts_between(text, cuts)).encode()
 
     spans = repeated_spans(docs, min_bytes)
-    marked = docs.where(F.col("doc_id").isNotNull()).join(spans, "doc_id", "left")
+    marked = docs.where(F.col("doc_id").isNotNull()).join(spans, docs["doc_id"] == spans["doc_id"], "left")
     cut = with_costly_column(marked, "text", _cut(F.col("text").cast("binary"), spans["spans"], shorten).cast("string"))
-    return cut.where(spans["spans"].isNull() | F.col("text").rlike(r"\S")).drop(spans["spans"]).select(docs.columns)
+    return cut.where(spans["spans"].isNull() | F.col("text").rlike(r"\S")).drop(spans["doc_id"], spans["spans"])
 
 
 def _classify(segments: DataFrame) -> DataFrame:

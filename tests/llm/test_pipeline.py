@@ -15,7 +15,8 @@ def folder(tmp_path):
     texts += [texts[0], edited(texts[1], 0, 2), f"{prose(62, 150)} {item}", None, "", prose(65, 30_000)]
     for seed, shared in enumerate([passage, phrase] * 2, 66):
         texts.append(f"{prose(seed, 150)} {shared} {prose(seed + 99, 9)}")
-    rows = [{"doc_id": n, "text": text, "n_chars": len(text or ""), "score": "mine"} for n, text in enumerate(texts)]
+    extra = dict.fromkeys(("meta.url", "score", "spans", "row", "component_id", "item_id"), "mine")
+    rows = [extra | {"doc_id": n, "text": text, "n_chars": len(text or "")} for n, text in enumerate(texts)]
     tables = {
         "documents": [*rows, rows[5], rows[6] | {"doc_id": None}],
         "labels": [{"doc_id": n, "quality": int(not 40 <= n < 60)} for n in range(len(texts))],
