@@ -39,9 +39,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for rows that are no longer needed after the block. The folder made for them is removed."""
     folder = scratch_folder(rows.sparkSession, "stage")
-    written = _write_and_read(rows, folder)
     try:
-        yield written
+        yield _write_and_read(rows, folder)
     finally:
         system, location = files.locate(rows.sparkSession, folder)
         system.delete(location, True)
