@@ -1,5 +1,7 @@
-"""Making jobs crash between their writes."""
+"""Making jobs crash between their writes, or lose their workers on the way."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -36,3 +38,28 @@ def _finish(job):
         else:
             return n_crashes
     raise AssertionError("the job repeats its writes without end")
+
+
+@contextmanager
+def losing_shuffle_output(spark, jobs_apart=6):
+    """Tell Spark again and again that its only worker is gone, and with it all shuffle output so far.
+
+    Gives the list of the jobs that were running at a loss.
+    """
+    context, losses, finished = spark.sparkContext._jsc.sc(), [], threading.Event()
+    host = context.env().blockManager().blockManagerId().host()
+
+    def keep_losing():
+        while not finished.wait(0.05):
+            running = spark.sparkContext.statusTracker().getActiveJobsIds()
+            if running and (not losses or min(running) >= losses[-1] + jobs_apart):
+                context.dagScheduler().workerRemoved("worker", host, "lost on purpose")
+                losses.append(max(running))
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(keep_losing)
+        try:
+            yield losses
+        finally:
+            finished.set()
+            losing.result()

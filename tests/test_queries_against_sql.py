@@ -5,6 +5,7 @@ import pytest
 from closebook.queries.catalog import QUERIES, equivalent_sql
 from tests.compare import assert_matches_sql
 from tests.damage import damaged_copy
+from tests.faults import losing_shuffle_output
 
 STATED_IN_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 # One query for each parser and kind of table change. The others meet the damaged data in the sweep.
@@ -26,3 +27,10 @@ def test_on_the_sample_data(spark, data_dir, name):
 )
 def test_on_damaged_data(spark, damaged_dir, name):
     assert_matches_sql(spark, damaged_dir, QUERIES[name])
+
+
+@pytest.mark.parametrize("name", ["nightly_load_marks", "upsert_bars"])
+def test_while_workers_are_lost(spark, data_root, name):
+    with losing_shuffle_output(spark, jobs_apart=3) as losses:
+        assert assert_matches_sql(spark, f"{data_root}/sf0.001", QUERIES[name])
+    assert losses
