@@ -43,6 +43,15 @@ def test_verbatim_edited_and_partial_copies_are_found(spark):
     assert leaks[4].item_id == 1 and leaks[7].start == 80_000
 
 
+def test_items_of_very_different_lengths_are_each_found_whole(spark):
+    medium, long = f"{ITEM} {prose(3, 500)}", prose(4, 2500)
+    texts = [f"{prose(seed, 900)} {item} {prose(seed + 5, 900)}" for seed, item in enumerate((ITEM, medium, long), 10)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, ITEM, medium, long)).collect()
+    found = {(row.doc_id, row.item_id): (row.overlap, row.start, row.stop) for row in leaks}
+    sizes = {(0, 0): 40, (0, 1): 40, (1, 0): 40, (1, 1): 540, (2, 2): 2500}
+    assert found == {pair: (size, 900, 900 + size) for pair, size in sizes.items()}
+
+
 def test_every_verbatim_item_in_the_sample_corpus_is_found(spark, data_dir):
     docs, items = (queries.read_corpus_table(spark, data_dir, name).collect() for name in ("documents", "benchmark"))
     verbatim = {doc.doc_id for doc in docs if any(item.text in doc.text for item in items)}
