@@ -5,6 +5,8 @@ A null text counts as empty: the classifier judges it, no later stage drops it,
 Repeated rows and rows without a `doc_id` go with the near duplicates. No documents give no rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from closebook.llm.jaccard import drop_near_duplicates
 from closebook.llm.quality import keep_good
 from closebook.llm.queries import MIN_QUALITY, packing_plan, quality_model, read_corpus_table
 from closebook.llm.repeats import without_repeats
-from closebook.storage.scratch import materialize
+from closebook.storage.scratch import materialize, staged
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read back."""
+    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read back.
+
+    A stage's table is removed once the next one is written, so the folder never holds more than two of them.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as tables:
+        for stage in earlier:
+            with tables.pop_all():
+                docs = tables.enter_context(staged(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))

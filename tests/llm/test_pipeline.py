@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from closebook.storage.scratch import materialize
+from tests.faults import losing_shuffle_output
 from tests.llm.corpus import edited, prose
 
 
@@ -41,6 +44,16 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
     assert set(changed) == {66, 68} and all(row.n_chars == len(row.text) < 950 for row in changed.values())
 
 
+def test_a_run_outlives_lost_workers_and_leaves_no_texts_behind(spark, folder):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("stage-*/*.parquet"))
+    with losing_shuffle_output(spark) as losses:
+        packed = corpus_pipeline.run(spark, str(folder)).collect()
+    assert losses and sorted(row.doc_id for row in packed if row.piece == 0) == [*range(40), *range(63, 70)]
+    left = set(scratch.glob("stage-*/*.parquet")) - before
+    assert left and not any("text" in pq.read_schema(path).names for path in left)
+
+
 def test_no_documents(spark, folder):
     pq.write_table(pq.read_table(folder / "documents.parquet")[:0], folder / "documents.parquet")
     assert corpus_pipeline.run(spark, str(folder)).collect() == []
