@@ -1,13 +1,53 @@
 """Shuffling many small integer records as a few compressed blocks, at a fraction of the cost of a row each."""
 
+from collections.abc import Callable, Iterator
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from closebook.llm.arrays import run_bounds
+from closebook.llm.arrays import run_bounds, slices_by_weight
 
 BLOCKS = "shard int, block binary"
+# A sender holds some 300,000 records at a time, which makes about ten for each of this many blocks.
+MAX_DIRECT_SHARDS = 1 << 15
+_RELAYED_BYTES = 8 << 20
+
+
+class Route:
+    """The way of two-field records to the one of `shards` that the hash `address` of their fields names.
+
+    Split among very many shards, a sender's records would each make a block of their own. Beyond `MAX_DIRECT_SHARDS`
+    they therefore travel in two hops: to a relay for a range of shards, which pools many senders' records, and on.
+    """
+
+    def __init__(self, shards: int, address: Callable[[np.ndarray, np.ndarray], np.ndarray]):
+        self._shards, self._address = shards, address
+        self._shards_per_relay = 1 if shards <= MAX_DIRECT_SHARDS else isqrt(shards)
+
+    def pack(self, *columns: np.ndarray) -> pa.RecordBatch:
+        """In a task: the `BLOCKS` that carry some records over their first hop."""
+        return to_blocks(self._address(*columns) % self._shards // self._shards_per_relay, *columns)
+
+    def forward(self, packed: DataFrame) -> DataFrame:
+        """The records of `packed` blocks, in `BLOCKS` that name their final shard."""
+        if self._shards_per_relay == 1:
+            return packed
+        tasks = _task_count(packed)
+        # Senders share a relay's work by their own number, which a retried task keeps even if its blocks differ.
+        lane = F.spark_partition_id() % -(-tasks * self._shards_per_relay // self._shards)
+        pooled = packed.withColumn("lane", lane).repartition(tasks, "shard", "lane").sortWithinPartitions("shard")
+        return pooled.mapInArrow(self._relay, BLOCKS)
+
+    def _relay(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.fromiter(map(zstandard.frame_content_size, batch["block"].to_pylist()), np.int64)
+            for rows in slices_by_weight(sizes, _RELAYED_BYTES):
+                columns = from_blocks(pa.table(batch[rows]), 2)
+                yield to_blocks(self._address(*columns) % self._shards, *columns)
 
 
 def to_blocks(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -24,8 +64,7 @@ def to_blocks(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
 
 def by_shard(rows: DataFrame) -> GroupedData:
     """Group rows by their integer `shard`. Shards are dealt to tasks in turn; hashing would give some twice as many."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(tasks, "shard").groupBy("shard")
+    return rows.repartitionById(_task_count(rows), "shard").groupBy("shard")
 
 
 def from_blocks(rows: pa.Table, fields: int) -> np.ndarray:
@@ -36,3 +75,7 @@ def from_blocks(rows: pa.Table, fields: int) -> np.ndarray:
     if planes:
         np.concatenate([plane.T for plane in planes], out=records)
     return records.view(np.int64).T.copy()
+
+
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import bounds_of, find, row_numbers, run_bounds, scramble
-from closebook.llm.blocks import BLOCKS, by_shard, from_blocks, to_blocks
+from closebook.llm.blocks import BLOCKS, Route, by_shard, from_blocks
 from closebook.llm.staging import Stage, shard_count, staging
 from closebook.llm.words import ngram_hashes, split_words, text_chunks
 
@@ -59,11 +59,12 @@ def ordered_sets(texts: DataFrame, width: int, percent: int, orders: int, stage:
     hot = spark.sparkContext.broadcast((hottest["key"].to_numpy(), hottest["n"].to_numpy()))
     shards = shard_count(spark, sizes.agg(F.sum("size")).first()[0], POSTINGS_PER_SHARD)
 
-    postings = texts.mapInArrow(partial(_postings, width, shards, hot), BLOCKS)
+    outward, homeward = Route(shards, partial(_posting_address, hot)), Route(shards, lambda _, ids: scramble(ids))
+    postings = outward.forward(texts.mapInArrow(partial(_postings, width, outward), BLOCKS))
     homes = sizes.select(F.pmod("home", F.lit(shards)).alias("shard"), "doc_id", "size")
     with staging(spark) as stage_briefly:
-        shared = stage_briefly(by_shard(postings).applyInArrow(lambda rows: _tokens(rows, shards, hot), BLOCKS))
-        sets = shared.groupBy("shard").cogroup(homes.groupBy("shard")).applyInArrow(
+        shared = stage_briefly(by_shard(postings).applyInArrow(lambda rows: _tokens(rows, homeward, hot), BLOCKS))
+        sets = homeward.forward(shared).groupBy("shard").cogroup(homes.groupBy("shard")).applyInArrow(
             lambda blocks, docs: _sets(blocks, docs, percent, orders),
             "doc_id long, size long, tokens array<long>, prefixes array<array<int>>, digest binary",
         )
@@ -81,16 +82,18 @@ def _census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield pa.record_batch({"key": distinct[common], "n": counts[common], "home": pa.nulls(common.sum(), "int64")})
 
 
-def _postings(width: int, shards: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each posting to its shingle's shard. Hot shingles need no counting and are spread by document."""
+def _postings(width: int, outward: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         shingles, owners = shingle_sets(chunk["text"], width)
-        ids = chunk["doc_id"].to_numpy()[owners]
-        salts = np.where(find(hot.value[0], shingles) >= 0, ids, 0)
-        yield to_blocks(scramble(shingles ^ salts) % shards, shingles, ids)
+        yield outward.pack(shingles, chunk["doc_id"].to_numpy()[owners])
 
 
-def _tokens(blocks: pa.Table, shards: int, hot: Broadcast) -> pa.Table:
+def _posting_address(hot: Broadcast, shingles: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """A posting goes to its shingle's shard. Hot shingles need no counting and are spread by document."""
+    return scramble(shingles ^ np.where(find(hot.value[0], shingles) >= 0, ids, 0))
+
+
+def _tokens(blocks: pa.Table, homeward: Route, hot: Broadcast) -> pa.Table:
     """Name a shard's shared shingles and send them to the homes of their documents."""
     shingles, ids = from_blocks(blocks, 2)
     distinct, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
@@ -101,7 +104,7 @@ def _tokens(blocks: pa.Table, shards: int, hot: Broadcast) -> pa.Table:
     names[is_hot], counts[is_hot] = places[is_hot], hot_counts[places[is_hot]]
     tokens = (np.log2(counts) * 1024).astype(np.int64) << (_SHARD_BITS + _NUMBER_BITS) | names
     shared = counts[numbers] > 1
-    return pa.table(to_blocks(scramble(ids[shared]) % shards, tokens[numbers[shared]], ids[shared]))
+    return pa.table(homeward.pack(tokens[numbers[shared]], ids[shared]))
 
 
 def _sets(blocks: pa.Table, docs: pa.Table, percent: int, orders: int) -> pa.Table:

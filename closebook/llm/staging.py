@@ -4,12 +4,14 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.operators.keys import keep_last
-from closebook.storage.scratch import staged
+from closebook.storage.scratch import materialize, staged
 
 Stage = Callable[[DataFrame], DataFrame]
 
+MAX_BROADCAST_IDS = 1 << 20
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,6 +35,17 @@ def shard_count(spark: SparkSession, total: int | None, per_shard: int) -> int:
 
 
 def one_row_per_id(rows: DataFrame) -> DataFrame:
-    """Of rows `(id, value, ...)`, keep each id's row with the greatest value. Only ids move unless one repeats."""
+    """Of rows `(id, value, ...)`, keep each id's row with the greatest value. No id may be null.
+
+    Finding the ids that repeat shuffles only ids. Up to `MAX_BROADCAST_IDS` of them are broadcast, so that only their
+    own rows move; beyond that all rows do.
+    """
     key, value, *_ = rows.columns
-    return rows if rows.groupBy(key).count().where("count > 1").isEmpty() else keep_last(rows, [key], [value])
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
+        return rows
+    repeated = materialize(repeated)
+    if repeated.count() > MAX_BROADCAST_IDS:
+        return keep_last(rows, [key], [value])
+    single, several = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(keep_last(several, [key], [value]))

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from closebook.llm import queries, shingles
+from closebook.llm import blocks, queries, shingles
 from closebook.llm.clusters import smallest_reachable
 from closebook.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from closebook.llm.staging import staging
@@ -46,6 +46,13 @@ def test_groups_equal_brute_force_with_hot_shingles(spark, texts, monkeypatch):
     assert_groups(near_duplicate_groups(documents(spark, texts, ids)), dict(zip(ids, texts)))
 
 
+def test_groups_equal_brute_force_when_postings_are_relayed(spark, texts, monkeypatch):
+    monkeypatch.setattr(shingles, "HOT_POSTINGS", 50)
+    monkeypatch.setattr(shingles, "POSTINGS_PER_SHARD", 3000)
+    monkeypatch.setattr(blocks, "MAX_DIRECT_SHARDS", 4)
+    assert_groups(near_duplicate_groups(documents(spark, texts)), dict(enumerate(texts)))
+
+
 def test_pairs_lose_no_link_between_different_sets(spark, texts):
     sets = dict(enumerate(map(shingle_set, texts)))
     links, copies = (rows.collect() for rows in similar_pairs(documents(spark, texts), orders=4))
