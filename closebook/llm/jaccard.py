@@ -6,8 +6,8 @@ only then have their whole sets compared. No filter can lose a link.
 
 A document's set holds its distinct runs of `width` words, split at ASCII white space with A-Z lower-cased and
 compared by 64-bit hash. A shorter text is one shingle. A null or blank text has an empty set and links with nothing.
-Rows without a `doc_id` are left out, rows that share one count once with their greatest text, and other columns are
-ignored.
+A text of any length is shingled whole. Rows without a `doc_id` are left out, rows that share one count once with their
+greatest text, other columns are ignored, and an empty table gives no rows.
 """
 
 from pyspark.sql import Column, DataFrame

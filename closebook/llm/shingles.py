@@ -61,11 +61,12 @@ def ordered_sets(texts: DataFrame, width: int, percent: int, orders: int, stage:
 
     outward, homeward = Route(shards, partial(_posting_address, hot)), Route(shards, lambda _, ids: scramble(ids))
     postings = outward.forward(texts.mapInArrow(partial(_postings, width, outward), BLOCKS))
-    homes = sizes.select(F.pmod("home", F.lit(shards)).alias("shard"), "doc_id", "size")
+    # Spark hashes an int and a long differently, so the sides of a cogroup meet only if their keys have one type.
+    homes = sizes.select(F.pmod("home", F.lit(shards)).cast("int").alias("shard"), "doc_id", "size")
     with staging(spark) as stage_briefly:
         shared = stage_briefly(by_shard(postings).applyInArrow(lambda rows: _tokens(rows, homeward, hot), BLOCKS))
         sets = homeward.forward(shared).groupBy("shard").cogroup(homes.groupBy("shard")).applyInArrow(
-            lambda blocks, docs: _sets(blocks, docs, percent, orders),
+            lambda blocks, docs: sets_of_shard(blocks, docs, percent, orders),
             "doc_id long, size long, tokens array<long>, prefixes array<array<int>>, digest binary",
         )
         return sizes.drop("home"), stage(sets)
@@ -107,11 +108,14 @@ def _tokens(blocks: pa.Table, homeward: Route, hot: Broadcast) -> pa.Table:
     return pa.table(homeward.pack(tokens[numbers[shared]], ids[shared]))
 
 
-def _sets(blocks: pa.Table, docs: pa.Table, percent: int, orders: int) -> pa.Table:
+def sets_of_shard(blocks: pa.Table, docs: pa.Table, percent: int, orders: int) -> pa.Table:
+    """In a task: the ordered sets of a shard's documents, from the blocks that hold all their tokens and no others."""
     all_tokens, owners = from_blocks(blocks, 2)
     by_owner = np.argsort(owners)
     ids, sizes = docs["doc_id"].to_numpy(), docs["size"].to_numpy()
     starts, stops = (np.searchsorted(owners, ids, side, by_owner) for side in ("left", "right"))
+    if (stops - starts).sum() != len(owners):
+        raise RuntimeError("tokens have reached another shard than their document")
     prefix_sizes = stops - starts + (-percent * sizes) // 100 + 1
     linkable = np.flatnonzero((prefix_sizes > 0) & (sizes > 0))
     token_lists, prefixes, digests = [], [], []

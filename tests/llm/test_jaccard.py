@@ -1,6 +1,8 @@
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from closebook.llm import blocks, queries, shingles
@@ -40,7 +42,9 @@ def texts():
     return made
 
 
-def test_groups_equal_brute_force_with_hot_shingles(spark, texts, monkeypatch):
+@pytest.mark.parametrize("partitions", ["7", "211"])
+def test_groups_equal_brute_force_with_hot_shingles(spark, texts, monkeypatch, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
     monkeypatch.setattr(shingles, "HOT_POSTINGS", 50)
     ids = [(number - 100) * 2**50 for number in range(len(texts))]
     assert_groups(near_duplicate_groups(documents(spark, texts, ids)), dict(zip(ids, texts)))
@@ -53,6 +57,12 @@ def test_groups_equal_brute_force_when_postings_are_relayed(spark, texts, monkey
     assert_groups(near_duplicate_groups(documents(spark, texts)), dict(enumerate(texts)))
 
 
+def test_tokens_that_miss_their_document_stop_the_job():
+    tokens = pa.table(blocks.to_blocks(np.array([0, 0]), np.array([11, 12]), np.array([1, 2])))
+    with pytest.raises(RuntimeError, match="another shard"):
+        shingles.sets_of_shard(tokens, pa.table({"doc_id": [1], "size": [1]}), 75, 3)
+
+
 def test_pairs_lose_no_link_between_different_sets(spark, texts):
     sets = dict(enumerate(map(shingle_set, texts)))
     links, copies = (rows.collect() for rows in similar_pairs(documents(spark, texts), orders=4))
