@@ -1,10 +1,13 @@
 """Small numpy helpers for ragged data, which is held as flat values plus the bounds of each row."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive rows of these sizes starts, followed by the end of the last."""
@@ -29,6 +32,11 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` places, whether it lies in any of the spans from a start up to its exclusive stop."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:size] > 0
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that each weigh at most `limit`. A heavier row is a slice of its own."""
     bounds, start = bounds_of(weights), 0
@@ -38,6 +46,21 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def sum_by_key(parts: Iterable[tuple[np.ndarray, ...]], limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, ...]]:
+    """Distinct keys and their positive totals, over as many `(keys, counts)` at a time as hold `limit` entries."""
+    held, size = [], 0
+    for part in chain(parts, [None]):
+        if part is not None:
+            held.append(part)
+            size += len(part[0])
+        if held and (part is None or size >= limit):
+            keys, counts = map(np.concatenate, zip(*held))
+            distinct, places = np.unique(keys, return_inverse=True)
+            totals = np.bincount(places, counts).astype(np.int64)
+            yield distinct[totals > 0], totals[totals > 0]
+            held, size = [], 0
+
+
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key among `sorted_keys`, or -1."""
     if not len(sorted_keys):
@@ -56,7 +79,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return bits.view(np.int64)
 
 
-def to_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """Ragged data as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
@@ -64,3 +87,14 @@ def to_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The flat values and the bounds of an Arrow list column without nulls."""
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
+
+
+def to_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Ragged data as an Arrow column of raw bytes, which Spark stores and moves far faster than lists."""
+    return pa.array([values[start:stop].tobytes() for start, stop in zip(bounds, bounds[1:])], pa.binary())
+
+
+def from_binaries(binaries: pa.BinaryArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The flat values and the bounds of a column that `to_binaries` made."""
+    rows = binaries.to_numpy(zero_copy_only=False)
+    return np.frombuffer(b"".join(rows), dtype), bounds_of([len(row) // dtype.itemsize for row in rows])

@@ -1,7 +1,6 @@
 """Reading documents in bounded chunks and splitting them into words."""
 
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,9 +10,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import bounds_of, ranges, scramble, slices_by_weight
+from closebook.llm.arrays import bounds_of, ranges, scramble, slices_by_weight, sum_by_key
 
 CHUNK_BYTES = 2 << 20
+WORD = r"[^\x20\x09-\x0D]+"
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’‚“”„–—…"
 
 
@@ -30,6 +30,17 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
             yield batch[rows]
 
 
+def per_text(describe: Callable[[pa.Array], pa.RecordBatch], layout: str, text: Column) -> Column:
+    """A struct of the columns `layout` that `describe` gives for chunks of texts. Null is read as empty."""
+
+    @F.arrow_udf(layout)
+    def apply(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([describe(chunk["text"]).to_struct_array() for chunk in chunks])
+
+    return apply(F.coalesce(text.cast("string"), F.lit("")))
+
+
 class Words(NamedTuple):
     """The words of some texts. Those of text `i` are `vocabulary[codes[bounds[i]:bounds[i + 1]]]`."""
 
@@ -74,15 +85,8 @@ def ngram_hashes(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.nda
     return grams[starts], starts
 
 
-def summed_counts(chunks: Iterable[Words], limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word hashes and their counts, added up over as many chunks at a time as hold about `limit` entries."""
-    hashes, counts = [], []
-    for words in chain(chunks, [None]):
-        if words is not None:
-            hashes.append(hash_strings(words.vocabulary))
-            counts.append(np.bincount(words.codes, minlength=len(words.vocabulary)))
-        if hashes and (words is None or sum(map(len, hashes)) >= limit):
-            distinct, places = np.unique(np.concatenate(hashes), return_inverse=True)
-            totals = np.bincount(places, np.concatenate(counts)).astype(np.int64)
-            yield distinct[totals > 0], totals[totals > 0]
-            hashes, counts = [], []
+def summed_counts(chunks: Iterable[Words]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes and their counts, added up over a bounded number of chunks at a time."""
+    return sum_by_key(
+        (hash_strings(words.vocabulary), np.bincount(words.codes, minlength=len(words.vocabulary))) for words in chunks
+    )

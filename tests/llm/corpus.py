@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 ODD_TEXTS = [None, "", " \t\n", "x", "X", "!?", "12 34", "É é   😀\x00", "a\x0bb\x0cc\rd\x1fe"]
@@ -30,8 +31,12 @@ def documents(spark, texts, ids=None, **more):
     return spark.createDataFrame(table).repartition(3)
 
 
+def exact_words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def words_of(text):
-    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode())
+    return exact_words((text or "").encode().lower().decode())
 
 
 def components(ids, links):
@@ -55,3 +60,20 @@ def repeated_spans(texts, length):
                 spans.append((spans.pop()[0] if spans and spans[-1][1] >= at else at, at + length))
         result.append(spans)
     return result
+
+
+def runs_of(words, min_repeats=4, min_words=6):
+    """Every run as (start, length, period), from trying each period at each place."""
+    codes, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        agrees = np.pad(codes[:-period] == codes[period:], 1)
+        starts, stops = np.flatnonzero(np.diff(agrees)).reshape(-1, 2).T
+        for start, length in zip(starts.tolist(), (stops - starts + period).tolist()):
+            if length >= max(min_words, min_repeats * period):
+                periods.setdefault((start, length), period)
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words, runs):
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
