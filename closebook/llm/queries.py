@@ -12,9 +12,12 @@ from closebook.llm.language_id import fit_language_tagger, identify_languages
 from closebook.llm.language_model import score_texts, train_language_model
 from closebook.llm.packing import cut_pieces, pack_pieces
 from closebook.llm.quality import fit_quality_model, score_quality
+from closebook.llm.quality_rules import judge_texts
 from closebook.llm.repeats import remove_repeats
 from closebook.llm.rule_ensemble import RuleEnsemble
+from closebook.llm.token_alignment import align_documents, count_links, encode_pairwise, spelled_groups
 from closebook.llm.token_counts import length_histogram
+from closebook.llm.tokenizer_pair import TokenizerPair
 from closebook.llm.tokens import TextEncoder
 from closebook.llm.url_filter import UrlRule, judge_urls
 from closebook.sources.tables import table_path
@@ -28,6 +31,7 @@ URL_RULES = (
 )
 MIN_QUALITY = 0.3
 VOCABULARY_FILE = "word_bpe_49k.json"
+ALIGNED_VOCABULARY_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT = 1
 
 
@@ -118,6 +122,36 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much every document repeats itself, and tell whether the quality rules keep it."""
+    judged = judge_texts(read_corpus_table(spark, data_dir, "documents"))
+    basic = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select(
+        "doc_id",
+        *(f"measures.{name}" for name in basic),
+        F.arrays_overlap("broken", F.lit(["too_short", "repeated_words"])).alias("base_failed"),
+        (F.size("broken") == 0).alias("kept"),
+        *(f"measures.{name}" for name in ("repeat_chars", "n_repeats", "longest_repeat")),
+        F.array_join("broken", ",").alias("broken_rules"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and tell how usual its links are in the corpus."""
+    tokenizers = TokenizerPair(spark, *(_vocabulary(name, tokenizer_dir) for name in ALIGNED_VOCABULARY_FILES))
+    encoded = encode_pairwise(read_corpus_table(spark, data_dir, "documents"), tokenizers)
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_ends"}
+    return align_documents(encoded, count_links(encoded)).select(
+        "doc_id",
+        *(F.size(column).cast("long").alias(name) for name, column in sizes.items()),
+        *("n_links", "n_best", "count_sum"),
+        F.when(F.col("n_links") > 0, F.sha2(spelled_groups(), 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
 def _encoder(spark: SparkSession, tokenizer_dir: str | None) -> TextEncoder:
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return TextEncoder(spark, path, word_by_word=True)
+    return TextEncoder(spark, _vocabulary(VOCABULARY_FILE, tokenizer_dir), word_by_word=True)
+
+
+def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

@@ -34,6 +34,22 @@ def shard_count(spark: SparkSession, total: int | None, per_shard: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-(total or 0) // per_shard))
 
 
+def least_within(rows: DataFrame, amount: str, limit: int) -> int:
+    """A threshold that at most `limit` rows reach with their positive `amount`, within a tenth of the least such."""
+    bands = rows.groupBy(F.floor(F.log2(amount) * 8)).agg(F.min(amount), F.count("*")).collect()
+    least, reaching = 1 << 62, 0
+    for _, lowest, n_rows in sorted(bands, reverse=True):
+        reaching += n_rows
+        least = lowest if reaching <= limit else least
+    return least
+
+
+def one_row_per_document(docs: DataFrame) -> DataFrame:
+    """Each `doc_id` once, with all the columns of its row with the greatest text. Rows without an id are left out."""
+    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.struct("*").alias("row"))
+    return one_row_per_id(named).select("row.*")
+
+
 def one_row_per_id(rows: DataFrame) -> DataFrame:
     """Of rows `(id, value, ...)`, keep each id's row with the greatest value. No id may be null.
 
