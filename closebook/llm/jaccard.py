@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.clusters import smallest_reachable, with_label
 from closebook.llm.shingles import ordered_sets
-from closebook.llm.staging import Stage, one_row_per_id, staging
+from closebook.llm.staging import Stage, one_row_per_document, one_row_per_id, staging
 from closebook.llm.words import id_and_text
 from closebook.operators.joins import join_skewed
 from closebook.storage.scratch import materialize
@@ -40,8 +40,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75, or
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, orders: int = 3) -> DataFrame:
     """One row of each group, with all its columns: that of the smallest id."""
-    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.struct("*").alias("row"))
-    rows = one_row_per_id(named).select("row.*")
+    rows = one_row_per_document(docs)
     kept = near_duplicate_groups(docs, width, percent, orders).where("doc_id = component_id")
     # The ids grow with the corpus and must not be broadcast, and whole texts need not be sorted to meet them.
     return rows.join(kept.hint("shuffle_hash"), rows["doc_id"] == kept["doc_id"], "left_semi")

@@ -75,7 +75,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell what each document loses when every repeated string of 400 bytes is cut out."""
+    """Cut every repeated string of 400 bytes out: what each document loses, its cleaned `text` and the cut `spans`.
+
+    Where a cut goes through a character, the text has U+FFFD for the rest of it.
+    """
     cut = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
     return cut.select(
@@ -84,6 +87,8 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        "spans",
     )
 
 

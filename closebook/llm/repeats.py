@@ -8,8 +8,9 @@ adjacent prefixes are compared. Three exact reductions keep the shards small:
 - A bucket is skipped if it holds a single segment, or only segments that have copies.
 - A crowded bucket is cut again with a longer key, at last with the whole window, which leaves nothing crowded.
 
-Texts are UTF-8 bytes and null is empty. Matches never cross documents but may overlap or lie in one document. Rows
-without a `doc_id` are left out, and rows that share one count once with their greatest text.
+Texts are UTF-8 bytes and null is empty; a text of any length is searched whole. Matches never cross documents but may
+overlap or lie in one document. Rows without a `doc_id` are left out, of rows that share one only that with the
+greatest text stays, and an empty table gives no rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from closebook.llm.arrays import bounds_of, ranges, run_bounds
 from closebook.llm.difference_cover import repeated_windows
 from closebook.llm.segments import SEGMENTS, cut_segments
-from closebook.llm.staging import one_row_per_id, shard_count, staging
+from closebook.llm.staging import one_row_per_document, one_row_per_id, shard_count, staging
 from closebook.llm.words import id_and_text, text_chunks
 from closebook.operators.columns import with_costly_column
 from closebook.operators.joins import join_skewed
@@ -33,15 +34,76 @@ Span = tuple[int, int]
 
 BYTES_PER_SHARD = 1 << 18
 CROWDED_BUCKET_SEGMENTS = 1500
+# A byte that UTF-8 never uses.
+_FILLER = b"\xff"
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """`doc_id` and the ascending, maximal byte `spans` (`start`, exclusive `stop`) of each document with repeats."""
+    return _spans(_as_bytes(one_row_per_id(id_and_text(docs))), min_bytes)
+
+
+def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+    """Add each document's `repeated_spans` as `spans` and its other bytes as `kept`, replacing such columns."""
+    rows = one_row_per_document(docs.drop("spans"))
+    marked = rows.join(_spans(_as_bytes(rows), min_bytes), "doc_id", "left")
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    kept = _cut(data, F.col("spans"), lambda text, cuts: b"".join(_parts_between(text, cuts)))
+    return marked.withColumns({"kept": kept, "spans": F.coalesce("spans", F.array())})
+
+
+def without_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
+    """The documents, with the same columns, after their `repeated_spans` are cut out of `text`, in every occurrence.
+
+    With `min_words`, a repeat of that many words goes too, however short they are. Short words are then padded for the
+    search, so that as many fill `min_bytes`, and a repeat that begins inside a short word counts from the next.
+
+    A character that a cut goes through is removed whole. Documents of which the cuts leave only white space are
+    dropped; an untouched text, null included, stays as it is.
+    """
+    width = min_bytes // min_words if min_words else 0
+
+    def is_long(passage: bytes) -> bool:
+        return len(passage) >= min_bytes or (min_words and len(passage.split()) >= min_words)
+
+    def shorten(text: bytes, spans: list[Span]) -> bytes:
+        text = _padded(text, width)
+        cuts = [(start, stop) for start, stop in spans if is_long(text[start:stop].replace(_FILLER, b""))]
+        return "".join(part.decode(errors="ignore") for part in _parts_between(text, cuts)).encode()
+
+    def pad(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            yield chunk.set_column(2, "text", pa.array([_padded(text, width) for text in chunk["text"].to_pylist()]))
+
+    rows = one_row_per_document(docs)
+    texts = _as_bytes(rows)
+    spans = _spans(texts.mapInArrow(pad, texts.schema) if width else texts, min_bytes)
+    marked = rows.join(spans, rows["doc_id"] == spans["doc_id"], "left")
+    cut = with_costly_column(marked, "text", _cut(F.col("text").cast("binary"), spans["spans"], shorten).cast("string"))
+    return cut.where(spans["spans"].isNull() | F.col("text").rlike(r"\S")).drop(spans["doc_id"], spans["spans"])
+
+
+def _as_bytes(docs: DataFrame) -> DataFrame:
+    return id_and_text(docs).selectExpr("doc_id", "0 AS origin", "binary(text) AS text")
+
+
+def _padded(text: bytes, width: int) -> bytes:
+    """The text with fillers after every word that has fewer than `width` bytes."""
+    data = np.frombuffer(text, np.uint8)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, stops = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+    lacking = np.maximum(width - (stops - starts), 0)
+    is_text = np.ones(len(data) + lacking.sum(), bool)
+    is_text[np.repeat(stops, lacking) + np.arange(lacking.sum())] = False
+    padded = np.full(len(is_text), ord(_FILLER), np.uint8)
+    padded[is_text] = data
+    return padded.tobytes()
+
+
+def _spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    spark = docs.sparkSession
-    texts = one_row_per_id(id_and_text(docs)).selectExpr("doc_id", "0 AS origin", "binary(text) AS text")
-    found = []
+    spark, found = texts.sparkSession, []
     with staging(spark) as stage:
         for key_length in sorted({-(-min_bytes // 4), min_bytes - min_bytes // 16, min_bytes}):
             with staging(spark) as stage_briefly:
@@ -61,32 +123,6 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         return materialize(_merge_spans(reduce(DataFrame.union, found))).hint("shuffle_hash")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """Add each row's `repeated_spans` as `spans` and its other bytes as `kept`, replacing columns of those names."""
-    spans = repeated_spans(docs, min_bytes)
-    marked = docs.drop("spans").where(F.col("doc_id").isNotNull()).join(spans, "doc_id", "left")
-    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    kept = _cut(data, F.col("spans"), lambda text, cuts: b"".join(_parts_between(text, cuts)))
-    return marked.withColumns({"kept": kept, "spans": F.coalesce("spans", F.array())})
-
-
-def without_repeats(docs: DataFrame, min_bytes: int = 400, spare: Callable[[bytes], bool] | None = None) -> DataFrame:
-    """The documents, with the same columns, after their `repeated_spans` are cut out of `text`, in every occurrence.
-
-    A span stays if `spare` holds for its bytes. A character that a cut goes through is removed whole. Documents of
-    which the cuts leave only white space are dropped; an untouched text, null included, stays as it is.
-    """
-
-    def shorten(text: bytes, spans: list[Span]) -> bytes:
-        cuts = [(start, stop) for start, stop in spans if not (spare and spare(text[start:stop]))]
-        return "".join(part.decode(errors="ignore") for part in _parts_between(text, cuts)).encode()
-
-    spans = repeated_spans(docs, min_bytes)
-    marked = docs.where(F.col("doc_id").isNotNull()).join(spans, docs["doc_id"] == spans["doc_id"], "left")
-    cut = with_costly_column(marked, "text", _cut(F.col("text").cast("binary"), spans["spans"], shorten).cast("string"))
-    return cut.where(spans["spans"].isNull() | F.col("text").rlike(r"\S")).drop(spans["doc_id"], spans["spans"])
-
-
 def _classify(segments: DataFrame) -> DataFrame:
     """The segments that are `copied`, or that must be sorted (`is_open`) with the `rivals` in their bucket."""
     variants = segments.groupBy("bucket", "digest").agg(

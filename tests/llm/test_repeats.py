@@ -47,19 +47,27 @@ def test_the_sample_corpus(spark, data_root):
     expected = []
     for doc, spans in zip(docs, repeated_spans([doc.text for doc in docs], 400)):
         size, kept = len(doc.text.encode()), without(doc.text.encode(), spans)
-        expected.append((doc.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        digest, text = hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")
+        expected.append((doc.doc_id, size, size - len(kept), len(spans), digest, text, spans))
     assert sorted(map(tuple, queries.repeat_removal(spark, folder).collect())) == expected
 
 
 def test_split_characters_repeated_rows_and_clashing_columns(spark):
-    texts = ["A0123456789é!", "B0123456789è?", *["only here once"] * 2, None, "0123456789 ", "only here once"]
-    docs = documents(spark, texts, [1, 2, 3, 3, 4, 5, None], spans=[0] * 7)
+    texts = ["A0123456789é!", "B0123456789è?", *["only here once"] * 2, None, "0123456789 ", "only here once", "A lesser"]
+    docs = documents(spark, texts, [1, 2, 3, 3, 4, 5, None, 1], spans=[0] * 8)
     rows = remove_repeats(docs, 10).orderBy("doc_id").collect()
-    assert [row.kept for row in rows] == [b"A\xa9!", b"B\xa8?", b"only here once", b"only here once", b"", b" "]
+    assert [row.kept for row in rows] == [b"A\xa9!", b"B\xa8?", b"only here once", b"", b" "]
     left = without_repeats(docs, 10).orderBy("doc_id").collect()
-    assert list(map(tuple, left)) == [(1, "A!", 0), (2, "B?", 0), (3, texts[2], 0), (3, texts[2], 0), (4, None, 0)]
-    spared = without_repeats(docs, 10, spare=lambda passage: len(passage) > 10).orderBy("doc_id").collect()
-    assert [row.text for row in spared] == texts[:5]
+    assert list(map(tuple, left)) == [(1, "A!", 0), (2, "B?", 0), (3, texts[2], 0), (4, None, 0)]
+
+
+def test_a_repeat_goes_by_its_words_however_short_they_are_or_by_its_bytes(spark):
+    letters = " ".join("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXY")
+    cut = [letters, prose(1, 51), prose(2, 100).replace(" ", "é")[:400]]
+    spared = [letters[::-1][2:], prose(3, 50), prose(4, 100).replace(" ", "-")[:397]]
+    texts = [f"{side * n} {passage}\n{side * n}" for n, passage in enumerate(cut + spared, 1) for side in "<>"]
+    left = without_repeats(documents(spark, texts), 400, min_words=51).orderBy("doc_id").collect()
+    assert [row.text for row in left] == [side * 2 * n for n in (1, 2, 3) for side in "<>"] + texts[6:]
 
 
 def test_an_empty_table(spark):
