@@ -11,6 +11,8 @@ from closebook.llm.arrays import bounds_of, ranges, row_numbers
 from closebook.llm.bin_completion import complete_bins
 from closebook.llm.tokens import TOKEN_ID, TextEncoder
 from closebook.llm.words import id_and_text
+from closebook.operators.joins import join_skewed
+from closebook.operators.keys import running_offset
 from closebook.storage.scratch import materialize
 
 
@@ -18,8 +20,8 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, end_id: int, capacity: int
     """Encode each document, append `end_id`, and cut it into full pieces and a remainder.
 
     A row has `doc_id`, `piece` (from 0), `start` and `length` in tokens, and `ids` as little-endian 32-bit numbers.
-    A null or empty text is just the end id. Repeated rows are each cut, rows without a `doc_id` are left out, and
-    other columns are ignored.
+    A null or empty text is just the end id. Repeated rows are each cut, rows without a `doc_id` are left out, other
+    columns are ignored, and an empty table gives no rows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +52,8 @@ def pack_pieces(
     Pieces are dealt into shards by a hash of `doc_id` and `piece`, so that each shard has the corpus's mix of
     lengths, and every shard is packed by bin completion. Its search takes at most `steps_per_piece` steps per piece;
     the result is never worse than best fit. Ties in length go by `doc_id` and `piece`, and all columns are kept.
-    If repeats of one piece would overfill a shard, pieces are dealt by their place in the table instead.
+    Repeats of a piece are numbered and hashed with their number, so they spread too, however the table is split.
+    An empty table gives no rows.
     """
     unplaced = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
     pieces = materialize(pieces.withColumns(unplaced))
@@ -70,9 +73,10 @@ def pack_pieces(
         }
         return pa.table(dict(zip(shard.column_names, shard.columns)) | placed)
 
-    by_piece, by_place = (F.pmod(F.xxhash64(*key), F.lit(shards)) for key in (["doc_id", "piece"], ["sequence_id"]))
-    overfull = pieces.groupBy(by_piece).count().where(F.col("count") > 2 * pieces_per_shard)
-    dealt = pieces.withColumn("sequence_id", by_piece if overfull.isEmpty() else by_place)
+    numbers = materialize(_repeat_numbers(pieces))
+    shard = F.pmod(F.xxhash64("doc_id", "piece", numbers["offset"]), F.lit(shards))
+    dealt = pieces.join(numbers, "sequence_id", "left").withColumn("sequence_id", shard).drop(numbers["offset"])
+    dealt = dealt.select(*(f"`{name}`" for name in pieces.columns))
     return dealt.groupBy("sequence_id").applyInArrow(pack, dealt.schema)
 
 
@@ -84,3 +88,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         ordered["doc_id"].alias("doc_ids"),
         ordered["offset"].alias("offsets"),
     )
+
+
+def _repeat_numbers(pieces: DataFrame) -> DataFrame:
+    """For the `sequence_id` of each row whose piece is repeated, as `offset`, how many of its repeats precede it."""
+    rows = pieces.select(F.xxhash64("doc_id", "piece", "length").alias("piece"), "sequence_id", F.lit(1).alias("one"))
+    repeats = join_skewed(rows, rows.groupBy("piece").count().where("count > 1"), ["piece"], "left_semi")
+    return running_offset(repeats, ["piece"], "sequence_id", "one").select("sequence_id", "offset")

@@ -118,3 +118,4 @@ def test_repeats_of_one_piece_are_spread_over_the_shards(spark, monkeypatch):
     assert sorted(row.doc_id for row in packed) == sorted(row.doc_id for row in pieces.collect())
     assert len({(row.sequence_id, row.offset) for row in packed}) == 1500
     assert {row.offset for row in packed} == {0, 25, 50, 75} and len({row.sequence_id for row in packed}) < 375 + 15
+    assert sorted(pack_pieces(pieces.repartition(5), capacity=100, pieces_per_shard=100).collect()) == sorted(packed)
