@@ -50,10 +50,9 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> RuleEn
     return fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out()))
 
 
-def packing_plan(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents goes in sequences of 4,096 tokens, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, _encoder(spark, tokenizer_dir), END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def training_pieces(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents in pieces of at most 4,096 tokens, with their `ids` and a checksum of those."""
+    return cut_pieces(docs, _encoder(spark, tokenizer_dir), END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +92,9 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into training sequences."""
-    return packing_plan(spark, read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Tell where each piece of every document goes when all are packed into training sequences."""
+    pieces = training_pieces(spark, read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

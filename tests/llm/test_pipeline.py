@@ -1,13 +1,18 @@
+import zlib
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from closebook.llm.packing import assemble_sequences
+from closebook.llm.tokens import TOKEN_ID
 from closebook.storage.scratch import materialize
 from tests.faults import losing_shuffle_output
 from tests.llm.corpus import edited, prose
+from tests.llm.test_tokens import encode_whole
 
 
 @pytest.fixture
@@ -44,14 +49,23 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
     assert set(changed) == {66, 68} and all(row.n_chars == len(row.text) < 950 for row in changed.values())
 
 
-def test_a_run_outlives_lost_workers_and_leaves_no_texts_behind(spark, folder):
+def test_a_run_outlives_lost_workers_and_its_output_alone_gives_the_cleaned_texts(spark, folder):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.glob("stage-*/*.parquet"))
     with losing_shuffle_output(spark) as losses:
-        packed = corpus_pipeline.run(spark, str(folder)).collect()
-    assert losses and sorted(row.doc_id for row in packed if row.piece == 0) == [*range(40), *range(63, 70)]
+        corpus_pipeline.run(spark, str(folder)).write.parquet(str(folder / "output"))
     left = set(scratch.glob("stage-*/*.parquet")) - before
-    assert left and not any("text" in pq.read_schema(path).names for path in left)
+    assert losses and left and not any("text" in pq.read_schema(path).names for path in left)
+
+    output, restored = spark.read.parquet(str(folder / "output")), {}
+    sequences = {row.sequence_id: np.frombuffer(row.ids, TOKEN_ID) for row in assemble_sequences(output).collect()}
+    for row in output.drop("ids").orderBy("doc_id", "piece").collect():
+        ids = sequences[row.sequence_id][row.offset : row.offset + row.length]
+        assert zlib.crc32(ids) == row.ids_crc32
+        restored.setdefault(row.doc_id, []).extend(ids.tolist())
+    survivors, texts = [*range(40), *range(63, 70)], pq.read_table(folder / "documents.parquet")["text"].to_pylist()
+    cleaned = [(texts[doc_id] or "").replace(f" {prose(100, 52)} w", "") for doc_id in survivors]
+    assert restored == {doc_id: [*ids, 1] for doc_id, ids in zip(survivors, encode_whole(cleaned))}
 
 
 def test_no_documents(spark, folder):
