@@ -1,6 +1,9 @@
-"""From raw documents to a packing plan for training: filter, de-duplicate, decontaminate and pack.
+"""From raw documents to training sequences: filter, de-duplicate, decontaminate and pack.
+
+Every stage takes all the documents that the one before kept, and reads each text whole, however long. All but the
+last return the columns they were given, whatever their names. The last returns token ids, so its result is all that
+training needs: `closebook.llm.packing.assemble_sequences` turns it into one row per sequence.
 
-Every stage takes all the documents that the one before kept. All but the last return the columns they were given.
 A null text counts as empty: the classifier judges it, no later stage drops it, and it packs as just the end token.
 Repeated rows and rows without a `doc_id` go with the near duplicates. No documents give no rows.
 """
@@ -12,8 +15,9 @@ from pyspark.sql import functions as F
 
 from closebook.llm.decontamination import drop_contaminated
 from closebook.llm.jaccard import drop_near_duplicates
+from closebook.llm.packing import pack_pieces
 from closebook.llm.quality import keep_good
-from closebook.llm.queries import MIN_QUALITY, packing_plan, quality_model, read_corpus_table
+from closebook.llm.queries import MIN_QUALITY, quality_model, read_corpus_table, training_pieces
 from closebook.llm.repeats import without_repeats
 from closebook.storage.scratch import materialize, staged
 
@@ -29,11 +33,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages of over 50 words or 400 bytes, and drop documents of which nothing is left.
-
-    Fifty words of prose take some 300 bytes, so repeats are sought from 250 bytes on and the short ones spared.
-    """
-    cut = without_repeats(docs, 250, spare=lambda passage: len(passage) < 400 and len(passage.split()) <= 50)
+    """Cut out repeated passages of over 50 words or 400 bytes, and drop documents of which nothing is left."""
+    cut = without_repeats(docs, min_bytes=400, min_words=51)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
@@ -43,8 +44,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packing_plan(spark, docs)
+    """Place every piece of every document in a training sequence, with its token `ids` as the last column."""
+    packed = pack_pieces(training_pieces(spark, docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
