@@ -15,10 +15,12 @@ from closebook.plans.adjustments import readjust
 from closebook.plans.backfill import backfill, catch_up
 from closebook.plans.bars import insert_bars
 from closebook.plans.changes import patch_rows, upsert_rows
-from closebook.plans.feeds import load_feed
+from closebook.plans.feeds import load_feed, update_feeds
 from closebook.plans.marks import plan_fetches, rebuild_marks
 from closebook.plans.nightly import run_nightly_cycle, run_nightly_load
 from closebook.plans.repairs import repair_holes
+from closebook.plans.sql_tables import patch_sql_table
+from closebook.plans.versions import securities_at, track_versions
 from closebook.queries.catalog import QUERIES
 from closebook.schemas import PATCHABLE_MEASURES, SECURITY_PRICES, STORED_TABLES
 from closebook.session import build_session
@@ -44,7 +46,6 @@ _STREAMS = {
 
 # Reports on a warehouse. Each is given a function that reads its tables by name, and the instant.
 _REPORTS = {
-    "coverage": lambda read, at: price_spans(read("security_prices")),
     "mark-drift": lambda read, at: quality.drifted_marks(read("prices_log"), read("security_prices")),
     "stale": lambda read, at: quality.stale(read("securities"), read("security_prices"), at),
     "gaps": lambda read, at: quality.gaps(read("security_prices")),
@@ -71,8 +72,11 @@ _OPTIONS = {
     "--where": {"type": json.loads, "help": 'a filter as JSON, such as {"secid": ["a", "b"]}, or a list of them'},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--sql-table": {"required": True, "help": "name of the table in the database"},
+    "--buckets": {"type": int, "help": "hash buckets per period; aim at a few gigabytes in each"},
+    "--feeds": {"choices": FEEDS, "nargs": "+", "required": True, "help": "the endpoints to load"},
+    "--at": {"type": datetime.fromisoformat, "required": True, "help": "ISO instant with offset"},
     "--save-to": {"help": "also write the whole result as Parquet to this new folder"},
-    "report": {"choices": _REPORTS},
+    "report": {"choices": ["coverage", *_REPORTS]},
     "feed": {"choices": FEEDS},
     "stream": {"choices": _STREAMS},
     "table": {"help": f"{', '.join(STORED_TABLES)}, or a table that a job has derived"},
@@ -113,10 +117,11 @@ def _command(*options: str) -> Callable:
     return register
 
 
-@_command("--warehouse", "--data")
+@_command("--warehouse", "--data", "--buckets")
 def _adopt(spark: SparkSession, args: Arguments) -> None:
-    """Start a warehouse from the five stored tables of a data folder. Only the prices are copied, into year folders."""
-    Warehouse(spark, args.warehouse).adopt(args.data, *STORED_TABLES.values()).stored(SECURITY_PRICES).compact()
+    """Start a warehouse from the five stored tables of a data folder. Only the prices are copied, into their parts."""
+    warehouse = Warehouse(spark, args.warehouse).adopt(args.data, *STORED_TABLES.values())
+    warehouse.stored(SECURITY_PRICES).compact(args.buckets)
 
 
 @_command("--warehouse", "--run-at", "--save-to")
@@ -134,7 +139,10 @@ def _slice(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("report", "--warehouse", "--run-at", "--save-to")
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check the stored tables as they are now."""
-    return _REPORTS[args.report](Warehouse(spark, args.warehouse).read, args.run_at)
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.report == "coverage":
+        return warehouse.coverage(keep=False)
+    return _REPORTS[args.report](warehouse.read, args.run_at)
 
 
 @_command("--warehouse", "--input", "--run-at", "--save-to")
@@ -169,7 +177,26 @@ def _refresh_masters(spark: SparkSession, args: Arguments) -> DataFrame:
     warehouse, payloads = Warehouse(spark, args.warehouse), read_path(spark, args.input, "raw_payloads")
     masters.reload_exchanges(warehouse, payloads, args.run_at)
     masters.reload_securities(warehouse, payloads, args.run_at)
-    return masters.merge_security_details(warehouse, payloads)
+    return masters.merge_security_details(warehouse, payloads, args.run_at)
+
+
+@_command("--warehouse", "--input", "--run-at", "--save-to")
+def _track_versions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge newly landed security lists and look-ups into the dated history of tickers, names and identifiers."""
+    return track_versions(Warehouse(spark, args.warehouse), read_path(spark, args.input, "raw_payloads"), args.run_at)
+
+
+@_command("--warehouse", "--at", "--save-to")
+def _securities_at(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give every security as it stood at an instant."""
+    return securities_at(Warehouse(spark, args.warehouse), args.at)
+
+
+@_command("--warehouse", "--input", "--feeds", "--run-at")
+def _update_feeds(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append the requests that have become complete since the last run to their feeds' typed tables."""
+    run_no = update_feeds(spark, args.input, args.warehouse, [FEEDS[name] for name in args.feeds], args.run_at)
+    return Warehouse(spark, args.warehouse).slice("loaded/runs", filters={"run_no": run_no})
 
 
 @_command("feed", "--warehouse", "--input")
@@ -205,10 +232,10 @@ def _rebuild_marks(spark: SparkSession, args: Arguments) -> DataFrame:
     return rebuild_marks(Warehouse(spark, args.warehouse))
 
 
-@_command("table", "--warehouse")
+@_command("table", "--warehouse", "--buckets")
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a table, stored or derived, into well-sized files."""
-    Warehouse(spark, args.warehouse).named(args.table).compact()
+    """Rewrite a table, stored or derived, into well-sized files, and if asked into another number of buckets."""
+    Warehouse(spark, args.warehouse).named(args.table).compact(args.buckets)
 
 
 @_command("--warehouse", "--input", "--history", "--run-at", "--save-to")
@@ -275,6 +302,26 @@ def _sync_sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return exports.sync_prices_to_sql(Warehouse(spark, args.warehouse), bars, SqlDatabase(args.url), args.sql_table)
 
 
+@_command("--warehouse", "--input", "--url", "--sql-table")
+def _patch_sql(spark: SparkSession, args: Arguments) -> None:
+    """Apply corrections to the bars in an existing SQL table."""
+    warehouse, patches = Warehouse(spark, args.warehouse), read_path(spark, args.input, "price_patches")
+    patch_sql_table(warehouse, SECURITY_PRICES, patches, PATCHABLE_MEASURES, SqlDatabase(args.url), args.sql_table)
+
+
+@_command("table", "--warehouse", "--url", "--sql-table", "--columns", "--where")
+def _replace_sql(spark: SparkSession, args: Arguments) -> None:
+    """Replace all rows of an existing SQL table by some rows and columns of a warehouse table."""
+    rows = Warehouse(spark, args.warehouse).slice(args.table, args.columns, args.where)
+    SqlDatabase(args.url).replace(args.sql_table, rows)
+
+
+@_command("--url", "--sql-table")
+def _clear_sql(spark: SparkSession, args: Arguments) -> None:
+    """Remove all rows of a SQL table, and keep the table."""
+    SqlDatabase(args.url).clear(spark, args.sql_table)
+
+
 @_command("query", "--data", "--save-to")
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made queries over a data folder."""

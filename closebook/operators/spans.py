@@ -1,5 +1,6 @@
 """Narrowing a large table that grows in time to the part that a batch can touch."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,12 +16,22 @@ MAX_BROADCAST_SPANS = 1_000_000
 
 
 def period_of(rows: DataFrame, time: str) -> Column:
-    """The partition that a row belongs to: the year of a date, or the number of an instant's UTC day."""
+    """The period that a row belongs to: the year of a date, or the number of an instant's UTC day."""
     if rows.schema[time].dataType == DATE:
         return F.year(time)
     return F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int")
 
 
+def part_of(rows: DataFrame, key: Sequence[str], time: str | None, buckets: int) -> Column:
+    """The partition that a row belongs to, such as `2024-3`: its period, and the hash bucket of its first key column.
+
+    Without a time column there is no period, and with a single bucket no bucket.
+    """
+    period = [period_of(rows, time)] if time else []
+    bucket = [F.pmod(F.xxhash64(key[0]), F.lit(buckets))] if buckets > 1 else []
+    return F.concat_ws("-", *period, *bucket)
+
+
 @dataclass(frozen=True)
 class Reach:
     """Which entities and times a batch names, with one row of `bounds` for each period in which it has rows.
@@ -34,18 +45,19 @@ class Reach:
     bounds: list[Row]
 
     @classmethod
-    def of(cls, batch: DataFrame, entity: str, time: str) -> "Reach":
+    def of(cls, batch: DataFrame, entity: str, time: str, buckets: int = 1) -> "Reach":
         """Measure a batch. It is read again by `narrow`, so it should be a written table."""
-        tick = _tick(batch, time)
-        spans = without_nulls(batch, entity, time).groupBy(period_of(batch, time).alias("period"), entity)
+        tick, part = _tick(batch, time), part_of(batch, [entity], time, buckets).alias("part")
+        spans = without_nulls(batch, entity, time).groupBy(period_of(batch, time).alias("period"), part, entity)
         spans = spans.agg(F.min(tick).alias("_from"), F.max(tick).alias("_to"))
-        bounds = spans.groupBy("period").agg(F.count("*"), F.min(entity), F.max(entity), F.min("_from"), F.max("_to"))
+        limits = (F.min(entity), F.max(entity), F.min("_from"), F.max("_to"))
+        bounds = spans.groupBy("period").agg(F.collect_set("part"), F.count("*"), *limits).drop("period")
         return cls(entity, time, spans.select(F.xxhash64(entity).alias("_entity"), "_from", "_to"), bounds.collect())
 
     @property
-    def periods(self) -> list[int]:
-        """The periods in which the batch has rows."""
-        return sorted(row.period for row in self.bounds)
+    def parts(self) -> list[str]:
+        """The partitions in which the batch has rows."""
+        return sorted(part for parts, *_ in self.bounds for part in parts)
 
     def in_time(self, stored: DataFrame) -> DataFrame:
         """The rows within the batch's time ranges. This is safe to push to a database that orders text differently."""

@@ -16,7 +16,7 @@ from closebook.operators.joins import join_skewed
 from closebook.operators.keys import keep_first, keep_last, keys_exist
 from closebook.operators.patches import apply_patches, net_patches
 from closebook.operators.series import stack
-from closebook.schemas import STORED_TABLES, TableSpec
+from closebook.schemas import SECURITY_PRICES, STORED_TABLES, TableSpec
 from closebook.storage.scratch import materialize, staged
 from closebook.storage.table import Table
 from closebook.storage.warehouse import Warehouse
@@ -137,12 +137,21 @@ def delete_unreferenced(warehouse: Warehouse, spec: TableSpec, condition: Column
 
 
 def references(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """The keys of a table that others refer to, with a count of rows named after each referring table."""
+    """The keys of a table that others refer to, with a count of rows named after each referring table.
+
+    The prices are not scanned for this; their coverage has the counts.
+    """
     children = _children(spec)
     if not children:
         return warehouse.stored(spec).read().select(*spec.key).limit(0)
-    rows = [warehouse.stored(child).read().select(*spec.key, F.lit(1).alias(child.name)) for child in children]
-    return stack(*rows).groupBy(*spec.key).agg(*(F.count(child.name).alias(child.name) for child in children))
+
+    def referring(child: TableSpec) -> DataFrame:
+        if child is SECURITY_PRICES:
+            return warehouse.coverage().select(*spec.key, F.col("n_bars").alias(child.name))
+        return warehouse.stored(child).read().select(*spec.key, F.lit(1).alias(child.name))
+
+    counts = (F.zeroifnull(F.sum(child.name)).alias(child.name) for child in children)
+    return stack(*map(referring, children)).groupBy(*spec.key).agg(*counts)
 
 
 def refuse_orphans(warehouse: Warehouse, spec: TableSpec, replacement: DataFrame) -> None:

@@ -1,14 +1,26 @@
 """Loading landed responses into typed tables, and setting aside those that cannot be used."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.sources.feeds import Feed
-from closebook.sources.paging import unused_responses
+from closebook.plans.audit import Run
+from closebook.plans.intake import Intake
+from closebook.schemas import INSTANT, INT, struct
+from closebook.sources.feeds import FEEDS, Feed
+from closebook.sources.paging import responses_near, responses_of, unused_responses
 from closebook.sources.responses import inspect_responses
-from closebook.storage.scratch import checkpoint, materialize
+from closebook.sources.tables import read_path
+from closebook.storage.scratch import checkpoint, materialize, staged
+from closebook.storage.table import Table
 from closebook.storage.warehouse import Warehouse
 
+_UPDATE_JOB = "update-feeds"
+
 
 def screened_pages(warehouse: Warehouse, payloads: DataFrame, feed: Feed, label: str | None = None) -> DataFrame:
     """The pages of a feed's complete requests, once its failures and incomplete requests are set aside."""
@@ -24,6 +36,28 @@ def load_feed(warehouse: Warehouse, payloads: DataFrame, feed: Feed) -> DataFram
     return warehouse.table(f"feeds/{feed.endpoint}", feed.order).replace(rows)
 
 
+def update_feeds(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, feeds: Sequence[Feed], run_at: datetime | None = None
+) -> int:
+    """Append to each table `loaded/<endpoint>` the rows of the requests that have become complete since the last run.
+
+    Returns the number of the run, which its rows carry as `run_no`; `loaded/runs` tells when each run began. A loaded
+    request is never parsed again and its rows never change, so in a keyed feed the first row loaded for a key stays.
+    A run that stopped is finished by repeating it with the same `run_at`, or else by the next run.
+    """
+    warehouse, payloads = Warehouse(spark, warehouse_dir), read_path(spark, landing_dir, "raw_payloads")
+    run = Run.of(_UPDATE_JOB, run_at or datetime.now(UTC))
+    runs = warehouse.table("loaded/runs", schema=struct(run_no=INT, run_at=INSTANT))
+    next_run = runs.read().agg((F.count("*") + 1).cast(INT).alias("run_no"), F.lit(run.at).alias("run_at"))
+    run_no = runs.append(next_run, run.label).first().run_no
+    for feed in feeds:
+        if not (table := _loaded_table(warehouse, feed)).version():
+            replace(table, schema=feed.read(payloads).withColumn("run_no", F.lit(run_no)).schema).create()
+    load = partial(_load_pages, warehouse, payloads)
+    Intake(warehouse, "feed", feeds).take_in(payloads, f"{_UPDATE_JOB}@{run_no}", load)
+    return run_no
+
+
 def quarantine_failures(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Copy the responses that are not `ok` to a quarantine.
 
@@ -34,3 +68,23 @@ def quarantine_failures(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     labelled = materialize(inspected.withColumn("body", F.when(failed, F.col("body"))))
     warehouse.set_aside_once("quarantine", labelled.where(failed), ["payload_id"])
     return labelled.drop("body")
+
+
+def _loaded_table(warehouse: Warehouse, feed: Feed) -> Table:
+    return warehouse.table(f"loaded/{feed.endpoint}", feed.order, time="date" if "date" in feed.order else None)
+
+
+def _load_pages(warehouse: Warehouse, payloads: DataFrame, pages: DataFrame, label: str) -> None:
+    """The pages tell which feeds to load, since a stopped run may have had other feeds than the one finishing it."""
+    landed, run_no = responses_near(payloads, pages), int(label.partition("@")[2])
+    for (endpoint,) in pages.select("endpoint").distinct().collect():
+        feed = FEEDS[endpoint]
+        table = _loaded_table(warehouse, feed)
+        rows = feed.rows(responses_of(pages, endpoint), landed).withColumn("run_no", F.lit(run_no))
+        if not feed.keyed:
+            table.append(rows, label)
+            continue
+        with staged(rows) as parsed:
+            stored = table.near(parsed)
+            same_key = [parsed[name].eqNullSafe(stored[name]) for name in feed.order]
+            table.append(parsed.join(stored, same_key, "left_anti"), label)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators.constraints import conform, fits
 from closebook.operators.joins import join_skewed
-from closebook.operators.series import stack
+from closebook.operators.series import price_spans, stack
 from closebook.plans.audit import Run, audit_row, record_run, tally
 from closebook.plans.changes import unstored_rows
 from closebook.plans.marks import RANGE, SKIP, advance_marks, plan_fetches
@@ -69,8 +69,8 @@ def load_prices(warehouse: Warehouse, supply: Supplier, run: Run, stop_after: St
     inserted = prices.append(_new_bars(found, prices), run.label)
     if stop_after == "prices":
         return LoadResult(windows, found, inserted)
-    moved = advance_marks(log.read(), prices.read(), found, inserted, run.at, _passed_over(windows, delivery))
-    marks = log.replace(moved, run.label)
+    moved = advance_marks(log.read(), warehouse.coverage(), found, inserted, run.at, _passed_over(windows, delivery))
+    marks = log.upsert(moved, run.label)
     if stop_after == "marks":
         return LoadResult(windows, found, inserted, marks)
     audit = record_run(warehouse, run, SECURITY_PRICES.name, _counts(windows, found, inserted))
@@ -79,12 +79,14 @@ def load_prices(warehouse: Warehouse, supply: Supplier, run: Run, stop_after: St
 
 def preview_load(warehouse: Warehouse, supply: Supplier, run: Run) -> LoadResult:
     """What `load_prices` would do. Nothing is written, so the found and the new bars are left cached."""
-    stored, log, runs = (warehouse.stored(spec).read() for spec in (SECURITY_PRICES, PRICES_LOG, UPDATE_LOG))
+    log, runs = (warehouse.stored(spec).read() for spec in (PRICES_LOG, UPDATE_LOG))
     windows = plan_fetches(warehouse, run.at)
     delivery = supply(windows)
     found = cache_afresh(bars_in_windows(delivery, windows))
     inserted = cache_afresh(_new_bars(found, warehouse.stored(SECURITY_PRICES)))
-    marks = advance_marks(log, stack(stored, inserted), found, inserted, run.at, _passed_over(windows, delivery))
+    coverage = stack(warehouse.coverage(keep=False), price_spans(inserted))
+    moved = advance_marks(log, coverage, found, inserted, run.at, _passed_over(windows, delivery))
+    marks = stack(moved, log.join(moved, "secid", "left_anti"))
     audit = audit_row(runs, run, SECURITY_PRICES.name, _counts(windows, found, inserted))
     return LoadResult(windows, found, inserted, marks, audit)
 

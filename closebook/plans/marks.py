@@ -45,29 +45,24 @@ def plan_fetches(warehouse: Warehouse, run_at: datetime) -> DataFrame:
 
 def advance_marks(
     marks: DataFrame,
-    stored: DataFrame,
+    coverage: DataFrame,
     found: DataFrame,
     inserted: DataFrame,
     at: datetime,
     passed_over: DataFrame | None = None,
     widen_back: bool = False,
 ) -> DataFrame:
-    """The marks after a load at the instant `at` found some bars and inserted some of those.
+    """The marks that change because a load at the instant `at` found some bars and inserted some of those.
 
     An existing mark moves up to the latest inserted date, and with `widen_back` also down to the earliest.
-    A security without one gets a mark if bars were found: over all its `stored` bars, which include the
+    A security without one gets a mark if bars were found: over the `coverage` of its stored bars, which includes the
     inserted ones, or failing that over the found ones. `update_dt` records the last insert. `check_dt`
     records the last time that bars were found or that the security was knowingly `passed_over`.
-
-    Stored bars are read only for the securities that are getting their first mark.
     """
     day, now = F.col("date"), F.lit(at)
-    newcomers = found.select("secid").distinct().join(marks, "secid", "left_anti")
-    among_newcomers = F.col("secid").between(*newcomers.agg(F.min("secid"), F.max("secid")).first())
-    history = stored.where(among_newcomers).join(newcomers, "secid", "left_semi")
     evidence = [
         marks.withColumnsRenamed({"min_date": "old_min", "max_date": "old_max"}),
-        history.select("secid", day.alias("stored")),
+        coverage.select("secid", "min_date", "max_date"),
         found.select("secid", day.alias("found"), now.alias("checked")),
         inserted.select("secid", day.alias("inserted"), now.alias("updated")),
     ]
@@ -80,20 +75,22 @@ def advance_marks(
         stack(*evidence)
         .groupBy("secid")
         .agg(
-            F.coalesce(F.when(has_mark, kept_min), F.min("stored"), F.min("found")).alias("min_date"),
-            F.coalesce(F.when(has_mark, raised_max), F.max("stored"), F.max("found")).alias("max_date"),
+            F.coalesce(F.when(has_mark, kept_min), F.min("min_date"), F.min("found")).alias("min_date"),
+            F.coalesce(F.when(has_mark, raised_max), F.max("max_date"), F.max("found")).alias("max_date"),
             F.coalesce(F.max("updated"), F.max("update_dt")).alias("update_dt"),
             F.coalesce(F.max("checked"), F.max("check_dt")).alias("check_dt"),
-            (has_mark | F.max("found").isNotNull()).alias("marked"),
+            F.max("found").isNotNull().alias("was_found"),
+            (has_mark & F.max("checked").isNotNull()).alias("was_checked"),
         )
     )
-    return advanced.where("marked").drop("marked")
+    return advanced.where("was_found OR was_checked").drop("was_found", "was_checked")
 
 
 def widen_marks(warehouse: Warehouse, inserted: DataFrame, run: Run) -> DataFrame:
     """Widen the marks at both ends to cover bars that were inserted regardless of windows, and return them."""
-    log, stored = warehouse.stored(PRICES_LOG), warehouse.stored(SECURITY_PRICES).read()
-    return log.replace(advance_marks(log.read(), stored, inserted, inserted, run.at, widen_back=True), run.label)
+    log = warehouse.stored(PRICES_LOG)
+    widened = advance_marks(log.read(), warehouse.coverage(), inserted, inserted, run.at, widen_back=True)
+    return log.upsert(widened, run.label)
 
 
 def rebuild_marks(warehouse: Warehouse) -> DataFrame:

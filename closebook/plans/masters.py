@@ -1,67 +1,78 @@
-"""Keeping the master tables, `exchanges` and `securities`, in step with the vendor."""
+"""Keeping the master tables, `exchanges` and `securities`, in step with the vendor.
 
-from datetime import datetime
+Each job parses only the requests that have become complete since its last run (see `intake`). It folds their records
+into a table `vendor/<name>` of the best record so far, from which the master table is then rewritten.
+"""
+
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.constraints import conform, fits
-from closebook.operators.keys import keep_first, keep_last
+from closebook.operators.keys import Order, keep_first, keep_last
 from closebook.operators.series import stack
 from closebook.plans.audit import Run, record_run, tally
-from closebook.plans.changes import delete_unreferenced, references, upsert_rows
-from closebook.plans.feeds import screened_pages
+from closebook.plans.changes import delete_unreferenced, references
+from closebook.plans.intake import Intake
 from closebook.schemas import EXCHANGES, PRICES_LOG, SECURITIES, SECURITY_PRICES
-from closebook.sources.feeds import EXCHANGES_V2, SECURITIES_V2, SECURITY_DETAILS
-from closebook.sources.paging import ARRIVAL_ORDER, requests_of
+from closebook.sources.feeds import EXCHANGES_V2, SECURITIES_V2, SECURITY_DETAILS, Feed
+from closebook.sources.paging import ARRIVAL_ORDER, requests_of, responses_near
 from closebook.storage.scratch import staged
+from closebook.storage.summaries import fold_into
 from closebook.storage.warehouse import Warehouse
 
 
 def reload_exchanges(warehouse: Warehouse, payloads: DataFrame, run_at: datetime) -> DataFrame:
     """Replace the exchanges by the vendor's latest complete list, if there is one, and return the table."""
     run, table = Run.of("reload-exchanges", run_at), warehouse.stored(EXCHANGES)
-    complete = screened_pages(warehouse, payloads, EXCHANGES_V2, run.label)
-    latest = complete.agg(F.max("request_id")).first()[0]
-    pages = complete.where(F.col("request_id") == F.lit(latest))
-    records = EXCHANGES_V2.rows(pages, payloads)
-    with staged(conform(records, EXCHANGES, keep=ARRIVAL_ORDER)) as checked:
-        warehouse.set_aside_once("unfit_listed_exchanges", checked.where(~fits()), ARRIVAL_ORDER, run.label)
-        listed = keep_first(checked.where(fits()), EXCHANGES.key, ARRIVAL_ORDER)
-        if latest is not None:
-            listed = table.replace(listed.select(*EXCHANGES.schema.names), run.label)
-        record_run(warehouse, run, EXCHANGES.name, _counts(pages, checked, listed))
+    intake = Intake(warehouse, "listed_exchanges", [EXCHANGES_V2])
+    vendor = warehouse.table("vendor/listed_exchanges", EXCHANGES.key, EXCHANGES.schema)
+
+    def latest_of(pages: DataFrame) -> DataFrame:
+        return pages.where(F.col("request_id") == F.lit(intake.pages().agg(F.max("request_id")).first()[0]))
+
+    def parse(completed: DataFrame, label: str) -> None:
+        if (pages := latest_of(completed)).isEmpty():
+            return
+        records = EXCHANGES_V2.rows(pages, responses_near(payloads, pages))
+        with staged(conform(records, EXCHANGES, keep=ARRIVAL_ORDER)) as checked:
+            warehouse.set_aside("unfit_listed_exchanges", checked.where(~fits()), label)
+            vendor.replace(keep_first(checked.where(fits()), EXCHANGES.key, ARRIVAL_ORDER), label)
+
+    pages = latest_of(intake.take_in(payloads, run.label, parse))
+    if vendor.version():
+        table.replace(vendor.read(), run.label)
+    record_run(warehouse, run, EXCHANGES.name, _counts(pages, vendor.read()))
     return table.read()
 
 
 def reload_securities(warehouse: Warehouse, payloads: DataFrame, run_at: datetime) -> DataFrame:
     """Replace the securities by the vendor's lists, in which the latest request wins.
 
-    A security that the lists no longer have is checked against the prices and marks, and stays if either
-    refers to it. Returns the table afterwards with `origin`, which is `listed` or `kept`.
+    A security that no list has is checked against the coverage of the prices and against the marks, and stays if
+    either refers to it. Returns the table afterwards with `origin`, which is `listed` or `kept`.
     """
     run, table = Run.of("reload-securities", run_at), warehouse.stored(SECURITIES)
-    pages = screened_pages(warehouse, payloads, SECURITIES_V2, run.label)
-    records = SECURITIES_V2.rows(pages, payloads)
-    with staged(conform(records, SECURITIES, keep=ARRIVAL_ORDER)) as checked:
-        warehouse.set_aside_once("unfit_listed_securities", checked.where(~fits()), ARRIVAL_ORDER, run.label)
-        fitting = checked.where(fits())
-        first_of_latest_request = ["request_id", -F.col("page_no"), -F.col("pos")]
-        listed = keep_last(fitting, SECURITIES.key, first_of_latest_request).select(*SECURITIES.schema.names)
-        unlisted = table.read().join(listed, "secid", "left_anti")
-        kept = unlisted.join(references(warehouse, SECURITIES), "secid", "left_semi")
-        rows = stack(listed.withColumn("origin", F.lit("listed")), kept.withColumn("origin", F.lit("kept")))
-        written = table.replace(rows, run.label)
-        counts = _counts(pages, checked, written.where(F.col("origin") == "listed"))
-        record_run(warehouse, run, SECURITIES.name, counts)
+    first_of_latest_request = ["request_id", -F.col("page_no"), -F.col("pos")]
+    pages, listed = _best_records(
+        warehouse, payloads, run, "listed_securities", SECURITIES_V2, ARRIVAL_ORDER, first_of_latest_request
+    )
+    unlisted = table.read().join(listed, "secid", "left_anti")
+    kept = unlisted.join(references(warehouse, SECURITIES), "secid", "left_semi")
+    rows = stack(listed.withColumn("origin", F.lit("listed")), kept.withColumn("origin", F.lit("kept")))
+    written = table.replace(rows, run.label)
+    record_run(warehouse, run, SECURITIES.name, _counts(pages, written.where(F.col("origin") == "listed")))
     return written
 
 
-def merge_security_details(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Upsert each security's latest look-up as its whole row, and return the table afterwards."""
-    pages = screened_pages(warehouse, payloads, SECURITY_DETAILS)
-    with staged(SECURITY_DETAILS.rows(pages, payloads)) as details:
-        return upsert_rows(warehouse, SECURITIES, details, order=["request_id"]).drop("action")
+def merge_security_details(warehouse: Warehouse, payloads: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """Upsert each security's latest fitting look-up as its whole row, and return the table afterwards."""
+    run, table = Run.of("merge-details", run_at or datetime.now(UTC)), warehouse.stored(SECURITIES)
+    order = ["request_id"]
+    _, details = _best_records(warehouse, payloads, run, "security_details", SECURITY_DETAILS, order, order)
+    return table.replace(table.read().join(details, "secid", "left_anti").unionByName(details), run.label)
 
 
 def purge_delisted(warehouse: Warehouse) -> DataFrame:
@@ -71,11 +82,27 @@ def purge_delisted(warehouse: Warehouse) -> DataFrame:
     return report.select("secid", n_bars.alias("n_bars"), (n_marks > 0).alias("has_mark"), "deleted")
 
 
-def _counts(pages: DataFrame, records: DataFrame, inserted: DataFrame) -> DataFrame:
+def _best_records(
+    warehouse: Warehouse, payloads: DataFrame, run: Run, name: str, feed: Feed, arrival: Sequence[str], rank: Order
+) -> tuple[DataFrame, DataFrame]:
+    """The pages of all a feed's complete requests, and each security's fitting record that ranks highest in them."""
+
+    def parse(pages: DataFrame, label: str) -> None:
+        with staged(conform(feed.rows(pages, responses_near(payloads, pages)), SECURITIES, keep=arrival)) as checked:
+            warehouse.set_aside(f"unfit_{name}", checked.where(~fits()), label)
+            fitting = checked.where(fits()).drop("reasons")
+            best = warehouse.table(f"vendor/{name}", SECURITIES.key, fitting.schema)
+            fold_into(best, fitting, lambda records: keep_last(records, SECURITIES.key, rank), label)
+
+    pages = Intake(warehouse, name, [feed]).take_in(payloads, run.label, parse)
+    return pages, warehouse.read(f"vendor/{name}").select(*SECURITIES.schema.names)
+
+
+def _counts(pages: DataFrame, inserted: DataFrame) -> DataFrame:
     requests = requests_of(pages)
     return stack(
         tally(requests, "num_api_queries"),
         tally(requests, "num_api_requests"),
-        tally(records, "num_new_records"),
+        pages.select(F.col("n_records").alias("num_new_records")),
         tally(inserted, "num_insert_records"),
     )

@@ -1,8 +1,7 @@
 """The nightly job: bring every security's end-of-day prices up to today from landed vendor responses.
 
-A night costs as much as its own responses. Each body is inspected once, when it is new. Its envelope is kept in
-`landed/price_envelopes` and, once its request is complete, in `landed/price_pages`. Only the pages whose dates can
-meet a window are ever parsed in full.
+A night costs as much as its own responses. Each body is inspected once, when it is new (see `intake`), and only the
+pages whose dates can meet a window are ever parsed in full.
 """
 
 import logging
@@ -17,6 +16,7 @@ from closebook.operators.joins import join_skewed
 from closebook.operators.series import stack
 from closebook.plans.audit import Run
 from closebook.plans.incremental import Delivery, LoadResult, Stage, load_prices, preview_load
+from closebook.plans.intake import Intake
 from closebook.plans.marks import RANGE, SNAPSHOT, plan_fetches
 from closebook.plans.masters import reload_exchanges, reload_securities
 from closebook.schemas import UPDATE_LOG
@@ -33,7 +33,7 @@ from closebook.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_ENVELOPES, _PAGES = "landed/price_envelopes", "landed/price_pages"
+_JOB = "nightly"
 
 
 def run_nightly_load(
@@ -52,7 +52,7 @@ def run_nightly_load(
     A dry run writes nothing. `stop_after` halts after one of the steps, to inspect it. Such a load,
     like one that crashed, is finished by running it again, or by the next load before that starts its own work.
     """
-    run = Run.of("nightly", run_at)
+    run = Run.of(_JOB, run_at)
     if not force and not spark.range(1, numPartitions=1).select(is_after_hours(F.lit(run.at))).first()[0]:
         logger.warning("%s is outside the hours allowed for a load; nothing was done", run.at)
         return None
@@ -61,8 +61,8 @@ def run_nightly_load(
     if dry_run:
         pages = paging.complete_pages(paging.envelopes_of(responses))
         return preview_load(warehouse, partial(_delivery, pages, responses), run)
-    started, finished = warehouse.table(_ENVELOPES).labels(), warehouse.stored(UPDATE_LOG).labels()
-    for label in sorted(set(started) - {*finished, run.label}):
+    started = {label for label in Intake.of_prices(warehouse).started() if label.startswith(f"{_JOB}@")}
+    for label in started - {*warehouse.stored(UPDATE_LOG).labels(), run.label}:
         logger.warning("finishing the stopped load %s first", label)
         _load(warehouse, responses, Run.resume(label))
     return _load(warehouse, responses, run, stop_after)
@@ -81,27 +81,10 @@ def run_nightly_cycle(spark: SparkSession, run_at: datetime, warehouse_dir: str,
 
 
 def _load(warehouse: Warehouse, responses: DataFrame, run: Run, stop_after: Stage | None = None) -> LoadResult:
-    pages = _take_in_new_responses(warehouse, responses, run.label)
+    pages = Intake.of_prices(warehouse).take_in(responses, run.label)
     return load_prices(warehouse, partial(_delivery, pages, responses), run, stop_after)
 
 
-def _take_in_new_responses(warehouse: Warehouse, responses: DataFrame, label: str) -> DataFrame:
-    """Inspect what has landed since the last load, and return the pages of all requests that are complete by now."""
-    inspected = paging.envelopes_of(responses)
-    envelopes = warehouse.table(_ENVELOPES, schema=inspected.schema)
-    last_seen = envelopes.read().agg(F.max("payload_id")).first()[0]
-    # Writing the envelopes pins the run to the responses that had landed at its first attempt.
-    new = envelopes.append(inspected if last_seen is None else inspected.where(F.col("payload_id") > last_seen), label)
-
-    is_recent = paging.id_range(new, "request_id")
-    complete = paging.complete_pages(envelopes.read().where(is_recent))
-    pages = warehouse.table(_PAGES, schema=complete.schema)
-    pages.append(complete.join(pages.read().where(is_recent), "payload_id", "left_anti"), label)
-    all_pages = pages.read()
-    warehouse.set_aside("price_responses", paging.unused_responses(new, all_pages.where(is_recent)), label)
-    return all_pages
-
-
 def _delivery(pages: DataFrame, responses: DataFrame, windows: DataFrame) -> Delivery:
     """Only the pages that have a date in reach of a window that they serve get their bodies back."""
     endpoint, identifier = F.col("endpoint"), F.col("params.identifier")

@@ -16,7 +16,7 @@ from closebook.operators.keys import keep_first
 from closebook.operators.series import finished_bars, stack
 from closebook.plans.audit import Run, record_run, tally
 from closebook.plans.changes import check_rows
-from closebook.plans.feeds import screened_pages
+from closebook.plans.intake import Intake
 from closebook.schemas import MEASURES, PRICES_LOG, RAW_PRICES, SECURITIES, SECURITY_PRICES
 from closebook.sources import paging
 from closebook.sources.feeds.cursor import PRICES_V2, bars_as_written
@@ -53,8 +53,9 @@ def repair_holes(warehouse: Warehouse, payloads: DataFrame, history_files: DataF
 
 
 def _vendor_bars(warehouse: Warehouse, payloads: DataFrame, missing: DataFrame, run: Run) -> DataFrame:
-    """Only pages that reach a hole of their own security are parsed."""
-    pages = screened_pages(warehouse, payloads, PRICES_V2, run.label).withColumn("owner", F.col("security.id"))
+    """Bodies that a load has inspected are not inspected again, and only pages that reach a hole are parsed."""
+    known = Intake.of_prices(warehouse).take_in(payloads, run.label)
+    pages = paging.responses_of(known, PRICES_V2.endpoint).withColumn("owner", F.col("security.id"))
     first_holes = missing.groupBy(F.col("secid").alias("owner")).agg(F.min("date").cast("string").alias("since"))
     needed = join_skewed(pages, first_holes, ["owner"]).where("last_date >= since")
     bars = bars_as_written(paging.with_bodies(needed, paging.responses_of(payloads, PRICES_V2.endpoint)))

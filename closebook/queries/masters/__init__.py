@@ -1,13 +1,18 @@
 """Refreshing, searching and relating securities and exchanges."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.analytics.securities import families, resolve_symbols, search, select_securities
 from closebook.plans.masters import merge_security_details, purge_delisted, reload_exchanges, reload_securities
+from closebook.plans.versions import track_versions
 from closebook.queries.common import AS_OF, read_tables, working_copy
 from closebook.schemas import EXCHANGES, PRICES_LOG, SECURITIES, SECURITY_PRICES, UPDATE_LOG
-from closebook.sources.feeds.cursor import LISTED_COLUMNS
+from closebook.sources.feeds.cursor import LISTED_COLUMNS, SECURITIES_V2
+from closebook.sources.paging import responses_of
 from closebook.sources.tables import read_table
+from closebook.storage.warehouse import Warehouse
 
 
 def refresh_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +34,13 @@ def upsert_security_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_security_details(warehouse, read_table(spark, data_dir, "raw_payloads"))
 
 
+def track_security_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated versions of every security after two runs: one over the lists, and one that adds the look-ups."""
+    warehouse, payloads = Warehouse.scratch(spark), read_table(spark, data_dir, "raw_payloads")
+    track_versions(warehouse, responses_of(payloads, SECURITIES_V2.endpoint), AS_OF)
+    return track_versions(warehouse, payloads, AS_OF + timedelta(days=1))
+
+
 def purge_delisted_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delisted securities were deleted, and what still refers to the others."""
     return purge_delisted(working_copy(spark, data_dir, SECURITIES, SECURITY_PRICES, PRICES_LOG))

@@ -16,6 +16,9 @@ INSTANT = T.TimestampType()
 PRICE = T.DecimalType(20, 6)
 ADJUSTED = T.DecimalType(38, 20)
 
+# The hash buckets that a table starts with if jobs rewrite it in parts. Compacting it can set any other number.
+BUCKETS = 4
+
 BAR_KEY = ("secid", "date", "frequency", "intraperiod")
 RAW_PRICES = ("open", "low", "high", "close")
 ADJUSTED_MEASURES = ("adj_open", "adj_low", "adj_high", "adj_close", "adj_volume")
@@ -43,6 +46,7 @@ class TableSpec:
         max_length: the longest text allowed in a column that `max_lengths` does not list.
         parent: the table whose key every row must refer to, through columns of the same name.
         time: the key column along which the table grows; inserts use it to skip old rows.
+        buckets: into how many hash buckets of its first key column a new table is divided.
     """
 
     name: str
@@ -53,6 +57,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     parent: "TableSpec | None" = None
     time: str | None = None
+    buckets: int = 1
 
 
 EXCHANGES = TableSpec(
@@ -99,6 +104,7 @@ SECURITY_PRICES = TableSpec(
     max_length=50,
     parent=SECURITIES,
     time="date",
+    buckets=BUCKETS,
 )
 
 PRICES_LOG = TableSpec(

@@ -1,6 +1,6 @@
 """What all feeds have in common."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +18,14 @@ class Feed:
         parse: turns the pages of complete requests, with their bodies, into typed rows.
         order: the columns by which rows ascend within each written file.
         defect: names what is wrong with a response that arrived intact but cannot give rows, else null.
+        keyed: whether only the first row to arrive counts for each value of `order`, across all requests.
     """
 
     endpoint: str
     parse: Callable[[DataFrame], DataFrame]
     order: tuple[str, ...] = ()
     defect: Callable[[], Column] | None = None
+    keyed: bool = False
 
     def read(self, payloads: DataFrame) -> DataFrame:
         """The typed rows in a table of landed responses. Nothing is written."""
@@ -31,11 +33,7 @@ class Feed:
 
     def envelopes(self, payloads: DataFrame) -> DataFrame:
         """This feed's inspected responses, without their bodies. A defect becomes the outcome."""
-        inspected = inspect_responses(paging.responses_of(payloads, self.endpoint))
-        if self.defect:
-            defect = F.when(F.col("outcome") == "ok", self.defect())
-            inspected = inspected.withColumn("outcome", F.coalesce(defect, "outcome"))
-        return inspected.drop("body")
+        return envelopes_of_feeds(payloads, [self])
 
     def pages(self, envelopes: DataFrame) -> DataFrame:
         """The pages of complete requests, without their bodies."""
@@ -45,3 +43,11 @@ class Feed:
     def rows(self, pages: DataFrame, payloads: DataFrame) -> DataFrame:
         """The typed rows of the given pages."""
         return self.parse(paging.with_bodies(pages, paging.responses_of(payloads, self.endpoint)))
+
+
+def envelopes_of_feeds(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The `envelopes` of several feeds from one scan."""
+    inspected = inspect_responses(paging.responses_of(payloads, *(feed.endpoint for feed in feeds)))
+    is_ok = F.col("outcome") == "ok"
+    defects = [F.when(is_ok & (F.col("endpoint") == feed.endpoint), feed.defect()) for feed in feeds if feed.defect]
+    return inspected.withColumn("outcome", F.coalesce(*defects, "outcome")).drop("body")

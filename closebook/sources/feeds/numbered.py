@@ -77,7 +77,7 @@ def _first_to_arrive(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return keep_first(rows, key, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
 
 
-SECURITIES_V1 = Feed("securities_v1", parse_securities, order=_SECURITY_KEY)
+SECURITIES_V1 = Feed("securities_v1", parse_securities, order=_SECURITY_KEY, keyed=True)
 EXCHANGES_V1 = Feed("exchanges_v1", parse_exchanges)
-PRICES_V1 = Feed("prices_v1", parse_prices, order=_PRICE_KEY)
-EXCHANGE_PRICES_V1 = Feed("exchange_prices_v1", parse_exchange_prices, order=_EXCHANGE_PRICE_KEY)
+PRICES_V1 = Feed("prices_v1", parse_prices, order=_PRICE_KEY, keyed=True)
+EXCHANGE_PRICES_V1 = Feed("exchange_prices_v1", parse_exchange_prices, order=_EXCHANGE_PRICE_KEY, keyed=True)

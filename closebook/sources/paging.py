@@ -11,6 +11,7 @@ aggregation, so a request may have any number of pages. Bodies are joined back a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.logic import any_of
 from closebook.operators.columns import without_nulls
 from closebook.operators.joins import flag_matches, join_skewed
 from closebook.operators.keys import keep_first
@@ -83,6 +84,22 @@ def id_range(rows: DataFrame, id_column: str) -> Column:
     return F.col(id_column).between(*rows.agg(F.min(id_column), F.max(id_column)).first())
 
 
+def id_ranges(rows: DataFrame, id_column: str) -> Column:
+    """`id_range` for a written table, in which an old straggler does not bring back all the ids since.
+
+    There is one range for each doubling of the distance from the highest id, so at most 65.
+    """
+    highest = rows.agg(F.max(id_column)).first()[0]
+    distance = F.lit(highest).cast("double") - F.col(id_column)
+    ranges = rows.groupBy(F.floor(F.log2(distance + 1))).agg(F.min(id_column), F.max(id_column)).collect()
+    return any_of(F.col(id_column).between(low, high) for _, low, high in ranges)
+
+
+def responses_near(payloads: DataFrame, pages: DataFrame) -> DataFrame:
+    """Some of the landed responses, with all that answer the `pages`, a written table. Other files are skipped."""
+    return payloads.where(id_ranges(pages, "payload_id"))
+
+
 def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Give pages their bodies back. The hint keeps bodies from being sorted, or broadcast on a low guess."""
     return responses.select("payload_id", "body").join(pages.hint("shuffle_hash"), "payload_id")

@@ -19,11 +19,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def last_numbered(spark: SparkSession, path_of: Callable[[int], str], known: int = 0) -> int:
-    """The last of the paths that are numbered without a gap from `known` on, found by bisection and not by listing."""
-    system, _ = locate(spark, path_of(known))
+def last_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of the paths that are numbered without a gap from 1 on, or 0; found by bisection and not by listing."""
+    system, _ = locate(spark, path_of(0))
     new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    step = 1
+    known, step = 0, 1
     while system.exists(new_path(path_of(known + step))):
         known, step = known + step, 2 * step
     while step := step // 2:
@@ -31,6 +31,13 @@ def last_numbered(spark: SparkSession, path_of: Callable[[int], str], known: int
     return known
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of a column by which a write to the folder was partitioned."""
+    system, location = locate(spark, folder)
+    names = (entry.getPath().getName().partition("=") for entry in system.listStatus(location))
+    return [value for name, _, value in names if name == column]
+
+
 def hidden_entries(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
     """The folders, and the files with content, at any depth that Spark's readers skip for a leading `_` or `.`."""
     folders, hidden_files, level = [], [], folder.rstrip("/")

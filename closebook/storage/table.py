@@ -1,39 +1,36 @@
 """A partitioned Parquet table with the two things that a restartable load needs: an atomic switch and a replay guard.
 
-Every change is an ordinary Spark write to a new folder `_write=<n>`, partitioned by period, followed by one small
-state file. For each period the state points to the first write that still counts, and Spark's partition pruning does
-the rest. Nothing is ever overwritten or deleted. A table has one writer at a time.
+Every change is an ordinary Spark write to a new folder `_write=<n>`, followed by one small state file that names the
+folders which now count. Nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebook.functions.logic import any_of
-from closebook.operators.spans import Reach, period_of
-from closebook.schemas import INT, struct
+from closebook.operators.keys import keep_last
+from closebook.operators.spans import Reach, part_of
 from closebook.storage import files
 
-_WRITE, _PERIOD = "_write", "_period"
+WRITES_PER_MERGE = 8
+_WRITE, _PART = "_write", "_part"
 
 
 @dataclass(frozen=True)
 class _State:
-    """Writes `first` to `last` count, except the `failed` ones and, in a period, those before its entry in `since`."""
+    """`writes` holds each part's writes that count, oldest first, as their number and how many appends they hold."""
 
     schema: dict | None
-    key: list[str]
-    time: str | None
+    layout: tuple[list[str], str | None, int]
     version: int = 0
     adopted: str | None = None
-    first: int = 1
-    last: int = 0
-    failed: list[int] = field(default_factory=list)
-    since: dict[str, int] = field(default_factory=dict)
+    rewritten: list[str] = field(default_factory=list)
+    writes: dict[str, list] = field(default_factory=dict)
+    upserted: bool = False
     write_by_label: dict[str, int] = field(default_factory=dict)
 
 
@@ -41,9 +38,8 @@ class _State:
 class Table:
     """A table in a folder. Without a declared `schema` it takes that of its first write.
 
-    Rows ascend by `key` within each file. If the table grows along a key column `time`, it is partitioned by that
-    column's year or, for instants, day. Columns beyond the schema, such as the id of the response that a row came
-    from, are kept in the files: the change that wrote them returns them, `read` does not.
+    Rows ascend by `key` within each file, and are partitioned as `part_of` says for the key, the `time` column and the
+    `buckets` that the table started with. Columns beyond the schema are returned by the change that wrote them only.
 
     A change may carry a label `<job>@<run>`. The table remembers each job's latest label. Repeating that change
     computes nothing and returns what the first attempt wrote, so a job is restarted by simply running it again.
@@ -54,104 +50,110 @@ class Table:
     key: list[str]
     schema: StructType | None = None
     time: str | None = None
+    buckets: int = 1
 
-    def read(self, periods: Sequence[int] | None = None) -> DataFrame:
-        """The table, or some periods of it, as it is now. Later changes do not affect the returned rows."""
-        rows = self._current(self._state())
-        return (rows if periods is None else rows.where(F.col(_PERIOD).isin(*periods))).drop(_WRITE, _PERIOD)
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The table, or some parts of it, as it is now. Later changes do not affect the returned rows."""
+        return self._rows(self._state(), parts)
 
     def near(self, batch: DataFrame) -> DataFrame:
-        """A part of the table with every row that could share its key with a row of `batch`, a written table."""
-        if not self.time:
-            return self.read()
-        reach = Reach.of(batch, self.key[0], self.time)
-        return reach.narrow(self.read(reach.periods))
+        """Some of the table, with every row that could share its key with a row of `batch`, a written table."""
+        reach = self.time and Reach.of(batch, self.key[0], *self._state().layout[1:])
+        return reach.narrow(self.read(reach.parts)) if reach else self.read()
+
+    def parts_of(self, keys: DataFrame) -> list[str]:
+        """The parts that some keys fall in."""
+        return [part for (part,) in keys.select(part_of(keys, *self._state().layout)).distinct().collect()]
 
     def labels(self) -> list[str]:
         """The latest label of each job that changed the table."""
         return list(self._state().write_by_label)
 
-    def create(self) -> None:
-        """Create the table without rows, unless it exists."""
-        if not (state := self._state()).version:
-            self._publish(state)
+    def version(self) -> int:
+        """A number that rises with every change; 0 if the table does not exist."""
+        return files.last_numbered(self.spark, self._state_file)
 
-    def adopt(self, existing: str) -> None:
-        """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
-        self._publish(replace(self._state(), version=0, adopted=files.qualified(self.spark, existing)))
+    def create(self, adopting: str | None = None) -> None:
+        """Create the table unless it exists, or start a new one from Parquet data that is never copied or changed."""
+        if adopting or not self.version():
+            self._publish(replace(self._state(), version=0, adopted=adopting and files.qualified(self.spark, adopting)))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, and return them as written."""
-        return self._write(rows, [], label)
+        return self._write(rows, self._state(), label, appends=1)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Replace all rows, keeping the schema, and return them as written."""
-        return self._write(rows, None, label)
+    def replace(self, rows: DataFrame, label: str | None = None, buckets: int | None = None) -> DataFrame:
+        """Replace all rows, keeping the schema and by default the number of buckets, and return them as written."""
+        state = replace(self._state(), adopted=None, rewritten=[], writes={}, upserted=False)
+        return self._write(rows, replace(state, layout=(*state.layout[:2], buckets or state.layout[2])), label)
 
     def clear(self) -> None:
         """Remove all rows, keeping the schema."""
         self.replace(self.read().limit(0))
 
-    def compact(self) -> None:
+    def compact(self, buckets: int | None = None) -> None:
         """Rewrite the table as one write of well-sized files. Adopted data is partitioned on the way."""
-        rows = self.read()
-        self.replace(rows if self._state().time else rows.hint("rebalance"))
+        self.replace(self.read() if self._state().layout[1] else self.read().hint("rebalance"), buckets=buckets)
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
-        """Pass the periods that `keys` fall in through `change`, and return the whole table afterwards."""
-        if not self.time:
-            return self.replace(change(self.read()), label)
-        periods = [period for (period,) in keys.select(period_of(keys, self.time)).distinct().dropna().collect()]
-        written = self._write(change(self.read(periods)), periods, label)
-        others = self._current(self._state()).where(~F.col(_PERIOD).isin(*periods)).drop(_WRITE, _PERIOD)
-        return written.unionByName(others, allowMissingColumns=True)
+        """Pass the parts that `keys` fall in through `change`, and return the whole table afterwards."""
+        state, parts = self._state(), self.parts_of(keys)
+        others = {part: state.writes[part] for part in state.writes.keys() - parts}
+        rest = replace(state, writes=others, rewritten=sorted({*state.rewritten, *parts}) if state.adopted else [])
+        return self._write(change(self.read(parts)), rest, label).unionByName(self._rows(rest), True)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows with distinct keys in place of any stored rows with those keys."""
-        return self.rewrite(rows, lambda old: rows.unionByName(old.join(rows, self.key, "left_anti")), label)
+        """Put rows in place of those with their keys. Without a `time`, they are appended and reads take the latest."""
+        if self.time:
+            return self.rewrite(rows, lambda old: rows.unionByName(old.join(rows, self.key, "left_anti")), label)
+        self._write(rows, replace(self._state(), upserted=True), label, appends=1)
+        return self.read()
 
-    def _write(self, rows: DataFrame, replaced_periods: list[int] | None, label: str | None) -> DataFrame:
-        state = self._state()
+    def _write(self, rows: DataFrame, state: _State, label: str | None, appends: int = 0) -> DataFrame:
         number = state.write_by_label.get(label)
         if number is None:
             state = replace(state, schema=state.schema or rows.schema.jsonValue())
-            if lacking := set(self._scan([], self._schema(state)).drop(_WRITE, _PERIOD).dtypes) - set(rows.dtypes):
+            if lacking := {(one.name, one.dataType.simpleString()) for one in self._schema(state)} - set(rows.dtypes):
                 raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
-            number = files.last_numbered(self.spark, self._folder, state.last) + 1
-            self._save(rows, state, self._folder(number))
-            if replaced_periods is None:
-                state = replace(state, adopted=None, first=number, failed=[], since={})
-            else:
-                since = state.since | dict.fromkeys(map(str, replaced_periods), number)
-                state = replace(state, failed=[*state.failed, *range(state.last + 1, number)], since=since)
-            labels = {old: write for old, write in state.write_by_label.items() if _job(old) != _job(label)}
-            self._publish(replace(state, last=number, write_by_label=labels | ({label: number} if label else {})))
-        return self._scan([number], rows.schema).drop(_WRITE, _PERIOD)
-
-    def _save(self, rows: DataFrame, state: _State, folder: str) -> None:
-        parts = [_PERIOD] if state.time else []
-        if parts:
-            rows = rows.withColumn(_PERIOD, period_of(rows, state.time)).hint("rebalance", _PERIOD)
-        (rows.sortWithinPartitions(*parts, *state.key) if state.key else rows).write.parquet(folder, partitionBy=parts)
-
-    def _current(self, state: _State) -> DataFrame:
-        schema, period = self._schema(state), F.col(_PERIOD)
-        rows = self._scan([n for n in range(state.first, state.last + 1) if n not in state.failed], schema)
+            number, job = files.last_numbered(self.spark, self._folder) + 1, label and label.partition("@")[0]
+            parts = self._save(rows, self._folder(number), *state.layout)
+            writes = state.writes | {part: [*state.writes.get(part, []), (number, appends)] for part in parts}
+            labels = {old: write for old, write in state.write_by_label.items() if old.partition("@")[0] != job}
+            self._publish(replace(state, writes=writes, write_by_label=labels | ({label: number} if label else {})))
+        self._merge(self._state())
+        return self._scan([self._folder(number)], rows.schema).drop(_WRITE)
+
+    def _merge(self, state: _State) -> None:
+        """Join a part's latest writes once enough are of one size, so their number grows only as a logarithm."""
+        latest = {part: some[-WRITES_PER_MERGE:] for part, some in state.writes.items() if some[WRITES_PER_MERGE - 1 :]}
+        if size := max((some[0][1] for some in latest.values() if some[0][1] == some[-1][1]), default=0):
+            full = {part: some for part, some in latest.items() if some[0][1] == some[-1][1] == size}
+            rows = self._rows(replace(state, adopted=None, writes=full))
+            rest = replace(state, writes=state.writes | {part: state.writes[part][:-WRITES_PER_MERGE] for part in full})
+            self._write(rows.hint("rebalance") if "" in full else rows, rest, None, size * WRITES_PER_MERGE)
+
+    def _save(self, rows: DataFrame, folder: str, key: list[str], time: str | None, buckets: int) -> list[str]:
+        if by := [_PART] if time or buckets > 1 else []:
+            rows = rows.withColumn(_PART, part_of(rows, key, time, buckets)).hint("rebalance", _PART)
+        (rows.sortWithinPartitions(*by, *key) if key else rows).write.parquet(folder, partitionBy=by)
+        return files.partition_values(self.spark, folder, _PART) if by else [""]
+
+    def _rows(self, state: _State, parts: Sequence[str] | None = None) -> DataFrame:
+        schema, wanted = self._schema(state), state.writes if parts is None else parts
+        rows = self._scan([self._folder(n, part) for part in wanted for n, _ in state.writes.get(part, [])], schema)
         if state.adopted:
-            adopted = self.spark.read.schema(schema).parquet(state.adopted)
-            periods = period_of(adopted, state.time) if state.time else F.lit(None)
-            rows = rows.unionByName(adopted.withColumns({_WRITE: F.lit(0), _PERIOD: periods}))
-        return rows.where(~any_of(period.eqNullSafe(int(one)) & (F.col(_WRITE) < n) for one, n in state.since.items()))
+            adopted = self.spark.read.schema(schema).parquet(state.adopted).withColumn(_WRITE, F.lit(0))
+            part = part_of(adopted, *state.layout)
+            rows = rows.unionByName(adopted.where(~part.isin(state.rewritten) & (parts is None or part.isin(*parts))))
+        return (keep_last(rows, state.layout[0], [_WRITE]) if state.upserted else rows).drop(_WRITE)
 
-    def _scan(self, writes: list[int], schema: StructType) -> DataFrame:
-        schema = StructType([*schema, *struct(**{_WRITE: INT, _PERIOD: INT})])
-        if writes:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-            return reader.parquet(*map(self._folder, writes))
-        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*schema]).add(_WRITE, "integer").add(_PART, "string"))
+        rows = reader.options(**{"basePath": f"{self.path}/data"} if folders else {}).parquet(*folders).drop(_PART)
+        return rows if folders else rows.limit(0)
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/data/{_WRITE}={number}"
+    def _folder(self, number: int, part: str = "") -> str:
+        return f"{self.path}/data/{_WRITE}={number}" + (part and f"/{_PART}={part}")
 
     def _state_file(self, version: int) -> str:
         return f"{self.path}/states/{version}.json"
@@ -162,14 +164,10 @@ class Table:
         return StructType.fromJson(state.schema)
 
     def _state(self) -> _State:
-        if version := files.last_numbered(self.spark, self._state_file):
+        if version := self.version():
             return _State(**json.loads(files.read_text(self.spark, self._state_file(version))))
-        return _State(self.schema.jsonValue() if self.schema else None, self.key, self.time)
+        return _State(self.schema.jsonValue() if self.schema else None, (self.key, self.time, self.buckets))
 
     def _publish(self, state: _State) -> None:
         state = replace(state, version=state.version + 1)
-        files.publish_text(self.spark, self._state_file(state.version), json.dumps(asdict(state)))
-
-
-def _job(label: str | None) -> str | None:
-    return label and label.partition("@")[0]
+        files.publish_text(self.spark, self._state_file(state.version), json.dumps(vars(state)))

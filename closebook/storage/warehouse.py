@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from closebook.operators.filters import Filter, slice_rows
-from closebook.schemas import STORED_TABLES, TableSpec
+from closebook.schemas import SECURITY_PRICES, STORED_TABLES, TableSpec
 from closebook.sources.tables import table_path
 from closebook.storage import files
 from closebook.storage.scratch import scratch_folder
+from closebook.storage.summaries import BarTable
 from closebook.storage.table import Table
 
 
@@ -34,18 +35,28 @@ class Warehouse:
     def adopt(self, data_dir: str, *specs: TableSpec) -> "Warehouse":
         """Create stored tables that start with the rows of `data_dir`, whose files are never changed."""
         for spec in specs:
-            self.stored(spec).adopt(table_path(data_dir, spec.name))
+            self.stored(spec).create(adopting=table_path(data_dir, spec.name))
         return self
 
     def stored(self, spec: TableSpec) -> Table:
         """One of the stored tables."""
-        return self.table(spec.name, spec.key, spec.schema, spec.time)
+        kind = BarTable if spec is SECURITY_PRICES else Table
+        return kind(self.spark, f"{self.root}/{spec.name}", list(spec.key), spec.schema, spec.time, spec.buckets)
+
+    def coverage(self, keep: bool = True) -> DataFrame:
+        """Each security's `min_date`, `max_date` and `n_bars` in the stored prices, as `BarTable` keeps them."""
+        return self.stored(SECURITY_PRICES).coverage(keep)
 
     def table(
-        self, name: str, key: Sequence[str] = (), schema: StructType | None = None, time: str | None = None
+        self,
+        name: str,
+        key: Sequence[str] = (),
+        schema: StructType | None = None,
+        time: str | None = None,
+        buckets: int = 1,
     ) -> Table:
         """A table that a job derives and keeps."""
-        return Table(self.spark, f"{self.root}/{name}", list(key), schema, time)
+        return Table(self.spark, f"{self.root}/{name}", list(key), schema, time, buckets)
 
     def named(self, name: str) -> Table:
         """Any table by its name alone, stored or derived."""

@@ -5,20 +5,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import join_skewed
+from closebook.operators.joins import flag_matches, join_skewed
 from closebook.operators.patches import apply_patches, combine_net_patches, net_patches, still_in_force
 from closebook.operators.series import stack
 from closebook.plans.audit import Run, record_run, tally
 from closebook.plans.bars import insert_bars, insert_reports
 from closebook.plans.marks import widen_marks
-from closebook.schemas import BAR_KEY, PATCHABLE_MEASURES, SECURITY_PRICES
+from closebook.schemas import BAR_KEY, BUCKETS, PATCHABLE_MEASURES, SECURITY_PRICES
 from closebook.sources import paging
 from closebook.sources.feeds.cursor import BAR_ENDPOINTS, PRICES_V2, bars_as_written
 from closebook.sources.paging import REQUEST
 from closebook.storage.scratch import checkpoint, staged
+from closebook.storage.summaries import fold_into
 from closebook.storage.table import Table
 from closebook.storage.warehouse import Warehouse
-from closebook.streaming.runner import drain, fold_into
+from closebook.streaming.runner import drain
 
 
 def ingest_bars(warehouse: Warehouse, feed_bars: DataFrame, every: str | None = None) -> DataFrame:
@@ -44,7 +45,7 @@ def ingest_price_responses(warehouse: Warehouse, payloads: DataFrame, every: str
     Returns all the bars that the stream has added so far; `streamed_bar_keys` lists them.
     """
     responses = paging.responses_of(payloads, *BAR_ENDPOINTS)
-    held = warehouse.table("held_responses", REQUEST, responses.schema)
+    held = warehouse.table("held_responses", ["request_id"], responses.schema, buckets=BUCKETS)
     finished = warehouse.table("finished_requests", REQUEST, responses.select(*REQUEST).schema)
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -63,7 +64,7 @@ def ingest_patches(warehouse: Warehouse, patches: DataFrame, every: str | None =
     """
     key, prices = list(BAR_KEY), warehouse.stored(SECURITY_PRICES)
     schema = net_patches(patches, key, PATCHABLE_MEASURES).schema
-    corrections = warehouse.table("bar_corrections", key, schema, SECURITY_PRICES.time)
+    corrections = warehouse.table("bar_corrections", key, schema, SECURITY_PRICES.time, BUCKETS)
 
     def handle(batch: DataFrame, label: str) -> None:
         with staged(net_patches(batch, key, PATCHABLE_MEASURES)) as arrived:
@@ -90,8 +91,14 @@ def _assemble_and_load(warehouse: Warehouse, batch: DataFrame, held: Table, fini
 
     # Requests count as finished only after their bars are written, and only then are their held pages let go.
     now_finished = finished.append(paging.requests_of(pages), run.label)
-    usable = batch.join(undecided.where("is_new AND usable"), "payload_id", "left_semi")
-    held.replace(join_skewed(held.read().unionByName(usable), now_finished, REQUEST, "left_anti"), run.label)
+    usable = flag_matches(undecided.where("usable"), now_finished, "is_finished")
+    to_hold, to_release = usable.where("is_new AND NOT is_finished"), usable.where("is_new IS NULL AND is_finished")
+
+    def exchange(old: DataFrame) -> DataFrame:
+        staying = join_skewed(old, now_finished, REQUEST, "left_anti")
+        return staying.unionByName(batch.join(to_hold, "payload_id", "left_semi"))
+
+    held.rewrite(to_hold.union(to_release), exchange, run.label)
 
 
 def _streamed_keys(warehouse: Warehouse) -> Table:

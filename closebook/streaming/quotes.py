@@ -9,8 +9,9 @@ from closebook.functions.zones import utc_hour
 from closebook.operators.keys import keep_first, keep_last
 from closebook.sources.quotes import DELAYED, MODES, REAL_TIME, trades, typed_quotes
 from closebook.storage.scratch import staged
+from closebook.storage.summaries import fold_into
 from closebook.storage.warehouse import Warehouse
-from closebook.streaming.runner import drain, drain_aggregate, fold_into
+from closebook.streaming.runner import drain, drain_aggregate
 
 _HOUR_KEY = ("symbol", "hour_start")
 

@@ -6,7 +6,8 @@ of a batch carries the batch's label, so a replay skips the writes that had alre
 By default a stream stops once it has caught up. Given an interval as `every`, such as "1 minute", it keeps
 looking for new input until it is stopped.
 
-No stream sets a watermark: a fifty-year backfill or a quote that is days late must not be dropped.
+No stream sets a watermark: a fifty-year backfill or a quote that is days late must not be dropped. Spark's state
+store would then have to hold every key for ever, so aggregates whose keys grow without end keep their state in a table.
 """
 
 import json
@@ -17,7 +18,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from closebook.storage import files
 from closebook.storage.scratch import staged
-from closebook.storage.table import Table
 from closebook.storage.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -56,20 +56,6 @@ def drain_aggregate(
     return table.read()
 
 
-def fold_into(table: Table, partial: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
-    """Combine a batch's partial aggregates with the stored ones of the same keys.
-
-    This suits aggregates whose keys grow without end. Without a watermark Spark's state store would have to
-    hold all of them for ever; here the table is the state, and only the periods with affected keys are rewritten.
-    """
-
-    def fold(stored: DataFrame) -> DataFrame:
-        affected = stored.join(partial, table.key, "left_semi")
-        return stored.join(partial, table.key, "left_anti").unionByName(combine(affected.unionByName(partial)))
-
-    table.rewrite(partial, fold, label)
-
-
 def _writer(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, every: str | None
 ) -> DataStreamWriter:

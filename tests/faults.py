@@ -40,6 +40,18 @@ def _finish(job):
     raise AssertionError("the job repeats its writes without end")
 
 
+@contextmanager
+def spoil_files(paths):
+    """Make some files unreadable for the length of the block, to show that a job does not open them."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"corrupted for this test, so that opening the file fails")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 @contextmanager
 def losing_shuffle_output(spark, jobs_apart=6):
     """Tell Spark again and again that its only worker is gone, and with it all shuffle output so far.

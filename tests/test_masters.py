@@ -16,9 +16,9 @@ def test_exchanges_follow_the_latest_complete_list_or_stay(spark, warehouse, tmp
     assert rows(masters.reload_exchanges(warehouse, payloads(spark, unfinished), RUN_AT), "excid") == [("old",)]
     landed = payloads(
         spark,
+        unfinished,
         response("exchanges_v2", 2, {"stock_exchanges": [*listed, {"id": "y"}]}),
         response("exchanges_v2", 1, {"stock_exchanges": [{"id": "earlier", "mic": "E"}]}),
-        unfinished,
     )
     reloaded = masters.reload_exchanges(warehouse, landed, RUN_AT + timedelta(days=1))
     assert rows(reloaded, "excid", "name") == [("x", None)]

@@ -119,6 +119,13 @@ def test_a_second_night_inspects_only_new_bodies_and_sets_no_failure_aside_twice
     assert warehouse.read("landed/price_envelopes").count() == len(RESPONSES) + 1
 
 
+def test_a_response_that_becomes_visible_late_is_loaded_whatever_its_id(nightly, tmp_path):
+    nightly()
+    late = {"payload_id": -5, **history_page(0, "new_failed", [bar(None, FRIDAY)])}
+    build.land(tmp_path / "landing", build.arrow_table("raw_payloads", [late]))
+    assert ("new_failed", FRIDAY) in rows(nightly(RUN_AT + timedelta(days=1)).inserted, "secid", "date")
+
+
 def test_no_mark_moves_before_the_prices_are_written(warehouse, nightly):
     result = nightly(stop_after="prices")
     assert rows(result.inserted, "secid", "date", "close") == INSERTED

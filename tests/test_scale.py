@@ -6,10 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.operators.joins import join_skewed
-from closebook.plans.marks import advance_marks
 from closebook.queries.catalog import QUERIES
-from closebook.sources.tables import read_table
-from tests.build import RUN_AT
 
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Sort .*\n.*Exchange SinglePartition"
 
@@ -109,9 +106,3 @@ def test_only_closes_near_the_quotes_pass_through_the_window(spark, data_dir, co
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(QUERIES["quotes_vs_prior_close"](spark, data_dir))
     assert re.search(r"Window .*partial_max_by.*Inner, \(date#\d+ < _last.*security_prices", plan, re.DOTALL)
-
-
-def test_moving_existing_marks_does_not_read_the_stored_prices(spark, data_dir, plan_of):
-    marks, stored = (read_table(spark, data_dir, name) for name in ("prices_log", "security_prices"))
-    bars = marks.select("secid", F.col("max_date").alias("date"))
-    assert "security_prices" not in plan_of(advance_marks(marks, stored, bars, bars, RUN_AT))

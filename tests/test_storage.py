@@ -22,7 +22,7 @@ def versions(spark, start, end, value, n_files=1):
 
 
 def periods_in(write):
-    return sorted(int(folder.name.partition("=")[2]) for folder in write.glob("_period=*"))
+    return sorted({int(folder.name.removeprefix("_part=").split("-")[0]) for folder in write.glob("_part=*")})
 
 
 def test_append_replace_and_clear(spark, warehouse):
@@ -74,12 +74,15 @@ def test_an_upsert_rewrites_only_the_days_with_its_keys(spark, tmp_path, folder)
     assert rows(table.read()) == rows(merged) and len(table.read().inputFiles()) == 4
 
 
-def test_the_state_does_not_grow_with_the_number_of_batches(spark, warehouse, tmp_path):
+def test_neither_the_state_nor_a_read_lists_every_batch(spark, warehouse, tmp_path):
     table = warehouse.table("things")
-    for batch in range(100):
+    for batch in range(1, 101):
         table.append(versions(spark, batch, batch + 1, "a"), f"stream@{batch}")
+        # Eight writes of one size become one, so there are as many as the octal digits of the count add up to.
+        assert len(table.read().inputFiles()) == sum(map(int, f"{batch:o}")) < 15
     sizes = [path.stat().st_size for path in (tmp_path / "warehouse/things/states").glob("*.json")]
-    assert max(sizes) - min(sizes) < 10 and table.labels() == ["stream@99"] and table.read().count() == 100
+    assert max(sizes) - min(sizes) < 10 * 15 and table.labels() == ["stream@100"]
+    assert rows(table.read(), "id") == [(batch,) for batch in range(1, 101)]
 
 
 def test_a_write_that_was_never_published_does_not_count(spark, warehouse, monkeypatch):
@@ -146,7 +149,7 @@ def test_an_insert_with_one_ancient_bar_reads_none_of_the_years_between(spark, w
     build.stock(warehouse, tmp_path, securities=[{"secid": "a"}], security_prices=stored)
     warehouse.stored(SECURITY_PRICES).compact()
     for year in (1990, 2010):
-        (path,) = tmp_path.glob(f"warehouse/security_prices/data/*/_period={year}/*.parquet")
+        (path,) = tmp_path.glob(f"warehouse/security_prices/data/*/_part={year}-*/*.parquet")
         path.write_bytes(b"corrupted for this test, so that opening the file fails")
     days = ["1974-11-18", "1974-11-19", "2024-11-18", "2024-11-19"]
     batch = build.table(spark, "feed_bars", build.numbered("bar_id", [bar("a", on) for on in days]))
