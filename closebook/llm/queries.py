@@ -15,7 +15,7 @@ from closebook.llm.quality import fit_quality_model, score_quality
 from closebook.llm.quality_rules import judge_texts
 from closebook.llm.repeats import remove_repeats
 from closebook.llm.rule_ensemble import RuleEnsemble
-from closebook.llm.token_alignment import align_documents, count_links, encode_pairwise, spelled_groups
+from closebook.llm.token_alignment import align_documents, count_links, encode_pairwise
 from closebook.llm.token_counts import length_histogram
 from closebook.llm.tokenizer_pair import TokenizerPair
 from closebook.llm.tokens import TextEncoder
@@ -146,11 +146,11 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     tokenizers = TokenizerPair(spark, *(_vocabulary(name, tokenizer_dir) for name in ALIGNED_VOCABULARY_FILES))
     encoded = encode_pairwise(read_corpus_table(spark, data_dir, "documents"), tokenizers)
     sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_ends"}
-    return align_documents(encoded, count_links(encoded)).select(
+    return align_documents(encoded, count_links(encoded), spelled=True).select(
         "doc_id",
         *(F.size(column).cast("long").alias(name) for name, column in sizes.items()),
         *("n_links", "n_best", "count_sum"),
-        F.when(F.col("n_links") > 0, F.sha2(spelled_groups(), 256)).otherwise("").alias("groups_sha256"),
+        F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
     )
 
 

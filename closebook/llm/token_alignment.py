@@ -32,7 +32,6 @@ from closebook.llm.arrays import (
     Batches,
     bounds_of,
     from_binaries,
-    from_lists,
     ranges,
     row_numbers,
     run_bounds,
@@ -111,17 +110,19 @@ def count_links(encoded: Encoded, max_hashed_pairs: int = 1 << 22) -> LinkCounts
     return LinkCounts(hashed, counts, others, highest)
 
 
-def align_documents(encoded: Encoded, counts: LinkCounts) -> DataFrame:
+def align_documents(encoded: Encoded, counts: LinkCounts, spelled: bool = False) -> DataFrame:
     """One row per `doc_id` with:
 
     - `a_ids` and `b_ids`: its tokens;
     - `a_ends` and `b_ends`: for each group, how many tokens of that side lie in it or before it;
     - `n_links`: the linked pairs of token occurrences;
     - `n_best`: the links whose count is the highest of their A id, ties included;
-    - `count_sum`: the counts of all its links added up. A pair that the counted corpus lacks counts 0.
+    - `count_sum`: the counts of all its links added up. A pair that the counted corpus lacks counts 0;
+    - if `spelled`, `groups`: the alignment as text, such as `7,8|3;9|4,5`, with A ids, a bar and B ids for each group.
     """
     shared = encoded.rows.sparkSession.sparkContext.broadcast((tuple(counts.hashed), counts.counts, counts.highest))
-    aligned = encoded.rows.mapInArrow(partial(_look_up, encoded.byte_lengths, shared), _ALIGNED)
+    layout = f"{_ALIGNED}, groups string" if spelled else _ALIGNED
+    aligned = encoded.rows.mapInArrow(partial(_look_up, encoded.byte_lengths, shared, spelled), layout)
     if counts.others.isEmpty():
         return aligned
     layout = "doc_id long, pair long, weight long, highest long"
@@ -132,17 +133,6 @@ def align_documents(encoded: Encoded, counts: LinkCounts) -> DataFrame:
     return aligned.join(more.hint("shuffle_hash"), "doc_id", "left").withColumns(totals).drop("more")
 
 
-def spelled_groups() -> Column:
-    """The groups of an aligned document as text, such as `7,8|3;9|4,5`: A ids, a bar and B ids for each."""
-
-    @F.arrow_udf("string")
-    def spell(a_ids: pa.Array, b_ids: pa.Array, a_ends: pa.Array, b_ends: pa.Array) -> pa.Array:
-        chunks = slices_by_weight(a_ids.value_lengths().to_numpy(), 4 * _TOKENS_PER_CHUNK)
-        return pa.concat_arrays([_spell(a_ids[rows], b_ids[rows], a_ends[rows], b_ends[rows]) for rows in chunks])
-
-    return spell("a_ids", "b_ids", "a_ends", "b_ends")
-
-
 class _Side(NamedTuple):
     """One side's `ids` in a chunk, with the bounds of the `texts` and of the `groups` among them."""
 
@@ -150,12 +140,6 @@ class _Side(NamedTuple):
     texts: np.ndarray
     groups: np.ndarray
 
-    @classmethod
-    def of_lists(cls, id_lists: pa.ListArray, end_lists: pa.ListArray) -> "_Side":
-        """The side that gives these `id_lists` and `end_lists`."""
-        (ids, texts), (ends, bounds) = from_lists(id_lists), from_lists(end_lists)
-        return cls(ids, texts, np.append(0, ends + np.repeat(texts[:-1], np.diff(bounds))))
-
     def id_lists(self) -> pa.ListArray:
         """The ids of each text."""
         return to_lists(self.ids.astype(np.int32), self.texts)
@@ -221,7 +205,7 @@ def _dense_counts(shared: Broadcast, tallies: Batches) -> np.ndarray:
     return counts
 
 
-def _look_up(byte_lengths: list[np.ndarray], shared: Broadcast, batches: Batches) -> Batches:
+def _look_up(byte_lengths: list[np.ndarray], shared: Broadcast, spelled: bool, batches: Batches) -> Batches:
     hashed, counts, highest = PerfectHash(*shared.value[0]), *shared.value[1:]
     # One more entry at the end serves the slot -1 of the pairs that the hash does not hold.
     by_slot = {"n_best": np.append(counts == highest[hashed.keys >> _ID_BITS], 0), "count_sum": np.append(counts, 0)}
@@ -233,7 +217,7 @@ def _look_up(byte_lengths: list[np.ndarray], shared: Broadcast, batches: Batches
             for name, values in by_slot.items():
                 sums[name][rows[firsts]] += np.add.reduceat(weights * values[slots], firsts)
         tokens = {"a_ids": a.id_lists(), "b_ids": b.id_lists(), "a_ends": a.end_lists(), "b_ends": b.end_lists()}
-        yield pa.record_batch({"doc_id": doc_ids, **tokens, **sums})
+        yield pa.record_batch({"doc_id": doc_ids, **tokens, **sums} | ({"groups": _spell(a, b)} if spelled else {}))
 
 
 def _unhashed_links(byte_lengths: list[np.ndarray], shared: Broadcast, batches: Batches) -> Batches:
@@ -244,13 +228,12 @@ def _unhashed_links(byte_lengths: list[np.ndarray], shared: Broadcast, batches:
             yield links.append_column("highest", highest[pairs >> _ID_BITS]).filter(hashed.slots(pairs) < 0)
 
 
-def _spell(a_ids: pa.ListArray, b_ids: pa.ListArray, a_ends: pa.ListArray, b_ends: pa.ListArray) -> pa.StringArray:
+def _spell(a: _Side, b: _Side) -> pa.StringArray:
     """Each token becomes eight bytes: its digits, its separator, and zeros that are then taken out."""
-    a, b = _Side.of_lists(a_ids, a_ends), _Side.of_lists(b_ids, b_ends)
     ids, text_bounds = np.empty(len(a.ids) + len(b.ids), np.int32), a.texts + b.texts
     ids[ranges(a.groups[:-1] + b.groups[:-1], np.diff(a.groups))] = a.ids
     ids[ranges(a.groups[1:] + b.groups[:-1], np.diff(b.groups))] = b.ids
-    decimals, used = np.zeros(1 << _ID_BITS, "S8"), np.flatnonzero(np.bincount(ids))
+    decimals, used = np.zeros(ids.max(initial=0) + 1, "S8"), np.flatnonzero(np.bincount(ids))
     decimals[used] = used
     cells = decimals[ids].view(np.uint8).reshape(-1, 8)
     cells[:, -1] = ord(",")

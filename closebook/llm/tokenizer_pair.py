@@ -14,9 +14,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 from closebook.llm.arrays import bounds_of
 from closebook.llm.words import text_chunks
 
-MAX_REMEMBERED_UNITS = 1 << 20
+MAX_REMEMBERED_UNITS = 1 << 18
 SPACE_MARK = "▁"
-_UNITS_PER_CALL = 4096
+_CHUNK_BYTES, _UNITS_PER_CALL = 1 << 20, 4096
 _IDS = pa.list_(pa.int32())
 
 
@@ -40,8 +40,10 @@ class TokenizerPair:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = _Encoder(*self._files.value)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             yield chunk, encoder.encode(chunk["text"].cast(pa.string()))
+            # The known units are copied whenever they grow, and Arrow would hold on to all the old copies.
+            pa.default_memory_pool().release_unused()
 
 
 class _Encoder:

@@ -14,12 +14,12 @@ from tokenizers import Tokenizer
 
 from closebook.llm import queries, token_alignment, tokenizer_pair
 from closebook.llm.perfect_hash import PerfectHash
-from closebook.llm.token_alignment import align_documents, count_links, encode_pairwise, spelled_groups
+from closebook.llm.token_alignment import align_documents, count_links, encode_pairwise
 from closebook.llm.tokenizer_pair import TokenizerPair
 from closebook.llm.tree_sum import tree_sum
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-SNIPPETS = [" ", " ", " ", "\n", "\r", "\t", "\xa0", "\x85", " ", "　", "\x1c", "the", "'s", "é", "à", "12", "."]
+SNIPPETS = [*"   \n\r\t\xa0\x85\u2028\u3000\x1c", "the", "'s", "é", "à", "12", "."]
 TEXTS = [*ODD_TEXTS, " ", "a ", " a", "a▁b", "<|endoftext|> <s></s> <unk> <0x41>", "漢字かな 𝒳 ﬁ", "=" * 300, "a" * 501]
 TEXTS += ["".join(random.Random(seed).choices(SNIPPETS, k=seed % 40)) for seed in range(300)]
 
@@ -75,7 +75,7 @@ def brute_force(texts):
 
 
 def summary(encoded, counts):
-    aligned = align_documents(encoded, counts).withColumn("groups", spelled_groups())
+    aligned = align_documents(encoded, counts, spelled=True)
     sums = ("size(a_ids)", "size(b_ids)", "size(b_ends)", "n_links", "n_best", "count_sum", "groups")
     return [row[1:] for row in sorted(aligned.selectExpr("doc_id", *sums).collect())]
 
@@ -99,7 +99,8 @@ def test_vectors_are_summed_over_several_levels(spark):
     def histogram(batches):
         return np.bincount([row for batch in batches for row in batch["id"].to_pylist()] + [0], minlength=70_000)
 
-    assert tree_sum(spark.range(1, 70_000, numPartitions=11), histogram, 70_000, np.int64).tolist() == [11] + [1] * 69_999
+    total = tree_sum(spark.range(1, 70_000, numPartitions=11), histogram, 70_000, np.int64)
+    assert total.tolist() == [11] + [1] * 69_999
 
 
 @pytest.mark.parametrize("max_hashed_pairs", [0, 150, 10**6])
