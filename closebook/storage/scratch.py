@@ -36,11 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """`materialize` for rows that are no longer needed after the block. The folder made for them is removed."""
     folder = scratch_folder(rows.sparkSession, "stage")
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, *partition_by)
     finally:
         system, location = files.locate(rows.sparkSession, folder)
         system.delete(location, True)
@@ -51,8 +51,8 @@ def cache_afresh(rows: DataFrame) -> DataFrame:
     return rows.unpersist().persist()
 
 
-def _write_and_read(rows: DataFrame, new_folder: str) -> DataFrame:
-    rows.write.parquet(new_folder)
+def _write_and_read(rows: DataFrame, new_folder: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(new_folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
 
 
