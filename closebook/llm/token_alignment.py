@@ -32,6 +32,7 @@ from closebook.llm.arrays import (
     Batches,
     bounds_of,
     from_binaries,
+    from_lists,
     ranges,
     row_numbers,
     run_bounds,
