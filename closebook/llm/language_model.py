@@ -1,15 +1,16 @@
 """Scoring texts with a maximum-entropy language model that is trained on a whole corpus.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, followed by one end token; they are compared by
-64-bit hash. The most frequent ones each have an output of the model. All others share the remaining outputs by hash
-and divide them in proportion to their corpus count plus one; every shared output also keeps a share of one for words
-never seen. The vocabulary stays a distributed table, of which only a head of bounded size is broadcast.
-
-A null text is empty, and an empty text is just the end token. Rows without a `doc_id` are left out, rows that share
-one count once with their greatest text, and other columns are ignored.
+64-bit hash. Features are hashed from the context words themselves, however rare. As for what is predicted, the most
+frequent words each have an output of the class tree. All others share a few outputs by hash, and divide them in
+proportion to their corpus count plus one; every shared output also keeps a share of one for words never seen. The
+vocabulary stays a distributed table, of which only a head of bounded size is broadcast.
+
+A null text is empty, an empty text is just the end token, and a text of any length is read whole. Rows without a
+`doc_id` are left out, rows that share one count once with their greatest text, and other columns are ignored. Words of
+equal count rank by their hash. An empty table scores as no rows, and trains a model to which every word is unknown.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -21,14 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm import maxent
-from closebook.llm.arrays import find, row_numbers
-from closebook.llm.staging import one_row_per_id, staging
+from closebook.llm.arrays import Batches, find, from_binaries, row_numbers, to_binaries
+from closebook.llm.maxent import ClassLayout
+from closebook.llm.staging import least_within, one_row_per_id, staging
 from closebook.llm.words import Words, hash_strings, id_and_text, split_words, summed_counts, text_chunks
 from closebook.operators.joins import join_skewed
 from closebook.storage.scratch import materialize
 
-SHARED_OUTPUTS = 2 * maxent.WIDTH
-_WEIGHT_BLOCKS = 256
+# A word's code is 32 bits of its hash, changed so that its remainder by the number of outputs is its output.
+_CODE = np.dtype("<u4")
+_SLOTS_PER_BLOCK = 1 << 13
+# A weight's step is its gradient over an estimate of curvature: this prior, plus a fading sum over the syncs so far.
+_PRIOR_CURVATURE, _FADING = 2, 0.7
 
 
 class Head(NamedTuple):
@@ -45,39 +50,47 @@ class LanguageModel(NamedTuple):
 
     n_tokens: int
     n_distinct: int
+    layout: ClassLayout
     head: Head
     tail: DataFrame
     weights: np.ndarray
 
 
 def train_language_model(
-    docs: DataFrame, hash_bits: int = 17, syncs: int = 3, rate: float = 0.1, max_head_words: int = 1 << 19
+    docs: DataFrame,
+    layout: ClassLayout = ClassLayout(),
+    hash_bits: int = 19,
+    syncs: int = 8,
+    rate: float = 0.6,
+    max_head_words: int = 1 << 19,
 ) -> LanguageModel:
-    """Count all tokens, then make one pass of distributed gradient descent over them.
+    """Count all tokens, then make one pass of distributed gradient ascent over them, with `2 ** hash_bits` slots.
 
-    The corpus is taken in `syncs` parts. For each, every task descends from the current weights over its own
-    documents, and Spark averages the updates. The weight table has `2 ** hash_bits` rows, at least 256.
+    The corpus is encoded once and dealt by document into `syncs` parts. For each part, tasks compute the gradient at
+    the current weights, Spark adds it up slot by slot, and the weights take one step. Tasks take no steps of their own,
+    so but for rounding the model is the same however the corpus is partitioned.
     """
+    if layout.width < 2 or layout.depth < 1 or layout.outputs > 1 << 20:
+        raise ValueError("the classes must have from 2 to 2 ** 20 outputs")
     spark, texts = docs.sparkSession, one_row_per_id(id_and_text(docs))
-    with staging(spark):
+    with staging(spark) as stage:
         counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
         vocabulary = materialize(counts)
-        bands = vocabulary.groupBy(F.floor(F.log2("n") * 8)).agg(F.min("n"), F.count("*"), F.sum("n")).collect()
-        n_tokens, n_distinct, least = 0, 0, 1 << 62
-        for _, lowest, words, tokens in sorted(bands, reverse=True):
-            n_tokens, n_distinct = n_tokens + tokens, n_distinct + words
-            least = lowest if n_distinct <= max_head_words else least
-        tail = vocabulary.where(F.col("n") < least)
-        head = _assign_outputs(vocabulary.where(F.col("n") >= least), tail)
-
-        weights = np.zeros((1 << hash_bits, maxent.WIDTH), np.float32)
-        for part in range(syncs):
-            current = spark.sparkContext.broadcast((tuple(head), weights))
-            some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(syncs)) == part)
-            updates = some.mapInArrow(partial(_local_update, current, rate), "block int, tokens long, update binary")
-            _add_mean_update(weights, updates)
-            current.destroy()
-    return LanguageModel(n_tokens, n_distinct, head, tail, weights)
+        n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
+        is_frequent = F.col("n") >= least_within(vocabulary, "n", max_head_words)
+        head = _assign_outputs(layout, vocabulary.where(is_frequent), vocabulary.where(~is_frequent))
+
+        shared = spark.sparkContext.broadcast(tuple(head))
+        dealt = texts.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(syncs)).alias("sync"))
+        encoded = stage(dealt.mapInArrow(partial(_encode, layout, shared), "text binary, sync long"), "sync")
+        weights, curvature = np.zeros((2, layout.width, 1 << hash_bits), np.float32)
+        biases = layout.unigram_biases(head.masses)
+        for sync in range(syncs):
+            gradient, uses = _gradient(encoded.where(F.col("sync") == sync), weights, biases)
+            curvature *= _FADING
+            curvature += uses / layout.width + np.abs(gradient) / 2
+            weights += rate * gradient / (_PRIOR_CURVATURE + curvature)
+    return LanguageModel(n_tokens, n_distinct, layout, head, vocabulary.where(~is_frequent), weights)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -86,9 +99,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is the model's. `base_score` is that of an add-one unigram model, for comparison.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tuple(model.head), model.weights))
-    layout = "doc_id long, word long, n_tokens long, n_known long, log_counts double, log_outputs double"
+    columns = "doc_id long, word long, n_tokens long, n_known long, log_counts double, log_outputs double"
     with staging(docs.sparkSession) as stage:
-        scored = stage(one_row_per_id(id_and_text(docs)).mapInArrow(partial(_score_chunks, shared), layout))
+        texts = one_row_per_id(id_and_text(docs))
+        scored = stage(texts.mapInArrow(partial(_score_chunks, model.layout, shared), columns))
         rare = join_skewed(scored.where("word IS NOT NULL"), model.tail, ["word"])
         rare = rare.selectExpr("doc_id", "1 AS n_known", "log10(n + 1) AS log_counts")
         totals = scored.where("word IS NULL").unionByName(rare, allowMissingColumns=True).groupBy("doc_id")
@@ -110,76 +124,90 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(with_end, np.insert(codes, bounds[1:], len(vocabulary)), bounds + np.arange(len(bounds)))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Batches) -> Batches:
     for hashes, counts in summed_counts(_tokens(chunk["text"]) for chunk in text_chunks(batches)):
         yield pa.record_batch({"word": hashes, "n": counts})
 
 
-def _assign_outputs(frequent: DataFrame, tail: DataFrame) -> Head:
+def _assign_outputs(layout: ClassLayout, frequent: DataFrame, tail: DataFrame) -> Head:
     """Number the most frequent words in that order, so that a class holds words of like frequency."""
     table = frequent.toArrow().sort_by("word")
     hashes, counts = table["word"].to_numpy(), table["n"].to_numpy()
-    outputs = hashes % SHARED_OUTPUTS
-    best = np.argsort(-counts, kind="stable")[: maxent.OUTPUTS - SHARED_OUTPUTS]
-    outputs[best] = SHARED_OUTPUTS + np.arange(len(best))
-    masses = np.bincount(outputs, counts + 1, maxent.OUTPUTS).astype(float)
-    masses[:SHARED_OUTPUTS] += 1
-    for output, mass in tail.groupBy(F.pmod("word", F.lit(SHARED_OUTPUTS))).agg(F.sum(F.col("n") + 1)).collect():
+    outputs = hashes % layout.shared
+    best = np.argsort(-counts, kind="stable")[: layout.outputs - layout.shared]
+    outputs[best] = layout.shared + np.arange(len(best))
+    masses = np.bincount(outputs, counts + 1, layout.outputs).astype(float)
+    masses[: layout.shared] += 1
+    for output, mass in tail.groupBy(F.pmod("word", F.lit(layout.shared))).agg(F.sum(F.col("n") + 1)).collect():
         masses[output] += mass
     return Head(hashes, counts, outputs, masses)
 
 
-def _look_up(head: Head, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: its hash, its output, and its count if it is in the head, else 0."""
+def _look_up(layout: ClassLayout, head: Head, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token: its hash, its code, and its count if it is in the head, else 0."""
     hashes = hash_strings(words.vocabulary)
-    outputs, counts, places = hashes % SHARED_OUTPUTS, np.zeros_like(hashes), find(head.hashes, hashes)
+    outputs, counts, places = hashes % layout.shared, np.zeros_like(hashes), find(head.hashes, hashes)
     known = places >= 0
     outputs[known], counts[known] = head.outputs[places[known]], head.counts[places[known]]
-    return hashes[words.codes], outputs[words.codes], counts[words.codes]
+    codes = (hashes >> 32) % ((1 << 32) // layout.outputs) * layout.outputs + outputs
+    return hashes[words.codes], codes[words.codes], counts[words.codes]
 
 
-def _local_update(current: Broadcast, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    head, start = Head(*current.value[0]), current.value[1]
-    weights, biases, seen = start.copy(), maxent.unigram_biases(head.masses), 0
+def _encode(layout: ClassLayout, head: Broadcast, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         words = _tokens(chunk["text"])
-        _, outputs, _ = _look_up(head, words)
-        maxent.descend(weights, biases, outputs, maxent.context_features(outputs, words.bounds), rate)
-        seen += len(outputs)
-    if seen:
-        update = (weights - start).astype(np.float16).reshape(_WEIGHT_BLOCKS, -1)
-        yield _update_rows(range(_WEIGHT_BLOCKS), [seen] * _WEIGHT_BLOCKS, update)
+        _, codes, _ = _look_up(layout, Head(*head.value), words)
+        yield chunk.set_column(0, "text", to_binaries(codes.astype(_CODE), words.bounds))
+
 
+def _gradient(encoded: DataFrame, weights: np.ndarray, biases: list) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient over some encoded texts, and how often each slot was used. Only slots in use are ever sent."""
+    current, shape = encoded.sparkSession.sparkContext.broadcast((weights, biases)), weights.shape
+    sparse = encoded.mapInArrow(partial(_task_gradient, current), "start long, slots binary, uses binary, means binary")
+    summed = sparse.repartition("start").mapInArrow(lambda rows: _to_sparse(*_add_up(shape, rows)), sparse.schema)
+    total = _add_up(shape, summed.toArrow().to_batches())
+    current.destroy()
+    return total
 
-def _update_rows(blocks: Sequence[int], tokens: Sequence[int], updates: Iterable[np.ndarray]) -> pa.RecordBatch:
-    packed = pa.array([update.astype(np.float16).tobytes() for update in updates], pa.binary())
-    columns = [pa.array(blocks, pa.int32()), pa.array(tokens, pa.int64()), packed]
-    return pa.record_batch(columns, ["block", "tokens", "update"])
+
+def _task_gradient(current: Broadcast, batches: Batches) -> Batches:
+    weights, biases = current.value
+    gradient, uses = np.zeros_like(weights), np.zeros(weights.shape[1], np.uint32)
+    for chunk in text_chunks(batches):
+        codes, bounds = from_binaries(chunk["text"], _CODE)
+        outputs = (codes % biases[-1].size).astype(np.int64)
+        maxent.add_gradient(gradient, uses, weights, biases, outputs, maxent.context_features(codes, bounds))
+    return _to_sparse(gradient, uses.astype(np.float32))
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's mean update, weighted by tokens. Only one running sum per block is held."""
-    sums, tokens = {}, {}
-    for batch in batches:
-        for block, seen, update in zip(*(column.to_pylist() for column in batch.columns)):
-            sums[block] = sums.get(block, 0) + np.frombuffer(update, np.float16).astype(float) * seen
-            tokens[block] = tokens.get(block, 0) + seen
-    yield _update_rows(list(sums), list(tokens.values()), (sums[block] / tokens[block] for block in sums))
+def _to_sparse(gradient: np.ndarray, uses: np.ndarray) -> Batches:
+    """One row per block of slots. A gradient travels as its mean, which lies within 1 and so fits half precision."""
+    for start in range(0, len(uses), _SLOTS_PER_BLOCK):
+        if len(slots := np.flatnonzero(uses[start : start + _SLOTS_PER_BLOCK])):
+            means = (gradient.take(start + slots, axis=1) / uses[start + slots]).astype(np.float16)
+            fields = {"slots": slots.astype(np.uint16), "uses": uses[start + slots], "means": means}
+            yield pa.record_batch({"start": [start]} | {name: [values.tobytes()] for name, values in fields.items()})
 
 
-def _add_mean_update(weights: np.ndarray, updates: DataFrame) -> None:
-    for block, _, update in updates.repartition("block").mapInArrow(_average, updates.schema).collect():
-        weights.reshape(_WEIGHT_BLOCKS, -1)[block] += np.frombuffer(update, np.float16)
+def _add_up(shape: tuple[int, int], sparse: Batches) -> tuple[np.ndarray, np.ndarray]:
+    gradient, uses = np.zeros(shape[::-1], np.float32), np.zeros(shape[1], np.float32)
+    for block in (block for batch in sparse for block in batch.to_pylist()):
+        slots = block["start"] + np.frombuffer(block["slots"], np.uint16).astype(np.int64)
+        times = np.frombuffer(block["uses"], np.float32)
+        gradient[slots] += (np.frombuffer(block["means"], np.float16).reshape(shape[0], -1) * times).T
+        uses[slots] += times
+    return gradient.T, uses
 
 
-def _score_chunks(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_chunks(layout: ClassLayout, model: Broadcast, batches: Batches) -> Batches:
     """One row of sums per document, and one row with just the `word` for each of its tokens outside the head."""
     head, weights = Head(*model.value[0]), model.value[1]
-    biases = maxent.unigram_biases(head.masses)
+    biases = layout.unigram_biases(head.masses)
     for chunk in text_chunks(batches):
         words = _tokens(chunk["text"])
-        hashes, outputs, counts = _look_up(head, words)
-        chances = maxent.log10_chances(weights, biases, outputs, maxent.context_features(outputs, words.bounds))
+        hashes, codes, counts = _look_up(layout, head, words)
+        outputs = codes % layout.outputs
+        chances = maxent.log10_chances(weights, biases, outputs, maxent.context_features(codes, words.bounds))
         per_document = partial(np.add.reduceat, indices=words.bounds[:-1])
         sums = pa.record_batch(
             {

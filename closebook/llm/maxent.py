@@ -1,81 +1,91 @@
 """A hashed maximum-entropy model with a class-factored softmax (Goodman, 2001; Mikolov et al., ASRU 2011).
 
-Tokens are numbers below `OUTPUTS`, in `WIDTH` classes of `WIDTH` members, and P(token) is P(class) times
-P(member | class). Every active feature selects one hashed row of the weight table for each of the two softmaxes.
+The outputs are the leaves of a tree of classes, and an output's probability is the product of one softmax for each
+class on the way to it. Every active feature selects one hashed slot of the weight table for each of those softmaxes.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from closebook.llm.arrays import ranges, scramble
 
-WIDTH = 32
-OUTPUTS = WIDTH * WIDTH
 # The distances back that make up each feature: a bigram, a trigram and two skips.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 1 << 15
 
 
-def unigram_biases(masses: np.ndarray) -> np.ndarray:
-    """Fixed logits under which all-zero weights predict in proportion to `masses`: row 0 for classes, then members."""
-    grid = np.maximum(masses, 1e-20).reshape(WIDTH, WIDTH)
-    rows = np.vstack([grid.sum(axis=1), grid])
-    return np.log(rows / rows.sum(axis=1, keepdims=True)).astype(np.float32)
+class ClassLayout(NamedTuple):
+    """A tree with `depth` levels of classes that each have `width` members. Work per token grows with their product."""
 
+    width: int = 8
+    depth: int = 4
 
-def context_features(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One hash per template and position. Contexts never reach into the text before."""
+    @property
+    def outputs(self) -> int:
+        """The number of leaves."""
+        return self.width**self.depth
+
+    @property
+    def shared(self) -> int:
+        """How many leaves, the first ones, are shared among the words that have none of their own."""
+        return self.width ** (self.depth // 2)
+
+    def unigram_biases(self, masses: np.ndarray) -> list[np.ndarray]:
+        """For each level, one column of fixed logits per class, under which zero weights predict outputs by `masses`."""
+        levels = (masses.reshape(self.width**level, self.width, -1).sum(axis=2) for level in range(self.depth))
+        floored = (np.maximum(members, 1e-20) for members in levels)
+        return [np.log(members / members.sum(axis=1, keepdims=True)).T.astype(np.float32, "C") for members in floored]
+
+
+def context_features(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash per template and position, from 32-bit word codes. Contexts never reach into the text before."""
     places = ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
-    features = np.empty((len(TEMPLATES), len(tokens)), np.int64)
+    features = np.empty((len(TEMPLATES), len(words)), np.int64)
     for number, distances in enumerate(TEMPLATES):
-        context = np.zeros(len(tokens), np.int64)
+        features[number] = number << 32
         for distance in distances:
-            context = context * (OUTPUTS + 1) + np.where(places >= distance, np.roll(tokens, distance), OUTPUTS)
-        features[number] = scramble(context * len(TEMPLATES) + number)
+            features[number] = scramble(features[number] ^ np.where(places >= distance, np.roll(words, distance), 0))
     return features
 
 
-def log10_chances(weights: np.ndarray, biases: np.ndarray, tokens: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The log10 probability of each token in its context."""
-    result = np.zeros(len(tokens))
-    for first in range(0, len(tokens), _BATCH_TOKENS):
-        batch = slice(first, first + _BATCH_TOKENS)
-        for _, chances, targets in _softmaxes(weights, biases, tokens[batch], features[:, batch]):
-            result[batch] += np.log10(chances[np.arange(len(targets)), targets], dtype=float)
+def log10_chances(weights: np.ndarray, biases: list, outputs: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The log10 probability of each output in its context. `weights` has a row per member and a column per slot."""
+    result = np.zeros(len(outputs))
+    for tokens, _, chances, right in _softmaxes(weights, biases, outputs, features):
+        result[tokens] += np.log10(chances.take(right))
     return result
 
 
-def descend(weights: np.ndarray, biases: np.ndarray, tokens: np.ndarray, features: np.ndarray, rate: float) -> None:
-    """Update the weights by one pass of mini-batch gradient descent over the tokens, in shuffled order."""
-    order = np.random.default_rng(0).permutation(len(tokens))
-    tokens, features = tokens[order], features.take(order, axis=1)
-    for first in range(0, len(tokens), _BATCH_TOKENS):
-        batch = slice(first, first + _BATCH_TOKENS)
-        for rows, gradient, targets in _softmaxes(weights, biases, tokens[batch], features[:, batch]):
-            gradient[np.arange(len(targets)), targets] -= 1
-            _, places, uses = np.unique(rows, return_inverse=True, return_counts=True)
-            # A row that many tokens of the batch share moves by their mean gradient; their sum would overshoot.
-            steps = (-rate / (1 + rate * uses)).astype(np.float32)[places]
-            for row, step in zip(rows, steps):
-                _add_rows(weights, row, gradient * step[:, None])
-
-
-def _add_rows(weights: np.ndarray, rows: np.ndarray, updates: np.ndarray) -> None:
-    """`weights[rows] += updates` where rows repeat. `add.at` is fast only on flat arrays, and faster on pairs."""
-    pairs = WIDTH // 2
-    cells = np.repeat((rows - np.arange(len(rows))) * pairs, pairs)
-    cells += np.arange(len(cells))
-    np.add.at(weights.view(np.complex64).ravel(), cells, updates.view(np.complex64).ravel())
-
-
-def _softmaxes(weights: np.ndarray, biases: np.ndarray, tokens: np.ndarray, features: np.ndarray) -> Iterator[tuple]:
-    """For the class and then the member: the weight rows used, the probabilities, and the right column."""
-    classes, members = np.divmod(tokens, WIDTH)
-    for softmax, targets in ((np.zeros_like(classes), classes), (classes + 1, members)):
-        rows = (features + softmax) & (len(weights) - 1)
-        logits = biases.take(softmax, axis=0)
-        for row in rows:
-            logits += weights.take(row, axis=0)
-        odds = np.exp(np.clip(logits, -60, 20, out=logits), out=logits)
-        yield rows, odds / (odds @ np.ones(WIDTH, np.float32))[:, None], targets
+def add_gradient(
+    gradient: np.ndarray, uses: np.ndarray, weights: np.ndarray, biases: list, outputs: np.ndarray, features: np.ndarray
+) -> None:
+    """Add to `gradient` that of the outputs' log-likelihood, and to `uses` how often each slot took part."""
+    for _, slots, chances, right in _softmaxes(weights, biases, outputs, features):
+        chances.ravel()[right] -= 1
+        np.add.at(uses, slots.ravel(), uses.dtype.type(1))
+        for member_gradient, errors in zip(gradient, chances):
+            for template_slots in slots:
+                np.subtract.at(member_gradient, template_slots, errors)
+
+
+def _softmaxes(weights: np.ndarray, biases: list, outputs: np.ndarray, features: np.ndarray) -> Iterator[tuple]:
+    """Batches of tokens at one level: the slots used, the members' probabilities, and the flat place of the right one.
+
+    The work goes member by member, since one member's weights fit into the processor's cache.
+    """
+    width, n_slots = weights.shape
+    for first in range(0, len(outputs), _BATCH_TOKENS):
+        tokens = slice(first, first + _BATCH_TOKENS)
+        classes = outputs[tokens]
+        for level, class_biases in reversed(list(enumerate(biases))):
+            classes, members = classes // width, classes - classes // width * width
+            slots = (features[:, tokens] + (classes + width**level)) & (n_slots - 1)
+            logits = class_biases.take(classes, axis=1)
+            for member_logits, member_weights in zip(logits, weights):
+                for template_slots in slots:
+                    member_logits += member_weights.take(template_slots)
+            odds = np.exp(np.clip(logits, -60, 20, out=logits), out=logits)
+            odds /= odds.sum(axis=0)
+            yield tokens, slots, odds, members * len(members) + np.arange(len(members))

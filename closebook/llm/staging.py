@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from closebook.operators.keys import keep_last
 from closebook.storage.scratch import materialize, staged
 
-Stage = Callable[[DataFrame], DataFrame]
+Stage = Callable[..., DataFrame]
 
 MAX_BROADCAST_IDS = 1 << 20
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -26,7 +26,7 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     with ExitStack() as tables:
         tables.callback(spark.conf.set, _FREE_SHUFFLE_FILES, before)
         spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-        yield lambda rows: tables.enter_context(staged(rows))
+        yield lambda rows, *partition_by: tables.enter_context(staged(rows, *partition_by))
 
 
 def shard_count(spark: SparkSession, total: int | None, per_shard: int) -> int:

@@ -1,22 +1,60 @@
 import math
 from collections import Counter
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from closebook.llm import maxent, queries
+from closebook.llm.arrays import scramble
 from closebook.llm.language_model import score_texts, train_language_model
+from closebook.llm.maxent import ClassLayout
+from closebook.llm.words import hash_strings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 
-def test_probabilities_sum_to_one_in_any_context():
+@pytest.mark.parametrize("layout", [ClassLayout(), ClassLayout(width=5, depth=2)])
+def test_probabilities_sum_to_one_in_any_context(layout):
     random = np.random.default_rng(0)
-    weights, biases = random.normal(size=(256, maxent.WIDTH)).astype("f"), maxent.unigram_biases(random.random(1024))
-    features = np.repeat(random.integers(0, 2**62, (len(maxent.TEMPLATES), 1)), maxent.OUTPUTS, axis=1)
-    chances = 10 ** maxent.log10_chances(weights, biases, np.arange(maxent.OUTPUTS), features)
+    weights, masses = random.normal(size=(layout.width, 256)).astype("f"), random.random(layout.outputs)
+    features = np.repeat(random.integers(0, 2**62, (len(maxent.TEMPLATES), 1)), layout.outputs, axis=1)
+    chances = 10 ** maxent.log10_chances(weights, layout.unigram_biases(masses), np.arange(layout.outputs), features)
     assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_scores_equal_a_computation_token_by_token(spark):
+    training, (width, depth) = [prose(seed, 40, vocabulary=20 + 5 * seed) for seed in range(12)], ClassLayout(3, 3)
+    model = train_language_model(documents(spark, training), ClassLayout(width, depth), 8, syncs=2, max_head_words=30)
+    counts = Counter(token for text in training for token in (*words_of(text), " "))
+    own = dict(zip(model.head.hashes.tolist(), model.head.outputs.tolist()))
+
+    def code(token):
+        (digest,) = hash_strings(pa.array([token])).tolist()
+        return (digest >> 32) % (2**32 // 27) * 27 + own.get(digest, digest % 3)
+
+    masses = [(leaf < 3) + sum(n + 1 for token, n in counts.items() if code(token) % 27 == leaf) for leaf in range(27)]
+
+    def chance(token, before):
+        features, leaf = [], code(token) % 27
+        for number, distances in enumerate(maxent.TEMPLATES):
+            context = (code(before[-distance]) if distance <= len(before) else 0 for distance in distances)
+            features += reduce(lambda state, word: scramble(state ^ word), context, np.array([number << 32])).tolist()
+        result = (counts[token] + 1) / masses[leaf]
+        for level in range(depth):
+            parent, member = divmod(leaf // width ** (depth - level - 1), width)
+            logits = sum(model.weights[:, (feature + parent + width**level) % 256] for feature in features)
+            odds = np.reshape(masses, (width**level, width, -1))[parent].sum(axis=1) * np.exp(logits)
+            result *= odds[member] / odds.sum()
+        return result
+
+    texts = [training[0], prose(99, 30, vocabulary=90), "W1 never seen", None]
+    rows = score_texts(documents(spark, texts), model).orderBy("doc_id").collect()
+    for row, tokens in zip(rows, ([*words_of(text), " "] for text in texts), strict=True):
+        expected = sum(math.log10(chance(token, tokens[:place])) for place, token in enumerate(tokens))
+        assert row.score == pytest.approx(expected, rel=1e-5)
+
+
 @pytest.mark.parametrize("head_words", [0, 40, 10**6])
 def test_counts_are_exact_wherever_the_head_ends(spark, head_words):
     training = [*ODD_TEXTS, prose(0, 50_000), *(prose(seed, 50, vocabulary=30) for seed in range(20))]
@@ -43,9 +81,23 @@ def test_word_order_and_skips_are_learned(spark):
     assert right.score > 0.7 * right.base_score and right.score > 0.8 * wrong.score
 
 
-def test_the_model_beats_the_unigram_on_held_out_documents(spark, data_dir):
-    rows = queries.language_model_scores(spark, data_dir).where("held_out").collect()
-    assert sum(row.score for row in rows) > sum(row.base_score for row in rows)
+def test_words_that_share_an_output_are_still_different_contexts(spark):
+    def phrases(seed, shift):
+        cues = np.random.default_rng(seed).integers(0, 200, 500)
+        return " ".join(f"cue{cue} {'xy'[(cue + shift) % 2]}" for cue in cues)
+
+    model = train_language_model(documents(spark, [phrases(seed, 0) for seed in range(30)]), ClassLayout(3, 1), 16, 3)
+    right, wrong = score_texts(documents(spark, [phrases(99, 0), phrases(99, 1)]), model).orderBy("doc_id").collect()
+    assert right.score > wrong.score + 200
+
+
+def test_the_gain_on_held_out_documents_does_not_depend_on_the_partitions(spark, data_dir):
+    docs, unseen = queries.read_corpus_table(spark, data_dir, "documents"), queries.held_out(folds=7, fold=2)
+    assert docs.rdd.getNumPartitions() == 1
+    spread = score_texts(docs.where(unseen), train_language_model(docs.where(~unseen).repartition(24)))
+    results = (queries.language_model_scores(spark, data_dir).where("held_out"), spread)
+    one, many = (rows.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] for rows in results)
+    assert one > 0.15 and many == pytest.approx(one, rel=1e-3)
 
 
 def test_empty_tables(spark):
