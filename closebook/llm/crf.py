@@ -1,5 +1,6 @@
 """A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) over many sequences at once."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -40,24 +41,30 @@ def forward_backward(
     return from_left * ahead, moves * (behind[:-1].T @ ahead[1:])
 
 
-def fit_crf(
-    features: Features, words: np.ndarray, bounds: np.ndarray, labels: np.ndarray, shape: tuple[int, int], passes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of `shape` (labels, features) and transition scores, by AdaGrad on the penalised log-likelihood."""
-    truth = np.eye(shape[0])[labels]
-    follows = np.setdiff1d(np.arange(len(words)), bounds)
-    seen_moves = truth[follows - 1].T @ truth[follows]
-    weights, transitions = np.zeros(shape), np.zeros((shape[0], shape[0]))
-    squares = [np.ones_like(weights), np.ones_like(transitions)]
+def likelihood_gradient(
+    features: Features, words: np.ndarray, bounds: np.ndarray, labels: np.ndarray, parameters: np.ndarray
+) -> np.ndarray:
+    """The gradient of some labelled sequences' log-likelihood. It adds up over any split of the sequences.
+
+    A label's row of `parameters` holds its transition scores to each label, and then its feature weights.
+    """
+    transitions, weights = np.hsplit(parameters, [len(parameters)])
+    truth, follows = np.eye(len(weights))[labels], np.delete(np.arange(len(words) + 1), bounds)
+    chances, expected_moves = forward_backward(emission_scores(weights, features), words, bounds, transitions)
+    word_errors = (np.bincount(words, errors, features.size) for errors in (truth - chances).T)
+    slopes = [np.bincount(features.ids, errors[features.owners], weights.shape[1]) for errors in word_errors]
+    return np.hstack([truth[follows - 1].T @ truth[follows] - expected_moves, slopes])
+
+
+def fit_crf(gradient_at: Callable[[np.ndarray], np.ndarray], labels: int, features: int, passes: int) -> list:
+    """Transition scores and feature weights, by AdaGrad on the log-likelihood with a Gaussian prior."""
+    parameters = np.zeros((labels, labels + features))
+    squares, rates = np.ones_like(parameters), np.repeat([0.5, 0.1], [labels, features])
     for _ in range(passes):
-        chances, expected_moves = forward_backward(emission_scores(weights, features), words, bounds, transitions)
-        word_errors = (np.bincount(words, errors, features.size) for errors in (truth - chances).T)
-        slope = np.stack([np.bincount(features.ids, errors[features.owners], shape[1]) for errors in word_errors])
-        gradients = (slope - weights, seen_moves - expected_moves - transitions)
-        for values, gradient, square, rate in zip((weights, transitions), gradients, squares, (0.1, 0.5)):
-            square += gradient**2
-            values += rate * gradient / np.sqrt(square)
-    return weights, transitions
+        gradient = gradient_at(parameters) - parameters
+        squares += gradient**2
+        parameters = parameters + rates * gradient / np.sqrt(squares)
+    return np.hsplit(parameters, [labels])
 
 
 def _messages(potentials: np.ndarray, is_first: np.ndarray, moves: np.ndarray) -> np.ndarray:

@@ -2,10 +2,12 @@
 
 A word is what stands between white space, in lower case and without the punctuation at its ends, if it holds a
 letter. Its features are its prefixes and suffixes, its byte n-grams, and the languages in whose lexicon it is.
-Rows without a `doc_id` are left out, repeated rows each count, and other columns are ignored.
+A text of any length is read whole. Rows without a `doc_id` are left out, repeated rows each count, other columns are
+ignored, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,16 +18,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import bounds_of, find, ranges, row_numbers, run_bounds, scramble
-from closebook.llm.crf import Features, emission_scores, fit_crf, forward_backward
+from closebook.llm.blocks import by_shard
+from closebook.llm.crf import Features, emission_scores, fit_crf, forward_backward, likelihood_gradient
 from closebook.llm.staging import staging
+from closebook.llm.tree_sum import tree_sum
 from closebook.llm.words import Words, hash_strings, id_and_text, split_words, summed_counts, text_chunks
 
 UNDETERMINED = "und"
 HASHED_FEATURES = 1 << 16
+# The model takes half a megabyte per language, and is broadcast.
+MAX_LANGUAGES = 256
+BYTES_PER_SHARD = 1 << 19
 _NGRAM_BYTES, _AFFIX_BYTES = (2, 3), (1, 2, 3, 4, 6)
-_EXCERPT_CHARACTERS = 400
 _WORDS_PER_SWITCH, _WORDS_PER_SEQUENCE = 12, 48
-_CHUNK_BYTES_TIMES_LANGUAGES = 4 << 20
+_CHUNK_BYTES_TIMES_LANGUAGES, _COLLECTED_BYTES = 4 << 20, 32 << 20
+_SEQUENCES = "words binary, labels binary, owners binary, ids binary, size long"
 
 
 class LanguageTagger(NamedTuple):
@@ -39,37 +46,34 @@ class LanguageTagger(NamedTuple):
 
 
 def fit_language_tagger(
-    docs: DataFrame, examples_per_language: int = 400, lexicon_size: int = 10_000, passes: int = 25
+    docs: DataFrame, examples_per_language: int = 400, lexicon_size: int = 10_000, passes: int = 12
 ) -> LanguageTagger:
-    """Learn from the documents that have a `lang`.
+    """Learn from the documents that have a `lang` and a letter. More than `MAX_LANGUAGES` languages are refused.
 
     A language's lexicon holds the words that make up at least one in `lexicon_size` of all its words, so it has no
-    more entries than that. The weights are fitted to one excerpt from each of at most `examples_per_language`
-    documents. Labels name whole documents, so switches are learned from sequences that are spliced together from
-    short runs of those excerpts.
+    more entries than that. The weights are fitted to every word of at most `examples_per_language` documents, chosen by
+    hash; tasks compute the gradients, which are summed in a tree. Labels name whole documents, so switches are learned
+    from sequences that are spliced together from short runs of those documents.
     """
-    labelled = id_and_text(docs.where(F.col("lang").isNotNull()), "lang")
-    sample = _excerpts(labelled, examples_per_language)
-    languages, doc_labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    if not len(languages):
-        return LanguageTagger([], *(np.empty(0) for _ in range(4)))
-
-    entries = _common_words(labelled, lexicon_size)
-    lexicon, rows = np.unique(entries["word"].to_numpy(), return_inverse=True)
-    membership = np.zeros((len(lexicon), len(languages)), bool)
-    np.logical_or.at(membership, rows, entries["lang"].to_numpy()[:, None] == languages)
-
-    words = _letter_words(sample["text"].combine_chunks())
-    spliced = _splice(words.bounds)
-    weights, transitions = fit_crf(
-        _features(words.vocabulary, lexicon, membership),
-        words.codes[spliced],
-        np.append(np.arange(0, len(spliced), _WORDS_PER_SEQUENCE), len(spliced)),
-        doc_labels[row_numbers(words.bounds)][spliced],
-        (len(languages), HASHED_FEATURES + len(languages)),
-        passes,
-    )
-    return LanguageTagger(languages.tolist(), lexicon, membership, weights, transitions)
+    labelled = id_and_text(docs.where(F.col("lang").isNotNull()), "lang").where(F.col("text").rlike(r"\p{L}"))
+    with staging(docs.sparkSession) as stage:
+        sample = stage(_sample(labelled, examples_per_language))
+        sizes = dict(sample.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect())
+        if not (languages := sorted(sizes)):
+            return LanguageTagger([], *(np.empty(0) for _ in range(4)))
+
+        entries = _common_words(labelled, lexicon_size)
+        lexicon, rows = np.unique(entries["word"].to_numpy(), return_inverse=True)
+        membership = np.zeros((len(lexicon), len(languages)), bool)
+        np.logical_or.at(membership, rows, entries["lang"].to_numpy()[:, None] == np.array(languages, object))
+
+        known = docs.sparkSession.sparkContext.broadcast((languages, lexicon, membership))
+        shard = F.pmod(F.xxhash64("lang", "number"), F.lit(-(-sum(sizes.values()) // BYTES_PER_SHARD))).cast("int")
+        shards = by_shard(sample.withColumn("shard", shard))
+        sequences = stage(shards.applyInArrow(lambda texts: _training_sequences(known, texts), _SEQUENCES))
+        n_features = HASHED_FEATURES + len(languages)
+        transitions, weights = fit_crf(partial(_gradient, sequences), len(languages), n_features, passes)
+    return LanguageTagger(languages, lexicon, membership, weights, transitions)
 
 
 def tag_words(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
@@ -123,14 +127,41 @@ def _posteriors(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield chunk["doc_id"], words, chances, names
 
 
-def _excerpts(labelled: DataFrame, limit: int) -> pa.Table:
+def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     """A hash first thins each language to about twice the limit, so that no task sees a whole language."""
-    place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))).cast("int") + 1
-    with_letters, draw = labelled.where(F.col("text").rlike(r"\p{L}")), F.xxhash64("doc_id", "lang")
-    thinned = with_letters.where(F.pmod(draw, _per_language(with_letters, F.count("*"))) < 2 * limit)
-    excerpts = thinned.withColumn("text", F.substring("text", place, _EXCERPT_CHARACTERS))
-    numbered = excerpts.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")))
-    return numbered.where(F.col("number") <= limit).toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])
+    draw = F.xxhash64("doc_id", "lang")
+    thinned = labelled.where(F.pmod(draw, _per_language(labelled, F.count("*"))) < 2 * limit)
+    numbered = thinned.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")))
+    return numbered.where(F.col("number") <= limit)
+
+
+def _training_sequences(known: Broadcast, texts: pa.Table) -> pa.Table:
+    """One row of `_SEQUENCES`: all words of a shard in spliced order, their labels, and the features of each."""
+    languages, lexicon, membership = known.value
+    texts = texts.sort_by([("lang", "ascending"), ("number", "ascending")])
+    words = _letter_words(texts["text"].combine_chunks())
+    spliced, features = _splice(words.bounds), _features(words.vocabulary, lexicon, membership)
+    labels = pc.index_in(texts["lang"], pa.array(languages)).to_numpy()[row_numbers(words.bounds)]
+    arrays = {"words": words.codes[spliced], "labels": labels[spliced], "owners": features.owners, "ids": features.ids}
+    packed = {name: [values.astype(np.int32).tobytes()] for name, values in arrays.items()}
+    return pa.table(packed | {"size": [features.size]})[: len(spliced)]
+
+
+def _gradient(sequences: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    current = sequences.sparkSession.sparkContext.broadcast(parameters)
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros_like(current.value)
+        for *packed, size in (row.values() for batch in batches for row in batch.to_pylist()):
+            words, labels, owners, ids = (np.frombuffer(values, np.int32).astype(np.int64) for values in packed)
+            bounds = np.append(np.arange(0, len(words), _WORDS_PER_SEQUENCE), len(words))
+            total += likelihood_gradient(Features(owners, ids, size), words, bounds, labels, current.value)
+        return total.ravel()
+
+    roots = max(1, _COLLECTED_BYTES // parameters.nbytes)
+    gradient = tree_sum(sequences, of_task, parameters.size, np.float64, roots)
+    current.destroy()
+    return gradient.reshape(parameters.shape)
 
 
 def _common_words(labelled: DataFrame, one_in: int) -> pa.Table:
@@ -142,7 +173,10 @@ def _common_words(labelled: DataFrame, one_in: int) -> pa.Table:
 
 def _per_language(rows: DataFrame, total: Column) -> Column:
     """The total of each row's own language."""
-    entries = [F.lit(value) for entry in rows.groupBy("lang").agg(total).collect() for value in entry]
+    totals = rows.groupBy("lang").agg(total).take(MAX_LANGUAGES + 1)
+    if len(totals) > MAX_LANGUAGES:
+        raise ValueError(f"a tagger can learn at most {MAX_LANGUAGES} languages")
+    entries = [F.lit(value) for entry in totals for value in entry]
     return F.try_element_at(F.create_map(*entries).cast("map<string,long>"), "lang")
 
 

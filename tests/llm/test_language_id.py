@@ -2,8 +2,10 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
-from closebook.llm import crf, queries
+from closebook.llm import crf, language_id, queries
+from closebook.llm.crf import likelihood_gradient
 from closebook.llm.language_id import fit_language_tagger, identify_languages, tag_words
 from tests.llm.corpus import ODD_TEXTS, documents
 
@@ -35,6 +37,47 @@ def test_forward_backward_equals_summing_over_all_paths(monkeypatch, block):
     assert found[0] == pytest.approx(chances) and found[1] == pytest.approx(moves)
 
 
+def test_the_gradient_is_that_of_the_likelihood_summed_over_all_paths():
+    random = np.random.default_rng(1)
+    features, parameters = crf.Features(np.array([0, 0, 1, 2]), np.array([0, 1, 1, 2]), 3), random.normal(size=(2, 5))
+    words, labels, bounds = random.integers(0, 3, 9), random.integers(0, 2, 9), np.array([0, 5, 9])
+
+    def likelihood(values):
+        scores, total = crf.emission_scores(values[:, 2:], features), 0
+        for start, stop in zip(bounds, bounds[1:]):
+            paths = np.array([labels[start:stop], *itertools.product(range(2), repeat=stop - start)])
+            sums = scores[words[start:stop], paths].sum(axis=1) + values[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+            total += sums[0] - np.log(np.exp(sums[1:]).sum())
+        return total
+
+    steps = 1e-6 * np.eye(parameters.size).reshape(-1, *parameters.shape)
+    expected = [(likelihood(parameters + step) - likelihood(parameters - step)) / 2e-6 for step in steps]
+    gradient = crf.likelihood_gradient(features, words, bounds, labels, parameters)
+    assert gradient.ravel() == pytest.approx(expected, abs=1e-6)
+
+
+def test_the_fit_reads_every_word_of_its_sample_in_tasks(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(features, words, *rest):
+        read.add(len(words) * (TaskContext.get() is not None))
+        return likelihood_gradient(features, words, *rest)
+
+    monkeypatch.setattr(language_id, "likelihood_gradient", counting)
+    monkeypatch.setattr(language_id, "BYTES_PER_SHARD", 50_000)
+    docs = documents(spark, ["same " * 20_000 + end * 3 for end in ("left ", "right ")] * 3, lang=["l", "r"] * 3)
+    fit_language_tagger(docs, examples_per_language=2, passes=2)
+    assert read.value == 2 * 4 * 20_003
+
+
+def test_a_tie_goes_to_the_first_language_and_too_many_languages_are_refused(spark, tagger, monkeypatch):
+    undecided = tagger._replace(weights=0 * tagger.weights, transitions=0 * tagger.transitions)
+    assert identify_languages(documents(spark, ["the of and"]), undecided).first() == (0, min(tagger.languages), 0.25)
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="at most 2 languages"):
+        fit_language_tagger(documents(spark, ["a", "b", "c"], lang=["a", "b", "c"]))
+
+
 def test_held_out_accuracy(spark, data_dir, corpus):
     rows = queries.document_languages(spark, data_dir).where("held_out").join(corpus, "doc_id").collect()
     assert np.mean([row.lang_pred == row.lang for row in rows]) >= 0.97
