@@ -1,4 +1,8 @@
-"""A document quality classifier: a few weighted rules over text statistics, scored without Python or a shuffle."""
+"""A document quality classifier: a few weighted rules over text statistics, scored without Python or a shuffle.
+
+A null text counts as empty, and a text of any length is measured whole. Every row is scored on its own, so repeated
+rows, nulls in other columns and columns of any name pass through, and an empty table gives no rows.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, collapsed, documents, exact_words, prose
 
 LOOPS = st.recursive(
     st.sampled_from(["a ", "b ", "c "]),
-    lambda inner: st.builds(lambda parts, times: "".join(parts) * times, st.lists(inner, max_size=4), st.integers(1, 5)),
+    lambda inner: st.builds(lambda parts, n: "".join(parts) * n, st.lists(inner, max_size=4), st.integers(1, 5)),
     max_leaves=10,
 ).filter(lambda text: len(text) < 1500)
 

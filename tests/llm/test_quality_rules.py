@@ -41,7 +41,7 @@ def places_in_repeated_windows(words, width):
 def test_intervals_give_exactly_the_maximal_repeats(texts, min_words):
     factors = BasicFactors(split_words(pa.array(map(" ".join, texts))))
     found, flat = maximal_repeats(factors, min_words), [word for words in texts for word in (*words, "$")]
-    expected = [(row, *item) for row, words in enumerate(texts) for item in all_maximal_repeats(words, min_words).items()]
+    expected = [(row, *one) for row, words in enumerate(texts) for one in all_maximal_repeats(words, min_words).items()]
     listed = [(factors.rows[at], tuple(flat[at : at + length]), count) for at, length, count in zip(*found[:3])]
     assert sorted(listed) == sorted((row, repeat, len(starts)) for row, repeat, starts in expected)
     spans = [(factors.bounds[row] + start, len(repeat)) for row, repeat, starts in expected for start in starts]

@@ -53,7 +53,7 @@ def test_the_sample_corpus(spark, data_root):
 
 
 def test_split_characters_repeated_rows_and_clashing_columns(spark):
-    texts = ["A0123456789é!", "B0123456789è?", *["only here once"] * 2, None, "0123456789 ", "only here once", "A lesser"]
+    texts = ["A0123456789é!", "B0123456789è?", *["only here once"] * 2, None, "0123456789 ", "only here once", "A less"]
     docs = documents(spark, texts, [1, 2, 3, 3, 4, 5, None, 1], spans=[0] * 8)
     rows = remove_repeats(docs, 10).orderBy("doc_id").collect()
     assert [row.kept for row in rows] == [b"A\xa9!", b"B\xa8?", b"only here once", b"", b" "]
