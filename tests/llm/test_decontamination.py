@@ -1,8 +1,12 @@
+import itertools
+
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 
-from closebook.llm import queries
+from closebook.llm import decontamination, queries
 from closebook.llm.alignment import GAP, MATCH, MISMATCH, align
-from closebook.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from closebook.llm.decontamination import LeakRules, drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 
 ITEM, SHORT_ITEM = prose(1, 40), prose(2, 12)
@@ -36,13 +40,60 @@ def test_verbatim_edited_and_partial_copies_are_found(spark):
     leaky += [f"{prose(3, 80_000)} {ITEM}", *[ITEM] * 200]
     clean = [*ODD_TEXTS, " ".join(words[:6]), " ".join(reversed(words))]
     clean += [prose(seed, 500) for seed in range(100, 140)]
-    items = benchmark(spark, ITEM, SHORT_ITEM, None, "", "x")
+    items = benchmark(spark, ITEM, SHORT_ITEM, None, "", "absent")
     leaks = {row.doc_id: row for row in find_leaks(documents(spark, leaky + clean), items).collect()}
     assert set(leaks) == set(range(len(leaky)))
     assert tuple(leaks[0]) == (0, 0, 40, 1, 300, 340) and leaks[1].similarity == 1
     assert leaks[4].item_id == 1 and leaks[7].start == 80_000
 
 
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(expected_hits=0)], ids=["as it is", "as in a huge corpus"])
+def test_recall_against_aligning_all_pairs_for_each_kind_of_edit(spark, data_dir, rules):
+    def every(step, edit):
+        return lambda text, _: " ".join(edit(word) if n % step == 0 else word for n, word in enumerate(text.split(), 1))
+
+    def coded(text):
+        return np.array([hash(word.strip(".,").lower()) for word in text.split()])
+
+    edits = {"replaced": lambda word: "other", "inserted": lambda word: f"{word} so", "deleted": lambda word: ""}
+    kinds = {f"every {step} {name}": every(step, edit) for name, edit in edits.items() for step in (2, 3, 4)}
+    kinds["random"] = lambda text, seed: edited(text, seed, len(text.split()) // 3)
+    tables = (pq.read_table(f"{data_dir}/{name}.parquet") for name in ("benchmark", "documents"))
+    items, hosts = (table["text"].to_pylist() for table in tables)
+    copies = [f"so {edit(item, seed)} on" for edit in kinds.values() for seed, item in enumerate(items)]
+
+    sizes = np.array([len(item.split()) for item in items])[:, None]
+    scores = align(*zip(*itertools.product(map(coded, items), map(coded, copies))))[:, 0].reshape(len(items), -1)
+    expected, found = scores / MATCH >= np.clip(sizes / 2, 7, 13), np.zeros(scores.shape, bool)
+    leaks = find_leaks(documents(spark, copies + hosts), benchmark(spark, *items), rules)
+    for row in leaks.where(f"doc_id < {len(copies)}").collect():
+        assert row.overlap == scores[row.item_id, row.doc_id] / MATCH
+        found[row.item_id, row.doc_id] = True
+    hits, wanted = (pairs.reshape(len(items), len(kinds), -1).sum(axis=(0, 2)) for pairs in (found, expected))
+    assert (found <= expected).all() and wanted.all() and (hits >= 0.9 * wanted).all(), dict(zip(kinds, hits / wanted))
+
+
+def test_items_of_one_or_two_words_are_found_whole(spark):
+    docs = documents(spark, ["Far, far away!", "far", "far gone away", f"{prose(5, 50)} alone", *["far away"] * 5])
+    leaks = find_leaks(docs, benchmark(spark, "far away", "Alone.")).select("doc_id", "item_id", "start").collect()
+    assert sorted(leaks) == [(0, 0, 1), (3, 1, 50), *((doc_id, 0, 0) for doc_id in range(4, 9))]
+
+
+def test_a_shared_template_and_equal_passages_do_not_multiply_the_alignments(spark, monkeypatch):
+    aligned = spark.sparkContext.accumulator(0)
+
+    def counting(items, passages):
+        aligned.add(len(items))
+        return align(items, passages)
+
+    monkeypatch.setattr(decontamination, "align", counting)
+    items = [f"{SHORT_ITEM} {prose(seed, 25)}" for seed in range(1000, 1200)]
+    texts = [f"{prose(seed, 20)} {SHORT_ITEM}" for seed in range(10, 110)] + [items[77]] * 300
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, *items)).select("doc_id", "item_id").collect()
+    assert sorted(leaks) == [(doc_id, 77) for doc_id in range(100, 400)]
+    assert aligned.value <= 101 * LeakRules().items_per_seed + 5
+
+
 def test_items_of_very_different_lengths_are_each_found_whole(spark):
     medium, long = f"{ITEM} {prose(3, 500)}", prose(4, 2500)
     texts = [f"{prose(seed, 900)} {item} {prose(seed + 5, 900)}" for seed, item in enumerate((ITEM, medium, long), 10)]
