@@ -89,6 +89,11 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
 
 
+def to_matrix(lists: pa.ListArray) -> np.ndarray:
+    """An Arrow column of equally long lists, at least one, as the rows of a matrix."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
 def to_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Ragged data as an Arrow column of raw bytes, which Spark stores and moves far faster than lists."""
     return pa.array([values[start:stop].tobytes() for start, stop in zip(bounds, bounds[1:])], pa.binary())

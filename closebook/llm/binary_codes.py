@@ -9,6 +9,9 @@ their inner product without bias, and without either vector being at hand.
 from math import acos, comb, pi
 
 import numpy as np
+import pyarrow as pa
+
+from closebook.llm.arrays import to_matrix
 
 MIN_CODE_BITS = 256
 
@@ -62,3 +65,15 @@ def tables_needed(threshold: float, key_bits: int, recall: float) -> int:
     while missed.sum() > 1 - recall:
         missed, tables = missed * apart, tables + 1
     return tables
+
+
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Doubles scaled by a power of two, which changes no cosine and keeps squares from overflowing."""
+    vectors = vectors.astype(float)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def unit_vectors(lists: pa.Array) -> np.ndarray:
+    """Finite, non-zero vectors of one dimension, each divided by its length."""
+    vectors = scaled(to_matrix(lists))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -2,9 +2,9 @@
 
 1. Every vector is encoded (see `binary_codes`), and identical vectors collapse into one that carries their number.
 2. Codes are hashed into buckets by some of their bits, in as many tables as the wanted recall needs.
-3. In a crowded bucket, the vectors within half the threshold's angle of one leader form a *ball*. They all link with
-   each other, so a huge group of near copies is counted rather than compared.
-4. Buckets are cut into blocks, and each pair of blocks that are not of one ball is a *tile*, the bounded unit of work.
+3. The vectors around the leader of an overfull bucket form a *crowd*. No code could rule out a pair of them, so their
+   links are counted apart from the tables, once, by bounds between whole balls of vectors (see `crowds`).
+4. Buckets are cut into blocks, and each pair of blocks that are not of one crowd is a *tile*, the bounded unit of work.
    There, confidence bounds pick the pairs that may be links. Only their vectors are then fetched and compared in
    double precision. A pair is judged in the first table that brings it together, so it counts once.
 
@@ -12,7 +12,7 @@ Tiles report link counts and a spanning forest, never the pairs themselves.
 """
 
 from collections.abc import Iterator
-from math import acos, ceil, cos, log2
+from math import acos, ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import to_lists
-from closebook.llm.binary_codes import Codebook, tables_needed
+from closebook.llm.arrays import to_lists, to_matrix
+from closebook.llm.binary_codes import Codebook, scaled, tables_needed
 from closebook.llm.clusters import smallest_reachable, spanning_stars, with_label
+from closebook.llm.crowds import LINKS, crowd_links
 from closebook.llm.staging import Stage, one_row_per_id, staging
 from closebook.operators.joins import join_skewed
 from closebook.storage.scratch import materialize
@@ -32,6 +33,8 @@ _BUCKET = ["dimension", "table", "key"]
 _TILE = [*_BUCKET, "low", "high"]
 _MIN_KEY_BITS = 4
 _VALUES_PER_STEP = 1 << 18
+# In units of the threshold's angle: how far a crowd reaches from its leader, and into how many shells one is cut.
+_CROWD_RADIUS, _SHELLS = 1.5, 3
 
 
 def embedding_groups(
@@ -46,7 +49,8 @@ def embedding_groups(
     No pair below the threshold is linked. A pair right at it meets with probability `recall`, closer ones more surely,
     and is then passed over only if its estimate is `deviations` standard deviations too low. Vectors that are null,
     empty or zero, or hold a null or non-finite value, link with nothing, nor do vectors of different lengths. Rows
-    without an id are left out, rows that share one count once with their greatest vector, other columns are ignored.
+    without an id are left out, rows that share one count once with their greatest vector, other columns are ignored,
+    and an empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
@@ -61,13 +65,14 @@ def embedding_groups(
         key_bits = max(_MIN_KEY_BITS, ceil(log2(2 * max(distinct.count(), 1) / block_rows)))
         search = _TileSearch(threshold, deviations, tables_needed(threshold, key_bits, recall), key_bits)
 
-        balls = _balls(search.in_every_table(distinct), named, threshold, block_rows)
-        distinct = stage(distinct.join(balls, "vec_id", "left"))
+        crowded = stage(_crowd_members(search.in_every_table(distinct), named, threshold, block_rows))
+        distinct = stage(distinct.join(crowded.select("vec_id", "crowd"), "vec_id", "left"))
         tiles = _tiles(search.in_every_table(distinct.drop("digest")), block_rows)
         suspects = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.suspects(tile), tiles.schema)
         compared = join_skewed(suspects, named, ["vec_id"]).groupBy(*_TILE)
-        layout = "original long, links long, linked_to long"
-        found = stage(compared.applyInArrow(lambda tile: search.links(tile), layout))
+        found = stage(compared.applyInArrow(lambda tile: search.links(tile), LINKS))
+        if not crowded.isEmpty():
+            found = found.union(stage(crowd_links(crowded, threshold, block_rows, stage)))
 
         members = join_skewed(encoded, _groups_by_digest(distinct, found, stage), ["digest"])
         result = named.select("vec_id").join(members, "vec_id", "left")
@@ -90,7 +95,7 @@ class _TileSearch:
     def _keys(self, dimensions: pa.Array, codes: pa.Array) -> pa.Array:
         keys = np.zeros((len(codes), self.tables), np.int64)
         for dimension, rows in _rows_by_value(dimensions.to_numpy()):
-            bits = np.unpackbits(_matrix(codes.take(rows)).view(np.uint8), axis=1)
+            bits = np.unpackbits(to_matrix(codes.take(rows)).view(np.uint8), axis=1)
             for table, mask in enumerate(self._codebook(dimension)[1]):
                 keys[rows, table] = bits[:, np.unpackbits(mask.view(np.uint8)) == 1] @ (1 << np.arange(self.key_bits))
         return _lists(keys)
@@ -102,7 +107,7 @@ class _TileSearch:
     def links(self, tile: pa.Table) -> pa.Table:
         """For each linked row, how many vectors it links with here and the smallest id that it reaches."""
         left, right = self._open_pairs(tile)
-        vectors = _scaled(_matrix(tile["embedding"].combine_chunks()))
+        vectors = scaled(to_matrix(tile["embedding"].combine_chunks()))
         norms, step = np.linalg.norm(vectors, axis=1), _VALUES_PER_STEP // vectors.shape[1] + 1
         linked = np.zeros(len(left), bool)
         for first in range(0, len(left), step):
@@ -120,12 +125,12 @@ class _TileSearch:
     def _open_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         dimension, table, _, low, high = (tile[name][0].as_py() for name in _TILE)
         codebook, masks = self._codebook(dimension)
-        codes, factors = (_matrix(tile[name].combine_chunks()) for name in ("code", "factors"))
+        codes, factors = (to_matrix(tile[name].combine_chunks()) for name in ("code", "factors"))
         sides = [np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high)]
         places = codebook.may_reach(*((codes[rows], factors[rows]) for rows in sides), self.threshold, self.deviations)
         left, right = (rows[place] for rows, place in zip(sides, places))
-        ids, balls = tile["vec_id"].to_numpy(), pc.coalesce(tile["ball"], tile["vec_id"]).to_numpy()
-        wanted = (balls[left] != balls[right]) & ((ids[left] < ids[right]) | (low < high))
+        ids, crowds = tile["vec_id"].to_numpy(), pc.coalesce(tile["crowd"], tile["vec_id"]).to_numpy()
+        wanted = (crowds[left] != crowds[right]) & ((ids[left] < ids[right]) | (low < high))
         left, right = left[wanted], right[wanted]
         for mask in masks[:table]:
             new = ((codes[left] ^ codes[right]) & mask).any(axis=1)
@@ -142,10 +147,10 @@ class _TileSearch:
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for dimension, rows in _rows_by_value(batch["embedding"].value_lengths().fill_null(0).to_numpy()):
-            values = _matrix(batch["embedding"].take(rows))
+            values = to_matrix(batch["embedding"].take(rows))
             usable = np.isfinite(values).all(axis=1) & values.any(axis=1)
             if usable.any():
-                values = _scaled(values[usable])
+                values = scaled(values[usable])
                 codes, factors = Codebook(dimension).encode(values / np.linalg.norm(values, axis=1, keepdims=True))
                 yield pa.record_batch(
                     {
@@ -158,61 +163,58 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _balls(hashed: DataFrame, vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """`vec_id` and `ball` for the vectors that lie close to the leader of one of their crowded buckets."""
-    leader = F.min_by("vec_id", F.xxhash64("vec_id")).alias("ball")
-    crowded = hashed.groupBy(_BUCKET).agg(F.count("*").alias("n"), leader).where(F.col("n") > block_rows)
-    offers = join_skewed(hashed, crowded, _BUCKET).select("vec_id", "ball").distinct().join(vectors, "vec_id")
-    offers = join_skewed(offers, vectors.toDF("ball", "centre"), ["ball"])
-    inside = offers.where(F.arrow_udf(_cosines, "double")("embedding", "centre") >= cos(acos(threshold) / 2) + 1e-9)
-    return inside.groupBy("vec_id").agg(F.min_by("ball", F.xxhash64("ball")).alias("ball"))
+def _crowd_members(hashed: DataFrame, vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """The vectors that lie near the leader of one of their overfull buckets, as `crowd_links` takes them.
+
+    All join the `crowd` of the first such leader by hash. Their `likeness` sorts them by their nearest leader, and puts
+    those far from it apart, where they widen no ball of the close ones.
+    """
+    leader, angle = F.min_by("vec_id", F.xxhash64("vec_id")).alias("leader"), acos(threshold)
+    overfull = hashed.groupBy(_BUCKET).agg(F.count("*").alias("n"), leader).where(F.col("n") > block_rows)
+    offers = join_skewed(hashed, overfull, _BUCKET).select("vec_id", "copies", "leader").distinct()
+    offers = join_skewed(offers.join(vectors, "vec_id"), vectors.toDF("leader", "centre"), ["leader"])
+    distance = F.acos(F.least(F.arrow_udf(_cosines, "double")("embedding", "centre"), F.lit(1)))
+    near = offers.withColumn("distance", distance).where(F.col("distance") <= _CROWD_RADIUS * angle)
+    shell = F.floor(F.try_divide(F.min("distance") * _SHELLS, F.lit(angle)))
+    nearest = F.min_by("leader", F.struct("distance", "leader"))
+    likeness = F.struct(shell.alias("shell"), nearest.alias("leader"), F.min("distance").alias("distance"))
+    crowd = F.min_by("leader", F.xxhash64("leader")).alias("crowd")
+    return near.groupBy("vec_id", "copies").agg(crowd, likeness.alias("likeness")).join(vectors, "vec_id")
 
 
 def _cosines(these: pa.Array, those: pa.Array) -> pa.Array:
     cosines = np.zeros(len(these))
     for _, rows in _rows_by_value(these.value_lengths().to_numpy()):
-        left, right = (_scaled(_matrix(side.take(rows))) for side in (these, those))
+        left, right = (scaled(to_matrix(side.take(rows))) for side in (these, those))
         cosines[rows] = np.vecdot(left, right) / np.sqrt(np.vecdot(left, left) * np.vecdot(right, right))
     return pa.array(cosines)
 
 
 def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
-    """Each code once for every tile that it lies in. A bucket's loose blocks precede those of its largest ball."""
-    shares = hashed.groupBy(*_BUCKET, "ball").agg(F.count("*").alias("n"))
-    largest = F.expr("max(struct(n, ball)) FILTER (WHERE ball IS NOT NULL) AS largest")
-    crowded = shares.groupBy(_BUCKET).agg(F.sum("n").alias("n"), largest).where(F.col("n") > block_rows)
-    in_ball, n_in_ball = F.col("ball") == F.col("largest.ball"), F.coalesce("largest.n", F.lit(0))
-    loose, tight = F.ceil((F.coalesce("n", F.lit(1)) - n_in_ball) / block_rows), F.ceil(n_in_ball / block_rows)
-    block = F.when(in_ball, loose + F.pmod(F.hash("vec_id"), tight)).otherwise(F.pmod(F.hash("vec_id"), loose))
-    partners = F.when(in_ball, loose).otherwise(loose + tight)
-    placed = join_skewed(hashed, crowded, _BUCKET, "left").where(partners > 0)
+    """Each code once for every tile that it lies in. A bucket's loose blocks precede those of its largest crowd."""
+    shares = hashed.groupBy(*_BUCKET, "crowd").agg(F.count("*").alias("n"))
+    largest = F.expr("max(struct(n, crowd)) FILTER (WHERE crowd IS NOT NULL) AS largest")
+    overfull = shares.groupBy(_BUCKET).agg(F.sum("n").alias("n"), largest).where(F.col("n") > block_rows)
+    in_crowd, n_in_crowd = F.col("crowd") == F.col("largest.crowd"), F.coalesce("largest.n", F.lit(0))
+    loose, dense = F.ceil((F.coalesce("n", F.lit(1)) - n_in_crowd) / block_rows), F.ceil(n_in_crowd / block_rows)
+    block = F.when(in_crowd, loose + F.pmod(F.hash("vec_id"), dense)).otherwise(F.pmod(F.hash("vec_id"), loose))
+    partners = F.when(in_crowd, loose).otherwise(loose + dense)
+    placed = join_skewed(hashed, overfull, _BUCKET, "left").where(partners > 0)
     placed = placed.select(*hashed.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)))
     return placed.withColumns({"low": F.least("block", "col"), "high": F.greatest("block", "col")}).drop("col")
 
 
 def _groups_by_digest(distinct: DataFrame, found: DataFrame, stage: Stage) -> DataFrame:
-    """Each distinct vector's `label` and its `links`: those `found` in tiles, and the rest of its ball or copies."""
-    originals = distinct.selectExpr("digest", "copies", "vec_id AS original", "coalesce(ball, vec_id) AS ball")
-    labels = smallest_reachable(found.drop("links").union(originals.select("original", "ball")), stage)
-    sized = join_skewed(originals, originals.groupBy("ball").agg(F.sum("copies").alias("size")), ["ball"])
-    counted = sized.join(found.groupBy("original").agg(F.sum("links").alias("links")), "original", "left")
-    labelled = with_label(counted, "original", labels, "label")
-    return labelled.selectExpr("digest", "label", "coalesce(links, 0) + size - 1 AS links")
+    """Each distinct vector's `label` and its `links`: those `found`, and its other copies."""
+    originals = distinct.selectExpr("digest", "copies", "vec_id AS original")
+    counted = originals.join(found.groupBy("original").agg(F.sum("links").alias("links")), "original", "left")
+    labelled = with_label(counted, "original", smallest_reachable(found.drop("links"), stage), "label")
+    return labelled.selectExpr("digest", "label", "coalesce(links, 0) + copies - 1 AS links")
 
 
 def _rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((value, np.flatnonzero(values == value)) for value in np.unique(values).tolist())
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
-
-
 def _lists(matrix: np.ndarray) -> pa.Array:
     return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
-def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Doubles scaled by a power of two, which changes no cosine and keeps squares from overflowing."""
-    vectors = vectors.astype(float)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

@@ -33,7 +33,7 @@ class ClassLayout(NamedTuple):
         return self.width ** (self.depth // 2)
 
     def unigram_biases(self, masses: np.ndarray) -> list[np.ndarray]:
-        """For each level, one column of fixed logits per class, under which zero weights predict outputs by `masses`."""
+        """For each level, a column of fixed logits per class, under which zero weights predict outputs by `masses`."""
         levels = (masses.reshape(self.width**level, self.width, -1).sum(axis=2) for level in range(self.depth))
         floored = (np.maximum(members, 1e-20) for members in levels)
         return [np.log(members / members.sum(axis=1, keepdims=True)).T.astype(np.float32, "C") for members in floored]

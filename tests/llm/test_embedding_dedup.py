@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pytest
 
+from closebook.llm import crowds, queries
 from closebook.llm.binary_codes import Codebook
+from closebook.llm.crowds import tile_links
 from closebook.llm.embedding_dedup import embedding_groups
-from tests.llm.corpus import components
 
 
 def units(vectors):
@@ -19,6 +20,13 @@ def pairs_at(cosine, count, seed, dimension=64):
     return these, cosine * these + math.sqrt(1 - cosine**2) * across
 
 
+def brute_force(vectors):
+    linked, labels = units(vectors) @ units(vectors).T >= 0.9, np.arange(len(vectors))
+    while (labels != (lower := np.where(linked, labels, len(labels)).min(axis=1))).any():
+        labels = lower
+    return [(row, linked[row].sum() - 1, label, label == row) for row, label in enumerate(labels)]
+
+
 def groups_of(spark, rows, **settings):
     table = spark.createDataFrame([(*row, 0) for row in rows], "vec_id long, embedding array<double>, code int")
     return [tuple(row) for row in embedding_groups(table, **settings).orderBy("vec_id").collect()]
@@ -39,15 +47,34 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert n_links[:800].mean() >= 0.97 and n_links.max() == 1 and not n_links[800:].any()
 
 
-@pytest.mark.parametrize("spread", [0.05, 0.17], ids=["one ball", "several balls"])
+@pytest.mark.parametrize("spread", [0.05, 0.17, 0.33], ids=["tight", "looser", "around the threshold"])
 def test_a_crowd_cut_into_tiles_equals_brute_force(spark, spread):
     random = np.random.default_rng(3)
     crowd = random.normal(size=64) + spread * random.normal(size=(150, 64))
     vectors = random.permutation(np.vstack([crowd, crowd[:20], [crowd[0] * 3] * 90, *pairs_at(0.98, 60, 4)]))
-    linked = (units(vectors) @ units(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
-    labels = components(range(len(vectors)), np.argwhere(linked).tolist())
-    expected = [(row, linked[row].sum(), labels[row], labels[row] == row) for row in range(len(vectors))]
-    assert groups_of(spark, enumerate(vectors.tolist()), block_rows=48) == expected
+    assert groups_of(spark, enumerate(vectors.tolist()), block_rows=48) == brute_force(vectors)
+
+
+def test_bounds_between_balls_spare_most_cosines_in_a_crowd_of_groups(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(x, y, threshold):
+        compared.add(len(x["ids"]) * len(y["ids"]))
+        return tile_links(x, y, threshold)
+
+    monkeypatch.setattr(crowds, "tile_links", counting)
+    random = np.random.default_rng(5)
+    centres = np.ones(64) + np.array([[0.2], [0.2], [0.2], [0.6]]) * random.normal(size=(4, 64))
+    vectors = np.repeat(centres, 500, axis=0) + 0.02 * random.normal(size=(2000, 64))
+    assert groups_of(spark, enumerate(vectors.tolist()), block_rows=16) == brute_force(vectors)
+    assert 0 < compared.value < 0.25 * 2000 * 1999 / 2
+
+
+def test_recall_on_the_sample_vectors(spark, data_dir):
+    rows = queries.read_corpus_table(spark, data_dir, "embeddings").orderBy("vec_id").collect()
+    expected = np.array(brute_force(np.array([row.embedding for row in rows])))[:, 1]
+    found = np.array([row.n_links for row in queries.embedding_duplicates(spark, data_dir).orderBy("vec_id").collect()])
+    assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum() > 0
 
 
 def test_odd_vectors(spark):
