@@ -1,10 +1,14 @@
+import math
+import re
+import unicodedata
+
 import numpy as np
 import pytest
 
 from closebook.llm import queries
-from closebook.llm.quality import fit_quality_model, score_quality
+from closebook.llm.quality import fit_quality_model, score_quality, text_statistics
 from closebook.llm.rule_ensemble import fit_rule_ensemble
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, exact_words, prose
 
 
 def test_few_rules_learn_a_conjunction_and_compile_to_the_same_scores(spark):
@@ -19,8 +23,37 @@ def test_few_rules_learn_a_conjunction_and_compile_to_the_same_scores(spark):
     assert [row[0] for row in packed.select(model.probability(packed.features)).collect()] == pytest.approx(expected)
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
-    scores = queries.quality_scores(spark, data_dir)
+def statistics_of(text):
+    words, lines = exact_words(text), [line for line in text.split("\n") if line]
+    n_words, n_lines = max(len(words), 1), max(len(lines), 1)
+    return {
+        "words": len(words),
+        "chars_per_word": len(text) / n_words,
+        "words_per_line": len(words) / n_lines,
+        "distinct_word_share": len(set(words)) / n_words,
+        "vocabulary_richness": math.log(len(set(words)) + 2) / math.log(len(words) + 2),
+        "distinct_line_share": len(set(lines)) / n_lines,
+        "capital_share": sum(unicodedata.category(letter) == "Lu" for letter in text) / max(len(text), 1),
+        "numbers_per_word": len(re.findall("[0-9]+", text)) / n_words,
+        "stops_per_word": sum(map(text.count, ".,")) / n_words,
+        "symbols_per_word": sum(map(text.count, "!#$%&*+<=>@\\^_`{|}~")) / n_words,
+    }
+
+
+def test_statistics_equal_plain_counting(spark):
+    texts = [*ODD_TEXTS, "A b, 12.5 É!\n\nx\nx\n \\_`", prose(0, 100_000)]
+    docs = documents(spark, texts).orderBy("doc_id")
+    for (found,), text in zip(docs.select(text_statistics(docs.text)).collect(), texts, strict=True):
+        assert found.asDict() == pytest.approx(statistics_of(text or ""))
+
+
+def test_scores_equal_applying_the_rules_by_hand_and_are_accurate_on_held_out_documents(spark, data_dir):
+    scores, docs = queries.quality_scores(spark, data_dir), queries.read_corpus_table(spark, data_dir, "documents")
+    model = queries.quality_model(spark, docs, data_dir)
+    for row in scores.join(docs, "doc_id").collect():
+        features = statistics_of(row.text)
+        fired = (weight for rule, weight in model.weights.items() if all(part.holds(features) for part in rule))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(fired))))
     labelled = scores.where("held_out").join(queries.read_corpus_table(spark, data_dir, "labels"), "doc_id").collect()
     assert np.mean([row.predicted == row.quality for row in labelled]) >= 0.95
 

@@ -3,6 +3,7 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -106,6 +107,13 @@ def test_the_histogram_answers_like_the_documents(spark, name, word_by_word):
     assert dict(length_quantiles(histogram, shares).collect()) == quantiles
 
 
+def test_the_histogram_of_the_sample_corpus(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    texts = [doc.text for doc in queries.read_corpus_table(spark, folder, "documents").collect()]
+    histogram = queries.token_histogram(spark, folder).select("length", "n_docs")
+    assert dict(histogram.collect()) == Counter(map(len, encode_whole(texts)))
+
+
 def test_repeats_of_one_piece_are_spread_over_the_shards(spark, monkeypatch):
     def within_bounds(lengths, *limits):
         if len(lengths) > 200:
