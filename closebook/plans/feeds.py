@@ -51,7 +51,7 @@ def update_feeds(
     next_run = runs.read().agg((F.count("*") + 1).cast(INT).alias("run_no"), F.lit(run.at).alias("run_at"))
     run_no = runs.append(next_run, run.label).first().run_no
     for feed in feeds:
-        if not (table := _loaded_table(warehouse, feed)).version():
+        if not (table := _loaded_table(warehouse, feed)).last_change():
             replace(table, schema=feed.read(payloads).withColumn("run_no", F.lit(run_no)).schema).create()
     load = partial(_load_pages, warehouse, payloads)
     Intake(warehouse, "feed", feeds).take_in(payloads, f"{_UPDATE_JOB}@{run_no}", load)

@@ -62,7 +62,7 @@ class Intake:
         with self._unseen(payloads) as responses:
             new = self._envelopes.append(envelopes_of_feeds(responses, self._feeds), label)
         waiting, is_touched = self._envelopes.read(), F.lit(True)
-        if self._pages.version():
+        if self._pages.last_change():
             is_touched = paging.id_ranges(new, "request_id")
             settled = paging.requests_of(self.pages().where(is_touched))
             waiting = join_skewed(waiting.where(is_touched), settled, paging.REQUEST, "left_anti")
@@ -75,7 +75,7 @@ class Intake:
     def _unseen(self, payloads: DataFrame) -> Iterator[DataFrame]:
         """New ids are found without reading a body, and their ranges let the scan skip the files of older ones."""
         responses = paging.responses_of(payloads, *(feed.endpoint for feed in self._feeds))
-        if not self._envelopes.version():
+        if not self._envelopes.last_change():
             yield responses
             return
         with staged(responses.select("payload_id").join(self._envelopes.read(), "payload_id", "left_anti")) as ids:

@@ -42,7 +42,7 @@ def reload_exchanges(warehouse: Warehouse, payloads: DataFrame, run_at: datetime
             vendor.replace(keep_first(checked.where(fits()), EXCHANGES.key, ARRIVAL_ORDER), label)
 
     pages = latest_of(intake.take_in(payloads, run.label, parse))
-    if vendor.version():
+    if vendor.last_change():
         table.replace(vendor.read(), run.label)
     record_run(warehouse, run, EXCHANGES.name, _counts(pages, vendor.read()))
     return table.read()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import is_after_hours
+from closebook.functions.zones import run_date
 from closebook.operators.joins import join_skewed
 from closebook.operators.series import stack
 from closebook.plans.audit import Run
@@ -60,7 +61,7 @@ def run_nightly_load(
     responses = paging.responses_of(read_path(spark, landing_dir, "raw_payloads"), *BAR_ENDPOINTS)
     if dry_run:
         pages = paging.complete_pages(paging.envelopes_of(responses))
-        return preview_load(warehouse, partial(_delivery, pages, responses), run)
+        return preview_load(warehouse, partial(_delivery, pages, responses, run), run)
     started = {label for label in Intake.of_prices(warehouse).started() if label.startswith(f"{_JOB}@")}
     for label in started - {*warehouse.stored(UPDATE_LOG).labels(), run.label}:
         logger.warning("finishing the stopped load %s first", label)
@@ -82,21 +83,20 @@ def run_nightly_cycle(spark: SparkSession, run_at: datetime, warehouse_dir: str,
 
 def _load(warehouse: Warehouse, responses: DataFrame, run: Run, stop_after: Stage | None = None) -> LoadResult:
     pages = Intake.of_prices(warehouse).take_in(responses, run.label)
-    return load_prices(warehouse, partial(_delivery, pages, responses), run, stop_after)
+    return load_prices(warehouse, partial(_delivery, pages, responses, run), run, stop_after)
 
 
-def _delivery(pages: DataFrame, responses: DataFrame, windows: DataFrame) -> Delivery:
+def _delivery(pages: DataFrame, responses: DataFrame, run: Run, windows: DataFrame) -> Delivery:
     """Only the pages that have a date in reach of a window that they serve get their bodies back."""
     endpoint, identifier = F.col("endpoint"), F.col("params.identifier")
-    today = windows.agg(F.max("end_date")).first()[0]
     histories = pages.where((endpoint == PRICES_V2.endpoint) & (F.col("params.frequency") == "daily"))
     snapshots = pages.where((endpoint == EXCHANGE_PRICES_V2.endpoint) & (identifier == US_COMPOSITE))
-    current = snapshots.where(F.col("last_date") >= F.lit(today).cast("string")).withColumn("route", F.lit(SNAPSHOT))
+    current = snapshots.where(F.col("last_date") >= str(run_date(run.at))).withColumn("route", F.lit(SNAPSHOT))
     behind = windows.where(F.col("route") == RANGE).selectExpr("secid AS owner", "route", "string(start_date) AS since")
     needed = join_skewed(histories.withColumn("owner", F.col("security.id")), behind, ["owner"])
     routed = stack(current, needed.where("last_date >= since"))
     return Delivery(
-        bars=bars_as_written(paging.with_bodies(routed, responses.where(paging.id_range(routed, "payload_id")))),
+        bars=bars_as_written(paging.with_bodies(routed, paging.responses_near(responses, routed))),
         order=paging.ARRIVAL_ORDER,
         answered=histories.select(identifier.alias("secid")).distinct(),
     )

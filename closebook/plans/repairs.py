@@ -58,7 +58,8 @@ def _vendor_bars(warehouse: Warehouse, payloads: DataFrame, missing: DataFrame,
     pages = paging.responses_of(known, PRICES_V2.endpoint).withColumn("owner", F.col("security.id"))
     first_holes = missing.groupBy(F.col("secid").alias("owner")).agg(F.min("date").cast("string").alias("since"))
     needed = join_skewed(pages, first_holes, ["owner"]).where("last_date >= since")
-    bars = bars_as_written(paging.with_bodies(needed, paging.responses_of(payloads, PRICES_V2.endpoint)))
+    responses = paging.responses_near(paging.responses_of(payloads, PRICES_V2.endpoint), needed)
+    bars = bars_as_written(paging.with_bodies(needed, responses))
     ranked = bars.withColumns({"from_file": F.lit(False), "batch": F.col("request_id"), "path": F.lit("")})
     return finished_bars(check_rows(warehouse, SECURITY_PRICES, ranked, _PRECEDENCE))
 

@@ -85,7 +85,7 @@ def id_range(rows: DataFrame, id_column: str) -> Column:
 
 
 def id_ranges(rows: DataFrame, id_column: str) -> Column:
-    """`id_range` for a written table, in which an old straggler does not bring back all the ids since.
+    """`id_range` in which an old straggler does not bring back all the ids since. `rows` is read twice.
 
     There is one range for each doubling of the distance from the highest id, so at most 65.
     """
@@ -96,7 +96,7 @@ def id_ranges(rows: DataFrame, id_column: str) -> Column:
 
 
 def responses_near(payloads: DataFrame, pages: DataFrame) -> DataFrame:
-    """Some of the landed responses, with all that answer the `pages`, a written table. Other files are skipped."""
+    """Some of the landed responses, with all that answer the `pages`, which are read twice. Other files are skipped."""
     return payloads.where(id_ranges(pages, "payload_id"))
 
 

@@ -33,8 +33,9 @@ class BarTable(Table):
     """A table of bars that keeps its *coverage*: each security's `min_date`, `max_date` and `n_bars`.
 
     First marks, checks for orphans and reports need only that, and it is thousands of times smaller than the bars.
-    Every change updates it from the rows that it wrote, and stamps it with the table's version. If the stamp is behind,
-    as after adopting data, deleting bars or a crash between the two writes, the next reader rebuilds it by one scan.
+    Every change updates it from the rows that it wrote, and stamps it with its own number. If the stamp is behind, as
+    after adopting data or deleting bars, the next reader rebuilds it by one scan. The same holds after a crash between
+    the two writes, except that repeating a labelled append catches up from its rows alone.
     """
 
     def coverage(self, keep: bool = True) -> DataFrame:
@@ -45,9 +46,8 @@ class BarTable(Table):
         return self._summary().replace(spans, self._stamp()) if keep else spans
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        follows = self._is_covered() and label not in self.labels()
         written = super().append(rows, label)
-        if follows:
+        if self._is_covered(changes_ago=1) and self.last_change()[1] == label:
             fold_into(self._summary(), price_spans(written), _combine_spans, self._stamp())
         return written
 
@@ -72,11 +72,12 @@ class BarTable(Table):
     def _summary(self) -> Table:
         return Table(self.spark, f"{self.path}/coverage", ["secid"])
 
-    def _stamp(self) -> str:
-        return f"bars@{self.version()}"
+    def _stamp(self, changes_ago: int = 0) -> str:
+        number, _ = self.last_change() or (0, None)
+        return f"bars@{number - changes_ago}"
 
-    def _is_covered(self) -> bool:
-        return self._summary().labels() == [self._stamp()]
+    def _is_covered(self, changes_ago: int = 0) -> bool:
+        return self._summary().labels() == [self._stamp(changes_ago)]
 
 
 def _combine_spans(spans: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ class _State:
     writes: dict[str, list] = field(default_factory=dict)
     upserted: bool = False
     write_by_label: dict[str, int] = field(default_factory=dict)
+    last_change: tuple[int, str | None] = (0, None)
 
 
 @dataclass(frozen=True)
@@ -69,13 +70,13 @@ class Table:
         """The latest label of each job that changed the table."""
         return list(self._state().write_by_label)
 
-    def version(self) -> int:
-        """A number that rises with every change; 0 if the table does not exist."""
-        return files.last_numbered(self.spark, self._state_file)
+    def last_change(self) -> tuple[int, str | None] | None:
+        """How often the rows have been changed and under which label last, or `None` if there is no such table."""
+        return tuple(state.last_change) if (state := self._state()).version else None
 
     def create(self, adopting: str | None = None) -> None:
         """Create the table unless it exists, or start a new one from Parquet data that is never copied or changed."""
-        if adopting or not self.version():
+        if adopting or not self.last_change():
             self._publish(replace(self._state(), version=0, adopted=adopting and files.qualified(self.spark, adopting)))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -112,7 +113,8 @@ class Table:
     def _write(self, rows: DataFrame, state: _State, label: str | None, appends: int = 0) -> DataFrame:
         number = state.write_by_label.get(label)
         if number is None:
-            state = replace(state, schema=state.schema or rows.schema.jsonValue())
+            change = state.last_change if appends > 1 else (state.last_change[0] + 1, label)
+            state = replace(state, schema=state.schema or rows.schema.jsonValue(), last_change=change)
             if lacking := {(one.name, one.dataType.simpleString()) for one in self._schema(state)} - set(rows.dtypes):
                 raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
             number, job = files.last_numbered(self.spark, self._folder) + 1, label and label.partition("@")[0]
@@ -149,8 +151,8 @@ class Table:
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType([*schema]).add(_WRITE, "integer").add(_PART, "string"))
-        rows = reader.options(**{"basePath": f"{self.path}/data"} if folders else {}).parquet(*folders).drop(_PART)
-        return rows if folders else rows.limit(0)
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders) if folders else reader.parquet()
+        return (rows if folders else rows.limit(0)).drop(_PART)
 
     def _folder(self, number: int, part: str = "") -> str:
         return f"{self.path}/data/{_WRITE}={number}" + (part and f"/{_PART}={part}")
@@ -164,7 +166,7 @@ class Table:
         return StructType.fromJson(state.schema)
 
     def _state(self) -> _State:
-        if version := self.version():
+        if version := files.last_numbered(self.spark, self._state_file):
             return _State(**json.loads(files.read_text(self.spark, self._state_file(version))))
         return _State(self.schema.jsonValue() if self.schema else None, (self.key, self.time, self.buckets))
 

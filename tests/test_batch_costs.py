@@ -65,8 +65,8 @@ def test_the_coverage_follows_every_kind_of_change(spark, warehouse, prices, tmp
         with spoil_files(tmp_path.glob("warehouse/security_prices/data/*/*/*.parquet")):
             assert rows(warehouse.coverage()) == expected
 
-    for _ in range(2):
-        prices.append(table(spark, "security_prices", [bar("s0", "2020-01-02")]), "job@repeated")
+    with crash_after_each_commit() as finish:
+        assert finish(lambda: prices.append(table(spark, "security_prices", [bar("s0", "2020-01-02")]), "job@1")) == 2
     restated = incoming(spark, bar("s1", "2024-06-01", close=2), bar("s2", "2024-06-02"), bar("unused", "2024-06-03"))
     upsert_rows(warehouse, SECURITY_PRICES, restated, ["bar_id"])
     assert_covered()
