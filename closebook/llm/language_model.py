@@ -2,9 +2,9 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, followed by one end token; they are compared by
 64-bit hash. Features are hashed from the context words themselves, however rare. As for what is predicted, the most
-frequent words each have an output of the class tree. All others share a few outputs by hash, and divide them in
-proportion to their corpus count plus one; every shared output also keeps a share of one for words never seen. The
-vocabulary stays a distributed table, of which only a head of bounded size is broadcast.
+frequent words each have an output of the class tree. All others share one, and divide it in proportion to their
+corpus count plus one, with a share of one for words never seen. The vocabulary stays a distributed table, of which
+only a head of bounded size is broadcast.
 
 A null text is empty, an empty text is just the end token, and a text of any length is read whole. Rows without a
 `doc_id` are left out, rows that share one count once with their greatest text, and other columns are ignored. Words of
@@ -83,12 +83,12 @@ def train_language_model(
         shared = spark.sparkContext.broadcast(tuple(head))
         dealt = texts.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(syncs)).alias("sync"))
         encoded = stage(dealt.mapInArrow(partial(_encode, layout, shared), "text binary, sync long"), "sync")
-        weights, curvature = np.zeros((2, layout.width, 1 << hash_bits), np.float32)
+        weights, curvature = np.zeros((2, 1 << hash_bits, layout.width), np.float32)
         biases = layout.unigram_biases(head.masses)
         for sync in range(syncs):
             gradient, uses = _gradient(encoded.where(F.col("sync") == sync), weights, biases)
             curvature *= _FADING
-            curvature += uses / layout.width + np.abs(gradient) / 2
+            curvature += uses[:, None] / layout.width + np.abs(gradient) / 2
             weights += rate * gradient / (_PRIOR_CURVATURE + curvature)
     return LanguageModel(n_tokens, n_distinct, layout, head, vocabulary.where(~is_frequent), weights)
 
@@ -133,22 +133,21 @@ def _assign_outputs(layout: ClassLayout, frequent: DataFrame, tail: DataFrame) -
     """Number the most frequent words in that order, so that a class holds words of like frequency."""
     table = frequent.toArrow().sort_by("word")
     hashes, counts = table["word"].to_numpy(), table["n"].to_numpy()
-    outputs = hashes % layout.shared
-    best = np.argsort(-counts, kind="stable")[: layout.outputs - layout.shared]
-    outputs[best] = layout.shared + np.arange(len(best))
+    outputs, best = np.zeros_like(hashes), np.argsort(-counts, kind="stable")[: len(layout.outputs_by_rank())]
+    outputs[best] = layout.outputs_by_rank()[: len(best)]
     masses = np.bincount(outputs, counts + 1, layout.outputs).astype(float)
-    masses[: layout.shared] += 1
-    for output, mass in tail.groupBy(F.pmod("word", F.lit(layout.shared))).agg(F.sum(F.col("n") + 1)).collect():
-        masses[output] += mass
+    masses[0] += 1 + tail.agg(F.zeroifnull(F.sum(F.col("n") + 1))).first()[0]
     return Head(hashes, counts, outputs, masses)
 
 
 def _look_up(layout: ClassLayout, head: Head, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token: its hash, its code, and its count if it is in the head, else 0."""
     hashes = hash_strings(words.vocabulary)
-    outputs, counts, places = hashes % layout.shared, np.zeros_like(hashes), find(head.hashes, hashes)
-    known = places >= 0
-    outputs[known], counts[known] = head.outputs[places[known]], head.counts[places[known]]
+    # Searching for ascending hashes stays in the processor's cache, which more than pays for sorting them.
+    order, outputs, counts = np.argsort(hashes), np.zeros_like(hashes), np.zeros_like(hashes)
+    places = find(head.hashes, hashes[order])
+    known, places = order[places >= 0], places[places >= 0]
+    outputs[known], counts[known] = head.outputs[places], head.counts[places]
     codes = (hashes >> 32) % ((1 << 32) // layout.outputs) * layout.outputs + outputs
     return hashes[words.codes], codes[words.codes], counts[words.codes]
 
@@ -172,7 +171,7 @@ def _gradient(encoded: DataFrame, weights: np.ndarray, biases: list) -> tuple[np
 
 def _task_gradient(current: Broadcast, batches: Batches) -> Batches:
     weights, biases = current.value
-    gradient, uses = np.zeros_like(weights), np.zeros(weights.shape[1], np.uint32)
+    gradient, uses = np.zeros_like(weights), np.zeros(len(weights), np.uint32)
     for chunk in text_chunks(batches):
         codes, bounds = from_binaries(chunk["text"], _CODE)
         outputs = (codes % biases[-1].size).astype(np.int64)
@@ -184,19 +183,19 @@ def _to_sparse(gradient: np.ndarray, uses: np.ndarray) -> Batches:
     """One row per block of slots. A gradient travels as its mean, which lies within 1 and so fits half precision."""
     for start in range(0, len(uses), _SLOTS_PER_BLOCK):
         if len(slots := np.flatnonzero(uses[start : start + _SLOTS_PER_BLOCK])):
-            means = (gradient.take(start + slots, axis=1) / uses[start + slots]).astype(np.float16)
+            means = (gradient.take(start + slots, axis=0) / uses[start + slots, None]).astype(np.float16)
             fields = {"slots": slots.astype(np.uint16), "uses": uses[start + slots], "means": means}
             yield pa.record_batch({"start": [start]} | {name: [values.tobytes()] for name, values in fields.items()})
 
 
 def _add_up(shape: tuple[int, int], sparse: Batches) -> tuple[np.ndarray, np.ndarray]:
-    gradient, uses = np.zeros(shape[::-1], np.float32), np.zeros(shape[1], np.float32)
+    gradient, uses = np.zeros(shape, np.float32), np.zeros(shape[0], np.float32)
     for block in (block for batch in sparse for block in batch.to_pylist()):
         slots = block["start"] + np.frombuffer(block["slots"], np.uint16).astype(np.int64)
         times = np.frombuffer(block["uses"], np.float32)
-        gradient[slots] += (np.frombuffer(block["means"], np.float16).reshape(shape[0], -1) * times).T
+        gradient[slots] += np.frombuffer(block["means"], np.float16).reshape(-1, shape[1]) * times[:, None]
         uses[slots] += times
-    return gradient.T, uses
+    return gradient, uses
 
 
 def _score_chunks(layout: ClassLayout, model: Broadcast, batches: Batches) -> Batches:

@@ -13,30 +13,35 @@ from closebook.llm.arrays import ranges, scramble
 
 # The distances back that make up each feature: a bigram, a trigram and two skips.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
-_BATCH_TOKENS = 1 << 15
+_BATCH_TOKENS = 2048
 
 
 class ClassLayout(NamedTuple):
-    """A tree with `depth` levels of classes that each have `width` members. Work per token grows with their product."""
+    """A tree with `depth` levels of classes that each have `width` members.
+
+    The root's first member is the output 0, which all rare words share. Its second holds the most frequent words, its
+    third the next `width` times as many one level further down, and so on, so that frequent words cost few softmaxes.
+    """
 
     width: int = 8
     depth: int = 4
 
     @property
     def outputs(self) -> int:
-        """The number of leaves."""
+        """The number of leaves, not all of which are used."""
         return self.width**self.depth
 
-    @property
-    def shared(self) -> int:
-        """How many leaves, the first ones, are shared among the words that have none of their own."""
-        return self.width ** (self.depth // 2)
+    def outputs_by_rank(self) -> np.ndarray:
+        """The outputs of the words that have their own, from the most frequent on."""
+        span = self.outputs // self.width
+        steps = (max(span // self.width**member, 1) for member in range(1, self.width))
+        return np.concatenate([member * span + np.arange(0, span, step) for member, step in enumerate(steps, 1)])
 
     def unigram_biases(self, masses: np.ndarray) -> list[np.ndarray]:
-        """For each level, a column of fixed logits per class, under which zero weights predict outputs by `masses`."""
+        """For each level, a row of fixed logits per class, under which zero weights predict outputs by `masses`."""
         levels = (masses.reshape(self.width**level, self.width, -1).sum(axis=2) for level in range(self.depth))
         floored = (np.maximum(members, 1e-20) for members in levels)
-        return [np.log(members / members.sum(axis=1, keepdims=True)).T.astype(np.float32, "C") for members in floored]
+        return [np.log(members / members.sum(axis=1, keepdims=True)).astype(np.float32) for members in floored]
 
 
 def context_features(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -51,7 +56,7 @@ def context_features(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def log10_chances(weights: np.ndarray, biases: list, outputs: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The log10 probability of each output in its context. `weights` has a row per member and a column per slot."""
+    """The log10 probability of each output in its context. `weights` has a row per slot and a column per member."""
     result = np.zeros(len(outputs))
     for tokens, _, chances, right in _softmaxes(weights, biases, outputs, features):
         result[tokens] += np.log10(chances.take(right))
@@ -62,30 +67,32 @@ def add_gradient(
     gradient: np.ndarray, uses: np.ndarray, weights: np.ndarray, biases: list, outputs: np.ndarray, features: np.ndarray
 ) -> None:
     """Add to `gradient` that of the outputs' log-likelihood, and to `uses` how often each slot took part."""
+    # `ufunc.at` is fast only on flat arrays, and twice as fast on pairs of numbers.
+    cell = np.float32 if weights.shape[1] % 2 else np.complex64
+    table = gradient.view(cell)
+    within_row = np.tile(np.arange(table.shape[1]), _BATCH_TOKENS)
     for _, slots, chances, right in _softmaxes(weights, biases, outputs, features):
         chances.ravel()[right] -= 1
         np.add.at(uses, slots.ravel(), uses.dtype.type(1))
-        for member_gradient, errors in zip(gradient, chances):
-            for template_slots in slots:
-                np.subtract.at(member_gradient, template_slots, errors)
+        for row in slots:
+            cells = np.repeat(row * table.shape[1], table.shape[1])
+            np.subtract.at(table.ravel(), cells + within_row[: len(cells)], chances.view(cell).ravel())
 
 
 def _softmaxes(weights: np.ndarray, biases: list, outputs: np.ndarray, features: np.ndarray) -> Iterator[tuple]:
-    """Batches of tokens at one level: the slots used, the members' probabilities, and the flat place of the right one.
-
-    The work goes member by member, since one member's weights fit into the processor's cache.
-    """
-    width, n_slots = weights.shape
-    for first in range(0, len(outputs), _BATCH_TOKENS):
-        tokens = slice(first, first + _BATCH_TOKENS)
-        classes = outputs[tokens]
-        for level, class_biases in reversed(list(enumerate(biases))):
-            classes, members = classes // width, classes - classes // width * width
-            slots = (features[:, tokens] + (classes + width**level)) & (n_slots - 1)
-            logits = class_biases.take(classes, axis=1)
-            for member_logits, member_weights in zip(logits, weights):
-                for template_slots in slots:
-                    member_logits += member_weights.take(template_slots)
+    """Batches of tokens at one level: the slots used, the members' probabilities, and the right one's flat place."""
+    n_slots, width = weights.shape
+    for level, class_biases in enumerate(biases):
+        nodes = outputs // width ** (len(biases) - 1 - level)
+        # Once an output has a class to itself, nothing is left to decide.
+        undecided = np.flatnonzero(class_biases.take(nodes) < 0)
+        for first in range(0, len(undecided), _BATCH_TOKENS):
+            tokens = undecided[first : first + _BATCH_TOKENS]
+            classes = nodes[tokens] // width
+            slots = (features.take(tokens, axis=1) + (classes + width**level)) & (n_slots - 1)
+            logits = class_biases.take(classes, axis=0)
+            for row in slots:
+                logits += weights.take(row, axis=0)
             odds = np.exp(np.clip(logits, -60, 20, out=logits), out=logits)
-            odds /= odds.sum(axis=0)
-            yield tokens, slots, odds, members * len(members) + np.arange(len(members))
+            odds /= odds @ np.ones((width, width), np.float32)
+            yield tokens, slots, odds, (np.arange(len(tokens)) - classes) * width + nodes[tokens]

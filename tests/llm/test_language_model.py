@@ -31,9 +31,9 @@ def test_scores_equal_a_computation_token_by_token(spark):
 
     def code(token):
         (digest,) = hash_strings(pa.array([token])).tolist()
-        return (digest >> 32) % (2**32 // 27) * 27 + own.get(digest, digest % 3)
+        return (digest >> 32) % (2**32 // 27) * 27 + own.get(digest, 0)
 
-    masses = [(leaf < 3) + sum(n + 1 for token, n in counts.items() if code(token) % 27 == leaf) for leaf in range(27)]
+    masses = [(leaf < 1) + sum(n + 1 for token, n in counts.items() if code(token) % 27 == leaf) for leaf in range(27)]
 
     def chance(token, before):
         features, leaf = [], code(token) % 27
