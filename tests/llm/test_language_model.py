@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 @pytest.mark.parametrize("layout", [ClassLayout(), ClassLayout(width=5, depth=2)])
 def test_probabilities_sum_to_one_in_any_context(layout):
     random = np.random.default_rng(0)
-    weights, masses = random.normal(size=(layout.width, 256)).astype("f"), random.random(layout.outputs)
+    weights, masses = random.normal(size=(256, layout.width)).astype("f"), random.random(layout.outputs)
     features = np.repeat(random.integers(0, 2**62, (len(maxent.TEMPLATES), 1)), layout.outputs, axis=1)
     chances = 10 ** maxent.log10_chances(weights, layout.unigram_biases(masses), np.arange(layout.outputs), features)
     assert chances.sum() == pytest.approx(1, abs=1e-5)
@@ -43,7 +43,7 @@ def test_scores_equal_a_computation_token_by_token(spark):
         result = (counts[token] + 1) / masses[leaf]
         for level in range(depth):
             parent, member = divmod(leaf // width ** (depth - level - 1), width)
-            logits = sum(model.weights[:, (feature + parent + width**level) % 256] for feature in features)
+            logits = sum(model.weights[(feature + parent + width**level) % 256] for feature in features)
             odds = np.reshape(masses, (width**level, width, -1))[parent].sum(axis=1) * np.exp(logits)
             result *= odds[member] / odds.sum()
         return result
