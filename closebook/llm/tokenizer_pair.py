@@ -11,12 +11,12 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from closebook.llm.arrays import bounds_of
+from closebook.llm.arrays import bounds_of, to_lists
 from closebook.llm.words import text_chunks
 
-MAX_REMEMBERED_UNITS = 1 << 18
+MAX_REMEMBERED_UNITS = 1 << 19
 SPACE_MARK = "▁"
-_CHUNK_BYTES, _UNITS_PER_CALL = 1 << 20, 4096
+_CHUNK_BYTES, _UNITS_PER_CALL, _UNITS_PER_TEXT = 1 << 20, 4096, 64
 _IDS = pa.list_(pa.int32())
 
 
@@ -30,7 +30,7 @@ class TokenizerPair:
     def __init__(self, spark: SparkSession, byte_level_path: str, sentencepiece_path: str):
         files = Path(byte_level_path).read_text(encoding="utf-8"), Path(sentencepiece_path).read_bytes()
         self._files = spark.sparkContext.broadcast(files)
-        self.byte_lengths = [pc.binary_length(side).to_numpy() for side in _Encoder(*files).spellings]
+        self.byte_lengths = _Encoder(*files).byte_lengths
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[pa.ListArray]]]:
         """Chunks of the rows, each with the ids of its `text` column on both sides.
@@ -55,9 +55,10 @@ class _Encoder:
         self._a.no_truncation()
         self._a.no_padding()
         pieces = self._b.id_to_piece(list(range(len(self._b))))
-        self.spellings = [_byte_level_spellings(self._a), _piece_spellings(self._b, pieces)]
+        self._spellings = [_byte_level_spellings(self._a), _piece_spellings(self._b, pieces)]
+        self.byte_lengths = [_sizes(side) for side in self._spellings]
         self._by_word = _starts_afresh_at_words(self._a) and not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
-        self._known = self._encode_units(pa.array([], pa.string()))
+        self._known = self._encode_singly(pa.array([], pa.string()))
 
     def encode(self, texts: pa.StringArray) -> list[pa.ListArray]:
         """The ids of the texts on both sides."""
@@ -65,7 +66,7 @@ class _Encoder:
         distinct = units.dictionary_encode()
         entries = self._look_up(distinct.dictionary)[distinct.indices.to_numpy()]
         faithful = self._known["faithful"].to_numpy(zero_copy_only=False)[entries]
-        usable = np.logical_and.reduceat(faithful, bounds[:-1]) & (pc.binary_length(texts).to_numpy() > 0)
+        usable = np.logical_and.reduceat(faithful, bounds[:-1]) & (_sizes(texts) > 0)
         entries, bounds = entries[np.repeat(usable, np.diff(bounds))], bounds_of(np.diff(bounds) * usable)
         sides = (self._known[side].take(entries) for side in "ab")
         return [pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values) for ids in sides]
@@ -79,16 +80,34 @@ class _Encoder:
         rows = np.full(len(units), -1)
         rows[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._known) + np.arange(len(new))
-        calls = (units.take(new[first : first + _UNITS_PER_CALL]) for first in range(0, len(new), _UNITS_PER_CALL))
-        self._known = pa.concat_batches([self._known, *map(self._encode_units, calls)])
+        joinable = _ends_in_word(units.take(new)) & self._by_word
+        calls = np.split(new[joinable], np.arange(_UNITS_PER_CALL, joinable.sum(), _UNITS_PER_CALL))
+        rows[np.concatenate([*calls, new[~joinable]])] = len(self._known) + np.arange(len(new))
+        joined = (self._encode_joined(units.take(some)) for some in calls)
+        self._known = pa.concat_batches([self._known, *joined, self._encode_singly(units.take(new[~joinable]))])
         return rows
 
-    def _encode_units(self, units: pa.StringArray) -> pa.RecordBatch:
-        texts = units.to_numpy(zero_copy_only=False).tolist()
-        a = pa.array([encoding.ids for encoding in self._a.encode_batch_fast(texts, add_special_tokens=False)], _IDS)
-        b = pa.array(self._b.encode([text[1:] for text in texts], num_threads=1), _IDS)
-        spelled = (_spell(ids, spellings) for ids, spellings in zip((a, b), self.spellings))
+    def _encode_joined(self, units: pa.StringArray) -> pa.RecordBatch:
+        """Longer texts spare the tokenizers most calls. Tokens are dealt back by their bytes, unless some are lost."""
+        edges = bounds_of(_sizes(units))
+        texts = _recut(units, np.append(edges[:-1:_UNITS_PER_TEXT], edges[-1]))
+        sides = []
+        for ids, lengths in zip(self._tokenize(texts), self.byte_lengths):
+            ends = bounds_of(lengths[ids.values.to_numpy()])
+            sides.append(to_lists(ids.values, np.searchsorted(ends[:-1], edges)))
+        entries = self._entries(units, *sides)
+        return self._encode_singly(units) if entries["faithful"].false_count else entries
+
+    def _encode_singly(self, units: pa.StringArray) -> pa.RecordBatch:
+        return self._entries(units, *self._tokenize(units))
+
+    def _tokenize(self, spaced: pa.StringArray) -> tuple[pa.ListArray, pa.ListArray]:
+        texts = spaced.to_numpy(zero_copy_only=False).tolist()
+        a = [encoding.ids for encoding in self._a.encode_batch_fast(texts, add_special_tokens=False)]
+        return pa.array(a, _IDS), pa.array(self._b.encode([text[1:] for text in texts], num_threads=1), _IDS)
+
+    def _entries(self, units: pa.StringArray, a: pa.ListArray, b: pa.ListArray) -> pa.RecordBatch:
+        spelled = (_spell(ids, spellings) for ids, spellings in zip((a, b), self._spellings))
         faithful = pc.and_(*(pc.equal(side, units.cast(pa.binary())) for side in spelled))
         return pa.record_batch({"unit": units, "a": a, "b": b, "faithful": faithful})
 
@@ -96,19 +115,28 @@ class _Encoder:
 def _units(texts: pa.StringArray, by_word: bool) -> tuple[pa.StringArray, np.ndarray]:
     """The texts, each after a space, cut before every space that follows a word and does not end its text."""
     spaced = pc.binary_join_element_wise("", texts, " ")
-    edges, data = bounds_of(pc.binary_length(spaced).to_numpy()), spaced.buffers()[2]
-
-    def cut_at(places: np.ndarray) -> pa.StringArray:
-        return pa.StringArray.from_buffers(len(places) - 1, pa.py_buffer(places.astype(np.int32)), data)
-
+    edges = bounds_of(_sizes(spaced))
     is_cut = np.zeros(edges[-1] + 1, bool)
     if by_word:
-        spaces = np.flatnonzero(np.frombuffer(data, np.uint8, edges[-1]) == ord(" "))
-        is_cut[spaces[1:]] = pc.binary_length(pc.utf8_rtrim_whitespace(cut_at(spaces))).to_numpy() == np.diff(spaces)
+        spaces = np.flatnonzero(np.frombuffer(spaced.buffers()[2], np.uint8, edges[-1]) == ord(" "))
+        is_cut[spaces[1:]] = _ends_in_word(_recut(spaced, spaces))
         is_cut[edges - 1] = False
     is_cut[edges] = True
     cuts = np.flatnonzero(is_cut)
-    return cut_at(cuts), np.searchsorted(cuts, edges)
+    return _recut(spaced, cuts), np.searchsorted(cuts, edges)
+
+
+def _recut(strings: pa.StringArray, places: np.ndarray) -> pa.StringArray:
+    """The bytes of a freshly made array, cut at other places."""
+    return pa.StringArray.from_buffers(len(places) - 1, pa.py_buffer(places.astype(np.int32)), strings.buffers()[2])
+
+
+def _sizes(strings: pa.Array) -> np.ndarray:
+    return pc.binary_length(strings).to_numpy()
+
+
+def _ends_in_word(strings: pa.StringArray) -> np.ndarray:
+    return _sizes(pc.utf8_rtrim_whitespace(strings)) == _sizes(strings)
 
 
 def _starts_afresh_at_words(tokenizer: Tokenizer) -> bool:
