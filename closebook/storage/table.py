@@ -115,7 +115,7 @@ class Table:
         if number is None:
             change = state.last_change if appends > 1 else (state.last_change[0] + 1, label)
             state = replace(state, schema=state.schema or rows.schema.jsonValue(), last_change=change)
-            if lacking := {(one.name, one.dataType.simpleString()) for one in self._schema(state)} - set(rows.dtypes):
+            if lacking := set(self._rows(_State(state.schema, state.layout)).dtypes) - set(rows.dtypes):
                 raise ValueError(f"rows for {self.path} lack the columns {sorted(lacking)}")
             number, job = files.last_numbered(self.spark, self._folder) + 1, label and label.partition("@")[0]
             parts = self._save(rows, self._folder(number), *state.layout)
@@ -141,7 +141,9 @@ class Table:
         return files.partition_values(self.spark, folder, _PART) if by else [""]
 
     def _rows(self, state: _State, parts: Sequence[str] | None = None) -> DataFrame:
-        schema, wanted = self._schema(state), state.writes if parts is None else parts
+        if state.schema is None:
+            raise ValueError(f"there is no table at {self.path}")
+        schema, wanted = StructType.fromJson(state.schema), state.writes if parts is None else parts
         rows = self._scan([self._folder(n, part) for part in wanted for n, _ in state.writes.get(part, [])], schema)
         if state.adopted:
             adopted = self.spark.read.schema(schema).parquet(state.adopted).withColumn(_WRITE, F.lit(0))
@@ -150,9 +152,10 @@ class Table:
         return (keep_last(rows, state.layout[0], [_WRITE]) if state.upserted else rows).drop(_WRITE)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*schema]).add(_WRITE, "integer").add(_PART, "string"))
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders) if folders else reader.parquet()
-        return (rows if folders else rows.limit(0)).drop(_PART)
+        schema = StructType([*schema]).add(_WRITE, "integer").add(_PART, "string")
+        if folders:
+            return self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*folders).drop(_PART)
+        return self.spark.range(0).select(F.lit(None).cast(schema[:-1]).alias("row")).select("row.*").limit(0)
 
     def _folder(self, number: int, part: str = "") -> str:
         return f"{self.path}/data/{_WRITE}={number}" + (part and f"/{_PART}={part}")
@@ -160,11 +163,6 @@ class Table:
     def _state_file(self, version: int) -> str:
         return f"{self.path}/states/{version}.json"
 
-    def _schema(self, state: _State) -> StructType:
-        if state.schema is None:
-            raise ValueError(f"there is no table at {self.path}")
-        return StructType.fromJson(state.schema)
-
     def _state(self) -> _State:
         if version := files.last_numbered(self.spark, self._state_file):
             return _State(**json.loads(files.read_text(self.spark, self._state_file(version))))

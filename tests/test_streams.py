@@ -71,7 +71,8 @@ def test_batches_and_crashes_do_not_change_the_result(replay, small, query, job,
     assert_same_rows(rows(replay(job, name, in_order), *expected.column_names), rows(expected))
 
 
-def test_marks_stay_right_while_bars_arrive_in_any_order(replay, warehouse, small):
+def test_marks_stay_right_while_bars_arrive_in_any_order_and_writes_are_merged(replay, warehouse, small, monkeypatch):
+    monkeypatch.setattr("closebook.storage.table.WRITES_PER_MERGE", 2)
     inserted = Counter()
     for secid, n_bars in rows(replay(ingest_bars, "feed_bars"), "secid", "n_bars"):
         inserted[secid] += n_bars
