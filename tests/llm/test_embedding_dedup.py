@@ -70,10 +70,13 @@ def test_bounds_between_balls_spare_most_cosines_in_a_crowd_of_groups(spark, mon
     assert 0 < compared.value < 0.25 * 2000 * 1999 / 2
 
 
-def test_recall_on_the_sample_vectors(spark, data_dir):
-    rows = queries.read_corpus_table(spark, data_dir, "embeddings").orderBy("vec_id").collect()
-    expected = np.array(brute_force(np.array([row.embedding for row in rows])))[:, 1]
-    found = np.array([row.n_links for row in queries.embedding_duplicates(spark, data_dir).orderBy("vec_id").collect()])
+def test_recall_on_the_sample_vectors_and_a_noisy_copy_of_each(spark, data_dir, tmp_path):
+    given = units(np.stack(pq.read_table(f"{data_dir}/embeddings.parquet")["embedding"].to_numpy()))
+    vectors = np.vstack([given, given + 0.45 * units(np.random.default_rng(6).normal(size=given.shape))])
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    rows = queries.embedding_duplicates(spark, str(tmp_path)).orderBy("vec_id").collect()
+    found, expected = np.array(rows)[:, 1], np.array(brute_force(vectors))[:, 1]
     assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum() > 0
 
 

@@ -11,7 +11,7 @@ from closebook.llm.packing import assemble_sequences
 from closebook.llm.tokens import TOKEN_ID
 from closebook.storage.scratch import materialize
 from tests.faults import losing_shuffle_output
-from tests.llm.corpus import edited, prose
+from tests.llm.corpus import edited, prose, repeated_spans
 from tests.llm.test_tokens import encode_whole
 
 
@@ -64,8 +64,9 @@ def test_a_run_outlives_lost_workers_and_its_output_alone_gives_the_cleaned_text
         assert zlib.crc32(ids) == row.ids_crc32
         restored.setdefault(row.doc_id, []).extend(ids.tolist())
     survivors, texts = [*range(40), *range(63, 70)], pq.read_table(folder / "documents.parquet")["text"].to_pylist()
-    cleaned = [(texts[doc_id] or "").replace(f" {prose(100, 52)} w", "") for doc_id in survivors]
-    assert restored == {doc_id: [*ids, 1] for doc_id, ids in zip(survivors, encode_whole(cleaned))}
+    for doc_id, [(start, stop)] in zip((66, 68), repeated_spans([texts[66], texts[68]], len(prose(100, 52)))):
+        texts[doc_id] = texts[doc_id][:start] + texts[doc_id][stop:]
+    assert restored == {doc_id: [*ids, 1] for doc_id, ids in enumerate(encode_whole(texts)) if doc_id in survivors}
 
 
 def test_no_documents(spark, folder):
