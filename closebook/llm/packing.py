@@ -73,11 +73,15 @@ def pack_pieces(
         }
         return pa.table(dict(zip(shard.column_names, shard.columns)) | placed)
 
-    numbers = materialize(_repeat_numbers(pieces))
-    shard = F.pmod(F.xxhash64("doc_id", "piece", numbers["offset"]), F.lit(shards))
-    dealt = pieces.join(numbers, "sequence_id", "left").withColumn("sequence_id", shard).drop(numbers["offset"])
-    dealt = dealt.select(*(f"`{name}`" for name in pieces.columns))
-    return dealt.groupBy("sequence_id").applyInArrow(pack, dealt.schema)
+    # Only lengths are packed, so token ids pass through neither Python nor a sort.
+    sizes = pieces.select("doc_id", "piece", "length", F.col("sequence_id").alias("row"))
+    numbered = sizes.join(_repeat_numbers(sizes), "row", "left")
+    dealt = numbered.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "offset"), F.lit(shards)))
+    places = dealt.groupBy("sequence_id").applyInArrow(pack, dealt.schema)
+    places = places.selectExpr("row AS sequence_id", "struct(sequence_id, offset) AS offset")
+    placed = pieces.drop("offset").join(places.hint("shuffle_hash"), "sequence_id")
+    placed = placed.withColumns({name: F.col("offset")[name] for name in unplaced})
+    return placed.select(*(f"`{name}`" for name in pieces.columns))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -90,8 +94,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _repeat_numbers(pieces: DataFrame) -> DataFrame:
-    """For the `sequence_id` of each row whose piece is repeated, as `offset`, how many of its repeats precede it."""
-    rows = pieces.select(F.xxhash64("doc_id", "piece", "length").alias("piece"), "sequence_id", F.lit(1).alias("one"))
+def _repeat_numbers(sizes: DataFrame) -> DataFrame:
+    """For each `row` whose piece is repeated, as `offset`, how many of its repeats precede it."""
+    rows = sizes.select(F.xxhash64("doc_id", "piece", "length").alias("piece"), "row", F.lit(1).alias("one"))
     repeats = join_skewed(rows, rows.groupBy("piece").count().where("count > 1"), ["piece"], "left_semi")
-    return running_offset(repeats, ["piece"], "sequence_id", "one").select("sequence_id", "offset")
+    return running_offset(repeats, ["piece"], "row", "one").select("row", "offset")

@@ -28,6 +28,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
     for batch in batches:
         for rows in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+    # Workers outlive their tasks, and what Arrow keeps for reuse would count against every later one.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(describe: Callable[[pa.Array], pa.RecordBatch], layout: str, text: Column) -> Column:
