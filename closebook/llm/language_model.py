@@ -137,6 +137,8 @@ def _assign_outputs(layout: ClassLayout, frequent: DataFrame, tail: DataFrame) -
     outputs[best] = layout.outputs_by_rank()[: len(best)]
     masses = np.bincount(outputs, counts + 1, layout.outputs).astype(float)
     masses[0] += 1 + tail.agg(F.zeroifnull(F.sum(F.col("n") + 1))).first()[0]
+    # Without any training text the end token has no count, and yet it needs a share beside that of unknown words.
+    masses[0] += masses.sum() == 1
     return Head(hashes, counts, outputs, masses)
 
 
