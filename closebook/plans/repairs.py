@@ -16,6 +16,7 @@ from closebook.operators.keys import keep_first
 from closebook.operators.series import finished_bars, stack
 from closebook.plans.audit import Run, record_run, tally
 from closebook.plans.changes import check_rows
+from closebook.plans.history_index import HistoryIndex
 from closebook.plans.intake import Intake
 from closebook.schemas import MEASURES, PRICES_LOG, RAW_PRICES, SECURITIES, SECURITY_PRICES
 from closebook.sources import paging
@@ -40,7 +41,7 @@ def repair_holes(warehouse: Warehouse, payloads: DataFrame, history_files: DataF
     days = runs.select("secid", numbers.alias("date")).withColumn("date", F.date_from_unix_date("date"))
     missing = warehouse.table("last_repair/holes").replace(days.where(is_business_day(F.col("date"))), run.label)
 
-    offers = (_vendor_bars(warehouse, payloads, missing, run), _file_bars(warehouse, history_files))
+    offers = (_vendor_bars(warehouse, payloads, missing, run), _file_bars(warehouse, history_files, missing, run))
     wanted = (join_skewed(bars, missing, _DAY, "left_semi") for bars in offers)
     found = warehouse.table("last_repair/found_bars").replace(stack(*wanted), run.label)
     warehouse.set_aside_once("unfit_repair_bars", found.where(~fits()), _PRECEDENCE, run.label)
@@ -64,10 +65,14 @@ def _vendor_bars(warehouse: Warehouse, payloads: DataFrame, missing: DataFrame,
     return finished_bars(check_rows(warehouse, SECURITY_PRICES, ranked, _PRECEDENCE))
 
 
-def _file_bars(warehouse: Warehouse, history_files: DataFrame) -> DataFrame:
-    lines = history_lines(history_files, keep=["modified_at", "line_no"]).where(F.isnull("problem"))
+def _file_bars(warehouse: Warehouse, history_files: DataFrame, missing: DataFrame, run: Run) -> DataFrame:
+    """Of the files that an earlier repair has seen, only those with a line for some hole are parsed again."""
+    tickers = active_tickers(warehouse.stored(SECURITIES).read())
+    index = HistoryIndex(warehouse, history_files).update(run.label)
+    needed = index.files_with(join_skewed(missing, tickers, ["secid"]))
+    lines = history_lines(needed, keep=["modified_at", "line_no"]).where(F.isnull("problem"))
     scaled = {**{name: name for name in RAW_PRICES}, "adj_close": "adjusted_close"}
-    bars = join_skewed(lines, active_tickers(warehouse.stored(SECURITIES).read()), ["symbol"]).withColumns(
+    bars = join_skewed(lines, tickers, ["symbol"]).withColumns(
         {
             "date": local_date(F.col("datetime"), UTC),
             "frequency": F.lit("daily"),

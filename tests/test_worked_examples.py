@@ -10,7 +10,7 @@ from closebook.analytics.quality import repair_fetches
 from closebook.plans.repairs import repair_holes
 from closebook.queries.catalog import QUERIES
 from tests import build
-from tests.build import EARLIER, RUN_AT, bar, day, history_page, instant, mark, numbered, response, table
+from tests.build import RUN_AT, bar, day, history_file, history_page, instant, mark, numbered, response, table
 from tests.compare import assert_same_rows, rows
 
 MON, TUE, WED, THU, FRI = (day("2024-01-01") + timedelta(days=n) for n in range(5))
@@ -28,11 +28,6 @@ def active(secid, ticker, **more):
     return {"secid": secid, "ticker": ticker, "active": True, **more}
 
 
-def history_file(path, *lines, modified_at=EARLIER):
-    content = "".join(f"{symbol}\t{on} 05:00:00\t{close}\n" for symbol, on, close in lines)
-    return {"path": path, "modified_at": modified_at, "content": f"Symbol\tDatetime\tclose\n{content}"}
-
-
 def test_repair_fetches_cover_the_whole_marked_span(result):
     marks = [mark("empty", "2023-12-30", "2024-01-07"), mark("late", MON, FRI), mark("whole", TUE, TUE)]
     stored = [bar("late", WED), bar("late", THU, frequency="weekly"), bar("whole", TUE), bar("unmarked", MON)]
