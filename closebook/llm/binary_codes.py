@@ -6,8 +6,6 @@ vector has two codes under independent rotations, so the first of one vector tim
 their inner product without bias, and without either vector being at hand.
 """
 
-from math import acos, comb, pi
-
 import numpy as np
 import pyarrow as pa
 
@@ -50,22 +48,6 @@ class Codebook:
         reached = estimates[rows, columns] + margin(our_noise[rows], their_noise[columns]) >= threshold
         return rows[reached], columns[reached]
 
-    def key_masks(self, tables: int, key_bits: int) -> np.ndarray:
-        """For each hash table, the random code bits on which the vectors of one bucket agree."""
-        chosen = np.tile(np.arange(2 * self.bits) < key_bits, (tables, 1))
-        return np.packbits(np.random.default_rng(0).permuted(chosen, axis=1), axis=1).view(np.int64)
-
-
-def tables_needed(threshold: float, key_bits: int, recall: float) -> int:
-    """How many tables let a pair at the threshold share some bucket with probability `recall`."""
-    bits, differs = 2 * MIN_CODE_BITS, acos(threshold) / pi
-    missed = np.array([comb(bits, n) * differs**n * (1 - differs) ** (bits - n) for n in range(bits + 1)])
-    apart = np.array([1 - comb(bits - n, key_bits) / comb(bits, key_bits) for n in range(bits + 1)])
-    tables = 0
-    while missed.sum() > 1 - recall:
-        missed, tables = missed * apart, tables + 1
-    return tables
-
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
     """Doubles scaled by a power of two, which changes no cosine and keeps squares from overflowing."""

@@ -1,18 +1,19 @@
 """Finding near-duplicate embeddings from binary codes, with exact cosines only where the codes leave a link possible.
 
 1. Every vector is encoded (see `binary_codes`), and identical vectors collapse into one that carries their number.
-2. Codes are hashed into buckets by some of their bits, in as many tables as the wanted recall needs.
+2. Each code enters the buckets that suit its vector best, as many as the wanted recall needs (see `probing`).
 3. The vectors around the leader of an overfull bucket form a *crowd*. No code could rule out a pair of them, so their
    links are counted apart from the tables, once, by bounds between whole balls of vectors (see `crowds`).
 4. Buckets are cut into blocks, and each pair of blocks that are not of one crowd is a *tile*, the bounded unit of work.
    There, confidence bounds pick the pairs that may be links. Only their vectors are then fetched and compared in
-   double precision. A pair is judged in the first table that brings it together, so it counts once.
+   double precision. A pair is judged in the first bucket that brings it together, so it counts once.
 
 Tiles report link counts and a spanning forest, never the pairs themselves.
 """
 
 from collections.abc import Iterator
-from math import acos, ceil, log2
+from functools import partial
+from math import acos
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import to_lists, to_matrix
-from closebook.llm.binary_codes import Codebook, scaled, tables_needed
+from closebook.llm.binary_codes import Codebook, scaled
 from closebook.llm.clusters import smallest_reachable, spanning_stars, with_label
 from closebook.llm.crowds import LINKS, crowd_links
+from closebook.llm.probing import Probing
 from closebook.llm.staging import Stage, one_row_per_id, staging
 from closebook.operators.joins import join_skewed
 from closebook.storage.scratch import materialize
 
-_BUCKET = ["dimension", "table", "key"]
+_BUCKET = ["dimension", "key"]
 _TILE = [*_BUCKET, "low", "high"]
-_MIN_KEY_BITS = 4
 _VALUES_PER_STEP = 1 << 18
 # In units of the threshold's angle: how far a crowd reaches from its leader, and into how many shells one is cut.
 _CROWD_RADIUS, _SHELLS = 1.5, 3
@@ -57,17 +58,17 @@ def embedding_groups(
     named = vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), "embedding")
     named = one_row_per_id(named)
     with staging(vectors.sparkSession) as stage:
-        layout = "vec_id long, digest binary, dimension int, code array<long>, factors array<float>"
-        encoded = stage(named.mapInArrow(_encode, layout))
-        first = F.min(F.struct("vec_id", "dimension", "code", "factors")).alias("first")
+        probing = Probing.sized_for(named.count(), block_rows / 2, threshold, recall)
+        layout = "vec_id long, digest binary, dimension int, code array<long>, factors array<float>, keys array<long>"
+        encoded = stage(named.mapInArrow(partial(_encode, probing), layout))
+        first = F.min(F.struct("vec_id", "dimension", "code", "factors", "keys")).alias("first")
         collapsed = encoded.groupBy("digest").agg(first, F.count("*").alias("copies"))
         distinct = stage(collapsed.select("digest", "copies", "first.*"))
-        key_bits = max(_MIN_KEY_BITS, ceil(log2(2 * max(distinct.count(), 1) / block_rows)))
-        search = _TileSearch(threshold, deviations, tables_needed(threshold, key_bits, recall), key_bits)
+        search = _TileSearch(threshold, deviations)
 
-        crowded = stage(_crowd_members(search.in_every_table(distinct), named, threshold, block_rows))
+        crowded = stage(_crowd_members(_in_buckets(distinct), named, threshold, block_rows))
         distinct = stage(distinct.join(crowded.select("vec_id", "crowd"), "vec_id", "left"))
-        tiles = _tiles(search.in_every_table(distinct.drop("digest")), block_rows)
+        tiles = _tiles(_in_buckets(distinct.drop("digest")), block_rows)
         suspects = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.suspects(tile), tiles.schema)
         compared = join_skewed(suspects, named, ["vec_id"]).groupBy(*_TILE)
         found = stage(compared.applyInArrow(lambda tile: search.links(tile), LINKS))
@@ -83,22 +84,9 @@ def embedding_groups(
 class _TileSearch:
     """What tasks do with the rows of one tile."""
 
-    def __init__(self, threshold: float, deviations: float, tables: int, key_bits: int):
-        self.threshold, self.deviations, self.tables, self.key_bits = threshold, deviations, tables, key_bits
-        self._by_dimension: dict[int, tuple[Codebook, np.ndarray]] = {}
-
-    def in_every_table(self, codes: DataFrame) -> DataFrame:
-        """Each code once per `table`, with the `key` of its bucket there."""
-        keys = F.arrow_udf(lambda dimensions, some: self._keys(dimensions, some), "array<long>")("dimension", "code")
-        return codes.select("*", F.posexplode(keys).alias("table", "key"))
-
-    def _keys(self, dimensions: pa.Array, codes: pa.Array) -> pa.Array:
-        keys = np.zeros((len(codes), self.tables), np.int64)
-        for dimension, rows in _rows_by_value(dimensions.to_numpy()):
-            bits = np.unpackbits(to_matrix(codes.take(rows)).view(np.uint8), axis=1)
-            for table, mask in enumerate(self._codebook(dimension)[1]):
-                keys[rows, table] = bits[:, np.unpackbits(mask.view(np.uint8)) == 1] @ (1 << np.arange(self.key_bits))
-        return _lists(keys)
+    def __init__(self, threshold: float, deviations: float):
+        self.threshold, self.deviations = threshold, deviations
+        self._by_dimension: dict[int, Codebook] = {}
 
     def suspects(self, tile: pa.Table) -> pa.Table:
         """The rows that are part of some pair that may be a link."""
@@ -123,8 +111,8 @@ class _TileSearch:
         return pa.table({"original": ids, "links": counts.astype(np.int64), "linked_to": reached}).filter(counts > 0)
 
     def _open_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        dimension, table, _, low, high = (tile[name][0].as_py() for name in _TILE)
-        codebook, masks = self._codebook(dimension)
+        dimension, _, low, high = (tile[name][0].as_py() for name in _TILE)
+        codebook = self._codebook(dimension)
         codes, factors = (to_matrix(tile[name].combine_chunks()) for name in ("code", "factors"))
         sides = [np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high)]
         places = codebook.may_reach(*((codes[rows], factors[rows]) for rows in sides), self.threshold, self.deviations)
@@ -132,26 +120,41 @@ class _TileSearch:
         ids, crowds = tile["vec_id"].to_numpy(), pc.coalesce(tile["crowd"], tile["vec_id"]).to_numpy()
         wanted = (crowds[left] != crowds[right]) & ((ids[left] < ids[right]) | (low < high))
         left, right = left[wanted], right[wanted]
-        for mask in masks[:table]:
-            new = ((codes[left] ^ codes[right]) & mask).any(axis=1)
-            left, right = left[new], right[new]
-        return left, right
+        new = ~_met_before(tile["earlier"].combine_chunks(), left, right)
+        return left[new], right[new]
 
-    def _codebook(self, dimension: int) -> tuple[Codebook, np.ndarray]:
+    def _codebook(self, dimension: int) -> Codebook:
         if dimension not in self._by_dimension:
-            codebook = Codebook(dimension)
-            self._by_dimension[dimension] = codebook, codebook.key_masks(self.tables, self.key_bits)
+            self._by_dimension[dimension] = Codebook(dimension)
         return self._by_dimension[dimension]
 
 
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_buckets(codes: DataFrame) -> DataFrame:
+    """Each code once for every `key` of its ascending `keys`, with the `earlier` ones."""
+    entries = codes.select("*", F.posexplode("keys").alias("place", "key"))
+    return entries.withColumn("earlier", F.slice("keys", 1, "place")).drop("keys", "place")
+
+
+def _met_before(earlier: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether the two rows of each pair share one of their earlier keys."""
+    rows, places = np.unique([left, right], return_inverse=True)
+    lists = earlier.take(rows)
+    _, columns, counts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    holds = np.zeros((len(rows), len(counts)), bool)
+    holds[lists.value_parent_indices().to_numpy(), columns] = True
+    shared = holds[:, counts > 1].astype(np.float32)
+    return (shared @ shared.T)[tuple(places.reshape(2, len(left)))] > 0
+
+
+def _encode(probing: Probing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for dimension, rows in _rows_by_value(batch["embedding"].value_lengths().fill_null(0).to_numpy()):
             values = to_matrix(batch["embedding"].take(rows))
             usable = np.isfinite(values).all(axis=1) & values.any(axis=1)
             if usable.any():
                 values = scaled(values[usable])
-                codes, factors = Codebook(dimension).encode(values / np.linalg.norm(values, axis=1, keepdims=True))
+                units = values / np.linalg.norm(values, axis=1, keepdims=True)
+                codes, factors = Codebook(dimension).encode(units)
                 yield pa.record_batch(
                     {
                         "vec_id": batch["vec_id"].take(rows[usable]),
@@ -159,6 +162,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         "dimension": np.full(len(values), dimension, np.int32),
                         "code": _lists(codes),
                         "factors": _lists(factors),
+                        "keys": _lists(probing.keys(units)),
                     }
                 )
 
