@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from closebook.llm import decontamination, queries
-from closebook.llm.alignment import GAP, MATCH, MISMATCH, align
+from closebook.llm.alignment import GAP, MATCH, MISMATCH, align, score_ceilings
 from closebook.llm.decontamination import LeakRules, drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 
@@ -31,6 +31,15 @@ def test_alignments_equal_the_textbook_recurrence():
         assert score == best_score(item, passage) == best_score(item, passage[start:stop])
 
 
+@pytest.mark.parametrize("vocabulary", [3, 12, 60])
+def test_no_alignment_exceeds_its_ceiling(vocabulary):
+    draw = np.random.default_rng(vocabulary).integers
+    items, passages = ([draw(2, 2 + vocabulary, draw(1, most)) for _ in range(80)] for most in (20, 50))
+    scores = align(*zip(*itertools.product(items, passages)))[:, 0].reshape(len(items), -1)
+    assert (scores <= score_ceilings(items, passages)).all()
+    assert score_ceilings(items, items).diagonal().tolist() == [MATCH * len(item) for item in items]
+
+
 def test_verbatim_edited_and_partial_copies_are_found(spark):
     words = ITEM.split()
     thinned = " ".join(word for place, word in enumerate(words) if place % 5)
@@ -94,6 +103,42 @@ def test_a_shared_template_and_equal_passages_do_not_multiply_the_alignments(spa
     assert aligned.value <= 101 * LeakRules().items_per_seed + 5
 
 
+def test_shared_text_counts_for_every_item_that_has_it(spark):
+    items = benchmark(spark, *(f"{ITEM} {prose(seed, seed - 990)}" for seed in range(1000, 1030)))
+    flagged = flag_contaminated(documents(spark, [f"{prose(5, 30)} {ITEM}", prose(6, 30)]), items)
+    assert sorted(map(tuple, flagged.collect())) == [(0, True, 30, 0, 0.8), (1, False, 0, None, None)]
+
+
+def texts_and_items_with_shared_text():
+    items = [f"{SHORT_ITEM} {prose(seed, seed - 980)}" for seed in range(1000, 1020)]
+    # The template is one word short of a leak. Two scattered words tip it over, for one item only.
+    texts = [f"{SHORT_ITEM} so {item.split()[12]} so {item.split()[14]}" for item in items]
+    texts += [f"{SHORT_ITEM} {item.split()[13]} so {item.split()[14]}" for item in items]
+    items += [f"{prose(seed, seed % 7)} {ITEM} {SHORT_ITEM if seed % 2 else ''}" for seed in range(2000, 2020)]
+    return [*texts, SHORT_ITEM, ITEM, edited(ITEM, 0, 12), items[3], items[25], prose(7, 60)], items
+
+
+@pytest.mark.parametrize("words_per_tile", [1 << 15, 100])
+def test_leaks_of_items_with_shared_text_equal_aligning_all_pairs(spark, monkeypatch, words_per_tile):
+    def coded(text):
+        return np.array([hash(word) for word in text.split()])
+
+    monkeypatch.setattr(decontamination, "WORDS_PER_TILE", words_per_tile)
+    texts, items = texts_and_items_with_shared_text()
+    overlaps = align(*zip(*itertools.product(map(coded, items), map(coded, texts))))[:, 0] / MATCH
+    pairs = zip(np.ndindex(len(items), len(texts)), overlaps)
+    expected = [(*pair, overlap) for pair, overlap in pairs if overlap >= LeakRules().long_overlap]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, *items))
+    assert sorted(map(tuple, leaks.select("item_id", "doc_id", "overlap").collect())) == expected
+
+
+def test_tiles_find_what_joining_every_seed_pair_by_pair_finds_when_seeds_are_few(spark):
+    texts, items = texts_and_items_with_shared_text()
+    ways = LeakRules(expected_hits=0), LeakRules(expected_hits=0, items_per_seed=len(items), common_seeds=1)
+    tiled, paired = (find_leaks(documents(spark, texts), benchmark(spark, *items), rules).collect() for rules in ways)
+    assert paired and sorted(tiled) == sorted(paired)
+
+
 def test_items_of_very_different_lengths_are_each_found_whole(spark):
     medium, long = f"{ITEM} {prose(3, 500)}", prose(4, 2500)
     texts = [f"{prose(seed, 900)} {item} {prose(seed + 5, 900)}" for seed, item in enumerate((ITEM, medium, long), 10)]
