quote_daily_bars: shuffle a symbol's quotes together

Symptom: Building daily bars from 0.04 GB of quotes wrote 77 MB of shuffle and read 77 MB.
Evidence: Dropping repeated rows hashed every column (49 MB), which scattered each symbol's day over all tasks, so 432,522 partial bars (28 MB) had to be shuffled for 123,376 bars.
Fix: Sort the quotes, shuffle them by symbol and day, and drop copies there, so rows compress better and most bars are finished in one task. A count over the symbol column finds hot symbols, which are spread over tasks by id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 379 -> 458 s, shuffle 0.87 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.22 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 1570 -> 1220 s, shuffle 6.26 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.32 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 476 -> 384 s, shuffle 0.82 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.22 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -1,26 +1,32 @@
 """Bars, comparisons and traffic figures from polled quotes."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.analytics.securities import active_tickers
 from closebook.functions.numbers import is_finite
 from closebook.operators.columns import without_nulls
 from closebook.operators.joins import join_latest_before, join_skewed
+from closebook.operators.keys import drop_copies
 from closebook.operators.series import finished_bars
 from closebook.sources.quotes import trades
 
 # A distinct-count sketch with 2^14 registers has a standard error of about 0.8 percent.
 _SKETCH_LOG_SIZE = 14
 
+# Quotes are shuffled in blocks of one symbol and day. Several fit into a task, so that tasks come out even.
+_BLOCKS_PER_TASK = 4
+_BLOCK_KEY = ("symbol", "date", "_block")
+
 
 def daily_bars(quotes: DataFrame) -> DataFrame:
     """One bar of last prices per symbol and trade day. Quoted volume is a running total, so the greatest counts."""
     priced = trades(quotes).where(is_finite(F.col("last_price")))
     order = F.struct("trade_time", "quote_id")
     return (
-        priced.select("quote_id", "symbol", "date", "trade_time", "last_price", "volume")
-        .distinct()
+        _distinct_quotes(priced, _block_number(quotes), "volume", "trade_time")
         .groupBy("symbol", "date")
         .agg(
             F.min_by("last_price", order).alias("open"),
@@ -67,3 +73,24 @@ def hot_symbols(quotes: DataFrame, min_share: float = 0.002) -> DataFrame:
     counts = quotes.where(F.isnotnull("symbol")).groupBy("symbol").agg(F.count("*").alias("n_rows"))
     shares = counts.withColumn("n_total", counts.agg(F.sum("n_rows")).scalar())
     return shares.where(F.col("n_rows") / F.col("n_total") >= min_share)
+
+
+def _block_number(quotes: DataFrame) -> Column:
+    """Deal the quotes of a hot symbol by id over as many blocks as its share of the rows needs. Others get block 0.
+
+    This counts the symbols at once, reading only that column. No more of them can be hot than there are blocks.
+    """
+    n_blocks = _BLOCKS_PER_TASK * int(quotes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_symbols(quotes, 1 / n_blocks).collect()
+    symbols = [row.symbol for row in hot]
+    needed = [math.ceil(n_blocks * row.n_rows / row.n_total) for row in hot]
+    blocks_of = F.map_from_arrays(F.lit(symbols).cast("array<string>"), F.lit(needed).cast("array<int>"))
+    dealt = F.pmod(F.xxhash64("quote_id"), blocks_of[F.col("symbol")])
+    return F.coalesce(F.when(F.col("symbol").isin(symbols), dealt), F.lit(0))
+
+
+def _distinct_quotes(traded: DataFrame, block: Column, *details: str) -> DataFrame:
+    """The distinct rows of `_BLOCK_KEY`, `last_price`, any `details` and `quote_id`, partitioned by `_BLOCK_KEY`."""
+    # Adding zero turns -0.0 into 0.0, so it does not matter which of two such copies is kept.
+    price = (F.col("last_price") + 0.0).alias("last_price")
+    return drop_copies(traded.select("symbol", "date", block.alias("_block"), price, *details, "quote_id"), _BLOCK_KEY)

@@ -24,6 +24,19 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     return _keep_one(rows, key, order, F.max_by)
 
 
+def drop_copies(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The distinct rows, partitioned and sorted by `group` for a join or an aggregation that follows.
+
+    A group goes to one task with all its copies, so its size must be bounded. Rows are sorted before the shuffle
+    as well, because similar neighbours compress far better.
+    """
+    columns = [*group, *(name for name in rows.columns if name not in group)]
+    grouped = rows.sortWithinPartitions(*columns).repartition(*group)
+    # After `repartition`, `distinct` would fill two hash tables in each task. The window needs only the sort.
+    copy_number = F.row_number().over(Window.partitionBy(*columns).orderBy(*group))
+    return grouped.withColumn("_copy", copy_number).where(F.col("_copy") == 1).drop("_copy")
+
+
 def duplicate_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
     """The full keys held by several rows, with their count `n_rows` and any further aggregates."""
     counted = without_nulls(rows, *key).groupBy(*key).agg(F.count("*").alias("n_rows"), *details)

@@ -32,6 +32,18 @@ def test_quote_bars_go_by_eastern_day_and_break_ties_by_id(spark):
     assert rows(bars) == [("A", day("2024-11-04"), 2.0, 1.0, 4.0, 4.0, 9, 3)]
 
 
+def test_quote_bars_count_only_whole_copies_once_and_keep_odd_ids(spark):
+    polled = [quote("A", "04T10:00", 2.0, quote_id=number) for number in (None, -(2**63), 1, 2**63 - 1)]
+    polled += [quote("A", "04T09:00", 3.0, quote_id=2**40), quote("A", "04T11:00", 1.0, quote_id=1, volume=5)]
+    polled += [quote("", "04T10:00", zero, quote_id=2) for zero in (-0.0, 0.0)]
+    polled += [quote("A", "05T10:00", None, quote_id=3), quote("A", "31T10:00", quote_id=4)]
+    bars = rows(quotes.daily_bars(table(spark, "quotes", polled * 2).repartition(5)))
+    monday = day("2024-11-04")
+    assert bars == [("", monday, 0.0, 0.0, 0.0, 0.0, None, 1), ("A", monday, 3.0, 1.0, 3.0, 1.0, 5, 6)]
+    assert str(bars[0][2:6]) == "(0.0, 0.0, 0.0, 0.0)"
+    assert rows(quotes.daily_bars(table(spark, "quotes", []))) == []
+
+
 def test_the_prior_close_is_positive_and_from_an_earlier_day(spark):
     securities = table(spark, "securities", [{"secid": secid, "ticker": "A", "active": True} for secid in "ab"])
     closes = {"2024-11-01": 2, "2024-11-03": 0, "2024-11-04": 8}

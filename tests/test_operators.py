@@ -100,6 +100,13 @@ def test_the_latest_row_before_agrees_with_a_search(frame):
     assert rows(joined, "n", "prior.d") == expected
 
 
+def test_dropping_copies_agrees_with_distinct(frame):
+    chance = random.Random(4)
+    choices = ([None, "", "a"], [None, 1, 2], [None, 0.0, 1.5, float("inf")])
+    values = frame([tuple(map(chance.choice, choices)) for _ in range(80)], "s string, g int, x double")
+    assert rows(keys.drop_copies(values, ["g"])) == rows(values.distinct())
+
+
 def test_running_offsets_carry_across_blocks(frame):
     sizes = [random.Random(n).randrange(5) for n in range(50)]
     pages = frame([(group, n, size) for group in "ab" for n, size in enumerate(sizes)], "g string, n int, size int")

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from closebook.analytics import quotes
 from closebook.operators.joins import join_skewed
 from closebook.queries.catalog import QUERIES
+from tests.build import table
 
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Sort .*\n.*Exchange SinglePartition"
 
@@ -106,3 +108,18 @@ def test_only_closes_near_the_quotes_pass_through_the_window(spark, data_dir, co
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(QUERIES["quotes_vs_prior_close"](spark, data_dir))
     assert re.search(r"Window .*partial_max_by.*Inner, \(date#\d+ < _last.*security_prices", plan, re.DOTALL)
+
+
+def test_quotes_are_sorted_and_shuffled_by_symbol_and_day_before_they_become_bars(spark, data_dir, plan_of):
+    plan = plan_of(QUERIES["quote_daily_bars"](spark, data_dir))
+    assert re.search(r"Exchange hashpartitioning\(symbol#\d+, date#\d+, _block#\d+L, \d+\).*\n.*Sort \[symbol", plan)
+    assert plan.count("Exchange ") == 2 and plan.count("Sort [") == 3
+
+
+@pytest.mark.parametrize("id_step", [1, 2**40])
+def test_only_a_hot_symbol_is_cut_into_blocks_however_the_ids_are_spaced(spark, id_step):
+    polled = [{"quote_id": n * id_step, "symbol": "HOT" if n % 2 else f"S{n % 200}"} for n in range(2000)]
+    polled = table(spark, "quotes", polled)
+    blocks = polled.groupBy("symbol", quotes._block_number(polled)).count().collect()
+    assert sum(block.symbol != "HOT" for block in blocks) == 100
+    assert max(block["count"] for block in blocks) < 2000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
