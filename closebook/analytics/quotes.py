quotes_vs_prior_close: shuffle the quotes only once

Symptom: Setting quotes against prior closes wrote 75 MB of shuffle and read 136 MB for 0.07 GB of input.
Evidence: The 31 MB shuffle that drops repeated quotes was read three times, and all matched quotes were shuffled again (24 MB) to join their closes.
Fix: Shuffle the quotes once, sorted, by symbol and day, with hot symbols spread by id. Look up the security and the close once per such block, and join the answers to the quotes where they already lie. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 614 -> 567 s, shuffle 0.79 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.23 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 269 -> 239 MB; at 6 GB of input CPU 2221 -> 1766 s, shuffle 5.09 -> 2.49 GB, spill 0.01 -> 0.14 GB, read 1.20 -> 1.39 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 842 -> 944 MB; with hot keys, at 1 GB of input CPU 504 -> 596 s, shuffle 0.73 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.23 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 269 -> 239 MB.

@@ -40,12 +40,18 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
 
 
 def against_prior_close(quotes: DataFrame, securities: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each quote of an active security beside its last positive close before the trade day, however old."""
-    distinct = without_nulls(trades(quotes), "date").select("quote_id", "symbol", "date", "last_price").distinct()
-    identified = join_skewed(distinct, active_tickers(securities), ["symbol"])
+    """Each quote of an active security beside its last positive close before the trade day, however old.
+
+    The security and the close are looked up once per block of quotes and then joined to the quotes where they lie.
+    """
+    distinct = _distinct_quotes(without_nulls(trades(quotes), "date"), _block_number(quotes))
+    # The look-up reads the blocks several times. With a small shuffle of their own, it reads the quotes only once.
+    blocks = distinct.select(*_BLOCK_KEY).distinct().repartition("symbol", "_block")
+    identified = join_skewed(blocks, active_tickers(securities), ["symbol"])
     closes = finished_bars(prices).where(F.col("close") > 0).select("secid", "date", "close")
+    priors = join_latest_before(identified, closes, "secid", "date")
     price = F.col("last_price")
-    return join_latest_before(identified, closes, "secid", "date").select(
+    return distinct.join(priors, list(_BLOCK_KEY)).select(
         "quote_id",
         "secid",
         F.col("prior.date").alias("prior_date"),

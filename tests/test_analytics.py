@@ -57,6 +57,29 @@ def test_the_prior_close_is_positive_and_from_an_earlier_day(spark):
     ]
 
 
+def test_prior_closes_drop_only_whole_copies_and_keep_odd_ids(spark):
+    tickers = {"a": "A", "b": "", "c": None, None: "N"}
+    listed = [{"secid": secid, "ticker": ticker, "active": True} for secid, ticker in tickers.items()]
+    securities = table(spark, "securities", listed)
+    prices = table(spark, "security_prices", [bar(secid, "2024-11-01", close=2) for secid in tickers])
+    polled = [quote("A", "04T10:00", quote_id=None), quote("A", "04T10:00", None, quote_id=2**63 - 1)]
+    polled += [quote("A", clock, price, quote_id=1) for clock, price in (("04T10:00", 4.0), ("04T11:00", 4.0))]
+    polled += [quote("A", "04T10:00", 6.0, quote_id=1), quote("A", "01T10:00", quote_id=1)]
+    polled += [quote("", "04T10:00", quote_id=2), quote("N", "04T10:00", quote_id=3)]
+    polled += [quote(None, "04T10:00", quote_id=4), quote("A", "31T10:00", quote_id=5)]
+    friday = day("2024-11-01")
+    assert rows(quotes.against_prior_close(table(spark, "quotes", polled * 2).repartition(5), securities, prices)) == [
+        (None, "a", friday, 2, 0.5),
+        (1, "a", None, None, None),
+        (1, "a", friday, 2, 2.0),
+        (1, "a", friday, 2, 3.0),
+        (2, "b", friday, 2, 0.5),
+        (3, None, None, None, None),
+        (2**63 - 1, "a", friday, 2, None),
+    ]
+    assert rows(quotes.against_prior_close(table(spark, "quotes", []), securities, prices)) == []
+
+
 def test_real_closes_carry_the_last_level_forward(spark):
     levels = [("M02", "90"), ("M02", "100"), ("M02", "-"), ("M03", "0"), ("M05", "200"), ("M13", "999")]
     points = [{"series_id": "S", "year": "2024", "period": period, "value": value} for period, value in levels]

@@ -116,6 +116,16 @@ def test_quotes_are_sorted_and_shuffled_by_symbol_and_day_before_they_become_bar
     assert plan.count("Exchange ") == 2 and plan.count("Sort [") == 3
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_quotes_are_shuffled_once_to_meet_their_prior_closes(spark, data_dir, configure, plan_of, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    plan = plan_of(QUERIES["quotes_vs_prior_close"](spark, data_dir))
+    assert len(re.findall(r"ReusedExchange \[[^]]*quote_id", plan)) == 1
+    assert re.match(r".*?Join \[symbol#\d+, date#\d+, _block#", plan, re.DOTALL)
+    above_the_scan = plan.split("quotes.parquet")[0]
+    assert above_the_scan.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("id_step", [1, 2**40])
 def test_only_a_hot_symbol_is_cut_into_blocks_however_the_ids_are_spaced(spark, id_step):
     polled = [{"quote_id": n * id_step, "symbol": "HOT" if n % 2 else f"S{n % 200}"} for n in range(2000)]
